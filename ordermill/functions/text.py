@@ -1,0 +1,38 @@
+"""Small pieces of SQL text that several expressions share."""
+
+from collections.abc import Iterable
+
+
+def literal(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
+
+
+def is_one_of(value: str, choices: Iterable[str]) -> str:
+    """Whether `value` is exactly one of the texts in `choices`; false for null."""
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed})) IS TRUE" if listed else "false"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether any of the conditions holds; false if there are none."""
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
+
+
+def all_labels(cases: Iterable[tuple[str, str]]) -> str:
+    """The labels of all (condition, label) pairs that hold, joined with ';'."""
+    labels = ", ".join(f"IF({condition}, {literal(label)}, NULL)" for condition, label in cases)
+    return f"concat_ws(';', {labels})" if labels else "''"
+
+
+def first_label(cases: Iterable[tuple[str, str]], otherwise: str | None = None) -> str:
+    """The label of the first (condition, label) pair that holds."""
+    fallback = "CAST(NULL AS STRING)" if otherwise is None else literal(otherwise)
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for condition, label in cases)
+    return f"CASE {branches} ELSE {fallback} END" if branches else fallback
+
+
+def grouping_label(*columns: str) -> str:
+    """The columns by which a row of a cube is grouped, joined with ',', or 'all' for none."""
+    grouped = ", ".join(f"IF(grouping({c}) = 0, {literal(c)}, NULL)" for c in columns)
+    return f"IF(coalesce({grouped}) IS NULL, 'all', concat_ws(',', {grouped}))"

@@ -2,6 +2,9 @@
 
 Text that can't be read gives null. No text makes these expressions fail, with or without ANSI mode,
 and none of them depends on the session's time zone.
+
+The expressions are kept short on purpose. Spark compiles a whole stage into one method, and the JVM
+only optimises methods of up to 8000 bytes.
 """
 
 from ordermill.rules import POSTAL_CODE_LENGTH
@@ -25,27 +28,23 @@ DATE_FORMS = {
 def number(text: str) -> str:
     """Decimal text with optional sign, point, exponent and outer spaces, as decimal(24,4).
 
-    Text with an exponent is sized up as a double first: expanding `1e-999999999` as a decimal
-    would take all of an executor's memory.
+    Exponents of more than five digits never reach the cast, which would try to expand them. Such a
+    number is too large, unless the exponent is negative or all of its digits are zeros.
     """
-    size = f"abs(try_cast({text} AS DOUBLE))"
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'^ *+{_MANTISSA} *+\z' THEN {text}
-        WHEN {text} RLIKE r'^ *+{_MANTISSA}[eE][+-]?\d++ *+\z'
-            THEN CASE WHEN {size} < 1e-5 THEN '0' WHEN {size} < 1e21 THEN {text} END
-    END AS DECIMAL(24, 4))"""
+    castable = rf"r'^ *+{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})? *+\z'"
+    vanishing = rf"r'^ *+(?=[+-]?[0.]++[eE]|.*-0*+\d{{6,}} *\z){_MANTISSA}[eE][+-]?\d++ *+\z'"
+    return f"""coalesce(
+        CASE WHEN {text} RLIKE {castable} THEN try_cast({text} AS DECIMAL(24, 4)) END,
+        CASE WHEN {text} RLIKE {vanishing} THEN CAST(0 AS DECIMAL(24, 4)) END)"""
 
 
 def whole_number(text: str) -> str:
     """A `number` that is whole and fits bigint, so '2.0' is 2 and '2.5' is null."""
-    value = number(text)
-    return rf"""CASE
-        WHEN {text} RLIKE r'^\d{{1,18}}\z' THEN CAST({text} AS BIGINT)
-        WHEN {value} % 1 = 0 THEN try_cast({value} AS BIGINT)
-    END"""
+    digits = f"substring_index(CAST({number(text)} AS STRING), '.0000', 1)"
+    return rf"try_cast(IF({text} RLIKE r'^\d++\z', {text}, {digits}) AS BIGINT)"
 
 
-def _date(text: str, pattern: str, iso_date: str) -> str:
+def _rewritten_date(text: str, pattern: str, iso_date: str) -> str:
     whole = rf"r'^{pattern}\z'"
     rewritten = f"regexp_replace({text}, {whole}, '{iso_date}')"
     return f"CASE WHEN {text} RLIKE {whole} THEN try_cast({rewritten} AS DATE) END"
@@ -53,19 +52,30 @@ def _date(text: str, pattern: str, iso_date: str) -> str:
 
 def date_in_form(text: str, form: str) -> str:
     """The day that the whole text names in one of the `DATE_FORMS`. Impossible days are null."""
-    return _date(text, *DATE_FORMS[form])
+    return _rewritten_date(text, *DATE_FORMS[form])
 
 
 def strict_date(text: str) -> str:
-    """A day in the agreed form d-M-yyyy, where one space may pad a one-digit day."""
-    pattern, iso_date = DATE_FORMS["d-M-yyyy"]
-    return _date(text, rf"(?: (?=\d-))?{pattern}", iso_date)
+    """A day in the agreed form d-M-yyyy, where one space may pad a one-digit day.
+
+    Nearly every date has this form, so its parts are cut out rather than matched a second time.
+    """
+    pattern, _ = DATE_FORMS["d-M-yyyy"]
+    day, year = f"ltrim(substring_index({text}, '-', 1))", f"substring_index({text}, '-', -1)"
+    month = f"substring_index(substring_index({text}, '-', 2), '-', -1)"
+    return rf"""CASE WHEN {text} RLIKE r'^(?! \d\d) ?+{pattern}\z'
+        THEN try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE) END"""
+
+
+def other_common_date(text: str) -> str:
+    """A day written as d/M/yyyy or yyyy-MM-dd, which is invalid but leaves no doubt."""
+    either = "|".join(DATE_FORMS[form][0] for form in ("d/M/yyyy", "yyyy-MM-dd"))
+    return _rewritten_date(text, f"(?:{either})", "$3$4-$2$5-$1$6")
 
 
 def day_text(day: str) -> str:
     """A date as dd-MM-yyyy."""
-    parts = (f"lpad(day({day}), 2, '0')", f"lpad(month({day}), 2, '0')")
-    return f"concat({parts[0]}, '-', {parts[1]}, '-', lpad(year({day}), 4, '0'))"
+    return f"date_format({day}, 'dd-MM-yyyy')"
 
 
 def has_wrong_postal_length(code: str) -> str:

@@ -1,6 +1,6 @@
 """Small pieces of SQL text that several expressions share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def literal(text: str) -> str:
@@ -36,3 +36,12 @@ def grouping_label(*columns: str) -> str:
     """The columns by which a row of a cube is grouped, joined with ',', or 'all' for none."""
     grouped = ", ".join(f"IF(grouping({c}) = 0, {literal(c)}, NULL)" for c in columns)
     return f"IF(coalesce({grouped}) IS NULL, 'all', concat_ws(',', {grouped}))"
+
+
+def evaluated_once(expressions: Mapping[str, str]) -> str:
+    """A one-row generator of the named expressions, for costly values that are filtered on later.
+
+    Spark pushes a filter below a projection by copying in the expressions that it mentions, once per
+    mention. It can't do that with the output of a generator.
+    """
+    return f"stack(1, {', '.join(expressions.values())}) AS ({', '.join(expressions)})"

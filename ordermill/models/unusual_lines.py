@@ -24,11 +24,12 @@ _LOG_PRICES = {
 }
 
 # Each trait's context and value. Ratios are rounded to half doublings, quantities to doublings.
+_PERCENT_OF_USUAL = "try_cast(100 * pow(2, rint(({} - {}) / ln(2) * 2) / 2) AS BIGINT)"
 _TRAITS = {
-    "price_to_usual": ("''", "round(pow(2, round((log_price - usual_price) / ln(2) * 2) / 2), 3)"),
-    "cost_to_usual": ("''", "round(pow(2, round((log_cost - usual_cost) / ln(2) * 2) / 2), 3)"),
-    "quantity_size": ("''", "signum(quantity) * pow(2, floor(log2(abs(double(quantity)))))"),
-    "discount": ("''", "round(double(discount), 2)"),
+    "percent_of_usual_price": ("''", _PERCENT_OF_USUAL.format("log_price", "usual_price")),
+    "percent_of_usual_cost": ("''", _PERCENT_OF_USUAL.format("log_cost", "usual_cost")),
+    "quantity_from": ("''", "signum(quantity) * pow(2, floor(log2(abs(double(quantity)))))"),
+    "discount_percent": ("''", "try_cast(rint(double(discount) * 100) AS BIGINT)"),
     "days_for_ship_mode": ("ship_mode", DELIVERY_DAYS),
     "state_for_postal_code": ("postal_code", "state"),
     "category_for_product": ("product_id", "category"),
@@ -50,7 +51,8 @@ def learn_prices(history: DataFrame) -> DataFrame:
         history.select("product_id", *named(_LOG_PRICES))
         .dropna()
         .groupBy(
-            "product_id", *named(usual_price="round(log_price, 2)", usual_cost="round(log_cost, 2)")
+            "product_id",
+            *named(usual_price="rint(log_price * 100) / 100", usual_cost="rint(log_cost * 100) / 100"),
         )
         .agg(*named(lines="count(*)"))
     )

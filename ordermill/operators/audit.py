@@ -1,6 +1,6 @@
 """The row audit: which of the ten kinds of defect each raw order line has."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ordermill.functions import parsing
 from ordermill.functions.measures import named
 from ordermill.functions.text import all_labels, any_of, first_label, is_one_of, literal
-from ordermill.operators.keys import table_sized
+from ordermill.operators.readings import SIGNED_COLUMNS
+from ordermill.operators.repeats import flag_repeats
 from ordermill.rules import (
     DEFAULT_SETTINGS,
     DEFECTS,
@@ -22,7 +23,6 @@ from ordermill.rules import (
 )
 from ordermill.schema import DATE_COLUMNS, LINE_KEY, MEASURE_COLUMNS, require_columns
 
-_SIGNED_COLUMNS = ("sales", "quantity", "profit")
 _NUMBER_COLUMNS = ("row_id", *MEASURE_COLUMNS)
 _LINEAGE_COLUMNS = ("ingest_ord", "source_file")
 
@@ -63,17 +63,22 @@ def column_checks(settings: AuditSettings) -> list[ColumnCheck]:
 
 def _with_readings(lines: DataFrame, numbers: Iterable[str], days: Iterable[str]) -> DataFrame:
     """Add `<column>_number` and `<column>_day`, so that each text is parsed only once."""
-    present = set(lines.columns)
-    numbers = [column for column in (*_NUMBER_COLUMNS, *numbers) if column in present]
     readings = {f"{column}_number": parsing.number(f"`{column}`") for column in numbers}
-    readings |= {f"{c}_number": parsing.typed(c) for c in numbers if c in _NUMBER_COLUMNS}
+    readings |= {f"{c}_number": parsing.typed(c) for c in _NUMBER_COLUMNS if c in lines.columns}
     readings |= {f"{column}_day": parsing.strict_date(f"`{column}`") for column in days}
     return lines.select("*", *named(readings))
 
 
+def _row_checks(lines: DataFrame, settings: AuditSettings) -> list[ColumnCheck]:
+    """The configured checks of the row audit, after making sure that `lines` can be audited."""
+    checks = [check for check in column_checks(settings) if check.name != "negative"]
+    needed = (*_LINEAGE_COLUMNS, *LINE_KEY, *SIGNED_COLUMNS, *DATE_COLUMNS)
+    require_columns(lines, [*needed, *(check.column for check in checks)], "The audit")
+    return checks
+
+
 def _lenient_day(column: str) -> str:
-    others = (parsing.date_in_form(column, form) for form in ("d/M/yyyy", "yyyy-MM-dd"))
-    return f"coalesce({column}_day, {', '.join(others)})"
+    return f"coalesce({column}_day, {parsing.other_common_date(column)})"
 
 
 def flag_row_defects(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -82,9 +87,7 @@ def flag_row_defects(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTING
     Each date column also gets `<column>_solution`: the day as dd-MM-yyyy, or null if invalid.
     This is a plain projection, so it works on streams too.
     """
-    checks = [check for check in column_checks(settings) if check.name != "negative"]
-    needed = (*_LINEAGE_COLUMNS, *LINE_KEY, *_SIGNED_COLUMNS, *DATE_COLUMNS)
-    require_columns(lines, [*needed, *(check.column for check in checks)], "The audit")
+    checks = _row_checks(lines, settings)
 
     def fails_any(name: str) -> str:
         return any_of(check.fails for check in checks if check.name == name)
@@ -114,47 +117,15 @@ def flag_row_defects(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTING
     return flagged.select("*", *named(verdict=verdict))
 
 
-def _flag_repeats(rows: DataFrame, lines: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Flag those of `rows` that an earlier one of `lines` equals in `keys`.
-
-    A window would put all copies of a key into one task. Instead an aggregate finds each key's
-    first position, and the result is joined back on that position, which is unique: neither step
-    can be skewed, however often a key repeats.
-    """
-    firsts = (
-        lines.groupBy(*map(F.expr, keys))
-        .agg(*named(ingest_ord="min(ingest_ord)"))
-        .selectExpr("ingest_ord", f"false AS {flag}")
-    )
-    joined = rows.join(table_sized(firsts), "ingest_ord", "left")
-    return joined.withColumn(flag, F.expr(f"{flag} IS NULL"))
-
-
-def grade_lines(
-    lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the row flags, the duplicate flag and the final `verdict`.
-
-    A special duplicate is always a duplicate too, so the verdict doesn't need that check. Only rows
-    that agree in the columns `within` can duplicate each other.
-    """
-    flagged = flag_row_defects(lines, settings)
-    graded = _flag_repeats(flagged, lines, [*within, *LINE_KEY], "duplicate_check")
-    verdict = f"IF(duplicate_check, {literal(INVALID_REMOVE)}, verdict)"
-    return graded.withColumn("verdict", F.expr(verdict))
-
-
-def audit_lines(
-    lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS, within: Sequence[str] = ()
-) -> DataFrame:
+def audit_lines(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The full analysis: each line with all ten flags, its verdict and its proposed corrections.
 
     `defect_types` and `defect_columns` list the line's defects and where they lie, joined with ';'.
     Each invalid date is an entry of its own.
     """
-    graded = grade_lines(lines, settings, within)
-    same_sales = [*within, *LINE_KEY, parsing.typed("sales")]
-    audited = _flag_repeats(graded, lines, same_sales, "special_duplicate_check")
+    _row_checks(lines, settings)
+    verdict = f"IF(duplicate_check, {literal(INVALID_REMOVE)}, verdict)"
+    audited = flag_row_defects(flag_repeats(lines), settings).withColumn("verdict", F.expr(verdict))
 
     configured = {
         "unexpected_category": "/".join(settings.category_columns),

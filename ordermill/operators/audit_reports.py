@@ -9,6 +9,7 @@ from ordermill.functions.measures import named, percent, ratio
 from ordermill.functions.text import literal
 from ordermill.operators.audit import audit_lines
 from ordermill.operators.keys import first_per_key
+from ordermill.operators.repeats import flag_repeats
 from ordermill.rules import (
     DEFAULT_SETTINGS,
     DEFECTS,
@@ -45,11 +46,11 @@ def per_defect(value: str, defects: Iterable[Defect] = DEFECTS) -> str:
     return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
 
 
-def quality_report(graded: DataFrame) -> DataFrame:
+def quality_report(audited: DataFrame) -> DataFrame:
     """Per source file, how many rows are valid, fixable or to be removed."""
     counts = {name: f"count_if(verdict = {literal(v)})" for v, name in VERDICT_COUNTS.items()}
     return (
-        graded.groupBy("source_file")
+        audited.groupBy("source_file")
         .agg(*named(counts, total_rows="count(*)"))
         .selectExpr(
             "source_file",
@@ -131,7 +132,7 @@ def defect_trend(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -
     """Each defect's rate per batch beside its rate in the batch before, auditing each alone."""
     previous = "lag(defect_rate) OVER (PARTITION BY defect_type ORDER BY batch_seq)"
     return (
-        audit_lines(lines, settings, within=["batch_seq"])
+        audit_lines(flag_repeats(lines, within=["batch_seq"]), settings)
         .groupBy("batch_seq")
         .agg(*named(batch_rows="count(*)"), *count_defects())
         .selectExpr("batch_seq", "batch_rows", per_defect("defect_rows"))

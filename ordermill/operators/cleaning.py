@@ -1,93 +1,53 @@
-"""Cleaning: typing raw lines, dropping impossible ones and keeping one copy of each."""
+"""Cleaning: dropping impossible lines, keeping one copy of each and typing what is left.
 
-from collections.abc import Collection, Iterable, Sequence
+Lines that already carry the flags of `flag_repeats`, such as the audit's analysis, are cleaned in a
+plain scan. A rule whose columns the input lacks is skipped.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.functions import parsing
 from ordermill.functions.measures import named
-from ordermill.functions.text import all_labels, first_label, literal
-from ordermill.operators.keys import first_per_key, nulls_last, table_sized, with_line_key
-from ordermill.rules import DUPLICATE_DROP_REASON, SIGN_RULES
-from ordermill.schema import LINE_KEY, ORDER_COLUMNS, require_columns
+from ordermill.functions.text import evaluated_once, literal
+from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason
+from ordermill.operators.repeats import flag_repeats
+from ordermill.rules import DUPLICATE_DROP_REASON
+from ordermill.schema import ORDER_COLUMNS
 
-# The columns that decide whether a line is kept.
-_DECIDING_COLUMNS = ("sales", "quantity", "profit")
+_NUMBERS = {column: f"{column}_number" for column in SIGNED_COLUMNS}
 
 
-def with_types(lines: DataFrame, columns: Iterable[str] = tuple(parsing.READERS)) -> DataFrame:
-    """Replace the text of `columns` by typed values. Columns that the input lacks are skipped."""
-    present = set(lines.columns)
-    return lines.withColumns({c: F.expr(parsing.typed(c)) for c in columns if c in present})
+def _with_drop_reason(lines: DataFrame) -> DataFrame:
+    numbers = {name: parsing.typed(c) for c, name in _NUMBERS.items() if c in lines.columns}
+    outdone = f"IF(has_better_copy, {literal(DUPLICATE_DROP_REASON)}, NULL)"
+    reason = f"coalesce({sign_reason(lines.columns, '_number')}, {outdone})"
+    read = flag_repeats(lines).select("*", *named(numbers))
+    return read.selectExpr("*", evaluated_once({"drop_reason": reason}))
 
 
-def typed_values(lines: DataFrame) -> DataFrame:
-    """Each line's numbers and dates, with the names of the cells whose text can't be read."""
-    require_columns(lines, ["ingest_ord", *parsing.READERS], "Typing")
-    filled = {f"{column}_filled": f"{column} IS NOT NULL" for column in parsing.READERS}
-    unreadable = all_labels((f"{c}_filled AND {c} IS NULL", c) for c in parsing.READERS)
-    return with_types(lines.select("*", *named(filled))).select(
-        "ingest_ord", *parsing.READERS, *named(unreadable_columns=unreadable)
-    )
-
-
-def sign_reason(columns: Collection[str], suffix: str = "") -> str:
-    """SQL for the first sign rule that a typed row breaks, among those that `columns` allow."""
-    rules = [rule for rule in SIGN_RULES if rule.columns.issubset(columns)]
-    return first_label((rule.condition(suffix), rule.drop_reason) for rule in rules)
-
-
-def keep_best_copies(typed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per line key the sound row with the highest sales, ties going to the earliest.
-
-    Unsound rows are ranked last and dropped afterwards. Filtering them first would give the same
-    rows, but Spark would push that filter below the typing and parse every number twice.
-    """
-    judged = typed.select("*", *named(_unsound=f"{sign_reason(typed.columns)} IS NOT NULL"))
-    if {*LINE_KEY, "sales"}.issubset(typed.columns):
-        order = ["_unsound", *nulls_last("sales DESC"), "ingest_ord"]
-        judged = first_per_key(with_line_key(judged), [*within, "line_key"], order)
-    return judged.where("NOT _unsound").drop("_unsound")
-
-
-def clean_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The typed, deduplicated order lines, with short postal codes padded.
-
-    Only rows that agree in the columns `within` compete with each other. A rule whose columns the
-    input lacks is skipped.
-    """
-    require_columns(lines, ["ingest_ord", *within], "Cleaning")
-    kept = keep_best_copies(with_types(lines, _DECIDING_COLUMNS), within)
-    cleaned = with_types(kept, (c for c in parsing.READERS if c not in _DECIDING_COLUMNS))
-    present = set(lines.columns)
-    fixes = {"postal_code": f"{parsing.padded_postal_code('postal_code')} AS postal_code"}
-    columns = [fixes.get(column, column) for column in ORDER_COLUMNS if column in present]
-    return cleaned.selectExpr("ingest_ord", *within, *columns)
+def judge_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    """Every line typed and with a short postal code padded, with its `drop_reason` or null."""
+    values = {column: parsing.typed(column) for column in parsing.READERS} | _NUMBERS
+    values["postal_code"] = parsing.padded_postal_code("postal_code")
+    columns = {c: values.get(c, c) for c in ORDER_COLUMNS if c in lines.columns}
+    return _with_drop_reason(lines).select("ingest_ord", *extra, *named(columns), "drop_reason")
 
 
-def _with_reason_if_dropped(lines: DataFrame) -> DataFrame:
-    numbers = {f"{c}_number": parsing.typed(c) for c in _DECIDING_COLUMNS if c in lines.columns}
-    reason = f"coalesce({sign_reason(lines.columns, '_number')}, {literal(DUPLICATE_DROP_REASON)})"
-    return lines.select("*", *named(numbers)).select("*", *named(drop_reason=reason)).drop(*numbers)
+def clean_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    """The lines that cleaning keeps: `ingest_ord`, `extra` and the typed order columns."""
+    return judge_lines(lines, *extra).where("drop_reason IS NULL").drop("drop_reason")
 
 
-def dropped_lines(lines: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """The raw lines that `cleaned` lacks, unchanged, each with its `drop_reason`."""
-    kept = table_sized(cleaned.select("ingest_ord"))
-    return _with_reason_if_dropped(lines.join(kept, "ingest_ord", "left_anti"))
+def dropped_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cleaning drops, with their text unchanged and their `drop_reason`."""
+    dropped = _with_drop_reason(lines).where("drop_reason IS NOT NULL")
+    return dropped.drop(*_NUMBERS.values())
 
 
-def verdicts_against_outcomes(graded: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Rows and sales per pair of the audit's verdict and what cleaning did with the row."""
-    kept = table_sized(cleaned.selectExpr("ingest_ord", "'Kept' AS kept"))
+def verdicts_against_outcomes(audited: DataFrame) -> DataFrame:
+    """Rows and sales per pair of the audit's verdict and what cleaning does with the row."""
     return (
-        _with_reason_if_dropped(graded.join(kept, "ingest_ord", "left"))
-        .groupBy("verdict", *named(outcome="coalesce(kept, drop_reason)"))
-        .agg(
-            *named(
-                row_count="count(*)",
-                total_sales=f"CAST(sum({parsing.typed('sales')}) AS DECIMAL(38, 4))",
-            )
-        )
+        judge_lines(audited, "verdict")
+        .groupBy("verdict", *named(outcome="coalesce(drop_reason, 'Kept')"))
+        .agg(*named(row_count="count(*)", total_sales="CAST(sum(sales) AS DECIMAL(38, 4))"))
     )

@@ -1,12 +1,22 @@
-"""Checking a batch against all of the warehouse's constraints, which Parquet doesn't enforce."""
+"""Checking batches and stored tables against the constraints that Parquet doesn't enforce."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from ordermill.functions.measures import named
-from ordermill.functions.text import all_labels
+from ordermill.functions.text import all_labels, any_of, literal
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.operators.staging import STAGING_LIMITS, Constraint, choose_per_line, not_null
-from ordermill.schema import LINE_KEY, ORDER_COLUMNS, PLACE_COLUMNS, PLACE_KEY, require_columns
+from ordermill.schema import (
+    LINE_KEY,
+    ORDER_COLUMNS,
+    PLACE_COLUMNS,
+    PLACE_KEY,
+    UNIQUE_KEYS,
+    Table,
+    require_columns,
+)
 
 _CONSTRAINTS = (
     *map(not_null, ("order_id", "order_date", "customer_id", "product_id", *PLACE_KEY)),
@@ -59,3 +69,21 @@ def violation_counts(offending: DataFrame) -> DataFrame:
         .groupBy(*named(rule="split_part(label, ':', 1)", column_name="split_part(label, ':', 2)"))
         .agg(*named(violating_rows="sum(copies)"))
     )
+
+
+def key_integrity(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Per table and key that should be unique: the keys that repeat, and the rows that lack one."""
+
+    def check(table: Table, key: tuple[str, ...]) -> DataFrame:
+        is_partial = any_of(f"{column} IS NULL" for column in key)
+        figures = named(
+            table_name=literal(table.name),
+            key_columns=literal("/".join(key)),
+            row_count="coalesce(sum(copies), 0)",
+            repeated_keys="count_if(copies > 1)",
+            surplus_rows="coalesce(sum(copies - 1), 0)",
+            null_key_rows=f"coalesce(sum(copies) FILTER (WHERE {is_partial}), 0)",
+        )
+        return read(table).groupBy(*key).agg(*named(copies="count(*)")).agg(*figures)
+
+    return union_all(check(table, key) for table, keys in UNIQUE_KEYS.items() for key in keys)

@@ -1,28 +1,22 @@
 """Closer looks at single kinds of defect in the raw lines: repeats, dates, codes, categories."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions import parsing
 from ordermill.functions.measures import named
 from ordermill.functions.text import first_label, is_one_of, literal
-from ordermill.operators.cleaning import sign_reason, with_types
-from ordermill.operators.keys import join_null_safe
+from ordermill.operators.keys import first_per_key, join_null_safe
+from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason, with_types
+from ordermill.operators.repeats import possible_repeats
 from ordermill.rules import POSTAL_CODE_LENGTH, VALID_CATEGORIES
 from ordermill.schema import DATE_COLUMNS, LINE_KEY
-
-
-def _repeated_lines(lines: DataFrame, **per_key: str) -> DataFrame:
-    """The lines whose key occurs more than once, each with the `per_key` aggregates of its key.
-
-    Few keys repeat, so the costly distinct counts that follow see only a sliver of the table.
-    """
-    keys = lines.groupBy(*LINE_KEY).agg(*named(per_key, _copies="count(*)"))
-    return join_null_safe(lines, keys.where("_copies > 1").drop("_copies"), LINE_KEY, "inner")
+from ordermill.storage import materialize
 
 
 def duplicate_groups(lines: DataFrame) -> DataFrame:
     """Per repeated key its copies, the one that the audit accepts and the one cleaning keeps."""
-    copies = with_types(_repeated_lines(lines), ["sales", "quantity", "profit"])
+    copies = with_types(possible_repeats(lines), SIGNED_COLUMNS)
     best = "min(struct(sales IS NULL, -sales, ingest_ord)) FILTER (WHERE is_sound)"
     return (
         copies.select("*", *named(is_sound=f"{sign_reason(copies.columns)} IS NULL"))
@@ -38,21 +32,26 @@ def duplicate_groups(lines: DataFrame) -> DataFrame:
                 kept_ingest_ord=f"({best}).ingest_ord",
             )
         )
+        .where("copies > 1")
     )
 
 
 def duplicate_overlap(lines: DataFrame) -> DataFrame:
     """Per pair of files, the lines that the second repeats and the first delivered first."""
-    copies = _repeated_lines(lines, original="min(struct(ingest_ord, source_file, sales))")
-    changed = f"NOT ({parsing.number('sales')} <=> {parsing.number('original.sales')})"
+    copies = with_types(possible_repeats(lines), ["sales"])
+    copies = materialize(copies.select(*LINE_KEY, "ingest_ord", "source_file", "sales"))
+    firsts = first_per_key(copies, LINE_KEY, ["ingest_ord"]).selectExpr(
+        *LINE_KEY, "ingest_ord AS first_ord", "source_file AS first_file", "sales AS first_sales"
+    )
     return (
-        copies.where("ingest_ord > original.ingest_ord")
-        .groupBy(*named(first_file="original.source_file", repeat_file="source_file"))
+        join_null_safe(copies, firsts, LINE_KEY, "inner")
+        .where("ingest_ord > first_ord")
+        .groupBy("first_file", *named(repeat_file="source_file"))
         .agg(
             *named(
                 repeated_rows="count(*)",
                 repeated_keys=f"count(DISTINCT struct({', '.join(LINE_KEY)}))",
-                changed_sales_rows=f"count_if({changed})",
+                changed_sales_rows="count_if(NOT (sales <=> first_sales))",
             )
         )
     )
@@ -83,6 +82,18 @@ def date_repairs(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_repaired_dates(lines: DataFrame) -> DataFrame:
+    """The raw lines with every date that `date_repairs` can recover rewritten as dd-MM-yyyy."""
+
+    def repaired(column: str) -> str:
+        days = ", ".join(parsing.date_in_form("text", form) for form in parsing.DATE_FORMS)
+        day = f"transform(array(trim({column})), text -> coalesce({days}))[0]"
+        rewritten = f"coalesce({parsing.day_text(day)}, {column})"
+        return f"IF({parsing.strict_date(column)} IS NULL, {rewritten}, {column})"
+
+    return lines.withColumns({column: F.expr(repaired(column)) for column in DATE_COLUMNS})
+
+
 def postal_code_repairs(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Each bad postal code with its padded form, and whether the dimension knows that place."""
     bad = (

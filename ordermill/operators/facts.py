@@ -9,14 +9,20 @@ from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.keys import table_sized, with_line_key
 from ordermill.operators.staging import choose_per_line, not_null
 from ordermill.schema import CUSTOMER, FACT_KEY, FACTS, GEOGRAPHY, PRODUCT
+from ordermill.storage import materialize
 from ordermill.warehouse import Star
 
 _LACKS_A_KEY = "customer_sk IS NULL OR geography_sk IS NULL"
 
 
-def _loadable_lines(staged: DataFrame) -> DataFrame:
+def _complete_lines(staged: DataFrame) -> DataFrame:
     complete = "customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL"
-    return choose_per_line(staged.where(complete))
+    return with_line_key(staged.where(complete))
+
+
+def _chosen_lines(staged: DataFrame, keys: DataFrame) -> DataFrame:
+    """The staged row that becomes the fact for each of the stored line `keys`."""
+    return choose_per_line(_complete_lines(staged).join(keys, "line_key", "left_semi"))
 
 
 def _with_business_key(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -28,15 +34,33 @@ def _with_customer_and_place(lines: DataFrame, star: Star) -> DataFrame:
     return with_surrogate_key(with_customer, GEOGRAPHY, star.places)
 
 
-def classify_new_facts(staged: DataFrame, star: Star) -> DataFrame:
-    """The staged lines that the fact lacks, with their keys, as 'inserted' or 'rejected'.
+def unloaded_lines(staged: DataFrame, star: Star) -> DataFrame:
+    """One row for each complete line in all of staging that the fact lacks.
 
-    Loaded lines are taken out in the shuffle that deduplicates staging, so only the new ones go
-    through the three lookups.
+    Most of staging is loaded already. So only its keys are compared with the fact's, and whole rows
+    are fetched and deduplicated for the few keys that remain.
     """
     loaded = _with_business_key(star.facts, star.products).select("line_key")
-    fresh = _loadable_lines(staged).join(table_sized(loaded), "line_key", "left_anti")
-    keyed = _with_customer_and_place(with_surrogate_key(fresh, PRODUCT, star.products), star)
+    keys = _complete_lines(staged).select("line_key").distinct()
+    return _chosen_lines(staged, materialize(keys.join(table_sized(loaded), "line_key", "left_anti")))
+
+
+def unloaded_new_lines(new_lines: DataFrame, star: Star) -> DataFrame:
+    """The same for lines that are new to staging, and so have one row per key.
+
+    Here it is the loaded keys that are few: there are none, unless an earlier attempt stopped.
+    """
+    lines = _complete_lines(new_lines)
+    if star.facts.isEmpty():
+        return lines
+    loaded = _with_business_key(star.facts, star.products).select("line_key")
+    again = lines.select("line_key").join(table_sized(loaded), "line_key", "left_semi")
+    return lines.join(materialize(again), "line_key", "left_anti")
+
+
+def classify_facts(lines: DataFrame, star: Star) -> DataFrame:
+    """Unloaded lines with their surrogate keys and delivery days, as 'inserted' or 'rejected'."""
+    keyed = _with_customer_and_place(with_surrogate_key(lines, PRODUCT, star.products), star)
     broken = first_label((rule.broken, rule.label) for rule in map(not_null, FACT_KEY))
     outcome = "IF(reject_reason IS NULL, 'inserted', 'rejected')"
     return keyed.select("*", *named(delivery_days=DELIVERY_DAYS, reject_reason=broken)).select(
@@ -49,7 +73,8 @@ def key_repairs(staged: DataFrame, star: Star) -> DataFrame:
     broken = _with_business_key(star.facts.where(_LACKS_A_KEY), star.products).selectExpr(
         "line_key", "product_sk", "customer_sk AS old_customer", "geography_sk AS old_geography"
     )
-    lines = _loadable_lines(staged).join(table_sized(broken), "line_key")
+    broken = materialize(broken)
+    lines = _chosen_lines(staged, broken).join(broken, "line_key")
     customer = "old_customer IS NULL AND customer_sk IS NOT NULL"
     geography = "old_geography IS NULL AND geography_sk IS NOT NULL"
     repaired = first_label(

@@ -20,6 +20,7 @@ from ordermill.operators.keys import union_all
 from ordermill.operators.marts import per_product_and_state, with_state_and_month
 from ordermill.operators.ranking import with_dense_ranks
 from ordermill.schema import CUSTOMER, DIMENSIONS, FACTS
+from ordermill.storage import checkpoint
 from ordermill.warehouse import Star
 
 # Each grain of the KPI glossary, and the column that holds its values.
@@ -154,7 +155,7 @@ def monthly_state_sales(facts: DataFrame, places: DataFrame) -> DataFrame:
     The result is as small as states times calendar months, whatever the number of facts.
     """
     sold = with_state_and_month(facts, places).groupBy("state", "order_month")
-    sold = sold.agg(*named(sales="sum(sales)"))
+    sold = checkpoint(sold.agg(*named(sales="sum(sales)")))
     calendar = sold.selectExpr("sequence(min(order_month), max(order_month), INTERVAL 1 MONTH)")
     states = sold.select("state").distinct()
     grid = states.select("state", F.explode(calendar.scalar()).alias("order_month"))

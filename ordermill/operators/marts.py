@@ -130,6 +130,25 @@ def products_by_state(facts: DataFrame, products: DataFrame, places: DataFrame)
     return PRODUCTS_MART.conform(ranked)
 
 
+def top_and_bottom_products(
+    facts: DataFrame, products: DataFrame, places: DataFrame, ranks: int = 5
+) -> DataFrame:
+    """Only the first `ranks` from either `side` of the products mart, without ranking the rest."""
+    totals = per_product_and_state(facts, products, places, total_sales="sales")
+    sides = {"top": "DESC NULLS FIRST", "bottom": "ASC NULLS LAST"}
+    ranked = union_all(
+        totals.selectExpr(
+            "*",
+            f"{literal(side)} AS side",
+            f"dense_rank() OVER (PARTITION BY state ORDER BY total_sales {order}) AS rank",
+        ).where(f"rank <= {ranks}")
+        for side, order in sides.items()
+    )
+    return ranked.selectExpr(
+        "state", "side", "bigint(rank)", "product_id", "product_name", "double(total_sales)"
+    )
+
+
 def row_counts(marts: Mapping[Table, DataFrame]) -> DataFrame:
     """Per mart its number of rows and of distinct values in its leading key."""
     counts = []

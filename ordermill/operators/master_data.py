@@ -43,6 +43,7 @@ def order_conflicts(staged: DataFrame) -> DataFrame:
                 other_lines="sum(lines) - max(lines)",
             )
         )
+        .where("value_count > 1")
     )
 
 
@@ -92,9 +93,8 @@ def place_conflicts(staged: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy(*columns)
         .agg(*named(figures))
     )
-    contested = variants.groupBy(*PLACE_KEY).agg(*named(variants="count(*)")).where("variants > 1")
-    joined = join_null_safe(variants, contested, PLACE_KEY, "inner")
-    return joined.select(*columns, "variants", *figures)
+    per_place = named(variants=f"count(*) OVER (PARTITION BY {', '.join(PLACE_KEY)})")
+    return variants.select(*columns, *per_place, *figures).where("variants > 1")
 
 
 def customer_versions(staged: DataFrame) -> DataFrame:

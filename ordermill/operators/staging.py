@@ -1,8 +1,8 @@
 """What a staging load does with each line of a typed batch.
 
 Every load step here and in `dimensions` and `facts` labels its candidates with an `outcome`, and
-rejected ones with a `reject_reason`. The jobs store that one frame and derive from it the rows to
-append, the rejects and the counts.
+rejected ones with a `reject_reason`. From that one frame the jobs derive the rows to append, the
+rejects and the counts.
 """
 
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.measures import money_sum_or_zero, named
 from ordermill.functions.text import all_labels, any_of, first_label, literal
-from ordermill.operators.cleaning import keep_best_copies, sign_reason, with_types
+from ordermill.operators.cleaning import judge_lines
 from ordermill.operators.keys import (
     first_per_key,
     nulls_last,
@@ -20,6 +20,7 @@ from ordermill.operators.keys import (
     union_all,
     with_line_key,
 )
+from ordermill.rules import DUPLICATE_DROP_REASON
 from ordermill.schema import (
     DATE_COLUMNS,
     LINE_KEY,
@@ -30,6 +31,7 @@ from ordermill.schema import (
     TEXT_LIMITS,
     require_columns,
 )
+from ordermill.storage import materialize
 
 SOURCE_NAME = "clean_dataset"
 
@@ -110,16 +112,23 @@ def classify_batch(batch: DataFrame, staged: DataFrame) -> DataFrame:
     return _with_outcome(_with_reject_reason(_flag_staged(_chosen_from_batch(batch), staged)))
 
 
-def classify_backlog(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
-    """The outcomes of loading several batches in ascending `batch_seq`, found in one pass.
+def classify_cleaned(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
+    """The same outcomes for the output of cleaning, which has one row per key already.
 
-    The first batch with an acceptable row for a key stages it, and later batches skip it. `cleaned`
-    has one row per batch and key, so a key's window is no larger than the number of batches.
+    If it has a `batch_seq`, it has one row per batch and key, and the outcomes are those of loading
+    the batches in ascending order: the first with an acceptable row stages the key, and later ones
+    skip it. A key's window is thus no larger than the number of batches.
+
+    Only keys are shuffled. The lines that are held back are noted by position and joined back.
     """
-    first_accepted = "min(IF(reject_reason IS NULL, batch_seq, NULL)) OVER (PARTITION BY line_key)"
-    flagged = _with_reject_reason(_flag_staged(cleaned, staged))
-    staged_by_then = F.expr(f"is_staged OR batch_seq > {first_accepted}")
-    return _with_outcome(flagged.withColumn("is_staged", staged_by_then))
+    require_columns(cleaned, ["ingest_ord", *ORDER_COLUMNS], "A staging load")
+    flagged = _flag_staged(_with_reject_reason(cleaned), staged)
+    if "batch_seq" in cleaned.columns:
+        accepted = "min(IF(reject_reason IS NULL, batch_seq, NULL)) OVER (PARTITION BY line_key)"
+        flagged = flagged.withColumn("is_staged", F.expr(f"is_staged OR batch_seq > {accepted}"))
+    outcomes = _with_outcome(flagged).select("ingest_ord", "reject_reason", "outcome")
+    held_back = materialize(outcomes.where(f"NOT {IS_INSERTED}"))
+    return cleaned.join(held_back, "ingest_ord", "left").fillna({"outcome": "inserted"})
 
 
 def as_staged_rows(accepted: DataFrame, *extra: str) -> DataFrame:
@@ -169,36 +178,25 @@ def backlog_metrics(lines: DataFrame, staged: DataFrame, classified: DataFrame)
 
 def funnel(lines: DataFrame, staged: DataFrame) -> DataFrame:
     """Per source file, at which step its raw lines would be lost on the way to the fact."""
-    typed = with_types(lines)
     incomplete = any_of(f"{c} IS NULL" for c in (*LINE_KEY, "customer_id", "order_date"))
-    screened = _with_reject_reason(typed).select("*", *named(incomplete=incomplete))
-    step = first_label(
-        [
-            ("is_staged", "already_staged"),
-            ("reject_reason IS NOT NULL", "rejected"),
-            ("incomplete", "staged_only"),
-        ],
-        otherwise="reaches_fact",
-    )
-    kept = _flag_staged(keep_best_copies(screened), staged).select(
-        "source_file", *named(outcome=step, sales=_as_staged("sales"))
-    )
-    signs = f"IF({sign_reason(lines.columns)} IS NULL, 'sound', 'dropped_logic')"
-    steps = ("already_staged", "rejected", "staged_only", "reaches_fact")
+    judged = judge_lines(lines, "source_file").select("*", *named(incomplete=incomplete))
+    steps = [
+        (f"drop_reason != {literal(DUPLICATE_DROP_REASON)}", "dropped_logic"),
+        ("drop_reason IS NOT NULL", "dropped_duplicate"),
+        ("is_staged", "already_staged"),
+        ("reject_reason IS NOT NULL", "rejected"),
+        ("incomplete", "staged_only"),
+        ("true", "reaches_fact"),
+    ]
+    fact_sales = f"IF(outcome = 'reaches_fact', {_as_staged('sales')}, NULL)"
     return (
-        union_all([typed.select("source_file", *named(outcome=signs)), kept])
+        _flag_staged(_with_reject_reason(judged), staged)
+        .select("*", *named(outcome=first_label(steps)))
         .groupBy("source_file")
         .agg(
-            *count_outcomes("sound", "dropped_logic", *steps, suffix=""),
-            *named(fact_sales=money_sum_or_zero("IF(outcome = 'reaches_fact', sales, NULL)")),
-        )
-        .selectExpr(
-            "source_file",
-            "sound + dropped_logic AS raw_rows",
-            "dropped_logic",
-            f"sound - {' - '.join(steps)} AS dropped_duplicate",
-            *steps,
-            "fact_sales",
+            *named(raw_rows="count(*)"),
+            *count_outcomes(*(step for _, step in steps), suffix=""),
+            *named(fact_sales=money_sum_or_zero(fact_sales)),
         )
     )
 

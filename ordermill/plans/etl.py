@@ -4,11 +4,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.repeats import flag_repeats
 from ordermill.plans import ingest, load, publish, quality
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
 from ordermill.session import in_parallel
 from ordermill.sources import landing
-from ordermill.storage import RunFolder
+from ordermill.storage import RunFolder, scratch_scope
 from ordermill.warehouse import Warehouse
 
 
@@ -29,21 +30,16 @@ def run_etl(
     Returns the marts' row counts, or None if the files held no record and nothing was changed.
     """
     warehouse = warehouse or Warehouse(spark, f"{output}/warehouse")
-    with RunFolder(spark, f"{output}/runs") as run:
+    with RunFolder(spark, f"{output}/runs") as run, scratch_scope(spark):
         files = landing.read_folder(spark, deliveries) if isinstance(deliveries, str) else deliveries
         merged = ingest.merge_files(files, run, kinds)
         if merged.isEmpty():
             return None
-        analysis, cleaned = in_parallel(
+        analysis = quality.write_analysis(merged, run, settings)
+        counts, _ = in_parallel(
             spark,
-            lambda: quality.write_analysis(merged, run, settings),
-            lambda: quality.write_cleaned(merged, run),
-        )
-        counts, *_ = in_parallel(
-            spark,
-            lambda: _load_and_publish(cleaned, warehouse, run),
+            lambda: load_raw_lines(analysis, warehouse, run),
             lambda: quality.write_audit_reports(analysis, run),
-            lambda: quality.write_cleaning_reports(merged, cleaned, run, analysis),
         )
         return counts
 
@@ -53,15 +49,14 @@ def load_raw_lines(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> Da
 
     On an empty warehouse this is a first load, or a rebuild after a loss. Returns the marts' counts.
     """
-    cleaned = quality.write_cleaned(lines, run)
+    flagged = flag_repeats(lines)
+    cleaned = quality.write_cleaned(flagged, run)
+
+    def load_and_publish() -> DataFrame:
+        load.load_cleaned(cleaned, warehouse.create(), run)
+        return publish.publish_marts(warehouse.star(), warehouse, run)
+
     counts, _ = in_parallel(
-        run.spark,
-        lambda: _load_and_publish(cleaned, warehouse, run),
-        lambda: quality.write_cleaning_reports(lines, cleaned, run),
+        run.spark, load_and_publish, lambda: quality.write_cleaning_reports(flagged, cleaned, run)
     )
     return counts
-
-
-def _load_and_publish(cleaned: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
-    load.load_batch(cleaned, warehouse.create(), run)
-    return publish.publish_marts(warehouse.star(), warehouse, run)

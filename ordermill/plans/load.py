@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.measures import money_sum, named
 from ordermill.functions.text import literal
-from ordermill.operators import staging
+from ordermill.operators import facts, staging
 from ordermill.operators.cleaning import clean_lines, dropped_lines
 from ordermill.operators.dimensions import classify_candidates
-from ordermill.operators.facts import classify_new_facts
 from ordermill.operators.keys import union_all
 from ordermill.operators.ranking import number_checkpointed
+from ordermill.operators.repeats import flag_repeats
 from ordermill.operators.staging import IS_INSERTED, IS_REJECTED, count_outcomes
 from ordermill.schema import DIMENSIONS, FACTS, STAGING, Dimension, Table
 from ordermill.session import in_parallel
@@ -39,7 +39,11 @@ def write_rejects(classified: DataFrame, table: Table, run: RunFolder) -> None:
 def load_staging(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Append the lines of a typed batch whose keys staging lacks, and return them."""
     before = warehouse.read(STAGING)
-    classified = materialize(staging.classify_batch(batch, before))
+    return _stage(batch, materialize(staging.classify_batch(batch, before)), warehouse, run)
+
+
+def _stage(batch: DataFrame, classified: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
+    before = warehouse.read(STAGING)
     new_rows = staging.as_staged_rows(classified.where(IS_INSERTED))
     in_parallel(
         run.spark,
@@ -91,7 +95,11 @@ def load_dimensions(
 
 def load_facts(staged: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Append the lines of `staged` that the fact lacks, and return them as facts."""
-    classified = materialize(classify_new_facts(staged, warehouse.star()))
+    return _append_facts(facts.unloaded_lines(staged, warehouse.star()), warehouse, run)
+
+
+def _append_facts(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
+    classified = materialize(facts.classify_facts(lines, warehouse.star()))
     new_facts = classified.where(IS_INSERTED).select(*FACTS.columns)
     in_parallel(
         run.spark,
@@ -109,10 +117,27 @@ def catch_up(warehouse: Warehouse, run: RunFolder) -> DataFrame:
     return load_facts(staged, warehouse, run)
 
 
-def load_batch(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
-    """Load a typed batch all the way through to the fact. Returns the new facts."""
+def load_batch(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
+    """Load a typed batch all the way through to the fact."""
     load_staging(batch, warehouse, run)
-    return catch_up(warehouse, run)
+    catch_up(warehouse, run)
+
+
+def load_cleaned(cleaned: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
+    """Load the output of cleaning like `load_batch`, without deduplicating it a second time."""
+    before = warehouse.read(STAGING)
+    _stage(cleaned, staging.classify_cleaned(cleaned, before), warehouse, run)
+    if before.isEmpty():
+        _load_new_lines(warehouse.read(STAGING), warehouse, run)
+    else:
+        catch_up(warehouse, run)
+
+
+def _load_new_lines(
+    new_lines: DataFrame, warehouse: Warehouse, run: RunFolder, arrival: Sequence[str] = ()
+) -> None:
+    load_dimensions(new_lines, warehouse, run, arrival)
+    _append_facts(facts.unloaded_new_lines(new_lines, warehouse.star()), warehouse, run)
 
 
 def growth(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -131,18 +156,18 @@ def growth(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _prepare_backlog(lines: DataFrame, staged: DataFrame, run: RunFolder) -> DataFrame:
     """Clean each raw batch alone, classify its lines, and set dropped and rejected ones aside."""
-    cleaned = clean_lines(lines, within=["batch_seq"])
-    classified = materialize(staging.classify_backlog(cleaned, staged))
-    in_parallel(
-        run.spark,
-        lambda: run.write("dropped", dropped_lines(lines, classified)),
-        lambda: write_rejects(classified, STAGING, run),
-    )
-    return classified
+    flagged = flag_repeats(lines, within=["batch_seq"])
+
+    def classify() -> DataFrame:
+        classified = staging.classify_cleaned(clean_lines(flagged, "batch_seq"), staged)
+        write_rejects(classified, STAGING, run)
+        return classified
+
+    return in_parallel(run.spark, classify, lambda: run.write("dropped", dropped_lines(flagged)))[0]
 
 
 def backfill_staging(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
-    """Stage raw batches as if each were run in turn by `batch_seq`, in a single pass over them.
+    """Stage raw batches as if each were run in turn by `batch_seq`, but all at once.
 
     Returns the counts per batch.
     """
@@ -159,7 +184,7 @@ def load_backlog(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> None
     last: until it holds a line, a repeated attempt still finds that line new and finishes it.
     """
     classified = _prepare_backlog(lines, warehouse.read(STAGING), run)
-    new_rows = staging.as_staged_rows(classified.where(IS_INSERTED), "batch_seq AS arrival")
-    load_dimensions(new_rows, warehouse, run, arrival=["arrival"])
-    load_facts(new_rows, warehouse, run)
-    warehouse.append(STAGING, new_rows)
+    accepted = classified.where(IS_INSERTED)
+    new_lines = materialize(staging.as_staged_rows(accepted, "batch_seq AS arrival"))
+    _load_new_lines(new_lines, warehouse, run, arrival=["arrival"])
+    warehouse.append(STAGING, new_lines)

@@ -34,10 +34,10 @@ def upsert_corrections(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -
     return labelled.selectExpr(*STAGING.columns, "coalesce(outcome, 'unchanged') AS action")
 
 
-def repair_fact_keys(warehouse: Warehouse, run: RunFolder) -> DataFrame:
+def repair_fact_keys(staged: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Fill the null keys of facts whose members have arrived since. Returns the repairs."""
     star = warehouse.star()
-    repairs = run.write("key_repairs", key_repairs(warehouse.read(STAGING), star))
+    repairs = run.write("key_repairs", key_repairs(staged, star))
     if not repairs.isEmpty():
         warehouse.replace(FACTS, apply_key_repairs(star.facts, repairs))
     return repairs

@@ -1,17 +1,23 @@
 """The audit and cleaning jobs, and the extracts that go with them."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions.measures import named
 from ordermill.operators import audit_reports as reports
 from ordermill.operators.audit import audit_lines
 from ordermill.operators.cleaning import clean_lines, dropped_lines
 from ordermill.operators.ranking import gaps, number_checkpointed
+from ordermill.operators.repeats import flag_repeats
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
 from ordermill.schema import ORDER_COLUMNS, MissingColumnsError
 from ordermill.session import in_parallel
 from ordermill.storage import CSV_OPTIONS, RunFolder, checkpoint
 
+_LINES_PER_WRITER = 1_000_000
+
 
 def audit(lines: DataFrame, run: RunFolder, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Audit raw lines, write the analysis with all of its reports, and return the analysis."""
@@ -43,19 +49,15 @@ def write_audit_reports(analysis: DataFrame, run: RunFolder) -> None:
     in_parallel(run.spark, by_verdict, by_defect, examples)
 
 
-def write_dropped(
-    lines: DataFrame, cleaned: DataFrame, run: RunFolder, analysis: DataFrame | None = None
-) -> DataFrame:
-    """Write the lines that `cleaned` lacks, with their reasons and the audit's findings.
+def write_dropped(lines: DataFrame, run: RunFolder) -> DataFrame:
+    """Write the lines that cleaning drops, with their reasons and the audit's findings.
 
-    Lines that lack columns for the audit are written without its findings.
+    Lines that aren't audited yet are audited here, unless they lack columns for it.
     """
-    if analysis is None:
-        try:
-            analysis = audit_lines(lines)
-        except MissingColumnsError:
-            analysis = lines
-    dropped = dropped_lines(analysis, cleaned)
+    dropped = dropped_lines(lines)
+    if "defect_types" not in lines.columns:
+        with suppress(MissingColumnsError):
+            dropped = audit_lines(dropped)
     wanted = ("ingest_ord", "drop_reason", "defect_types", "source_file", *ORDER_COLUMNS)
     return run.write("dropped", dropped.select(*(c for c in wanted if c in dropped.columns)))
 
@@ -75,10 +77,8 @@ def write_cleaned(lines: DataFrame, run: RunFolder) -> DataFrame:
     return run.write("cleaned", clean_lines(lines))
 
 
-def write_cleaning_reports(
-    lines: DataFrame, cleaned: DataFrame, run: RunFolder, analysis: DataFrame | None = None
-) -> None:
-    steps = [lambda: write_dropped(lines, cleaned, run, analysis)]
+def write_cleaning_reports(lines: DataFrame, cleaned: DataFrame, run: RunFolder) -> None:
+    steps = [lambda: write_dropped(lines, run)]
     if "row_id" in cleaned.columns:
         steps.append(lambda: report_row_ids(cleaned, run))
     in_parallel(run.spark, *steps)
@@ -86,8 +86,9 @@ def write_cleaning_reports(
 
 def clean(lines: DataFrame, run: RunFolder) -> DataFrame:
     """Clean raw lines, write the kept and the dropped ones, and return the kept."""
-    cleaned = write_cleaned(lines, run)
-    write_cleaning_reports(lines, cleaned, run)
+    flagged = flag_repeats(lines)
+    cleaned = write_cleaned(flagged, run)
+    write_cleaning_reports(flagged, cleaned, run)
     return cleaned
 
 
@@ -101,13 +102,15 @@ def export_sender_feedback(analysis: DataFrame, run: RunFolder) -> DataFrame:
     """Write the lines to raise with senders: one table, and one CSV folder per source file.
 
     A folder is named after its file in characters that any store accepts, plus a hash that keeps
-    similar names apart. Rebalancing gives a small source one file and a large one several writers.
+    similar names apart. Each writer takes one stretch of a source's lines, so that a small source
+    gets one file and a large one is shared out.
     """
     feedback = run.write("sender_feedback", reports.sender_feedback(analysis))
     readable = r"left(regexp_replace(source_file, r'[^\w.-]', '_'), 100)"
+    writers = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
     (
         feedback.selectExpr("*", f"concat({readable}, '-', md5(source_file)) AS source")
-        .hint("rebalance", "source")
+        .repartition(writers, "source", F.expr(f"ingest_ord DIV {_LINES_PER_WRITER}"))
         .write.partitionBy("source")
         .options(**CSV_OPTIONS)
         .csv(run.location("sender_feedback_by_file"))

@@ -29,19 +29,10 @@ def named_queries() -> dict[str, Query]:
 def expected_sql(name: str) -> str | None:
     """DuckDB SQL over a data folder's tables for a query's result, if SQL can state it.
 
-    A file names the shared steps that it builds on in a first line `-- uses: a, b`.
+    In a file, `{other}` stands for the result of the file `other.sql`.
     """
-    if not (_SQL_FOLDER / f"{name}.sql").is_file():
+    source = _SQL_FOLDER / f"{name}.sql"
+    if not source.is_file():
         return None
-    steps: dict[str, str] = {}
-
-    def add(step: str) -> None:
-        text = (_SQL_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
-        for used in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for other in used.split(", "):
-                add(other)
-        steps.setdefault(step, text)
-
-    add(name)
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    text = source.read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{expected_sql(other[1])})", text)

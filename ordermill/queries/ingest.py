@@ -60,3 +60,9 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all CSV files and workbooks, zipped ones too, into one raw table with lineage."""
     return ingest.merge_files(_files(spark, data_dir), new_run(spark)).drop("extra_columns")
+
+
+def merge_all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge as `merge_landing_files` does, and take in the order files of RAR archives too."""
+    merged = ingest.merge_files(_files(spark, data_dir), new_run(spark), landing.ALL_KINDS)
+    return merged.drop("extra_columns")

@@ -143,9 +143,9 @@ def upsert_staged_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the null customer and geography keys of facts whose members have arrived since."""
-    run = new_run(spark)
-    warehouse = copy_warehouse(DataFolder(spark, data_dir), run, *BASE_TABLES)
-    return maintenance.repair_fact_keys(warehouse, run)
+    data, run = DataFolder(spark, data_dir), new_run(spark)
+    warehouse = copy_warehouse(data, run, CUSTOMERS, PRODUCTS, PLACES, FACTS)
+    return maintenance.repair_fact_keys(data.read(STAGING), warehouse, run)
 
 
 def staging_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import kpis, sketches
+from ordermill.operators import kpis, marts, sketches
 from ordermill.plans import load, publish
 from ordermill.queries.workspace import copy_warehouse, new_run, new_warehouse
 from ordermill.schema import (
@@ -42,6 +42,12 @@ def mart_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuild(spark, data_dir, PRODUCTS_MART)
 
 
+def top_and_bottom_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products on each state's five highest and five lowest ranks by sales."""
+    read = DataFolder(spark, data_dir).read
+    return marts.top_and_bottom_products(read(FACTS), read(PRODUCTS), read(PLACES))
+
+
 def export_data_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three marts, export them as CSV and count what was published."""
     run = new_run(spark)

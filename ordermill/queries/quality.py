@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import audit, cleaning, diagnostics, sketches
+from ordermill.operators import audit, cleaning, diagnostics, readings, sketches
 from ordermill.operators import audit_reports as reports
 from ordermill.plans import quality
 from ordermill.queries.workspace import new_run
@@ -17,7 +17,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text of numbers and dates to typed values, naming the unreadable cells."""
-    return cleaning.typed_values(_lines(spark, data_dir))
+    return readings.typed_values(_lines(spark, data_dir))
 
 
 def audit_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +44,14 @@ def audit_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per source file how many rows are valid, fixable or to be removed."""
-    report = reports.quality_report(audit.grade_lines(_lines(spark, data_dir)))
+    report = reports.quality_report(audit.audit_lines(_lines(spark, data_dir)))
     return new_run(spark).write("quality_report", report)
 
 
 def audit_quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all rows into valid, to be removed and fixable."""
-    graded = audit.grade_lines(_lines(spark, data_dir))
-    return reports.quality_totals(reports.quality_report(graded))
+    audited = audit.audit_lines(_lines(spark, data_dir))
+    return reports.quality_totals(reports.quality_report(audited))
 
 
 def audit_defect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +119,15 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean(_lines(spark, data_dir), new_run(spark))
 
 
+def clean_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the lines after recovering misformatted dates, so that those lines reach the fact."""
+    lines = diagnostics.with_repaired_dates(_lines(spark, data_dir))
+    return quality.write_cleaned(lines, new_run(spark))
+
+
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every row that cleaning drops, with the one reason why."""
-    lines = _lines(spark, data_dir)
-    return quality.write_dropped(lines, cleaning.clean_lines(lines), new_run(spark))
+    return quality.write_dropped(_lines(spark, data_dir), new_run(spark))
 
 
 def missing_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +138,14 @@ def missing_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_cleaned_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole cleaned data set in order of falling sales."""
-    cleaned = materialize(cleaning.clean_lines(_lines(spark, data_dir)))
+    cleaned = cleaning.clean_lines(_lines(spark, data_dir))
     exported = quality.export_by_sales(cleaned, new_run(spark))
     return exported.select("position", "ingest_ord", *LINE_KEY, "sales")
 
 
 def audit_versus_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why the audit's count of rows to remove differs from what cleaning drops."""
-    lines = _lines(spark, data_dir)
-    return cleaning.verdicts_against_outcomes(audit.grade_lines(lines), cleaning.clean_lines(lines))
+    return cleaning.verdicts_against_outcomes(audit.audit_lines(_lines(spark, data_dir)))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import master_data, outliers, reconciliation
+from ordermill.operators import constraints, master_data, outliers, reconciliation
 from ordermill.queries.workspace import new_run
 from ordermill.schema import CUSTOMERS, FACTS, PLACES, PRODUCTS, STAGING
 from ordermill.sources.tables import DataFolder
@@ -19,6 +19,11 @@ def reconcile_marts_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.marts_against_fact(DataFolder(spark, data_dir).star())
 
 
+def warehouse_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each table's business and surrogate keys are unique and filled."""
+    return constraints.key_integrity(DataFolder(spark, data_dir).read)
+
+
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fact keys that point to no dimension row, which the marts would drop silently."""
     return reconciliation.orphan_keys(DataFolder(spark, data_dir).star())

@@ -18,5 +18,5 @@ def new_warehouse(run: RunFolder) -> Warehouse:
 
 
 def copy_warehouse(data: DataFolder, run: RunFolder, *tables: Table) -> Warehouse:
-    """A warehouse inside `run` that starts with the data folder's `tables`; the others are empty."""
+    """A warehouse inside `run` that holds copies of the data folder's `tables`."""
     return new_warehouse(run).create({table: data.read(table) for table in tables})

@@ -150,6 +150,15 @@ FACTS = Table(
 )
 BASE_TABLES = (STAGING, CUSTOMERS, PRODUCTS, PLACES, FACTS)
 
+# The keys that the loads keep unique.
+UNIQUE_KEYS = {
+    STAGING: (LINE_KEY,),
+    CUSTOMERS: (("customer_sk",), ("customer_id",)),
+    PRODUCTS: (("product_sk",), ("product_id",)),
+    PLACES: (("geography_sk",), PLACE_KEY),
+    FACTS: (FACT_KEY,),
+}
+
 STATE_MONTH_MART = Table(
     "dm",
     "dm_sales_by_state_month",

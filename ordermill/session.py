@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,8 @@ DEFAULT_SQL_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results in any other session too."""
-    spark = SparkSession.builder.appName("ordermill").config(map=dict(settings or {})).getOrCreate()
+    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
+    spark = SparkSession.builder.appName("ordermill").config(map=settings).getOrCreate()
     for key, value in DEFAULT_SQL_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -31,8 +33,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
-    The actions keep the caller's job group and tags. All of them end before a failure is raised.
+    The actions keep the caller's job group and context. All of them end before a failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherited = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inherited]
     return [future.result() for future in running]

@@ -9,7 +9,7 @@ cluster before they are split into fields.
 from pyspark.sql import DataFrame
 
 from ordermill.functions.measures import named
-from ordermill.functions.text import first_label, literal
+from ordermill.functions.text import evaluated_once, first_label, literal
 from ordermill.schema import ORDER_COLUMNS
 
 RECORDS_PER_BLOCK = 256
@@ -42,7 +42,9 @@ NULL_TOKENS = (
 # characters. The quantifiers are possessive, so matching takes linear time and no stack.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^|\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:\|{_FIELD})*+(?=\r?\n|\z)"
+
+# The same rules without a stop at every separator: only a quote that starts a field opens a part.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^|\n])"{_IN_QUOTES}"|(?<=[^|\n])"|\r(?!\n))++(?=\r?\n|\z)'
 
 # An unclosed quote makes the whole rest of the text one last, malformed record.
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD}|(?s:.+))"
@@ -64,10 +66,6 @@ def _column_name(cell: str) -> str:
     return f"translate(lower({trimmed}), ' -', '__')"
 
 
-def _unless_null_token(value: str) -> str:
-    return f"IF({value} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {value})"
-
-
 def split_into_blocks(texts: DataFrame) -> DataFrame:
     """Cut the `text` of each source into blocks of data `records`, and judge the source.
 
@@ -92,14 +90,13 @@ def split_into_blocks(texts: DataFrame) -> DataFrame:
     return (
         texts.selectExpr(*kept, "reason", f"regexp_extract_all(text, r'{_NEXT_RECORD}') records")
         .selectExpr("*", f"{header} AS header")
-        .selectExpr(*kept, "header", "records", f"coalesce(reason, {fault}) AS reason")
-        .selectExpr("*", "CAST(IF(reason IS NULL, size(records) - 1, 0) AS BIGINT) record_count")
+        .selectExpr(*kept, "header", "records", evaluated_once({"reason": f"nvl(reason, {fault})"}))
         .selectExpr(
             *kept,
             "reason",
             "header",
-            "record_count",
-            f"posexplode(IF(reason IS NULL, {blocks}, array(array()))) AS (block_no, records)",
+            "bigint(IF(reason IS NULL, size(records) - 1, 0)) AS record_count",
+            f"posexplode_outer(IF(reason IS NULL, {blocks}, array(array()))) AS (block_no, records)",
         )
     )
 
@@ -114,16 +111,14 @@ def explode_records(blocks: DataFrame, *kept: str) -> DataFrame:
         places=f"transform({ORDER_COLUMN_ARRAY}, name -> int(array_position(header, name)) - 1)",
         extras=f"array_except(header, {ORDER_COLUMN_ARRAY})",
     )
-    values = {
-        column: _unless_null_token(f"get(fields, places[{at}])")
-        for at, column in enumerate(ORDER_COLUMNS)
-    }
-    extra = _unless_null_token("get(fields, int(array_position(header, name)) - 1)")
+    unless_token = f"IF(value IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, value)"
+    values = {column: f"get(fields, places[{at}])" for at, column in enumerate(ORDER_COLUMNS)}
+    extra = "get(fields, int(array_position(header, name)) - 1)"
     extras = f"map_from_arrays(extras, transform(extras, name -> {extra}))"
     return (
         blocks.select(*kept, "header", "block_no", "records", *layout)
         .selectExpr("*", "posexplode(records) AS (offset, record)")
-        .selectExpr("*", f"{_fields('record')} AS fields")
+        .selectExpr("*", f"transform({_fields('record')}, value -> {unless_token}) AS fields")
         .select(
             *kept,
             *named(record_no=f"block_no * {RECORDS_PER_BLOCK}L + offset + 1"),

@@ -6,6 +6,7 @@ a folder (`read_folder`) or from a table. A source is a file, or a member of an
 
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.archives import UnreadableFileError, zip_members
 from ordermill.sources.delimited import ORDER_COLUMN_ARRAY, explode_records, split_into_blocks
 from ordermill.sources.rar import MissingDecoderError, rar_members
+from ordermill.sources.tables import ANY_FILE_AGE
 from ordermill.sources.workbook import workbook_text
-from ordermill.storage import qualified
+from ordermill.storage import modified_millis, qualified
 
 ORDER_FILE_KINDS = ("csv", "xlsx")
 MERGED_KINDS = (*ORDER_FILE_KINDS, "zip")
@@ -47,16 +49,35 @@ _TEXTS = pa.schema(
 )
 
 
-def read_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under `folder` at any depth, with paths relative to it.
 
-    Spark's file listing leaves out empty files and names that start with '.' or '_'.
+    As everywhere in Spark, names that start with '.' or '_' are taken for unfinished uploads.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d") if as_stream else spark.read
-    files = reader.load(folder, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
-    path = "url_decode(replace(path, '+', '%2B'))"
-    return files.selectExpr(
-        f"substring({path}, {len(qualified(spark, folder).rstrip('/')) + 2}) AS file_path",
+    files = spark.read.load(folder, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
+    # Spark lists empty files but gives no rows for them. They are faults that must be reported.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = [row.path for row in listed.join(files, "path", "left_anti").collect()]
+    times = [(path, modified_millis(spark, unquote(path))) for path in empty]
+    empty_files = spark.createDataFrame(times, "path string, millis bigint").selectExpr(
+        "path", "timestamp_millis(millis)", "0L", "X''"
+    )
+    return _as_deliveries(files.union(empty_files) if empty else files, folder)
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the non-empty files that appear under `folder`, however old their timestamps."""
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
+    return _as_deliveries(
+        spark.readStream.load(folder, "binaryFile", _BINARY_FILE_DDL, **options), folder
+    )
+
+
+def _as_deliveries(binary_files: DataFrame, folder: str) -> DataFrame:
+    prefix = qualified(binary_files.sparkSession, folder).partition(":")[2].strip("/")
+    path = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^[^:]*:/*', '')"
+    return binary_files.selectExpr(
+        f"substring({path}, {len(prefix) + 2}) AS file_path",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
         "content",
         "length AS size_bytes",

@@ -14,6 +14,9 @@ from ordermill.schema import (
 )
 from ordermill.warehouse import Star
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # The name under which a data folder holds each warehouse table.
 SNAPSHOT_NAMES = {
     STAGING: "staged_orders",
@@ -64,5 +67,5 @@ class DataFolder:
 
     def _stream(self, name: str, ddl: str) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-        reader = self.spark.readStream.schema(ddl).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(ddl).option("maxFileAge", ANY_FILE_AGE)
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")

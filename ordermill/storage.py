@@ -1,7 +1,7 @@
 """Where jobs put their output: the cluster's shared folder, run folders and numbered folders.
 
-Nothing here deletes or overwrites. Every write goes to a new folder, so a job that stops halfway
-can't damage what earlier runs left behind.
+Every write goes to a new folder, so a job that stops halfway can't damage what earlier runs left
+behind. Nothing is overwritten, and the only thing ever removed is a job's own scratch tables.
 """
 
 import json
@@ -9,7 +9,9 @@ import logging
 import tempfile
 import traceback
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,6 +28,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def _unique_suffix() -> str:
     return uuid.uuid4().hex[:12]
@@ -52,6 +56,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    files, location = _file_system(spark, path)
+    return files.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute location with its file system's scheme."""
     files, location = _file_system(spark, path)
@@ -89,7 +98,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed and tells later plans its true size.
     """
-    return write_table(rows, f"{shared_folder(rows.sparkSession)}/scratch/{_unique_suffix()}")
+    path = f"{shared_folder(rows.sparkSession)}/ordermill/scratch/{uuid.uuid4().hex}"
+    stored = write_table(rows, path)
+    _scratch_tables.get([]).append(path)
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` made inside. Their frames expire with them."""
+    made: list[str] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in made:
+            files, location = _file_system(spark, path)
+            files.delete(location, True)
 
 
 class RunFolder:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from ordermill.functions.measures import named
 from ordermill.functions.text import literal
 from ordermill.operators.audit import flag_row_defects
-from ordermill.operators.cleaning import sign_reason, with_types
 from ordermill.operators.keys import first_per_key, union_all, with_line_key
+from ordermill.operators.readings import sign_reason, with_types
 from ordermill.rules import DEFAULT_SETTINGS, INVALID_FIX, ROW_DEFECTS, VALID, AuditSettings
 from ordermill.schema import LINE_KEY
 from ordermill.storage import NumberedFolders
@@ -48,6 +48,17 @@ def highest_sales(lines: DataFrame, folder: str, every: str | None = None) -> Li
     return upsert_from(winners, LINE_KEY, folder, every)
 
 
+def _firsts(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["line_key"], ["ingest_ord"])
+
+
+def _overtaken(logged: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per key in both, the later of its first row so far and its first row that just arrived."""
+    pairs = _firsts(logged.join(arrived.selectExpr("line_key", "struct(*) AS rival"), "line_key"))
+    later = "IF(rival.ingest_ord > ingest_ord, rival.{0}, {0}) AS {0}"
+    return pairs.selectExpr(later.format("source_file"), later.format("verdict"))
+
+
 def quality_by_file(
     lines: DataFrame,
     folder: str,
@@ -62,9 +73,6 @@ def quality_by_file(
     ones of those keys; the report then moves by the difference.
     """
 
-    def firsts(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["line_key"], ["ingest_ord"])
-
     def candidates(raw: DataFrame) -> DataFrame:
         flagged = with_line_key(flag_row_defects(raw, settings))
         return flagged.select("line_key", "ingest_ord", "source_file", "verdict")
@@ -81,14 +89,14 @@ def quality_by_file(
     reports = NumberedFolders(spark, f"{folder}/table", _REPORT_DDL)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = first_rows.write(batch_id, firsts(candidates(batch)))
-        earlier = first_rows.read_all(before=batch_id).join(arrived, "line_key", "left_semi")
+        arrived = first_rows.write(batch_id, _firsts(candidates(batch)))
         entries = [
             reports.read_latest(before=batch_id),
             batch.selectExpr("source_file", "1 AS total_rows", "1 AS invalid_removed_rows"),
-            credit(firsts(earlier), -1),
-            credit(firsts(union_all([earlier, arrived])), 1),
+            credit(arrived, 1),
         ]
+        if batch_id > 0:
+            entries.append(credit(_overtaken(first_rows.read_all(before=batch_id), arrived), -1))
         sums = named({name: f"coalesce(sum({name}), 0)" for name in _REPORT_COUNTS})
         reports.write(batch_id, union_all(entries).groupBy("source_file").agg(*sums))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.keys import first_per_key
-from ordermill.storage import NumberedFolders
+from ordermill.storage import NumberedFolders, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,16 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Run `on_batch` at an interval such as '5 minutes', or else until the input is used up."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            on_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(on_batch)
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )

@@ -47,15 +47,15 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.prefix = prefix
 
-    def create(self, initial_rows: Mapping[Table, DataFrame] | None = None) -> "Warehouse":
-        """Create the layers and tables that are absent. Only these get their `initial_rows`."""
-        initial_rows = initial_rows or {}
+    def create(self, tables: Mapping[Table, DataFrame | None] | None = None) -> "Warehouse":
+        """Create the layers and tables that are absent, and leave the others untouched.
+
+        `tables` gives the tables and the rows they start with; by default the five base tables, empty.
+        """
+        tables = dict.fromkeys(BASE_TABLES) if tables is None else tables
         for layer in LAYERS:
             self._create_layer(layer)
-        in_parallel(
-            self.spark,
-            *(partial(self._create_table, table, initial_rows.get(table)) for table in BASE_TABLES),
-        )
+        in_parallel(self.spark, *(partial(self._create_table, *entry) for entry in tables.items()))
         return self
 
     def sql_name(self, table: Table) -> str:

@@ -12,9 +12,10 @@ from ordermill.rules import VALID_CATEGORIES
 # How many products' worth of the overall category shares a word starts out with.
 _SMOOTHING = 0.3
 
+# Changing case both ways makes 'ß' and 'SS' one word.
 # Every name also holds the empty word, whose row in the model carries the overall shares.
 _WORDS = r"""explode(array_union(
-    regexp_extract_all(lower(upper(coalesce(product_name, ''))), r'(\p{L}+)'), array(''))) AS word"""
+    regexp_extract_all(upper(coalesce(lower(product_name), '')), r'(\p{L}+)'), array(''))) AS word"""
 
 _CATEGORIES = dict(enumerate(VALID_CATEGORIES))
 

@@ -56,9 +56,10 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.load(folder, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
     # Spark lists empty files but gives no rows for them. They are faults that must be reported.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     empty = [row.path for row in listed.join(files, "path", "left_anti").collect()]
-    times = [(path, modified_millis(spark, unquote(path))) for path in empty]
+    times = [(path, modified_millis(spark, path)) for path in empty]
     empty_files = spark.createDataFrame(times, "path string, millis bigint").selectExpr(
         "path", "timestamp_millis(millis)", "0L", "X''"
     )
@@ -74,10 +75,9 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_deliveries(binary_files: DataFrame, folder: str) -> DataFrame:
-    prefix = qualified(binary_files.sparkSession, folder).partition(":")[2].strip("/")
-    path = "regexp_replace(url_decode(replace(path, '+', '%2B')), '^[^:]*:/*', '')"
+    prefix = qualified(binary_files.sparkSession, folder).rstrip("/") + "/"
     return binary_files.selectExpr(
-        f"substring({path}, {len(prefix) + 2}) AS file_path",
+        f"substring(path, {len(prefix) + 1}) AS file_path",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
         "content",
         "length AS size_bytes",

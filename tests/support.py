@@ -1,5 +1,7 @@
 """Comparing results with each other and with the SQL that states them."""
 
+import csv
+import json
 import os
 from collections.abc import Iterable
 from pathlib import Path
@@ -47,3 +49,15 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     expected = run_sql(expected_sql(name), data_dir)
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(result, expected.fetchall())
+
+
+def read_csv_folder(folder: str | Path) -> list[dict[str, str]]:
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
+def read_report(run, name: str) -> dict:
+    return json.loads(Path(run.location(f"{name}.json")).read_text())

@@ -32,20 +32,19 @@ def with_dense_ranks(
     steps = (
         rows.select(group, value)
         .distinct()
-        .selectExpr("*", f"{band} AS _band")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {group}, _band ORDER BY {value}) _step")
+        .selectExpr("*", f"struct({group} AS owner, {band} AS level) AS _band")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY _band ORDER BY {value}) AS _step")
     )
     bands = (
-        steps.groupBy(group, "_band")
+        steps.groupBy("_band")
         .agg(*named(_size="max(_step)"))
         .selectExpr(
-            group,
             "_band",
-            f"sum(_size) OVER (PARTITION BY {group} ORDER BY _band NULLS LAST) - _size AS _below",
-            f"sum(_size) OVER (PARTITION BY {group}) AS _total",
+            "sum(_size) OVER (PARTITION BY _band.owner ORDER BY _band.level NULLS LAST) - _size _below",
+            "sum(_size) OVER (PARTITION BY _band.owner) AS _total",
         )
     )
-    ranks = join_null_safe(steps, bands, [group, "_band"], "inner").selectExpr(
+    ranks = steps.join(bands, "_band").selectExpr(
         group,
         value,
         f"_below + _step AS {ascending}",

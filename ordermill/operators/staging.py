@@ -179,7 +179,15 @@ def backlog_metrics(lines: DataFrame, staged: DataFrame, classified: DataFrame)
 def funnel(lines: DataFrame, staged: DataFrame) -> DataFrame:
     """Per source file, at which step its raw lines would be lost on the way to the fact."""
     incomplete = any_of(f"{c} IS NULL" for c in (*LINE_KEY, "customer_id", "order_date"))
-    judged = judge_lines(lines, "source_file").select("*", *named(incomplete=incomplete))
+    judged = with_line_key(judge_lines(lines, "source_file"))
+    # Whether a dropped line is staged doesn't matter, so the copies of a hot key are scattered.
+    scattered = "struct(string(ingest_ord) AS order_id, product_id)"
+    judged = judged.withColumns(
+        {
+            "incomplete": F.expr(incomplete),
+            "line_key": F.expr(f"IF(drop_reason IS NULL, line_key, {scattered})"),
+        }
+    )
     steps = [
         (f"drop_reason != {literal(DUPLICATE_DROP_REASON)}", "dropped_logic"),
         ("drop_reason IS NOT NULL", "dropped_duplicate"),

@@ -8,6 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole run generates several hundred classes, and a stream needs them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Defaults only: whatever the cluster or the caller sets takes precedence.
 DEFAULT_SQL_SETTINGS = {
     # Split a hot customer, product or place in a join even where that costs another shuffle.
@@ -22,7 +28,7 @@ DEFAULT_SQL_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results in any other session too."""
-    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
+    settings = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("ordermill").config(map=settings).getOrCreate()
     for key, value in DEFAULT_SQL_SETTINGS.items():
         if spark.conf.get(key, None) is None:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from ordermill.excel import write_workbooks
 from ordermill.plans import etl, load, publish
 from ordermill.queries.catalog import named_queries
 from ordermill.rules import VALID_CATEGORIES, AuditSettings
@@ -43,6 +44,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ledger.groupBy("status", "reason").count().show(truncate=False)
 
 
+def _excel(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_workbooks(spark.read.parquet(args.table), args.target, args.sheet).show(truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = named_queries()[args.name](spark, args.data_dir)
     if args.save:
@@ -73,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     watch.set_defaults(job=_watch)
 
+    excel = commands.add_parser("excel", help="export a report or mart as Excel workbooks")
+    excel.add_argument("table", help="a Parquet folder that a run has written")
+    excel.add_argument("target", help="a new folder for the workbooks")
+    excel.add_argument("--sheet", default="Report", help="the name of the worksheet")
+    excel.set_defaults(job=_excel)
+
     query = commands.add_parser("query", help="run a named query over a data folder")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see `list`")
     query.add_argument("data_dir", help="the folder of Parquet tables")

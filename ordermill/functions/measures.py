@@ -37,12 +37,17 @@ def money_sum_or_zero(amount: str) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(38, 2))"
 
 
+# What one fact adds to its group, beside its own sales, quantity and profit.
+FACT_TALLIES = {"lines": "1", "shipped_lines": "int(ship_date IS NOT NULL)", "days": DELIVERY_DAYS}
+ADDITIVE_COLUMNS = ("sales", "quantity", "profit", *FACT_TALLIES)
+
+# Every measure is made of sums of the additive columns, so it holds for facts and subtotals alike.
 MEASURES = {
-    "line_count": "count(*)",
+    "line_count": "coalesce(sum(lines), 0)",
     "total_sales": "CAST(sum(sales) AS DOUBLE)",
     "total_quantity": "sum(quantity)",
     "avg_price": ratio("sum(sales)", "sum(quantity)"),
-    "avg_delivery_days": f"avg({DELIVERY_DAYS})",
+    "avg_delivery_days": ratio("sum(days)", "sum(shipped_lines)"),
     "total_profit": "CAST(sum(profit) AS DOUBLE)",
     "profit_margin": ratio("sum(profit)", "sum(sales)"),
 }

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import (
-    DELIVERY_DAYS,
+    FACT_TALLIES,
     ORDER_MONTH,
     measures,
     money_sum_or_zero,
@@ -15,9 +15,9 @@ from ordermill.functions.measures import (
     named,
     ratio,
 )
-from ordermill.functions.text import first_label, grouping_label
+from ordermill.functions.text import grouping_label
 from ordermill.operators.keys import union_all
-from ordermill.operators.marts import per_product_and_state, with_state_and_month
+from ordermill.operators.marts import per_product_and_state, subtotals, with_state_and_month
 from ordermill.operators.ranking import with_dense_ranks
 from ordermill.schema import CUSTOMER, DIMENSIONS, FACTS
 from ordermill.storage import checkpoint
@@ -39,59 +39,47 @@ def _kpi_columns() -> list[Column]:
     return [*measures(_KPIS), *named(distinct_customers="count(DISTINCT customer_id)")]
 
 
-def _with_grains(star: Star) -> DataFrame:
-    """Every fact with its value for each grain, `month` still being that month's first day."""
-    return (
-        star.facts.select("*", *named(month=ORDER_MONTH))
-        .join(star.places.select("geography_sk", "state", "city"), "geography_sk", "left")
-        .join(star.customers.select("customer_sk", "customer_id", "segment"), "customer_sk", "left")
-    )
+def _with_customer(rows: DataFrame, star: Star) -> DataFrame:
+    customers = star.customers.select("customer_sk", "customer_id", "segment")
+    return rows.join(customers, "customer_sk", "left")
+
+
+def _customer_months(star: Star) -> DataFrame:
+    """Subtotals per customer, state and month, where even a catch-all account has few rows."""
+    places = star.places.selectExpr("geography_sk", "state", "true AS has_place")
+    facts = star.facts.select("*", *named(FACT_TALLIES, month=ORDER_MONTH))
+    located = facts.join(places, "geography_sk", "left")
+    sums = subtotals(located, "customer_sk", "state", "has_place", "month")
+    return _with_customer(sums, star).withColumn("month", F.expr(month_label("month")))
 
 
 def kpis_by_grain(star: Star) -> DataFrame:
-    """The KPIs per value of each grain, in one pass over the facts.
+    """The KPIs per value of each grain.
 
-    A fact counts under a grain only if its key finds a row in that grain's dimension.
+    A fact counts under a grain only if its key finds a row in that grain's dimension. A null state
+    or segment that was found is a group of its own.
     """
-    facts = (
-        _with_grains(star)
-        .join(star.products.select("product_sk", "product_id"), "product_sk", "left")
-        .selectExpr("*", "city IS NOT NULL AS has_place", "customer_id IS NOT NULL AS has_customer")
-    )
-    # A null state or segment is a group of its own, so a flag tells it from a missing match.
-    sets = [
-        ["month"],
-        ["state", "has_place"],
-        ["product_id"],
-        ["customer_id"],
-        ["segment", "has_customer"],
+    grains = """stack(4,
+        'month', month, true,
+        'state', state, has_place,
+        'customer', customer_id, customer_id IS NOT NULL,
+        'segment', segment, customer_id IS NOT NULL) AS (grain, grain_value, is_matched)"""
+    purchases = subtotals(star.facts.select("*", *named(FACT_TALLIES)), "product_sk", "customer_sk")
+    by_product = _with_customer(purchases, star).join(star.products, "product_sk")
+    entries = [
+        _customer_months(star).selectExpr("*", grains).where("is_matched"),
+        by_product.selectExpr("*", "'product' AS grain", "product_id AS grain_value"),
     ]
-    grain = first_label(
-        [
-            ("grouping(month) = 0", "month"),
-            ("has_place", "state"),
-            ("product_id IS NOT NULL", "product"),
-            ("customer_id IS NOT NULL", "customer"),
-            ("has_customer", "segment"),
-        ]
-    )
-    value = f"coalesce({month_label('month')}, state, product_id, customer_id, segment)"
-    return (
-        facts.groupingSets(sets, *GRAINS.values(), "has_place", "has_customer")
-        .agg(*named(grain=grain), *_kpi_columns())
-        .where("grain IS NOT NULL")
-        .selectExpr("grain", f"{value} AS grain_value", *_KPIS, "distinct_customers")
-    )
+    return union_all(entries).groupBy("grain", "grain_value").agg(*_kpi_columns())
 
 
 def kpi_cube(star: Star) -> DataFrame:
     """The KPIs for every combination of month, state and segment, with all subtotals."""
     axes = ("month", "state", "segment")
     return (
-        _with_grains(star)
+        _customer_months(star)
         .cube(*axes)
         .agg(*named(grouped_by=grouping_label(*axes)), *measures(["line_count"]), *_kpi_columns())
-        .withColumn("month", F.expr(month_label("month")))
         .select("grouped_by", *axes, "line_count", *_KPIS, "distinct_customers")
     )
 
@@ -112,7 +100,7 @@ def kpis_for_slice(
     wanted = {GRAINS.get(name, name): value for name, value in (where or {}).items()}
     unplaced = {*columns, *wanted} - {"month", *FACTS.columns}
 
-    facts = star.facts.select("*", *named(month=month_label("order_date")))
+    facts = star.facts.select("*", *named(FACT_TALLIES, month=month_label("order_date")))
     if first_day:
         facts = facts.where(f"order_date >= DATE'{first_day}'")
     if last_day:
@@ -137,9 +125,7 @@ def delivery_ranks(facts: DataFrame, products: DataFrame, places: DataFrame) ->
     The mean is one division of two exact whole numbers, so equal fractions always tie.
     """
     shipped = facts.where("ship_date IS NOT NULL")
-    means = per_product_and_state(
-        shipped, products, places, shipped_lines="1", days=DELIVERY_DAYS
-    ).select(
+    means = per_product_and_state(shipped, products, places).select(
         "state",
         "product_id",
         "product_name",

@@ -9,7 +9,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import ORDER_MONTH, measures, month_label, named
+from ordermill.functions.measures import (
+    ADDITIVE_COLUMNS,
+    FACT_TALLIES,
+    ORDER_MONTH,
+    measures,
+    month_label,
+    named,
+)
 from ordermill.functions.text import literal
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.operators.ranking import with_dense_ranks
@@ -38,9 +45,14 @@ _COUNTED_KEYS = ("row_id", "customer_id", "product_id", "state")
 
 
 def with_state_and_month(facts: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each fact's `state`, and its `order_month` as that month's first day."""
+    """Add each fact's `state`, its `order_month` as that month's first day, and its tallies."""
     joined = facts.join(places.select("geography_sk", "state"), "geography_sk", how)
-    return joined.select("*", *named(order_month=ORDER_MONTH))
+    return joined.select("*", *named(FACT_TALLIES, order_month=ORDER_MONTH))
+
+
+def subtotals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The additive columns summed per key. Spark computes only those that are used later."""
+    return rows.groupBy(*keys).agg(*named({c: f"sum({c})" for c in ADDITIVE_COLUMNS}))
 
 
 def summarise_state_months(located: DataFrame, distinct_customers: str) -> DataFrame:
@@ -75,7 +87,8 @@ def refreshed_state_months(
 
     Distinct customers and ratios can't be added up, which is why touched rows aren't incremented.
     """
-    located = with_state_and_month(facts, places)
+    earliest = touched.selectExpr("min(order_month)").scalar()
+    located = with_state_and_month(facts.where(facts["order_date"] >= earliest), places)
     affected = join_null_safe(located, touched, ["state", "order_month"], "left_semi")
     kept = join_null_safe(mart, touched, ["state", "month"], "left_anti")
     return kept.unionByName(summarise_state_months(affected, "count(DISTINCT customer_sk)"))
@@ -109,43 +122,35 @@ def best_customers(
     return BEST_CUSTOMERS_MART.conform(ranked)
 
 
-def per_product_and_state(
-    facts: DataFrame, products: DataFrame, places: DataFrame, **sums: str
-) -> DataFrame:
-    """The named sums over the facts of each product in each state."""
-    return (
-        with_state_and_month(facts, places)
-        .groupBy("product_sk", "state")
-        .agg(*named({name: f"sum({value})" for name, value in sums.items()}))
-        .join(products, "product_sk")
-        .groupBy("product_id", "product_name", "state")
-        .agg(*named({name: f"sum({name})" for name in sums}))
-    )
+def per_product_and_state(facts: DataFrame, products: DataFrame, places: DataFrame) -> DataFrame:
+    """The additive columns, summed over the facts of each product in each state."""
+    by_key = subtotals(with_state_and_month(facts, places), "product_sk", "state")
+    return subtotals(by_key.join(products, "product_sk"), "product_id", "product_name", "state")
 
 
 def products_by_state(facts: DataFrame, products: DataFrame, places: DataFrame) -> DataFrame:
     """The mart that ranks every product within each state, from the top and from the bottom."""
-    totals = per_product_and_state(facts, products, places, total_sales="sales")
-    ranked = with_dense_ranks(totals, "state", "total_sales", "rank_bottom", "rank_top")
-    return PRODUCTS_MART.conform(ranked)
+    totals = per_product_and_state(facts, products, places)
+    ranked = with_dense_ranks(totals, "state", "sales", "rank_bottom", "rank_top")
+    return PRODUCTS_MART.conform(ranked.withColumnRenamed("sales", "total_sales"))
 
 
 def top_and_bottom_products(
     facts: DataFrame, products: DataFrame, places: DataFrame, ranks: int = 5
 ) -> DataFrame:
     """Only the first `ranks` from either `side` of the products mart, without ranking the rest."""
-    totals = per_product_and_state(facts, products, places, total_sales="sales")
+    totals = per_product_and_state(facts, products, places)
     sides = {"top": "DESC NULLS FIRST", "bottom": "ASC NULLS LAST"}
     ranked = union_all(
         totals.selectExpr(
             "*",
             f"{literal(side)} AS side",
-            f"dense_rank() OVER (PARTITION BY state ORDER BY total_sales {order}) AS rank",
+            f"dense_rank() OVER (PARTITION BY state ORDER BY sales {order}) AS rank",
         ).where(f"rank <= {ranks}")
         for side, order in sides.items()
     )
     return ranked.selectExpr(
-        "state", "side", "bigint(rank)", "product_id", "product_name", "double(total_sales)"
+        "state", "side", "bigint(rank)", "product_id", "product_name", "double(sales) total_sales"
     )
 
 

@@ -91,7 +91,7 @@ def marts_against_fact(star: Star) -> DataFrame:
         ],
         PRODUCTS_MART: [
             _coverage(facts, geography_sk=places, product_sk=products),
-            marts.per_product_and_state(facts, products, places, mart_sales="sales"),
+            marts.per_product_and_state(facts, products, places).selectExpr("sales AS mart_sales"),
         ],
     }
     totals = named(

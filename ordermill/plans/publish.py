@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ordermill.excel import write_workbooks
 from ordermill.functions.measures import named
-from ordermill.functions.text import first_label
+from ordermill.functions.text import first_label, literal
 from ordermill.operators import marts
-from ordermill.operators.keys import join_null_safe
+from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.schema import BEST_CUSTOMERS_MART, MARTS, PRODUCTS_MART, STATE_MONTH_MART, Table
 from ordermill.session import in_parallel
 from ordermill.storage import NumberedFolders, RunFolder
@@ -39,6 +40,17 @@ def publish_marts(star: Star, warehouse: Warehouse, run: RunFolder) -> DataFrame
     return counts
 
 
+def export_workbooks(star: Star, warehouse: Warehouse, run: RunFolder) -> DataFrame:
+    """Replace all marts, export each as Excel workbooks, and list those with their row counts."""
+
+    def export(mart: Table) -> DataFrame:
+        stored = rebuild_mart(mart, star, warehouse)
+        written = write_workbooks(stored, run.location(f"workbooks/{mart.name}"), mart.name)
+        return written.select(*named(mart_name=literal(mart.name)), "*")
+
+    return union_all(in_parallel(run.spark, *(partial(export, mart) for mart in MARTS)))
+
+
 def refresh_state_months(new_facts: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Upsert the rows of the state and month mart that `new_facts`, already loaded, fall into.
 

@@ -54,6 +54,12 @@ def export_data_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_marts(DataFolder(spark, data_dir).star(), new_warehouse(run), run)
 
 
+def export_mart_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the three marts and export them as Excel workbooks, listing each with its rows."""
+    run = new_run(spark)
+    return publish.export_workbooks(DataFolder(spark, data_dir).star(), new_warehouse(run), run)
+
+
 def refresh_state_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending facts, then update only the state and month rows that they touch."""
     data, run = DataFolder(spark, data_dir), new_run(spark)

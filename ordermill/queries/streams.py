@@ -19,7 +19,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let arriving batches fill an empty warehouse; return its facts by business key."""
     run = new_run(spark)
     warehouse = new_warehouse(run)
-    loads.load_batches(DataFolder(spark, data_dir).raw_line_stream(), warehouse, run.path).finish()
+    loads.load_batches(DataFolder(spark, data_dir).raw_batch_stream(), warehouse, run.path).finish()
     return wide_facts(warehouse.star()).select(
         *LINE_KEY,
         "customer_id",

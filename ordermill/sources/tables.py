@@ -17,6 +17,9 @@ from ordermill.warehouse import Star
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A backlog is worked off in micro-batches of about this much input.
+MICRO_BATCH_BYTES = 128 << 30
+
 # The name under which a data folder holds each warehouse table.
 SNAPSHOT_NAMES = {
     STAGING: "staged_orders",
@@ -59,13 +62,19 @@ class DataFolder:
     def raw_line_stream(self) -> DataFrame:
         return self._stream("order_lines_raw", RAW_LINES_DDL)
 
+    def raw_batch_stream(self) -> DataFrame:
+        """The raw lines, where a micro-batch takes all files present and so never splits a batch."""
+        return self._stream("order_lines_raw", RAW_LINES_DDL, max_bytes=None)
+
     def fact_stream(self) -> DataFrame:
         return self._stream(SNAPSHOT_NAMES[FACTS], FACTS.ddl)
 
     def _feed(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}.parquet")
 
-    def _stream(self, name: str, ddl: str) -> DataFrame:
-        # A file stream refuses the path of a single file, but takes a pattern that matches only it.
+    def _stream(self, name: str, ddl: str, max_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
         reader = self.spark.readStream.schema(ddl).option("maxFileAge", ANY_FILE_AGE)
+        if max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
+        # A file stream refuses the path of a single file, but takes a pattern that matches only it.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")

@@ -56,6 +56,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, location = _file_system(spark, path)
+    return files.exists(location)
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     files, location = _file_system(spark, path)
     return files.getFileStatus(location).getModificationTime()

@@ -15,7 +15,7 @@ _TEXTS = {
     "order_id": [*(f"O{n}" for n in range(30)), "o1", "O1 ", "", None],
     "ship_mode": ["Ground", "Ground", "Express", "ground", None],
     "customer_id": [*(f"C{n}" for n in range(40)), "C1 ", "", None],
-    "customer_name": [*(f"Buyer {n}" for n in range(20)), " buyer  1", "Zoë", "Zoë", " ", None],
+    "customer_name": [*(f"Buyer {n}" for n in range(20)), " buyer  1", "Zoë", "Zoe\u0308", " ", None],
     "segment": ["Business", "Business", "Household", None],
     "country": ["Land"] * 9 + [None],
     "city": ["Alton", "Alton", "Brel", "Brel", "Crome", "alton", None],
@@ -25,7 +25,7 @@ _TEXTS = {
     "product_id": [*(f"P{n}" for n in range(8)), "p1", "", None],
     "category": ["Furniture", "Technology", "Office Supplies"] * 3 + ["furniture", "", None],
     "sub_category": ["Desks", "Cables", None],
-    "product_name": ['Desk, 24" wide', " padded ", "two\nlines", "￿", "😀" * 256, None] * 3
+    "product_name": ['Desk, 24" wide', " padded ", "two\nlines", "a\rb\\", "\uffff", "😀" * 256, None] * 3
     + ["x" * 256 + " "],
 }
 _DAYS = [date(2021, 12, 31), date(2022, 2, 28), date(2023, 1, 1), date(2023, 2, 3)]

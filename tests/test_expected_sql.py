@@ -12,7 +12,12 @@ WITH_SQL = [name for name in QUERIES if expected_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 # Queries that describe their input in a fixed number of rows, even if it is empty.
-ROWS_WHEN_EMPTY = {"approx_defect_counts": 10, "create_warehouse": 60, "warehouse_key_integrity": 8}
+ROWS_WHEN_EMPTY = {
+    "approx_defect_counts": 10,
+    "create_warehouse": 60,
+    "export_mart_workbooks": 3,
+    "warehouse_key_integrity": 8,
+}
 
 
 def start_all(spark, names, data_dir):

@@ -1,14 +1,19 @@
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from ordermill.excel import write_workbooks
 from ordermill.operators.kpis import kpis_for_slice
 from ordermill.operators.marts import sales_by_state_month
 from ordermill.plans import load, publish
+from ordermill.queries.marts import export_data_marts, export_mart_workbooks
 from ordermill.queries.workspace import copy_warehouse
 from ordermill.schema import BASE_TABLES, MARTS, STAGING, STATE_MONTH_MART
 from ordermill.sources.tables import DataFolder
+from ordermill.sources.workbook import workbook_text
+from tests.plain_readers import split_records
 from tests.support import assert_same_rows, read_csv_folder, run_sql
 
 
@@ -33,6 +38,31 @@ def test_exports_hold_the_rows_of_the_replaced_tables(spark, data, warehouse, ru
     assert_same_rows(summary, [tuple(map(str, row)) for row in first])
 
 
+def test_workbooks_read_back_as_written_and_split_at_the_row_limit(spark, tmp_path):
+    rows = [
+        (' <a & "b">|\r\né😀 ', Decimal("-1.50"), date(2024, 3, 7), True),
+        (None, None, date(1500, 1, 1), False),
+        ("bell\a", Decimal(0), None, None),
+    ]
+    table = spark.createDataFrame(rows, "name string, sales decimal(9,2), day date, ok boolean")
+    folder = tmp_path / "new books"
+    written = write_workbooks(table.coalesce(1), str(folder), "R&D", rows_per_sheet=2).collect()
+    sheets = [split_records(workbook_text((folder / name).read_bytes())) for name, _ in written]
+    assert [size for _, size in written] == [2, 1]
+    assert sheets == [
+        [table.columns, [rows[0][0], "-1.50", "07-03-2024", "1"], ["", "", "1500-01-01", "0"]],
+        [table.columns, ["bell_x0007_", "0.00", "", ""]],
+    ]
+    with pytest.raises(FileExistsError):
+        write_workbooks(table, str(folder), "again")
+
+
+def test_mart_workbooks_hold_all_rows(spark, awkward_folder):
+    written = export_mart_workbooks(spark, awkward_folder).groupBy("mart_name").sum("row_count")
+    counts = export_data_marts(spark, awkward_folder)
+    assert_same_rows(written, counts.select("mart_name", "row_count"))
+
+
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(data, run, next_run):
     warehouse = copy_warehouse(data, run, *BASE_TABLES)
     publish.rebuild_mart(STATE_MONTH_MART, warehouse.star(), warehouse)

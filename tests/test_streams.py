@@ -88,7 +88,7 @@ def test_arriving_batches_load_like_separate_runs(
     spark, awkward_folder, tmp_path, warehouse, next_run, monkeypatch
 ):
     def start():
-        feed = DataFolder(spark, str(tmp_path)).raw_line_stream()
+        feed = DataFolder(spark, str(tmp_path)).raw_batch_stream()
         return loads.load_batches(feed, warehouse, str(tmp_path / "stream"))
 
     rows = pq.read_table(f"{awkward_folder}/order_lines_raw.parquet")

@@ -29,7 +29,8 @@ _LINK_TYPES = f"{_OFFICE}/officeDocument/2006/relationships"
 _LINKS = f'<Relationships xmlns="{_OFFICE}/package/2006/relationships">{{}}</Relationships>'
 _LINK = f'<Relationship Id="{{0}}" Type="{_LINK_TYPES}/{{0}}" Target="{{1}}"/>'
 _MEDIA = "application/vnd.openxmlformats"
-_PART = f'<Override PartName="/xl/{{}}.xml" ContentType="{_MEDIA}-officedocument.spreadsheetml.{{}}+xml"/>'
+_SHEET_MEDIA = f"{_MEDIA}-officedocument.spreadsheetml"
+_PART = f'<Override PartName="/xl/{{}}.xml" ContentType="{_SHEET_MEDIA}.{{}}+xml"/>'
 
 # The fixed parts of a workbook with one sheet. Cell style 1 shows a day.
 _FIXED_PARTS = {

@@ -4,10 +4,11 @@ Money is summed as decimals and only then turned into a double, so totals and th
 depend on how rows are partitioned.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from ordermill.functions.sql import named
 
 DELIVERY_DAYS = "datediff(ship_date, order_date)"
 ORDER_MONTH = "trunc(order_date, 'MM')"
@@ -53,11 +54,6 @@ MEASURES = {
 }
 
 
-def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
-    """Columns for `select` or `agg` from names and their SQL."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in {**(expressions or {}), **more}.items()]
-
-
 def measures(names: Iterable[str]) -> list[Column]:
     """The aggregate columns for some of the `MEASURES`."""
     return named({name: MEASURES[name] for name in names})

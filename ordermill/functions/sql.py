@@ -1,7 +1,15 @@
-"""Small pieces of SQL text that several expressions share."""
+"""Helpers for putting SQL expressions together."""
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(expressions: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
+    """Columns for `select` or `agg` from names and their SQL."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in {**(expressions or {}), **more}.items()]
+
 
 def literal(text: str) -> str:
     """`text` as a SQL string literal."""
@@ -41,7 +49,7 @@ def grouping_label(*columns: str) -> str:
 def evaluated_once(expressions: Mapping[str, str]) -> str:
     """A one-row generator of the named expressions, for costly values that are filtered on later.
 
-    Spark pushes a filter below a projection by copying in the expressions that it mentions, once per
-    mention. It can't do that with the output of a generator.
+    Spark pushes a filter below a projection by copying in the expressions that it mentions, once
+    per mention. It can't do that with the output of a generator.
     """
     return f"stack(1, {', '.join(expressions.values())}) AS ({', '.join(expressions)})"

@@ -1,7 +1,7 @@
 """Models that fill gaps in the warehouse and catch errors that no rule names.
 
-Each is learned by aggregation and is itself a small table: `learn` gives a frame to store, and later
-batches are scored by joining them to it.
+Each is learned by aggregation and is itself a small table: `learn` gives a frame to store, and
+later batches are scored by joining them to it.
 """
 
 from datetime import date

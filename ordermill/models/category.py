@@ -4,18 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import first_label, is_one_of, literal
+from ordermill.functions.sql import first_label, is_one_of, literal, named
 from ordermill.models import HOLDOUT_FROM
 from ordermill.rules import VALID_CATEGORIES
 
 # How many products' worth of the overall category shares a word starts out with.
 _SMOOTHING = 0.3
 
-# Changing case both ways makes 'ß' and 'SS' one word.
+# Changing case both ways makes 'ß' and 'SS' alike.
+_FOLDED_NAME = "upper(coalesce(lower(product_name), ''))"
+
 # Every name also holds the empty word, whose row in the model carries the overall shares.
-_WORDS = r"""explode(array_union(
-    regexp_extract_all(upper(coalesce(lower(product_name), '')), r'(\p{L}+)'), array(''))) AS word"""
+_WORDS = rf"explode(array_union(regexp_extract_all({_FOLDED_NAME}, r'(\pL+)'), array(''))) AS word"
 
 _CATEGORIES = dict(enumerate(VALID_CATEGORIES))
 
@@ -37,15 +37,9 @@ def learn(products: DataFrame) -> DataFrame:
 
     Weights are decimals, so that their sums are exact and equal names always score alike.
     """
-    counts = (
-        products.where("role = 'train'")
-        .selectExpr("category", _WORDS)
-        .groupBy("word")
-        .agg(
-            *named(products="count(*)"),
-            *named({f"in_{at}": f"count_if(category = {literal(c)})" for at, c in _CATEGORIES.items()}),
-        )
-    )
+    tallies = {f"in_{at}": f"count_if(category = {literal(c)})" for at, c in _CATEGORIES.items()}
+    words = products.where("role = 'train'").selectExpr("category", _WORDS)
+    counts = words.groupBy("word").agg(*named(tallies, products="count(*)"))
     shares = ", ".join(f"(in_{at} + 1) / (products + {len(_CATEGORIES)})" for at in _CATEGORIES)
     overall = counts.where("word = ''").selectExpr(f"array({shares})").scalar()
     weights = {}

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import DELIVERY_DAYS, named
-from ordermill.functions.text import first_label, grouping_label, literal
+from ordermill.functions.measures import DELIVERY_DAYS
+from ordermill.functions.sql import first_label, grouping_label, literal, named
 from ordermill.models import HOLDOUT_FROM
 from ordermill.operators.keys import join_null_safe
 from ordermill.operators.ranking import histogram_quantiles
@@ -23,7 +23,9 @@ _INPUTS = ("ship_mode", "weekday", "region", "state")
 _LEVELS = [_INPUTS[:size] for size in range(len(_INPUTS), 0, -1)]
 
 
-def with_inputs(facts: DataFrame, places: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def with_inputs(
+    facts: DataFrame, places: DataFrame, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
     """Add the model's inputs, `actual_days`, and the `role`: 'unknown', 'train' or 'test'."""
     role = first_label(
         [
@@ -38,12 +40,13 @@ def with_inputs(facts: DataFrame, places: DataFrame, holdout_from: date = HOLDOU
 
 
 def learn(facts: DataFrame) -> DataFrame:
-    """The median days of the 'train' facts in every group, at every `level`, that is large enough."""
+    """The median days of the 'train' facts in each group that is large enough, by `level`."""
+    groups = [[*level, "actual_days"] for level in (*_LEVELS, ())]
     histogram = (
         facts.where("role = 'train'")
         .groupBy(*_INPUTS, "actual_days")
         .agg(*named(lines="count(*)"))
-        .groupingSets([[*level, "actual_days"] for level in (*_LEVELS, ())], *_INPUTS, "actual_days")
+        .groupingSets(groups, *_INPUTS, "actual_days")
         .agg(*named(level=grouping_label(*_INPUTS), line_count="sum(lines)"))
     )
     medians = histogram_quantiles(histogram, ["level", *_INPUTS], "actual_days", {"days": 0.5})
@@ -55,7 +58,8 @@ def estimate(facts: DataFrame, model: DataFrame) -> DataFrame:
     answers = [f"days_by_{level[-1]}" for level in _LEVELS]
     for level, answer in zip(_LEVELS, answers, strict=True):
         medians = model.where(f"level = {literal(','.join(level))}")
-        facts = join_null_safe(facts, medians.selectExpr(*level, f"days {answer}"), level, "left")
+        medians = medians.selectExpr(*level, f"days AS {answer}")
+        facts = join_null_safe(facts, medians, level, "left")
     overall = model.where("level = 'all'").selectExpr("double(days)").scalar()
     return (
         facts.withColumn("baseline_days", overall)

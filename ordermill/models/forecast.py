@@ -9,8 +9,8 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import month_label, named
-from ordermill.functions.text import literal
+from ordermill.functions.measures import month_label
+from ordermill.functions.sql import literal, named
 
 HORIZON_MONTHS = 3
 
@@ -46,7 +46,8 @@ def forecast(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     rows = []
     for role, held_out in (("backtest", horizon), ("forecast", 0)):
         factors = season_factors(history[: max(len(history) - held_out, 0)])
-        mean = f"coalesce(avg({sales}) FILTER (WHERE age BETWEEN {held_out} AND {held_out + 11}), 0)"
+        last_year = f"age BETWEEN {held_out} AND {held_out + 11}"
+        mean = f"coalesce(avg({sales}) FILTER (WHERE {last_year}), 0)"
         for step in range(horizon):
             age = held_out - step - 1
             rows.append(

@@ -7,8 +7,8 @@ line's score is the surprise of its rarest trait in bits: 10 bits is about one l
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import DELIVERY_DAYS, named
-from ordermill.functions.text import literal
+from ordermill.functions.measures import DELIVERY_DAYS
+from ordermill.functions.sql import literal, named
 from ordermill.operators.keys import first_per_key, join_null_safe
 from ordermill.schema import LINE_KEY
 from ordermill.storage import materialize
@@ -47,13 +47,11 @@ def _traits(lines: DataFrame, usual_prices: DataFrame, *kept: str) -> DataFrame:
 
 def learn_prices(history: DataFrame) -> DataFrame:
     """Each product's commonest list price and unit cost, as logarithms good to a percent."""
+    rounded = {f"usual_{kind}": f"rint(log_{kind} * 100) / 100" for kind in ("price", "cost")}
     seen = (
         history.select("product_id", *named(_LOG_PRICES))
         .dropna()
-        .groupBy(
-            "product_id",
-            *named(usual_price="rint(log_price * 100) / 100", usual_cost="rint(log_cost * 100) / 100"),
-        )
+        .groupBy("product_id", *named(rounded))
         .agg(*named(lines="count(*)"))
     )
     order = ["lines DESC", "usual_price", "usual_cost"]

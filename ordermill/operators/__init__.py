@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame steps. The jobs in `ordermill.plans` chain them and store the results."""
+"""DataFrame-to-DataFrame steps. The jobs in `ordermill.plans` chain them and store the results.
+
+Most steps are lazy. Those that iterate, or need to know the size of an intermediate result, write
+that result to the cluster's shared folder when they are called.
+"""

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import parsing
-from ordermill.functions.measures import named
-from ordermill.functions.text import all_labels, any_of, first_label, is_one_of, literal
+from ordermill.functions.sql import all_labels, any_of, first_label, is_one_of, literal, named
 from ordermill.operators.readings import SIGNED_COLUMNS
 from ordermill.operators.repeats import flag_repeats
 from ordermill.rules import (

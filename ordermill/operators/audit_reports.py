@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import named, percent, ratio
-from ordermill.functions.text import literal
+from ordermill.functions.measures import percent, ratio
+from ordermill.functions.sql import literal, named
 from ordermill.operators.audit import audit_lines
 from ordermill.operators.keys import first_per_key
 from ordermill.operators.repeats import flag_repeats

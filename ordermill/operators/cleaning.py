@@ -7,8 +7,7 @@ plain scan. A rule whose columns the input lacks is skipped.
 from pyspark.sql import DataFrame
 
 from ordermill.functions import parsing
-from ordermill.functions.measures import named
-from ordermill.functions.text import evaluated_once, literal
+from ordermill.functions.sql import evaluated_once, literal, named
 from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason
 from ordermill.operators.repeats import flag_repeats
 from ordermill.rules import DUPLICATE_DROP_REASON

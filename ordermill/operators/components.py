@@ -6,7 +6,7 @@ The number of edges never grows, and a chain halves in length with every pass.
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.operators.keys import join_null_safe
 from ordermill.storage import materialize
 
@@ -35,7 +35,8 @@ def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
 def _merge_parents(edges: DataFrame) -> DataFrame:
     """Hang each node, and all of its other parents, under its lowest parent."""
     joined = join_null_safe(edges, _lowest_parents(edges), ["node"], "inner")
-    return joined.selectExpr("IF(parent = lowest, node, parent) node", "lowest parent").distinct()
+    moved = joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
+    return moved.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

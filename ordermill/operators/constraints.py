@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import all_labels, any_of, literal
+from ordermill.functions.sql import any_of, literal, named
 from ordermill.operators.keys import join_null_safe, union_all
-from ordermill.operators.staging import STAGING_LIMITS, Constraint, choose_per_line, not_null
+from ordermill.operators.outcomes import Constraint, all_broken, not_null
+from ordermill.operators.staging import STAGING_LIMITS, choose_per_line
 from ordermill.schema import (
     LINE_KEY,
     ORDER_COLUMNS,
@@ -54,10 +54,9 @@ def offending_rows(batch: DataFrame, places: DataFrame) -> DataFrame:
         .agg(*named(variants="count(*)"))
         .where("variants > 1")
     )
-    broken = all_labels((constraint.broken, constraint.label) for constraint in _CONSTRAINTS)
     return (
         join_null_safe(tallied, conflicts, PLACE_KEY, "left")
-        .select(*ORDER_COLUMNS, "copies", *named(broken_rules=broken))
+        .select(*ORDER_COLUMNS, "copies", *named(broken_rules=all_broken(_CONSTRAINTS)))
         .where("broken_rules != ''")
     )
 

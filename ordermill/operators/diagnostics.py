@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import parsing
-from ordermill.functions.measures import named
-from ordermill.functions.text import first_label, is_one_of, literal
+from ordermill.functions.sql import first_label, is_one_of, literal, named
 from ordermill.operators.keys import first_per_key, join_null_safe
 from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason, with_types
 from ordermill.operators.repeats import possible_repeats

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import first_label
+from ordermill.functions.sql import first_label, named
 from ordermill.operators.keys import first_per_key, join_null_safe, nulls_last, union_all
-from ordermill.operators.staging import Constraint, not_null
+from ordermill.operators.outcomes import Constraint, first_broken, not_null
 from ordermill.schema import GEOGRAPHY, PLACE_COLUMNS, PLACE_KEY, Dimension
 
 
@@ -26,7 +25,7 @@ def classify_candidates(
     else:
         candidates = _id_candidates(staged, dimension, members, arrival)
         constraints = [*map(not_null, dimension.identity)]
-    broken = first_label((constraint.broken, constraint.label) for constraint in constraints)
+    broken = first_broken(constraints)
     outcome = first_label(
         [("is_known", "known"), (f"{broken} IS NOT NULL", "rejected")], otherwise="inserted"
     )
@@ -55,9 +54,9 @@ def _place_candidates(staged: DataFrame, places: DataFrame, arrival: Sequence[st
     seen = staged.groupBy(*PLACE_COLUMNS, *arrival).agg(*named(staged_rows="count(*)"))
     variants = union_all([seen, places.selectExpr(*PLACE_COLUMNS, "true AS is_known")])
     order = nulls_last("is_known", *arrival, "staged_rows DESC", "country", "state", "region")
-    holders = first_per_key(variants, PLACE_KEY, order).selectExpr(*PLACE_COLUMNS, "true holds_key")
+    holders = first_per_key(variants, PLACE_KEY, order)
     return (
-        union_all([variants, holders])
+        union_all([variants, holders.selectExpr(*PLACE_COLUMNS, "true AS holds_key")])
         .groupBy(*PLACE_COLUMNS)
         .agg(*named({c: f"max({c})" for c in ("staged_rows", "is_known", "holds_key")}))
         .where("staged_rows > 0")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import DELIVERY_DAYS, named
-from ordermill.functions.text import first_label
+from ordermill.functions.measures import DELIVERY_DAYS
+from ordermill.functions.sql import first_label, named
 from ordermill.operators.dimensions import with_surrogate_key
-from ordermill.operators.keys import table_sized, with_line_key
-from ordermill.operators.staging import choose_per_line, not_null
+from ordermill.operators.keys import narrowed_to, table_sized, with_line_key
+from ordermill.operators.outcomes import first_broken, not_null
+from ordermill.operators.staging import choose_per_line
 from ordermill.schema import CUSTOMER, FACT_KEY, FACTS, GEOGRAPHY, PRODUCT
 from ordermill.storage import materialize
 from ordermill.warehouse import Star
@@ -42,7 +43,8 @@ def unloaded_lines(staged: DataFrame, star: Star) -> DataFrame:
     """
     loaded = _with_business_key(star.facts, star.products).select("line_key")
     keys = _complete_lines(staged).select("line_key").distinct()
-    return _chosen_lines(staged, materialize(keys.join(table_sized(loaded), "line_key", "left_anti")))
+    unloaded = materialize(keys.join(table_sized(loaded), "line_key", "left_anti"))
+    return _chosen_lines(staged, unloaded)
 
 
 def unloaded_new_lines(new_lines: DataFrame, star: Star) -> DataFrame:
@@ -53,7 +55,8 @@ def unloaded_new_lines(new_lines: DataFrame, star: Star) -> DataFrame:
     lines = _complete_lines(new_lines)
     if star.facts.isEmpty():
         return lines
-    loaded = _with_business_key(star.facts, star.products).select("line_key")
+    same_orders = narrowed_to(star.facts, new_lines, ["order_id"])
+    loaded = _with_business_key(same_orders, star.products).select("line_key")
     again = lines.select("line_key").join(table_sized(loaded), "line_key", "left_semi")
     return lines.join(materialize(again), "line_key", "left_anti")
 
@@ -61,7 +64,7 @@ def unloaded_new_lines(new_lines: DataFrame, star: Star) -> DataFrame:
 def classify_facts(lines: DataFrame, star: Star) -> DataFrame:
     """Unloaded lines with their surrogate keys and delivery days, as 'inserted' or 'rejected'."""
     keyed = _with_customer_and_place(with_surrogate_key(lines, PRODUCT, star.products), star)
-    broken = first_label((rule.broken, rule.label) for rule in map(not_null, FACT_KEY))
+    broken = first_broken(map(not_null, FACT_KEY))
     outcome = "IF(reject_reason IS NULL, 'inserted', 'rejected')"
     return keyed.select("*", *named(delivery_days=DELIVERY_DAYS, reject_reason=broken)).select(
         *FACTS.columns, "row_id", "product_id", "reject_reason", *named(outcome=outcome)

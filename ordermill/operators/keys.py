@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.schema import LINE_KEY
 
+# The most key hashes, of eight bytes each, that are ever broadcast.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
@@ -51,6 +54,19 @@ def table_sized(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of `history` whose key occurs in `batch`, ahead of an exact join.
+
+    A batch that counts as small filters the history during its scan, so that years of rows aren't
+    shuffled for the sake of a day's delivery. A large batch leaves the history as it is.
+    """
+    if batch.count() > MAX_BROADCAST_HASHES:
+        return history
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes = F.broadcast(batch.selectExpr(f"{key_hash} AS _batch_hash"))
+    return history.join(hashes, F.expr(f"{key_hash} = _batch_hash"), "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, with null matching null. The keys are taken from `left`.
 

@@ -12,10 +12,9 @@ from ordermill.functions.measures import (
     measures,
     money_sum_or_zero,
     month_label,
-    named,
     ratio,
 )
-from ordermill.functions.text import grouping_label
+from ordermill.functions.sql import grouping_label, named
 from ordermill.operators.keys import union_all
 from ordermill.operators.marts import per_product_and_state, subtotals, with_state_and_month
 from ordermill.operators.ranking import with_dense_ranks
@@ -23,7 +22,7 @@ from ordermill.schema import CUSTOMER, DIMENSIONS, FACTS
 from ordermill.storage import checkpoint
 from ordermill.warehouse import Star
 
-# Each grain of the KPI glossary, and the column that holds its values.
+# Each grain at which the KPIs are reported, and the column that holds its values.
 GRAINS = {
     "month": "month",
     "state": "state",

@@ -15,9 +15,8 @@ from ordermill.functions.measures import (
     ORDER_MONTH,
     measures,
     month_label,
-    named,
 )
-from ordermill.functions.text import literal
+from ordermill.functions.sql import literal, named
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.operators.ranking import with_dense_ranks
 from ordermill.schema import (
@@ -150,7 +149,12 @@ def top_and_bottom_products(
         for side, order in sides.items()
     )
     return ranked.selectExpr(
-        "state", "side", "bigint(rank)", "product_id", "product_name", "double(sales) total_sales"
+        "state",
+        "side",
+        "bigint(rank) AS rank",
+        "product_id",
+        "product_name",
+        "double(sales) AS total_sales",
     )
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import money_sum_or_zero, named
-from ordermill.functions.text import literal
+from ordermill.functions.measures import money_sum_or_zero
+from ordermill.functions.sql import literal, named
 from ordermill.operators.components import smallest_connected
 from ordermill.operators.keys import first_per_key, join_null_safe, union_all
 from ordermill.schema import CUSTOMER, PLACE_KEY, PRODUCT, Dimension
@@ -143,9 +143,8 @@ def identity_groups(staged: DataFrame) -> DataFrame:
     masters = smallest_connected(edges.select("node", "parent"))
 
     sizes = masters.groupBy("parent").agg(*named(group_size="count(*) + 1"))
-    grouped = union_all(
-        [join_null_safe(masters, sizes, ["parent"], "inner"), sizes.selectExpr("parent node", "*")]
-    )
+    followers = join_null_safe(masters, sizes, ["parent"], "inner")
+    grouped = union_all([followers, sizes.selectExpr("parent AS node", "*")])
     return (
         seen.select("customer_id")
         .distinct()

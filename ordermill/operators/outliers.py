@@ -11,8 +11,9 @@ from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.operators.keys import first_per_key, union_all
 from ordermill.schema import FACT_KEY
 from ordermill.storage import materialize
@@ -26,7 +27,6 @@ _RANGE = pa.struct([("low", pa.int64()), ("high", pa.int64())])
 _CLIPPED = pa.schema(
     [("product_sk", pa.int64()), ("ranges", pa.list_(_RANGE)), ("settled", pa.bool_())]
 )
-_CLIPPED_DDL = "product_sk bigint, ranges array<struct<low: bigint, high: bigint>>, settled boolean"
 
 
 def price_outliers(facts: DataFrame, tail_prices: int = 500) -> DataFrame:
@@ -42,7 +42,7 @@ def price_outliers(facts: DataFrame, tail_prices: int = 500) -> DataFrame:
     prices = priced.groupBy("product_sk", "cents").agg(*named(lines="count(*)"))
     summaries, passes = _summaries(prices, tail_prices), []
     while True:
-        clipped = materialize(summaries.mapInArrow(_clip_batches, _CLIPPED_DDL))
+        clipped = materialize(summaries.mapInArrow(_clip_batches, from_arrow_schema(_CLIPPED)))
         passes.append(clipped.where("settled"))
         unsettled = clipped.where("NOT settled").drop("settled")
         if unsettled.isEmpty():
@@ -63,7 +63,8 @@ def price_outliers(facts: DataFrame, tail_prices: int = 500) -> DataFrame:
 
 def _summaries(prices: DataFrame, tail_prices: int) -> DataFrame:
     """Per product the moments of all prices, and its lowest and highest prices with their lines."""
-    upper, lower, weight = f"(cents DIV {_HALF})", f"(cents % {_HALF})", "CAST(lines AS DECIMAL(18))"
+    upper, lower = f"(cents DIV {_HALF})", f"(cents % {_HALF})"
+    weight = "CAST(lines AS DECIMAL(18))"
     moments = prices.groupBy("product_sk").agg(
         *named(
             price_count="count(*)",
@@ -89,7 +90,12 @@ def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _clip(product: dict) -> dict:
-    """The range of prices that each round keeps, in exact whole-number arithmetic."""
+    """The range of prices that each round keeps, in exact whole-number arithmetic.
+
+    A price x is kept if |count * x - total| is at most `reach`, which is `count` times three sample
+    standard deviations. A range that cuts into the unseen middle is still right, but the moments
+    after it are unknown, so the product is left unsettled.
+    """
     count, total = product["lines"], int(product["total"])
     squares = int(product["upper_squares"]) * _HALF**2 + int(product["lower_squares"])
     squares += 2 * int(product["cross_terms"]) * _HALF

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.operators.keys import join_null_safe, union_all
 
 # Values are ranked in bands that are each about 1/64 wider than the one before.
@@ -35,12 +35,13 @@ def with_dense_ranks(
         .selectExpr("*", f"struct({group} AS owner, {band} AS level) AS _band")
         .selectExpr("*", f"row_number() OVER (PARTITION BY _band ORDER BY {value}) AS _step")
     )
+    upwards = "ORDER BY _band.level NULLS LAST"
     bands = (
         steps.groupBy("_band")
         .agg(*named(_size="max(_step)"))
         .selectExpr(
             "_band",
-            "sum(_size) OVER (PARTITION BY _band.owner ORDER BY _band.level NULLS LAST) - _size _below",
+            f"sum(_size) OVER (PARTITION BY _band.owner {upwards}) - _size AS _below",
             "sum(_size) OVER (PARTITION BY _band.owner) AS _total",
         )
     )

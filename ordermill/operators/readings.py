@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import parsing
-from ordermill.functions.measures import named
-from ordermill.functions.text import all_labels, first_label
+from ordermill.functions.sql import all_labels, first_label, named
 from ordermill.rules import SIGN_RULES
 from ordermill.schema import require_columns
 

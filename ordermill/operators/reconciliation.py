@@ -2,14 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import (
-    ORDER_MONTH,
-    money_sum,
-    money_sum_or_zero,
-    month_label,
-    named,
-)
-from ordermill.functions.text import any_of, first_label, literal
+from ordermill.functions.measures import ORDER_MONTH, money_sum, money_sum_or_zero, month_label
+from ordermill.functions.sql import any_of, first_label, literal, named
 from ordermill.operators import marts
 from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.keys import union_all
@@ -32,7 +26,7 @@ def staging_against_fact(staged: DataFrame, facts: DataFrame, products: DataFram
     This takes a left and an anti join, because Spark can't split a hot key in a full outer join.
     """
     lines = with_surrogate_key(staged, PRODUCT, products)
-    loaded = facts.selectExpr(*FACT_KEY, "true is_loaded", *(f"{c} fact_{c}" for c in _COMPARED))
+    loaded = facts.select(*FACT_KEY, *named({f"fact_{c}": c for c in _COMPARED}, is_loaded="true"))
     status = first_label(
         [
             ("order_id IS NULL OR customer_id IS NULL OR product_id IS NULL", "missing_key"),

@@ -1,8 +1,8 @@
 """Finding the copies among raw lines, for the audit and for cleaning alike.
 
 A window over the line key would sort and shuffle every column of every line, and put all copies of
-a hot key into one task. But few keys repeat. So the copies are found on hashes, judged by aggregates,
-and the findings are joined back on `ingest_ord`, which is unique and so can't be skewed.
+a hot key into one task. But few keys repeat. So the copies are found on hashes and judged by
+aggregates, and the findings are joined back on `ingest_ord`, which is unique and can't be skewed.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import any_of, first_label
+from ordermill.functions.sql import any_of, first_label, named
 from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason, with_types
 from ordermill.schema import LINE_KEY, require_columns
+from ordermill.session import spread_if_small
 from ordermill.storage import materialize
 
 REPEAT_FLAGS = ("duplicate_check", "special_duplicate_check", "has_better_copy")
@@ -21,8 +21,6 @@ REPEAT_FLAGS = ("duplicate_check", "special_duplicate_check", "has_better_copy")
 # The rows of one key are spread over this many lanes, one for each bit of a bigint.
 _LANES = 64
 
-_SINGLE_TASK_BYTES = range(1 << 20, 8 << 20)
-
 
 def possible_repeats(lines: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
     """All lines whose key occurs more than once, and at worst a few whose key's hash does.
@@ -48,8 +46,11 @@ def find_repeats(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     copies = with_types(possible_repeats(lines, keys), SIGNED_COLUMNS).select(
         *keys, "sales", "ingest_ord", *named(position="ingest_ord", merit=merit)
     )
-    # Each group names its first and its best line. The groups of a single line make every line appear.
-    level = first_label([("grouping(position) = 0", "line"), ("grouping(sales) = 0", "sales")], "key")
+    # Each group names its first and its best line. Groups of one line bring in the lines that no
+    # other group names.
+    level = first_label(
+        [("grouping(position) = 0", "line"), ("grouping(sales) = 0", "sales")], otherwise="key"
+    )
     titles = (
         copies.groupingSets([keys, [*keys, "sales"], ["position"]], *keys, "sales", "position")
         .agg(*named(level=level, earliest="min(ingest_ord)", best="min(merit).ingest_ord"))
@@ -68,12 +69,12 @@ def flag_repeats(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     - `duplicate_check`: an earlier line has the same key.
     - `special_duplicate_check`: an earlier line has the same key and sales.
-    - `has_better_copy`: cleaning prefers another line of the key. It prefers one that breaks no sign
-      rule, then higher sales, then an earlier position.
+    - `has_better_copy`: cleaning prefers another line of the key: one that breaks no sign rule,
+      then one with higher sales, then an earlier one.
 
     Only lines that agree in the columns `within` are copies of each other, and without key or sales
-    columns none are. The findings are stored, so that Spark knows their true size: while they can be
-    broadcast, the lines themselves are never shuffled.
+    columns none are. The findings are stored, so that Spark knows their true size: while they can
+    be broadcast, the lines themselves need no shuffle.
     """
     if set(REPEAT_FLAGS).issubset(lines.columns):
         return lines
@@ -81,12 +82,4 @@ def flag_repeats(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     if not {*LINE_KEY, "sales"}.issubset(lines.columns):
         return lines.select("*", *named(dict.fromkeys(REPEAT_FLAGS, "false")))
     findings = materialize(find_repeats(lines, within))
-    return _on_all_cores(lines).join(findings, "ingest_ord", "left").fillna(False, REPEAT_FLAGS)
-
-
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Spread an input of a few compressed megabytes, which Spark would parse in one or two tasks."""
-    size = lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size not in _SINGLE_TASK_BYTES:
-        return lines
-    return lines.repartition(min(lines.sparkSession.sparkContext.defaultParallelism, 8), "ingest_ord")
+    return spread_if_small(lines).join(findings, "ingest_ord", "left").fillna(False, REPEAT_FLAGS)

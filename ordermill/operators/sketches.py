@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import DELIVERY_DAYS, month_label, named
-from ordermill.functions.text import grouping_label, literal
+from ordermill.functions.measures import DELIVERY_DAYS, month_label
+from ordermill.functions.sql import grouping_label, literal, named
 from ordermill.operators.audit import audit_lines
 from ordermill.operators.audit_reports import count_defects, per_defect
 from ordermill.operators.marts import with_state_and_month

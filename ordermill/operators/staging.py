@@ -1,28 +1,28 @@
-"""What a staging load does with each line of a typed batch.
+"""What a staging load does with each line of a typed batch."""
 
-Every load step here and in `dimensions` and `facts` labels its candidates with an `outcome`, and
-rejected ones with a `reject_reason`. From that one frame the jobs derive the rows to append, the
-rejects and the counts.
-"""
-
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import money_sum_or_zero, named
-from ordermill.functions.text import all_labels, any_of, first_label, literal
+from ordermill.functions.measures import money_sum_or_zero
+from ordermill.functions.sql import any_of, first_label, literal, named
 from ordermill.operators.cleaning import judge_lines
 from ordermill.operators.keys import (
     first_per_key,
+    narrowed_to,
     nulls_last,
     table_sized,
     union_all,
     with_line_key,
 )
+from ordermill.operators.outcomes import (
+    IS_INSERTED,
+    Constraint,
+    all_broken,
+    count_outcomes,
+    not_null,
+)
 from ordermill.rules import DUPLICATE_DROP_REASON
 from ordermill.schema import (
-    DATE_COLUMNS,
     LINE_KEY,
     MEASURE_COLUMNS,
     ORDER_COLUMNS,
@@ -35,27 +35,7 @@ from ordermill.storage import materialize
 
 SOURCE_NAME = "clean_dataset"
 
-IS_INSERTED = "outcome = 'inserted'"
-IS_REJECTED = "outcome = 'rejected'"
-
-
-class Constraint(NamedTuple):
-    """A rule on a column, with the SQL that says when a row breaks it."""
-
-    rule: str
-    column: str
-    broken: str
-
-    @property
-    def label(self) -> str:
-        return f"{self.rule}:{self.column}"
-
-
-def not_null(column: str) -> Constraint:
-    return Constraint("not_null", column, f"{column} IS NULL")
-
-
-def _as_staged(column: str) -> str:
+def staged_value(column: str) -> str:
     """The value in its staging type: rounded with halves away from zero, null if too large."""
     return f"try_cast({column} AS {ORDER_TYPES[column]})"
 
@@ -64,16 +44,12 @@ STAGING_LIMITS = (
     not_null("row_id"),
     *(Constraint("too_long", c, f"length({c}) > {limit}") for c, limit in TEXT_LIMITS.items()),
     *(
-        Constraint("out_of_range", c, f"{c} IS NOT NULL AND {_as_staged(c)} IS NULL")
+        Constraint("out_of_range", c, f"{c} IS NOT NULL AND {staged_value(c)} IS NULL")
         for c in MEASURE_COLUMNS
     ),
 )
 
 
-def count_outcomes(*outcomes: str, suffix: str = "_rows") -> list[Column]:
-    return named({f"{o}{suffix}": f"count_if(outcome = {literal(o)})" for o in outcomes})
-
-
 def choose_per_line(rows: DataFrame) -> DataFrame:
     """One row per line key: highest sales, then lowest row_id, then the other columns in order.
 
@@ -84,14 +60,15 @@ def choose_per_line(rows: DataFrame) -> DataFrame:
     return first_per_key(with_line_key(rows), ["line_key"], nulls_last("sales DESC", *others))
 
 
-def _chosen_from_batch(batch: DataFrame) -> DataFrame:
+def chosen_from_batch(batch: DataFrame) -> DataFrame:
+    """The order columns of the row that a load chooses for each key of a batch."""
     require_columns(batch, ORDER_COLUMNS, "A staging load")
     return choose_per_line(batch.select(*ORDER_COLUMNS))
 
 
-def _with_reject_reason(rows: DataFrame) -> DataFrame:
-    broken = all_labels((limit.broken, limit.label) for limit in STAGING_LIMITS)
-    labelled = rows.select("*", *named(reject_reason=broken))
+def with_reject_reason(rows: DataFrame) -> DataFrame:
+    """Add `reject_reason`: the staging limits that a typed row breaks, or null."""
+    labelled = rows.select("*", *named(reject_reason=all_broken(STAGING_LIMITS)))
     return labelled.withColumn("reject_reason", F.expr("nullif(reject_reason, '')"))
 
 
@@ -109,7 +86,8 @@ def _with_outcome(rows: DataFrame) -> DataFrame:
 
 def classify_batch(batch: DataFrame, staged: DataFrame) -> DataFrame:
     """The batch's chosen row per key, as 'skipped' (already staged), 'rejected' or 'inserted'."""
-    return _with_outcome(_with_reject_reason(_flag_staged(_chosen_from_batch(batch), staged)))
+    flagged = _flag_staged(chosen_from_batch(batch), narrowed_to(staged, batch, LINE_KEY))
+    return _with_outcome(with_reject_reason(flagged))
 
 
 def classify_cleaned(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
@@ -122,7 +100,7 @@ def classify_cleaned(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
     Only keys are shuffled. The lines that are held back are noted by position and joined back.
     """
     require_columns(cleaned, ["ingest_ord", *ORDER_COLUMNS], "A staging load")
-    flagged = _flag_staged(_with_reject_reason(cleaned), staged)
+    flagged = _flag_staged(with_reject_reason(cleaned), staged)
     if "batch_seq" in cleaned.columns:
         accepted = "min(IF(reject_reason IS NULL, batch_seq, NULL)) OVER (PARTITION BY line_key)"
         flagged = flagged.withColumn("is_staged", F.expr(f"is_staged OR batch_seq > {accepted}"))
@@ -134,7 +112,7 @@ def classify_cleaned(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
 def as_staged_rows(accepted: DataFrame, *extra: str) -> DataFrame:
     """Accepted lines in the columns and types of the staging table, followed by `extra`."""
     values = {column: f"CAST(NULL AS {kind})" for column, kind in STAGING.types.items()}
-    values |= {column: _as_staged(column) for column in ORDER_COLUMNS}
+    values |= {column: staged_value(column) for column in ORDER_COLUMNS}
     values["source_file_name"] = literal(SOURCE_NAME)
     return accepted.selectExpr(*(f"{sql} AS {column}" for column, sql in values.items()), *extra)
 
@@ -163,7 +141,7 @@ def load_metrics(batch: DataFrame, staged: DataFrame, classified: DataFrame) ->
 def backlog_metrics(lines: DataFrame, staged: DataFrame, classified: DataFrame) -> DataFrame:
     """Per batch, where its rows went and how large staging was afterwards."""
     tagged = union_all([lines.selectExpr("batch_seq", "'raw' AS outcome"), classified])
-    inserted_sales = money_sum_or_zero(f"IF({IS_INSERTED}, {_as_staged('sales')}, NULL)")
+    inserted_sales = money_sum_or_zero(f"IF({IS_INSERTED}, {staged_value('sales')}, NULL)")
     per_batch = tagged.groupBy("batch_seq").agg(
         *count_outcomes("raw"),
         *named(cleaned_rows="count_if(outcome != 'raw')"),
@@ -196,9 +174,9 @@ def funnel(lines: DataFrame, staged: DataFrame) -> DataFrame:
         ("incomplete", "staged_only"),
         ("true", "reaches_fact"),
     ]
-    fact_sales = f"IF(outcome = 'reaches_fact', {_as_staged('sales')}, NULL)"
+    fact_sales = f"IF(outcome = 'reaches_fact', {staged_value('sales')}, NULL)"
     return (
-        _flag_staged(_with_reject_reason(judged), staged)
+        _flag_staged(with_reject_reason(judged), staged)
         .select("*", *named(outcome=first_label(steps)))
         .groupBy("source_file")
         .agg(
@@ -207,44 +185,3 @@ def funnel(lines: DataFrame, staged: DataFrame) -> DataFrame:
             *named(fact_sales=money_sum_or_zero(fact_sales)),
         )
     )
-
-
-def ignored_corrections(batch: DataFrame, staged: DataFrame) -> DataFrame:
-    """The lines that a load would skip as already staged although their values have changed."""
-    compared = {column: column for column in (*DATE_COLUMNS, *MEASURE_COLUMNS)}
-    compared |= {"sales": "round(sales, 2)", "profit": "round(profit, 2)"}
-    held = choose_per_line(staged).selectExpr("line_key", *(f"{c} staged_{c}" for c in compared))
-    changed = all_labels((f"NOT ({sql} <=> staged_{c})", c) for c, sql in compared.items())
-    return (
-        _chosen_from_batch(batch)
-        .join(table_sized(held), "line_key")
-        .selectExpr(*LINE_KEY, f"{changed} changed_columns", "staged_sales", "sales incoming_sales")
-        .where("changed_columns != ''")
-    )
-
-
-def classify_corrections(batch: DataFrame, staged: DataFrame) -> DataFrame:
-    """The batch's chosen row per key, when higher sales may replace what is staged.
-
-    The outcome is 'rejected', 'inserted', 'updated' or 'unchanged'.
-    """
-    held = with_line_key(staged).groupBy("line_key").agg(*named(best="max(sales)", is_held="true"))
-    outcome = first_label(
-        [
-            ("reject_reason IS NOT NULL", "rejected"),
-            ("is_held IS NULL", "inserted"),
-            (f"coalesce({_as_staged('sales')} > best, sales IS NOT NULL)", "updated"),
-        ],
-        otherwise="unchanged",
-    )
-    joined = _chosen_from_batch(batch).join(table_sized(held), "line_key", "left")
-    return _with_reject_reason(joined).select(
-        *ORDER_COLUMNS, "reject_reason", *named(outcome=outcome)
-    )
-
-
-def merge_corrections(staged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Staging with one row per key, where the rows of `changes` replace or join the staged ones."""
-    replaced = table_sized(with_line_key(changes).select("line_key"))
-    untouched = choose_per_line(staged).join(replaced, "line_key", "left_anti")
-    return untouched.select(*STAGING.columns).unionByName(as_staged_rows(changes))

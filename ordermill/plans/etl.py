@@ -24,15 +24,16 @@ def run_etl(
     """Merge, audit and clean the delivered files, load them and publish the marts.
 
     `deliveries` is a landing folder or a frame of files. Reports, exports and the error of a failed
-    run go to a new folder under `output`/runs; the warehouse defaults to `output`/warehouse. After a
-    stop at any step, just run again.
+    run go to a new folder under `output`/runs; the warehouse defaults to `output`/warehouse. After
+    a stop at any step, just run again.
 
     Returns the marts' row counts, or None if the files held no record and nothing was changed.
     """
     warehouse = warehouse or Warehouse(spark, f"{output}/warehouse")
     with RunFolder(spark, f"{output}/runs") as run, scratch_scope(spark):
-        files = landing.read_folder(spark, deliveries) if isinstance(deliveries, str) else deliveries
-        merged = ingest.merge_files(files, run, kinds)
+        if isinstance(deliveries, str):
+            deliveries = landing.read_folder(spark, deliveries)
+        merged = ingest.merge_files(deliveries, run, kinds)
         if merged.isEmpty():
             return None
         analysis = quality.write_analysis(merged, run, settings)
@@ -47,7 +48,8 @@ def run_etl(
 def load_raw_lines(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Clean merged raw lines as one batch, load them and publish the marts.
 
-    On an empty warehouse this is a first load, or a rebuild after a loss. Returns the marts' counts.
+    On an empty warehouse this is a first load, or a rebuild after a loss. Returns the marts' row
+    counts.
     """
     flagged = flag_repeats(lines)
     cleaned = quality.write_cleaned(flagged, run)

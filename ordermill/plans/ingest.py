@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.session import in_parallel
 from ordermill.sources import landing
@@ -42,7 +42,7 @@ def read_order_files(files: DataFrame, kind: str, run: RunFolder) -> DataFrame:
 def merge_files(
     files: DataFrame, run: RunFolder, kinds: Collection[str] = landing.MERGED_KINDS
 ) -> DataFrame:
-    """Merge all readable sources into the table `merged`, quarantine the rest and show a preview."""
+    """Merge the readable sources into the table `merged`, quarantine the rest, show a preview."""
     blocks = materialize(landing.read_blocks(files, kinds))
     figures = named(
         readable_sources="count_if(reason IS NULL)",

@@ -10,16 +10,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import money_sum, named
-from ordermill.functions.text import literal
+from ordermill.functions.measures import money_sum
+from ordermill.functions.sql import literal, named
 from ordermill.operators import facts, staging
 from ordermill.operators.cleaning import clean_lines, dropped_lines
 from ordermill.operators.dimensions import classify_candidates
-from ordermill.operators.keys import union_all
+from ordermill.operators.keys import narrowed_to, union_all
+from ordermill.operators.outcomes import IS_INSERTED, IS_REJECTED, count_outcomes
 from ordermill.operators.ranking import number_checkpointed
 from ordermill.operators.repeats import flag_repeats
-from ordermill.operators.staging import IS_INSERTED, IS_REJECTED, count_outcomes
-from ordermill.schema import DIMENSIONS, FACTS, STAGING, Dimension, Table
+from ordermill.schema import DIMENSIONS, FACTS, LINE_KEY, STAGING, Dimension, Table
 from ordermill.session import in_parallel
 from ordermill.storage import RunFolder, checkpoint, materialize
 from ordermill.warehouse import Warehouse
@@ -33,6 +33,7 @@ class DimensionLoad(NamedTuple):
 
 
 def write_rejects(classified: DataFrame, table: Table, run: RunFolder) -> None:
+    """Set aside the candidates that `table` refused, each with its reason."""
     run.write(f"rejected/{table.name}", classified.where(IS_REJECTED).drop("outcome"))
 
 
@@ -42,7 +43,9 @@ def load_staging(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> Data
     return _stage(batch, materialize(staging.classify_batch(batch, before)), warehouse, run)
 
 
-def _stage(batch: DataFrame, classified: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
+def _stage(
+    batch: DataFrame, classified: DataFrame, warehouse: Warehouse, run: RunFolder
+) -> DataFrame:
     before = warehouse.read(STAGING)
     new_rows = staging.as_staged_rows(classified.where(IS_INSERTED))
     in_parallel(
@@ -61,13 +64,18 @@ def load_dimension(
     run: RunFolder,
     arrival: Sequence[str] = (),
 ) -> DimensionLoad:
-    """Append the members of `staged` that a dimension lacks, numbered on from its highest key."""
+    """Append the members of `staged` that a dimension lacks, under the next surrogate keys.
+
+    Facts may still hold the key of a deleted member. Numbering starts above those too, so that old
+    facts never come to point at a stranger.
+    """
     table, key = dimension.table, dimension.surrogate_key
     before = warehouse.read(table)
+    used_keys = before.select(key).union(warehouse.read(FACTS).select(key))
     classified, (last_key,) = in_parallel(
         run.spark,
         lambda: checkpoint(classify_candidates(staged, dimension, before, arrival)),
-        lambda: before.selectExpr(f"greatest(max({key}), 0)").first(),
+        lambda: used_keys.selectExpr(f"greatest(max({key}), 0)").first(),
     )
 
     def append_members() -> None:
@@ -126,7 +134,8 @@ def load_batch(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
 def load_cleaned(cleaned: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
     """Load the output of cleaning like `load_batch`, without deduplicating it a second time."""
     before = warehouse.read(STAGING)
-    _stage(cleaned, staging.classify_cleaned(cleaned, before), warehouse, run)
+    classified = staging.classify_cleaned(cleaned, narrowed_to(before, cleaned, LINE_KEY))
+    _stage(cleaned, classified, warehouse, run)
     if before.isEmpty():
         _load_new_lines(warehouse.read(STAGING), warehouse, run)
     else:
@@ -140,12 +149,13 @@ def _load_new_lines(
     _append_facts(facts.unloaded_new_lines(new_lines, warehouse.star()), warehouse, run)
 
 
-def growth(before: DataFrame, after: DataFrame) -> DataFrame:
+def growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row on how a table grew between two readings, with its sales if it has any."""
     sales = "sales" if "sales" in after.columns else "CAST(NULL AS DECIMAL) AS sales"
-    tagged = union_all([before.selectExpr("true is_old"), after.selectExpr("false is_old", sales)])
-    return tagged.agg(
+    readings = [before.selectExpr("true AS is_old"), after.selectExpr("false AS is_old", sales)]
+    return union_all(readings).agg(
         *named(
+            table_name=literal(name),
             rows_before="count_if(is_old)",
             rows_inserted="count_if(NOT is_old) - count_if(is_old)",
             rows_after="count_if(NOT is_old)",
@@ -159,7 +169,8 @@ def _prepare_backlog(lines: DataFrame, staged: DataFrame, run: RunFolder) -> Dat
     flagged = flag_repeats(lines, within=["batch_seq"])
 
     def classify() -> DataFrame:
-        classified = staging.classify_cleaned(clean_lines(flagged, "batch_seq"), staged)
+        cleaned = clean_lines(flagged, "batch_seq")
+        classified = staging.classify_cleaned(cleaned, narrowed_to(staged, lines, LINE_KEY))
         write_rejects(classified, STAGING, run)
         return classified
 

@@ -5,11 +5,10 @@ A changed table is written as a new version and swapped in whole, so a stop lose
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import literal
+from ordermill.functions.sql import literal, named
+from ordermill.operators.corrections import classify_corrections, merge_corrections
 from ordermill.operators.facts import apply_key_repairs, key_repairs
 from ordermill.operators.keys import join_null_safe, union_all
-from ordermill.operators.staging import classify_corrections, merge_corrections
 from ordermill.plans.load import write_rejects
 from ordermill.schema import BASE_TABLES, FACTS, LINE_KEY, STAGING, Table
 from ordermill.session import in_parallel

@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ordermill.excel import write_workbooks
-from ordermill.functions.measures import named
-from ordermill.functions.text import first_label, literal
+from ordermill.functions.sql import first_label, literal, named
 from ordermill.operators import marts
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.schema import BEST_CUSTOMERS_MART, MARTS, PRODUCTS_MART, STATE_MONTH_MART, Table

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.operators import audit_reports as reports
 from ordermill.operators.audit import audit_lines
 from ordermill.operators.cleaning import clean_lines, dropped_lines
@@ -19,7 +19,9 @@ from ordermill.storage import CSV_OPTIONS, RunFolder, checkpoint
 _LINES_PER_WRITER = 1_000_000
 
 
-def audit(lines: DataFrame, run: RunFolder, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:
+def audit(
+    lines: DataFrame, run: RunFolder, settings: AuditSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Audit raw lines, write the analysis with all of its reports, and return the analysis."""
     analysis = write_analysis(lines, run, settings)
     write_audit_reports(analysis, run)
@@ -29,6 +31,7 @@ def audit(lines: DataFrame, run: RunFolder, settings: AuditSettings = DEFAULT_SE
 def write_analysis(
     lines: DataFrame, run: RunFolder, settings: AuditSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
+    """Write the raw lines with their defects and proposed corrections, and return them."""
     return run.write("analysis", audit_lines(lines, settings))
 
 
@@ -74,10 +77,12 @@ def report_row_ids(cleaned: DataFrame, run: RunFolder) -> DataFrame:
 
 
 def write_cleaned(lines: DataFrame, run: RunFolder) -> DataFrame:
+    """Write the lines that cleaning keeps, and return them."""
     return run.write("cleaned", clean_lines(lines))
 
 
 def write_cleaning_reports(lines: DataFrame, cleaned: DataFrame, run: RunFolder) -> None:
+    """Write the dropped lines and, if there are row ids, report the missing ones."""
     steps = [lambda: write_dropped(lines, run)]
     if "row_id" in cleaned.columns:
         steps.append(lambda: report_row_ids(cleaned, run))

@@ -1,5 +1,5 @@
 """Named queries: every job and report as a function of a session and a data folder.
 
-A data folder is only read (see `ordermill.sources.tables`). A query that writes does so in a new run
-folder under the cluster's shared folder, and one that changes the warehouse works on its own copy.
+A data folder is only read (see `ordermill.sources.tables`). A query that writes does so in a new
+run folder under the cluster's shared folder, and one that changes the warehouse works on a copy.
 """

@@ -1,9 +1,8 @@
 """Queries that load and change the warehouse, or preview what a load would do."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.operators import constraints, marts, staging
+from ordermill.operators import constraints, corrections, marts, staging
 from ordermill.operators.keys import union_all
 from ordermill.plans import etl, load, maintenance
 from ordermill.queries.workspace import copy_warehouse, new_run, new_warehouse
@@ -54,7 +53,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     before = {table: warehouse.read(table) for table in BASE_TABLES}
     load.load_batch(data.incoming_batch(), warehouse, run)
     return union_all(
-        load.growth(before[table], warehouse.read(table)).select(F.lit(name).alias("table_name"), "*")
+        load.growth(name, before[table], warehouse.read(table))
         for table, name in SNAPSHOT_NAMES.items()
     )
 
@@ -165,7 +164,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal the corrected lines that a load would skip because their key is already staged."""
     data = DataFolder(spark, data_dir)
-    return staging.ignored_corrections(data.incoming_batch(), data.read(STAGING))
+    return corrections.ignored_corrections(data.incoming_batch(), data.read(STAGING))
 
 
 def source_file_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

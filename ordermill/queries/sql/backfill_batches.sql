@@ -3,7 +3,8 @@ outcomes AS (
     SELECT ingest_ord, round(sales, 2) AS staged_sales, CASE
         WHEN is_staged OR EXISTS (
             FROM cleaned earlier
-            WHERE [earlier.order_id, earlier.product_id] IS NOT DISTINCT FROM [c.order_id, c.product_id]
+            WHERE [earlier.order_id, earlier.product_id]
+                    IS NOT DISTINCT FROM [c.order_id, c.product_id]
                 AND earlier.batch_seq < c.batch_seq
                 AND NOT earlier.breaks_limit
         ) THEN 'skipped'

@@ -1,6 +1,8 @@
 WITH RECURSIVE traits AS (
     SELECT DISTINCT
-        customer_id, regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g') AS name, postal_code
+        customer_id,
+        regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g') AS name,
+        postal_code
     FROM staged_orders
     WHERE trim(customer_name, ' ') != '' AND trim(postal_code, ' ') != ''
 ), reachable (customer_id, other_id) AS (

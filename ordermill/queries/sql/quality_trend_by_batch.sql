@@ -8,7 +8,9 @@ WITH alone AS (
     FROM {audited_lines}
     WINDOW
         same_key AS (PARTITION BY batch_seq, order_id, product_id ORDER BY ingest_ord),
-        same_sales AS (PARTITION BY batch_seq, order_id, product_id, sales_value ORDER BY ingest_ord)
+        same_sales AS (
+            PARTITION BY batch_seq, order_id, product_id, sales_value ORDER BY ingest_ord
+        )
 )
 SELECT
     batch_seq,

@@ -2,15 +2,14 @@ WITH facts AS (
     FROM {sales_report_extract}
     LEFT JOIN (SELECT customer_id, rank_in_segment FROM {customer_ranks}) USING (customer_id)
 ), fates AS (
-    SELECT 'dm_sales_by_state_month' AS mart_name, if(city IS NULL, 'unmatched', 'held') AS fate, sales
-    FROM facts
-    UNION ALL
-    SELECT 'dm_products_by_state', if(city IS NULL OR product_id IS NULL, 'unmatched', 'held'), sales
-    FROM facts
-    UNION ALL
     SELECT
-        'dm_best_customers',
-        CASE WHEN customer_id IS NULL THEN 'unmatched' WHEN rank_in_segment > 10 THEN 'cut' ELSE 'held' END,
+        unnest(['dm_sales_by_state_month', 'dm_products_by_state', 'dm_best_customers'])
+            AS mart_name,
+        unnest([
+            if(city IS NULL, 'unmatched', 'held'),
+            if(city IS NULL OR product_id IS NULL, 'unmatched', 'held'),
+            if(customer_id IS NULL, 'unmatched', if(rank_in_segment > 10, 'cut', 'held'))
+        ]) AS fate,
         sales
     FROM facts
 )

@@ -5,8 +5,9 @@ WITH readings AS (
         CASE WHEN regexp_full_match(
             COLUMNS('^(row_id|sales|quantity|discount|profit)$'),
             ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'
-        ) THEN TRY_CAST(trim(COLUMNS('^(row_id|sales|quantity|discount|profit)$')) AS DECIMAL(24, 4))
-        END,
+        ) THEN TRY_CAST(
+            trim(COLUMNS('^(row_id|sales|quantity|discount|profit)$')) AS DECIMAL(24, 4)
+        ) END,
         CASE WHEN regexp_full_match(COLUMNS('_date$'), '( \d|\d\d?)-\d\d?-\d\d\d\d')
             AND COLUMNS('_date$') NOT LIKE '%-0000'
             THEN try_strptime(trim(COLUMNS('_date$')), '%d-%m-%Y')::DATE

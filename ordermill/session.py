@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs, and running its actions side by side."""
+"""A Spark session with the settings that suit these jobs, and keeping its cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,6 +25,9 @@ DEFAULT_SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Compressed input in this range is seconds of work, yet Spark reads it in one or two tasks.
+_UNDERSPLIT_BYTES = range(1 << 20, 8 << 20)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results in any other session too."""
@@ -45,3 +48,10 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         inherited = (inheritable_thread_target(spark)(action) for action in actions)
         running = [pool.submit(copy_context().run, action) for action in inherited]
     return [future.result() for future in running]
+
+
+def spread_if_small(lines: DataFrame) -> DataFrame:
+    """Spread a small delivery of raw lines over several tasks. Other input is left as it is."""
+    if lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() not in _UNDERSPLIT_BYTES:
+        return lines
+    return lines.repartition(8, "ingest_ord")

@@ -1,15 +1,14 @@
 """Parsing pipe-delimited texts with Spark expressions, matching columns by header name.
 
 Spark's CSV reader can't do this job: it maps the columns of all files by position, can't look into
-archives, and can't reject a file as a whole. Here each text is cut into blocks of records that carry
-its header. Blocks are small and stand alone, so the records of a large file can be spread over the
-cluster before they are split into fields.
+archives, and can't reject a file as a whole. Here each text is cut into blocks of records that
+carry its header. Blocks are small and stand alone, so the records of a large file can be spread
+over the cluster before they are split into fields.
 """
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import evaluated_once, first_label, literal
+from ordermill.functions.sql import evaluated_once, first_label, literal, named
 from ordermill.schema import ORDER_COLUMNS
 
 RECORDS_PER_BLOCK = 256
@@ -66,11 +65,10 @@ def _column_name(cell: str) -> str:
     return f"translate(lower({trimmed}), ' -', '__')"
 
 
-def split_into_blocks(texts: DataFrame) -> DataFrame:
-    """Cut the `text` of each source into blocks of data `records`, and judge the source.
+def find_records(texts: DataFrame) -> DataFrame:
+    """Replace each source's `text` by its `records` and its normalised `header`, and judge it.
 
-    Adds the normalised `header` and the source's `record_count`, and fills a null `reason` if the
-    text has a fault. Every source has a block 0; a faulty one has no other, and no records.
+    A null `reason` is filled if the text has a fault.
     """
     kept = [column for column in texts.columns if column not in ("text", "reason")]
     separators = "octet_length(record) - octet_length(replace(record, '|', ''))"
@@ -84,20 +82,28 @@ def split_into_blocks(texts: DataFrame) -> DataFrame:
         ]
     )
     header = f"transform({_fields('get(records, 0)')}, name -> {_column_name('name')})"
-    blocks = f"""transform(
-        sequence(0, greatest(size(records) - 2, 0), {RECORDS_PER_BLOCK}),
-        skipped -> slice(records, skipped + 2, {RECORDS_PER_BLOCK}))"""
     return (
-        texts.selectExpr(*kept, "reason", f"regexp_extract_all(text, r'{_NEXT_RECORD}') records")
+        texts.selectExpr(*kept, "reason", f"regexp_extract_all(text, r'{_NEXT_RECORD}') AS records")
         .selectExpr("*", f"{header} AS header")
         .selectExpr(*kept, "header", "records", evaluated_once({"reason": f"nvl(reason, {fault})"}))
-        .selectExpr(
-            *kept,
-            "reason",
-            "header",
-            "bigint(IF(reason IS NULL, size(records) - 1, 0)) AS record_count",
-            f"posexplode_outer(IF(reason IS NULL, {blocks}, array(array()))) AS (block_no, records)",
-        )
+    )
+
+
+def cut_into_blocks(sources: DataFrame) -> DataFrame:
+    """One row per block of data `records`, with its `block_no` and the source's `record_count`.
+
+    Every source has a block 0; a faulty one has no other, and no records. All other columns are
+    copied into each block, so they must be small.
+    """
+    kept = [column for column in sources.columns if column != "records"]
+    blocks = f"""transform(
+        sequence(0, greatest(size(records) - 2, 0), {RECORDS_PER_BLOCK}),
+        skipped -> slice(records, skipped + 2, {RECORDS_PER_BLOCK}))"""
+    counted = sources.selectExpr("*", "IF(reason IS NULL, size(records) - 1L, 0) AS record_count")
+    return counted.selectExpr(
+        *kept,
+        "record_count",
+        f"posexplode_outer(IF(reason IS NULL, {blocks}, array(array()))) AS (block_no, records)",
     )
 
 

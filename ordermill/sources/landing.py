@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.archives import UnreadableFileError, zip_members
-from ordermill.sources.delimited import ORDER_COLUMN_ARRAY, explode_records, split_into_blocks
+from ordermill.sources.delimited import (
+    ORDER_COLUMN_ARRAY,
+    cut_into_blocks,
+    explode_records,
+    find_records,
+)
 from ordermill.sources.rar import MissingDecoderError, rar_members
 from ordermill.sources.tables import ANY_FILE_AGE
 from ordermill.sources.workbook import workbook_text
@@ -183,8 +188,9 @@ def read_blocks(files: DataFrame, kinds: Collection[str] = MERGED_KINDS) -> Data
     This is the one pass over the files' bytes: `sources`, `quarantined` and `merged_lines` all take
     its result. An unreadable source has a `reason` and keeps its `content`.
     """
-    blocks = split_into_blocks(_open_each(_of_kinds(files, kinds), _text_rows, _TEXTS))
-    return blocks.withColumn("content", F.expr("IF(reason IS NULL, NULL, content)"))
+    judged = find_records(_open_each(_of_kinds(files, kinds), _text_rows, _TEXTS))
+    bytes_if_faulty = F.expr("IF(reason IS NULL, NULL, content)")
+    return cut_into_blocks(judged.withColumn("content", bytes_if_faulty))
 
 
 def sources(blocks: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def _require(condition: object, problem: str) -> None:
 
 
 def rar_members(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """The name and bytes of each file in an archive. Of two entries with one name the later wins."""
+    """The name and bytes of each file in an archive. Of two with one name the later wins."""
     if content.startswith(_SIGNATURE_4):
         entries = list(_entries_4(_Cursor(content.removeprefix(_SIGNATURE_4))))
     else:

@@ -63,7 +63,7 @@ class DataFolder:
         return self._stream("order_lines_raw", RAW_LINES_DDL)
 
     def raw_batch_stream(self) -> DataFrame:
-        """The raw lines, where a micro-batch takes all files present and so never splits a batch."""
+        """The raw lines in micro-batches that take all files present, so no batch is split."""
         return self._stream("order_lines_raw", RAW_LINES_DDL, max_bytes=None)
 
     def fact_stream(self) -> DataFrame:

@@ -21,7 +21,7 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 
 
 def workbook_text(content: bytes) -> str:
-    """The header and data rows as quoted, pipe-delimited lines. Cells under no header are left out."""
+    """The header and data rows as quoted, pipe-delimited lines, without cells under no header."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
             lines, columns = [], None

@@ -111,7 +111,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that `materialize` made inside. Their frames expire with them."""
+    """On leaving, remove the tables that `materialize` made inside. Their frames expire too."""
     made: list[str] = []
     token = _scratch_tables.set(made)
     try:

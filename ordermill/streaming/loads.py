@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.plans import load
 from ordermill.schema import STAGING
 from ordermill.session import in_parallel

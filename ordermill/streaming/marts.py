@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
+from ordermill.functions.sql import named
 from ordermill.operators import marts
 from ordermill.operators.keys import union_all
 from ordermill.streaming.sinks import LiveTable, replace_from

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.measures import named
-from ordermill.functions.text import literal
+from ordermill.functions.sql import literal, named
 from ordermill.operators.audit import flag_row_defects
 from ordermill.operators.keys import first_per_key, union_all, with_line_key
 from ordermill.operators.readings import sign_reason, with_types

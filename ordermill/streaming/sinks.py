@@ -52,7 +52,7 @@ def replace_from(
     every: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> LiveTable:
-    """Keep a table that `finish` makes of a streaming aggregate, replacing it in each micro-batch."""
+    """Keep the table that `finish` makes of a streaming aggregate, replacing it every time."""
     spark = totals.sparkSession
     schema = finish(spark.createDataFrame([], totals.schema)).schema
     versions = NumberedFolders(spark, f"{folder}/table", schema)
@@ -63,7 +63,9 @@ def replace_from(
     return LiveTable(start(totals, folder, replace, every, "complete"), versions.read_latest)
 
 
-def upsert_from(totals: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> LiveTable:
+def upsert_from(
+    totals: DataFrame, keys: Sequence[str], folder: str, every: str | None
+) -> LiveTable:
     """Keep a large streaming aggregate as a table with one row per key.
 
     A micro-batch writes only the keys that it changed, and reading takes each key's newest row. The

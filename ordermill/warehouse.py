@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.functions.text import literal
+from ordermill.functions.sql import literal
 from ordermill.schema import (
     BASE_TABLES,
     CUSTOMERS,
@@ -50,7 +50,7 @@ class Warehouse:
     def create(self, tables: Mapping[Table, DataFrame | None] | None = None) -> "Warehouse":
         """Create the layers and tables that are absent, and leave the others untouched.
 
-        `tables` gives the tables and the rows they start with; by default the five base tables, empty.
+        `tables` maps each to the rows that it starts with. By default all base tables start empty.
         """
         tables = dict.fromkeys(BASE_TABLES) if tables is None else tables
         for layer in LAYERS:

@@ -11,11 +11,13 @@ from random import Random
 
 from tests.builders import write_data_folder
 
+_ODD_BUYERS = [" buyer  1", "Zo\xeb", "Zoe\u0308", " ", None]
+_ODD_PRODUCTS = ['Desk, 24" wide', " padded ", "two\nlines", "a\rb\\", "\uffff", "😀" * 256, None]
 _TEXTS = {
     "order_id": [*(f"O{n}" for n in range(30)), "o1", "O1 ", "", None],
     "ship_mode": ["Ground", "Ground", "Express", "ground", None],
     "customer_id": [*(f"C{n}" for n in range(40)), "C1 ", "", None],
-    "customer_name": [*(f"Buyer {n}" for n in range(20)), " buyer  1", "Zoë", "Zoe\u0308", " ", None],
+    "customer_name": [*(f"Buyer {n}" for n in range(20)), *_ODD_BUYERS],
     "segment": ["Business", "Business", "Household", None],
     "country": ["Land"] * 9 + [None],
     "city": ["Alton", "Alton", "Brel", "Brel", "Crome", "alton", None],
@@ -25,8 +27,7 @@ _TEXTS = {
     "product_id": [*(f"P{n}" for n in range(8)), "p1", "", None],
     "category": ["Furniture", "Technology", "Office Supplies"] * 3 + ["furniture", "", None],
     "sub_category": ["Desks", "Cables", None],
-    "product_name": ['Desk, 24" wide', " padded ", "two\nlines", "a\rb\\", "\uffff", "😀" * 256, None] * 3
-    + ["x" * 256 + " "],
+    "product_name": [*_ODD_PRODUCTS * 3, "x" * 256 + " "],
 }
 _DAYS = [date(2021, 12, 31), date(2022, 2, 28), date(2023, 1, 1), date(2023, 2, 3)]
 _DAYS += [date(2023, 12, 31), date(2024, 1, 1)]
@@ -50,7 +51,7 @@ _RAW = {
 
 
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
-    random = Random(seed)
+    random, loaded_at = Random(seed), datetime(2022, 5, 1)
 
     def draw(choices: dict[str, list]) -> dict:
         return {column: random.choice(values) for column, values in choices.items()}
@@ -77,7 +78,7 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         return rows + random.sample(rows, 15) + changed
 
     def member(**values) -> dict:
-        validity = {"is_current": [True, False, None], "effective_from": [datetime(2022, 5, 1), None]}
+        validity = {"is_current": [True, False, None], "effective_from": [loaded_at, None]}
         return {**draw(_TEXTS), **draw(validity), **values}
 
     lineage = {
@@ -87,8 +88,9 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
     }
     positions = random.sample(range(-50, 10**6), 600)
     incoming = [typed("9.505", "9.5049", "-5.005", "9999999999999999.995") for _ in range(200)]
+    beyond_limits = [{"row_id": None}, {"quantity": 2**31}, {"discount": Decimal(-(10**5))}]
     for row in random.sample(incoming, 20):
-        row |= random.choice([{"row_id": None}, {"quantity": 2**31}, {"discount": Decimal(-(10**5))}])
+        row |= random.choice(beyond_limits)
     origin = {"source_file_name": ["clean_dataset", "old.csv"], "source_month": ["202301", None]}
     keys = {
         "order_date": _DAYS,

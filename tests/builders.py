@@ -167,7 +167,8 @@ def workbook_file(rows: str, shared: str = "", formats: tuple = (), settings: st
 
 
 def text_row(*texts: str) -> str:
-    return "<row>{}</row>".format("".join(f'<c t="inlineStr"><is><t>{t}</t></is></c>' for t in texts))
+    cells = "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts)
+    return f"<row>{cells}</row>"
 
 
 def _rar4_block(kind: int, flags: int, body: bytes = b"") -> bytes:

@@ -77,8 +77,10 @@ def read_source(path: str, name: str, content: bytes) -> Source:
         return Source(path, name.rpartition("/")[2], len(content), reason, [], [])
 
     try:
-        is_workbook = name.lower().endswith(".xlsx")
-        records = _sheet_records(content) if is_workbook else split_records(content.decode("cp1252"))
+        if name.lower().endswith(".xlsx"):
+            records = _sheet_records(content)
+        else:
+            records = split_records(content.decode("cp1252"))
     except zipfile.BadZipFile:
         return faulty("bad_workbook")
     except UnicodeDecodeError:

@@ -40,8 +40,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     actual, expected = ordered(actual), ordered(expected)
     for got, wanted in zip(actual, expected, strict=False):
         if got != wanted:
-            close = tuple(pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in wanted)
-            assert got == close, f"{got} is not {wanted}"
+            close = (pytest.approx(v, rel=1e-12) if isinstance(v, float) else v for v in wanted)
+            assert got == tuple(close), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 

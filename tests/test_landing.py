@@ -183,13 +183,18 @@ def test_records_are_numbered_across_blocks_and_long_fields_stay_whole(spark, ru
 
 def test_inner_archives_and_other_endings_are_not_merged(spark, run):
     inner = zip_file(("deep.csv", "sales\n1"))
-    files = {"a.zip": zip_file(("inner.zip", inner)), "a.csv.tmp": b"sales\n1", "a_csv": b"sales\n1"}
-    files["a.rar"] = rar4_file(rar4_member(b"a.csv", b"sales\n1"))
+    files = {
+        "a.zip": zip_file(("inner.zip", inner)),
+        "a.rar": rar4_file(rar4_member(b"a.csv", b"sales\n1")),
+        "a.csv.tmp": b"sales\n1",
+        "a_csv": b"sales\n1",
+    }
     assert ingest.merge_files(landing_frame(spark, files), run).isEmpty()
 
 
 def test_a_folder_reads_like_the_table(spark, tmp_path):
-    files = {"a b/c+d/100%.CSV": b"sales\n1", "day=1/empty one.csv": b"", "x.zip": b"x", "y.txt": b"y"}
+    files = {"a b/c+d/100%.CSV": b"sales\n1", "day=1/empty one.csv": b""}
+    files |= {"x.zip": b"x", "y.txt": b"y"}
     from_folder = landing.read_folder(spark, write_files(tmp_path / "in box", files))
     assert dict(from_folder.select("file_path", "content").collect()) == files
     assert_same_rows(

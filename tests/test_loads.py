@@ -79,8 +79,8 @@ def test_key_integrity_counts_repeats_and_nulls(spark, data):
             copies = Counter(data.read(table).select(*key).collect())
             repeated = sum(n > 1 for n in copies.values())
             partial = sum(n for values, n in copies.items() if None in tuple(values))
-            rows = copies.total()
-            expected.append((table.name, "/".join(key), rows, repeated, rows - len(copies), partial))
+            rows, surplus = copies.total(), copies.total() - len(copies)
+            expected.append((table.name, "/".join(key), rows, repeated, surplus, partial))
     assert_same_rows(warehouse_key_integrity(spark, data.path), expected)
 
 
@@ -140,8 +140,16 @@ def test_a_load_stopped_in_the_middle_of_an_append_is_finished_by_the_next(
     columns = [column[0] for column in uninterrupted.description]
     described = wide_facts(filled.star()._replace(facts=added)).select(*columns)
     assert_same_rows(described, uninterrupted.fetchall())
-    repeated = key_integrity(filled.read).where("repeated_keys > 0").select("table_name", "surplus_rows")
-    assert_same_rows(repeated, key_integrity(data.read).where("repeated_keys > 0").select(*repeated.columns))
+    repeats = ("table_name", "key_columns", "surplus_rows")
+    assert_same_rows(*(key_integrity(tables.read).select(*repeats) for tables in (filled, data)))
+
+
+def test_the_key_of_a_deleted_member_is_not_given_out_again(spark, warehouse, run):
+    orphan = typed_line(order_id="old", customer_sk=7, product_sk=8, geography_sk=9)
+    warehouse.create({FACTS: frame(spark, "fact_sales_order", [orphan])}).create()
+    load.load_batch(frame(spark, "incoming_orders", [typed_line()]), warehouse, run)
+    keys = warehouse.read(FACTS).select("order_id", "customer_sk", "product_sk", "geography_sk")
+    assert_same_rows(keys, [("old", 7, 8, 9), ("O1", 8, 9, 10)])
 
 
 def test_a_member_held_twice_multiplies_no_fact(spark, warehouse, run):
@@ -174,10 +182,9 @@ def test_merging_corrections_again_changes_nothing(data, filled, next_run):
 def test_key_repairs_are_stored_and_touch_nothing_else(data, filled, next_run):
     repairs = maintenance.repair_fact_keys(data.read(STAGING), filled, next_run()).collect()
     keys = {(row.order_id, row.product_sk): row.asDict() for row in repairs}
-    expected = [
-        tuple((fact.asDict() | keys.get((fact.order_id, fact.product_sk), {}))[c] for c in FACTS.columns)
-        for fact in data.read(FACTS).collect()
-    ]
+    facts = [fact.asDict() for fact in data.read(FACTS).collect()]
+    mended = [fact | keys.get((fact["order_id"], fact["product_sk"]), {}) for fact in facts]
+    expected = [tuple(map(fact.get, FACTS.columns)) for fact in mended]
     assert repairs
     assert_same_rows(filled.read(FACTS), expected)
     assert maintenance.repair_fact_keys(data.read(STAGING), filled, next_run()).isEmpty()

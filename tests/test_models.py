@@ -100,7 +100,8 @@ def test_forecasts_cover_every_state_and_beat_its_plain_mean(spark, sample):
     actual = {(state, month): sales for state, month, sales, *_ in trend}
     rows = predictions.forecast_state_sales(spark, sample.path).collect()
     assert len(rows) == 6 * len({state for state, _ in actual})
-    assert {row.month for row in rows if row.role == "forecast"} == {"2024-01", "2024-02", "2024-03"}
+    ahead = {row.month for row in rows if row.role == "forecast"}
+    assert ahead == {"2024-01", "2024-02", "2024-03"}
     assert all(r.actual_sales == actual.get(r[:2]) and r.predicted_sales >= 0 for r in rows)
 
     series = materialize(monthly_state_sales(sample.read(FACTS), sample.read(PLACES)))

@@ -33,8 +33,8 @@ def test_dense_ranks_from_both_ends(spark):
 
 
 def test_numbers_are_consecutive_across_empty_partitions(spark):
-    rows = checkpoint(spark.range(0, 100, numPartitions=10)).where("id BETWEEN 15 AND 24 OR id = 77")
-    numbered = number_checkpointed(rows, "key", start=2**40)
+    rows = checkpoint(spark.range(0, 100, numPartitions=10))
+    numbered = number_checkpointed(rows.where("id BETWEEN 15 AND 24 OR id = 77"), "key", 2**40)
     assert numbered.collect() == list(enumerate([*range(15, 25), 77], start=2**40))
 
 
@@ -57,7 +57,8 @@ def test_components_of_long_chains_and_hubs(spark):
     links = [*pairwise(chain), *((max(hub), n) for n in hub), *pairwise([*ring, ring[0]])]
     edges = [(max(link), min(link)) for link in links if link[0] != link[1]]
     expected = [(n, min(group)) for group in (chain, hub, ring) for n in group if n != min(group)]
-    assert_same_rows(smallest_connected(spark.createDataFrame(edges, "node int, parent int")), expected)
+    table = spark.createDataFrame(edges, "node int, parent int")
+    assert_same_rows(smallest_connected(table), expected)
 
 
 def plain_outliers(facts):

@@ -7,7 +7,7 @@ import pytest
 
 from ordermill.functions import parsing
 from ordermill.functions.measures import percent
-from ordermill.functions.text import literal
+from ordermill.functions.sql import literal
 
 # Deliberately malformed text, made up for these tests.
 NUMBERS = {
@@ -88,8 +88,8 @@ def test_random_text_reads_like_python_decimals(spark):
             value = Decimal(text)
             return value.quantize(Decimal("0.0001"), ROUND_HALF_UP) if abs(value) < 10**20 else None
 
-    random = Random(1)
-    texts = {"".join(random.choices("000145599..eE-+ ", k=random.randint(1, 9))) for _ in range(9000)}
+    random, letters = Random(1), "000145599..eE-+ "
+    texts = {"".join(random.choices(letters, k=random.randint(1, 9))) for _ in range(9000)}
     assert read_all(spark, parsing.number, texts) == {text: plain_number(text) for text in texts}
 
 
@@ -100,7 +100,7 @@ def test_postal_codes_are_padded_but_never_cut(spark):
 
 def test_percentages_take_exact_halves_to_even(spark):
     shares = spark.range(1, 4, 2).selectExpr(percent("id", "800", 2), percent("id", "0", 2))
-    assert sorted(map(tuple, shares.collect())) == [(Decimal("0.12"), None), (Decimal("0.38"), None)]
+    assert sorted(shares.collect()) == [(Decimal("0.12"), None), (Decimal("0.38"), None)]
 
 
 def test_literals_keep_their_text(spark):

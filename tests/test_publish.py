@@ -97,7 +97,8 @@ def test_any_period_slice_and_grain_can_be_asked_for(data):
         data.path,
     ).fetchall()
     assert expected
-    assert_same_rows(kpis.select("month", "product_id", "line_count", "distinct_customers"), expected)
+    counts = kpis.select("month", "product_id", "line_count", "distinct_customers")
+    assert_same_rows(counts, expected)
 
 
 def test_an_unknown_grain_is_named(data):

@@ -135,7 +135,8 @@ def test_the_export_is_in_order_within_and_across_files(spark, tmp_path):
 
 def test_each_sender_gets_a_folder_of_its_own(spark, run, awkward_folder):
     analysis = audit.audit_lines(DataFolder(spark, awkward_folder).raw_lines())
-    expected = dict(quality.export_sender_feedback(analysis, run).groupBy("source_file").count().collect())
+    feedback = quality.export_sender_feedback(analysis, run)
+    expected = dict(feedback.groupBy("source_file").count().collect())
     shares = map(read_csv_folder, Path(run.location("sender_feedback_by_file")).glob("source=*"))
     found = [(*{row["source_file"] for row in rows}, len(rows)) for rows in shares]
     assert_same_rows(found, expected.items())

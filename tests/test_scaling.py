@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ordermill.operators import audit, cleaning, marts, staging
+from ordermill.operators import audit, cleaning, keys, marts, staging
 from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.repeats import possible_repeats
 from ordermill.queries.catalog import named_queries
@@ -70,6 +70,14 @@ def test_the_row_by_row_stages_are_small_enough_for_the_jit_compiler(spark, plan
         assert max(map(int, sizes)) < 8000
 
 
+def test_a_batch_is_broadcast_only_up_to_its_limit(spark, awkward_folder, plan_of, monkeypatch):
+    query = named_queries()["staging_load_metrics"]
+    assert "BroadcastExchange" in plan_of(query(spark, awkward_folder))
+    monkeypatch.setattr(keys, "MAX_BROADCAST_HASHES", 100)
+    assert "BroadcastExchange" not in plan_of(query(spark, awkward_folder))
+    assert_matches_sql(query(spark, awkward_folder), "staging_load_metrics", awkward_folder)
+
+
 def test_a_slice_reads_only_its_period_and_columns(spark, data, plan_of):
     plan = plan_of(named_queries()["kpi_selected_slice"](spark, data.path))
     assert "GreaterThanOrEqual(order_date,2023-01-01)" in plan
@@ -94,7 +102,8 @@ def test_a_hot_customer_is_split_in_a_shuffled_lookup(spark):
 
 
 def test_one_large_file_is_merged_by_many_tasks(spark):
-    files = landing_frame(session_with(spark, SMALL_PARTITIONS), {"a.csv": b"sales" + b"\n1" * 50_000})
+    session = session_with(spark, SMALL_PARTITIONS)
+    files = landing_frame(session, {"a.csv": b"sales" + b"\n1" * 50_000})
     assert largest_share(landing.merged_lines(landing.read_blocks(files))) < 0.1
 
 

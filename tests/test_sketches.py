@@ -15,7 +15,8 @@ def data_dir(request, awkward_folder):
     return sample_folder("sf0.1") if request.param == "sample" else awkward_folder
 
 
-def assert_last_column_close(estimated, exact):
+def assert_close(estimated, exact):
+    """The last column is an estimate; all others must be exact."""
     estimates = {row[:-1]: row[-1] for row in estimated.collect()}
     counts = {row[:-1]: row[-1] for row in exact.fetchall()}
     assert estimates == pytest.approx(counts, rel=0.05, abs=2)
@@ -28,7 +29,7 @@ def test_distinct_customers(spark, data_dir):
             count(*), count(DISTINCT customer_sk)
         FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM fact_sales_order)
         JOIN dim_geography USING (geography_sk) GROUP BY CUBE (state, month)"""
-    assert_last_column_close(marts.approx_distinct_customers(spark, data_dir), run_sql(exact, data_dir))
+    assert_close(marts.approx_distinct_customers(spark, data_dir), run_sql(exact, data_dir))
 
 
 def test_column_profile(spark, data_dir):
@@ -37,7 +38,7 @@ def test_column_profile(spark, data_dir):
             max(length({c})), count(DISTINCT {c}) FROM order_lines_raw GROUP BY batch_seq"""
         for c in ORDER_COLUMNS
     )
-    assert_last_column_close(quality.approx_column_profile(spark, data_dir), run_sql(exact, data_dir))
+    assert_close(quality.approx_column_profile(spark, data_dir), run_sql(exact, data_dir))
 
 
 def test_the_profile_tells_null_from_empty_text(spark):

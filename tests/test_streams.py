@@ -22,18 +22,13 @@ from ordermill.warehouse import Warehouse
 from tests.builders import csv_file, raw_line, write_files, zip_file
 from tests.support import assert_matches_sql, assert_same_rows
 
+# Each stream, and for a stream of facts the dimension that it needs.
 STREAMS = {
-    "stream_defects_by_day": lambda feed, _, out: quality.defects_by_day(feed.raw_line_stream(), out),
-    "stream_keep_highest_sales": lambda feed, _, out: quality.highest_sales(
-        feed.raw_line_stream(), out
-    ),
-    "stream_quality_report": lambda feed, _, out: quality.quality_by_file(feed.raw_line_stream(), out),
-    "stream_state_month_mart": lambda feed, data, out: marts.state_month_mart(
-        feed.fact_stream(), data.read(PLACES), out
-    ),
-    "stream_best_customers": lambda feed, data, out: marts.best_customers_mart(
-        feed.fact_stream(), data.read(CUSTOMERS), out
-    ),
+    "stream_defects_by_day": (quality.defects_by_day, None),
+    "stream_keep_highest_sales": (quality.highest_sales, None),
+    "stream_quality_report": (quality.quality_by_file, None),
+    "stream_state_month_mart": (marts.state_month_mart, PLACES),
+    "stream_best_customers": (marts.best_customers_mart, CUSTOMERS),
 }
 
 
@@ -66,13 +61,17 @@ def deliver(rows, folder: Path, number: int):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_the_final_table_equals_the_batch_result(session, awkward_folder, tmp_path, monkeypatch, name):
+def test_the_final_table_equals_the_batch_result(
+    session, awkward_folder, tmp_path, monkeypatch, name
+):
     def start():
-        feed, data = DataFolder(session, str(tmp_path)), DataFolder(session, awkward_folder)
-        return STREAMS[name](feed, data, str(tmp_path / "stream"))
+        feed, folder = DataFolder(session, str(tmp_path)), str(tmp_path / "stream")
+        if dimension is None:
+            return keep(feed.raw_line_stream(), folder)
+        return keep(feed.fact_stream(), DataFolder(session, awkward_folder).read(dimension), folder)
 
-    is_mart = name in ("stream_state_month_mart", "stream_best_customers")
-    table = "fact_sales_order.parquet" if is_mart else "order_lines_raw.parquet"
+    keep, dimension = STREAMS[name]
+    table = "fact_sales_order.parquet" if dimension else "order_lines_raw.parquet"
     rows = pq.read_table(f"{awkward_folder}/{table}")
     for number in range(3):
         deliver(rows[number::3], tmp_path / table, number)

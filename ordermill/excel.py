@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 
 from ordermill.storage import exists, qualified, write_table
 
+# Excel's own limit, less the header, and a size that keeps a sheet of a wide table within reason.
 ROWS_PER_SHEET = 2**20 - 1
+_CELLS_PER_SHEET = 10_000_000
 
 _OFFICE = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_OFFICE}/spreadsheetml/2006/main"'
@@ -65,6 +67,7 @@ def write_workbooks(
         raise FileExistsError(f"{folder} exists already")
     uri = quote(qualified(stored.sparkSession, folder), safe=":/@").replace("s3a://", "s3://")
     header = stored.columns
+    rows_per_sheet = min(rows_per_sheet, _CELLS_PER_SHEET // len(header))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (files, root) = TaskContext.get(), FileSystem.from_uri(uri)

@@ -15,8 +15,8 @@ _BANDS_PER_E_FOLD = 64
 # The low bits of `monotonically_increasing_id` that count the rows of a partition.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
-# Ids are compared in blocks of 2^20, those blocks in ranges of 2^44, and then the ranges.
-_GAP_LEVELS = ("PARTITION BY shiftright(low, 20)", "PARTITION BY shiftright(low, 44)", "")
+# Ids are compared in blocks of 2^20, those in ranges of 2^42, and those on each side of zero.
+_GAP_LEVEL_BITS = (20, 42, 63)
 
 
 def with_dense_ranks(
@@ -92,23 +92,22 @@ def gaps(rows: DataFrame, column: str) -> DataFrame:
 
     Neighbours are compared within blocks of ids; each block then stands in as one span at the next
     level. The work follows the number of ids, not the width of the gaps, and no window can hold
-    more than 2^24 rows. A run too wide to count in a bigint has a null `missing_count`.
+    more than 2^22 rows. A run too wide to count in a bigint has a null `missing_count`.
     """
     ids = rows.select(column).where(f"{column} IS NOT NULL").distinct()
     spans = ids.selectExpr(f"{column} AS low", f"{column} AS high")
-    found = []
-    for level in _GAP_LEVELS:
+    pairs = []
+    for bits in _GAP_LEVEL_BITS:
+        in_block = f"OVER (PARTITION BY shiftright(low, {bits}) ORDER BY low)"
         neighbours = spans.selectExpr(
-            "high",
-            f"lead(low) OVER ({level} ORDER BY low) AS next_low",
-            f"first(low) OVER ({level} ORDER BY low) AS block_low",
-        )
-        gap_end = "try_subtract(next_low, 1)"
-        found.append(
-            neighbours.where(f"{gap_end} > high").selectExpr(
-                "high + 1 AS gap_start", f"{gap_end} AS gap_end"
-            )
+            "high", f"lead(low) {in_block} AS next_low", f"first(low) {in_block} AS block_low"
         )
+        pairs.append(neighbours)
         spans = neighbours.where("next_low IS NULL").selectExpr("block_low AS low", "high")
-    width = "try_add(try_subtract(gap_end, gap_start), 1)"
-    return union_all(found).selectExpr("*", f"{width} AS missing_count")
+    around_zero = named(high="max(IF(low < 0, high, NULL))", next_low="min(IF(low < 0, NULL, low))")
+    return (
+        union_all([*pairs, spans.agg(*around_zero)])
+        .where("try_subtract(next_low, 1) > high")
+        .selectExpr("high + 1 AS gap_start", "next_low - 1 AS gap_end")
+        .selectExpr("*", "try_add(try_subtract(gap_end, gap_start), 1) AS missing_count")
+    )

@@ -90,14 +90,13 @@ def classify_batch(batch: DataFrame, staged: DataFrame) -> DataFrame:
     return _with_outcome(with_reject_reason(flagged))
 
 
-def classify_cleaned(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
-    """The same outcomes for the output of cleaning, which has one row per key already.
+def held_back_lines(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
+    """The `ingest_ord` and outcome of each cleaned line that is 'skipped' or 'rejected', stored.
 
-    If it has a `batch_seq`, it has one row per batch and key, and the outcomes are those of loading
-    the batches in ascending order: the first with an acceptable row stages the key, and later ones
-    skip it. A key's window is thus no larger than the number of batches.
-
-    Only keys are shuffled. The lines that are held back are noted by position and joined back.
+    Cleaning leaves one row per key, so only keys are shuffled here. With a `batch_seq` it leaves
+    one per batch and key, and the outcomes are those of loading the batches in ascending order: the
+    first with an acceptable row stages the key, and later ones skip it. A key's window is thus no
+    larger than the number of batches.
     """
     require_columns(cleaned, ["ingest_ord", *ORDER_COLUMNS], "A staging load")
     flagged = _flag_staged(with_reject_reason(cleaned), staged)
@@ -105,7 +104,11 @@ def classify_cleaned(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
         accepted = "min(IF(reject_reason IS NULL, batch_seq, NULL)) OVER (PARTITION BY line_key)"
         flagged = flagged.withColumn("is_staged", F.expr(f"is_staged OR batch_seq > {accepted}"))
     outcomes = _with_outcome(flagged).select("ingest_ord", "reject_reason", "outcome")
-    held_back = materialize(outcomes.where(f"NOT {IS_INSERTED}"))
+    return materialize(outcomes.where(f"NOT {IS_INSERTED}"))
+
+
+def classify_cleaned(cleaned: DataFrame, held_back: DataFrame) -> DataFrame:
+    """The cleaned lines with their outcome, which is 'inserted' for all but `held_back_lines`."""
     return cleaned.join(held_back, "ingest_ord", "left").fillna({"outcome": "inserted"})
 
 

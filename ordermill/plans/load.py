@@ -134,8 +134,8 @@ def load_batch(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
 def load_cleaned(cleaned: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
     """Load the output of cleaning like `load_batch`, without deduplicating it a second time."""
     before = warehouse.read(STAGING)
-    classified = staging.classify_cleaned(cleaned, narrowed_to(before, cleaned, LINE_KEY))
-    _stage(cleaned, classified, warehouse, run)
+    held_back = staging.held_back_lines(cleaned, narrowed_to(before, cleaned, LINE_KEY))
+    _stage(cleaned, staging.classify_cleaned(cleaned, held_back), warehouse, run)
     if before.isEmpty():
         _load_new_lines(warehouse.read(STAGING), warehouse, run)
     else:
@@ -167,14 +167,18 @@ def growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 def _prepare_backlog(lines: DataFrame, staged: DataFrame, run: RunFolder) -> DataFrame:
     """Clean each raw batch alone, classify its lines, and set dropped and rejected ones aside."""
     flagged = flag_repeats(lines, within=["batch_seq"])
+    cleaned = clean_lines(flagged, "batch_seq")
 
-    def classify() -> DataFrame:
-        cleaned = clean_lines(flagged, "batch_seq")
-        classified = staging.classify_cleaned(cleaned, narrowed_to(staged, lines, LINE_KEY))
-        write_rejects(classified, STAGING, run)
-        return classified
+    def hold_back() -> DataFrame:
+        held_back = staging.held_back_lines(cleaned, narrowed_to(staged, lines, LINE_KEY))
+        write_rejects(lines.join(held_back, "ingest_ord"), STAGING, run)
+        return held_back
 
-    return in_parallel(run.spark, classify, lambda: run.write("dropped", dropped_lines(flagged)))[0]
+    def write_dropped() -> None:
+        run.write("dropped", dropped_lines(flagged))
+
+    held_back, _ = in_parallel(run.spark, hold_back, write_dropped)
+    return staging.classify_cleaned(cleaned, held_back)
 
 
 def backfill_staging(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:

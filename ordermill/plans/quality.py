@@ -18,6 +18,9 @@ from ordermill.storage import CSV_OPTIONS, RunFolder, checkpoint
 
 _LINES_PER_WRITER = 1_000_000
 
+# Spark numbers its files with five digits. Beyond that their names no longer sort in order.
+_MAX_ORDERED_FILES = 100_000
+
 
 def audit(
     lines: DataFrame, run: RunFolder, settings: AuditSettings = DEFAULT_SETTINGS
@@ -97,9 +100,15 @@ def clean(lines: DataFrame, run: RunFolder) -> DataFrame:
     return cleaned
 
 
+def _shuffle_partitions(run: RunFolder) -> int:
+    return int(run.spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def export_by_sales(cleaned: DataFrame, run: RunFolder) -> DataFrame:
     """Write cleaned lines with their `position` by falling sales, in order across all files."""
-    ordered = checkpoint(cleaned.orderBy(cleaned["sales"].desc_nulls_last(), "ingest_ord"))
+    order = (F.desc_nulls_last("sales"), "ingest_ord")
+    ranges = cleaned.repartitionByRange(min(_shuffle_partitions(run), _MAX_ORDERED_FILES), *order)
+    ordered = checkpoint(ranges.sortWithinPartitions(*order))
     return run.write("cleaned_by_sales", number_checkpointed(ordered, "position"))
 
 
@@ -112,10 +121,10 @@ def export_sender_feedback(analysis: DataFrame, run: RunFolder) -> DataFrame:
     """
     feedback = run.write("sender_feedback", reports.sender_feedback(analysis))
     readable = r"left(regexp_replace(source_file, r'[^\w.-]', '_'), 100)"
-    writers = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.expr(f"ingest_ord DIV {_LINES_PER_WRITER}")
     (
         feedback.selectExpr("*", f"concat({readable}, '-', md5(source_file)) AS source")
-        .repartition(writers, "source", F.expr(f"ingest_ord DIV {_LINES_PER_WRITER}"))
+        .repartition(_shuffle_partitions(run), "source", stretch)
         .write.partitionBy("source")
         .options(**CSV_OPTIONS)
         .csv(run.location("sender_feedback_by_file"))

@@ -4,6 +4,7 @@ All steps take the files as a frame of `file_path`, `modified_at` and `content`,
 a folder (`read_folder`) or from a table. A source is a file, or a member of an archive.
 """
 
+import logging
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
 from urllib.parse import unquote
@@ -25,7 +26,9 @@ from ordermill.sources.delimited import (
 from ordermill.sources.rar import MissingDecoderError, rar_members
 from ordermill.sources.tables import ANY_FILE_AGE
 from ordermill.sources.workbook import workbook_text
-from ordermill.storage import modified_millis, qualified
+from ordermill.storage import count_files, modified_millis, qualified
+
+log = logging.getLogger(__name__)
 
 ORDER_FILE_KINDS = ("csv", "xlsx")
 MERGED_KINDS = (*ORDER_FILE_KINDS, "zip")
@@ -60,15 +63,23 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     As everywhere in Spark, names that start with '.' or '_' are taken for unfinished uploads.
     """
     files = spark.read.load(folder, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
-    # Spark lists empty files but gives no rows for them. They are faults that must be reported.
     paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    if (hidden := count_files(spark, folder) - len(paths)) > 0:
+        log.warning("Left out %d files under %s that start with '.' or '_'", hidden, folder)
+    return _as_deliveries(_with_empty_files(files, paths), folder)
+
+
+def _with_empty_files(files: DataFrame, paths: list[str]) -> DataFrame:
+    """Spark lists empty files but gives no rows for them. They are faults that must be reported."""
+    spark = files.sparkSession
     listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     empty = [row.path for row in listed.join(files, "path", "left_anti").collect()]
-    times = [(path, modified_millis(spark, path)) for path in empty]
-    empty_files = spark.createDataFrame(times, "path string, millis bigint").selectExpr(
-        "path", "timestamp_millis(millis)", "0L", "X''"
+    if not empty:
+        return files
+    times = spark.createDataFrame(
+        [(path, modified_millis(spark, path)) for path in empty], "path string, millis bigint"
     )
-    return _as_deliveries(files.union(empty_files) if empty else files, folder)
+    return files.union(times.selectExpr("path", "timestamp_millis(millis)", "0L", "X''"))
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +112,12 @@ def _kind(name: str) -> str:
 def list_deliveries(files: DataFrame) -> DataFrame:
     """The order files and archives that a run has to handle. A folder's files are not opened."""
     kind = " ".join(rf"WHEN file_path RLIKE r'(?i)\.{kind}\z' THEN '{kind}'" for kind in ALL_KINDS)
-    size = "size_bytes" if "size_bytes" in files.columns else "bigint(length(content)) size_bytes"
+    size = "size_bytes" if "size_bytes" in files.columns else "bigint(length(content))"
     return _of_kinds(files, ALL_KINDS).selectExpr(
         "file_path",
         "substring_index(file_path, '/', -1) AS file_name",
         f"CASE {kind} END AS kind",
-        size,
+        f"{size} AS size_bytes",
         "modified_at",
     )
 

@@ -6,6 +6,7 @@ behind. Nothing is overwritten, and the only thing ever removed is a job's own s
 
 import json
 import logging
+import math
 import tempfile
 import traceback
 import uuid
@@ -61,6 +62,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    files, location = _file_system(spark, folder)
+    return files.getContentSummary(location).getFileCount()
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     files, location = _file_system(spark, path)
     return files.getFileStatus(location).getModificationTime()
@@ -209,17 +215,17 @@ class NumberedFolders:
         """Write the folder after the last, which replaces it for `read_latest`."""
         return self.write(max(self.locations(), default=0) + 1, rows)
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """The rows of all folders, or of those numbered below `before`."""
-        return self._scan(self._below(before))
+    def read_all(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of all folders, or of those numbered from `since` and below `before`."""
+        return self._scan(self._between(since, before))
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last folder, or of the last one numbered below `before`."""
-        return self._scan(self._below(before)[-1:])
+        return self._scan(self._between(0, before)[-1:])
 
-    def _below(self, limit: int | None) -> list[str]:
-        numbered = self.locations().items()
-        return [location for number, location in numbered if limit is None or number < limit]
+    def _between(self, since: int, before: int | None) -> list[str]:
+        limit = math.inf if before is None else before
+        return [path for number, path in self.locations().items() if since <= number < limit]
 
     def _scan(self, locations: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*locations)

@@ -1,13 +1,13 @@
 """Continuous ingestion of landing files, and continuous loading of the warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.functions.sql import named
 from ordermill.plans import load
-from ordermill.schema import STAGING
+from ordermill.schema import RAW_LINES_DDL, STAGING
 from ordermill.session import in_parallel
 from ordermill.sources import landing
-from ordermill.sources.delimited import explode_records
 from ordermill.storage import NumberedFolders, RunFolder, materialize
 from ordermill.streaming.sinks import LiveTable, start
 from ordermill.warehouse import Warehouse
@@ -17,10 +17,25 @@ _LEDGER_DDL = (
 )
 
 
+def ingested_lines(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The records that `ingest_files` has merged, as raw lines with one batch per micro-batch."""
+    ddl = f"{RAW_LINES_DDL}, source_path string, record_no bigint, extra_columns map<string,string>"
+    return NumberedFolders(spark, f"{folder}/merged", ddl).read_all(before)
+
+
+def _as_next_batch(blocks: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """A micro-batch's records, positioned after all those that were merged before it."""
+    earlier = ingested_lines(blocks.sparkSession, folder, before=batch_id)
+    offset = earlier.selectExpr("coalesce(max(ingest_ord) + 1, 0)").scalar()
+    lines = landing.merged_lines(blocks).withColumn("ingest_ord", F.col("ingest_ord") + offset)
+    return lines.select("*", *named(batch_seq=f"{batch_id}L", received_at="localtimestamp()"))
+
+
 def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Ingest each arriving file once, and keep a ledger of the sources loaded and quarantined.
 
     Each micro-batch adds a numbered folder under `merged`, `quarantine` and, last, `ledger`.
+    `ingested_lines` reads the merged records.
     """
     spark = files.sparkSession
     ledger = NumberedFolders(spark, f"{folder}/ledger", _LEDGER_DDL)
@@ -32,7 +47,7 @@ def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> Liv
         blocks = materialize(landing.read_blocks(batch))
         merged, _ = in_parallel(
             spark,
-            lambda: store("merged", explode_records(blocks, "source_path", "source_file")),
+            lambda: store("merged", _as_next_batch(blocks, batch_id, folder)),
             lambda: store("quarantine", landing.quarantined(blocks)),
         )
         loaded = merged.groupBy("source_path").agg(

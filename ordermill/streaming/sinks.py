@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.operators.keys import first_per_key
 from ordermill.storage import NumberedFolders, scratch_scope
 
+# Every this many micro-batches, a table of upserts is folded into one folder again.
+COMPACT_EVERY = 100
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -69,19 +72,26 @@ def upsert_from(
     """Keep a large streaming aggregate as a table with one row per key.
 
     A micro-batch writes only the keys that it changed, and reading takes each key's newest row. The
-    cost of an update thus follows the size of the update, not that of the table.
+    cost of an update thus follows the size of the update, not that of the table. Now and then the
+    whole table is written instead, so that reading never has to go far back.
     """
     schema = totals.selectExpr("*", "0L AS batch_id").schema
     changes = NumberedFolders(totals.sparkSession, f"{folder}/table", schema)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, keys, ["batch_id DESC"])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _store_state_rows(changes, batch_id, batch.selectExpr("*", f"{batch_id}L AS batch_id"))
+        rows = batch.selectExpr("*", f"{batch_id}L AS batch_id")
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            stored = changes.read_all(since=batch_id - COMPACT_EVERY, before=batch_id)
+            rows = newest(stored.unionByName(rows))
+        _store_state_rows(changes, batch_id, rows)
 
     def read() -> DataFrame:
-        rows = changes.read_all()
-        if len(changes.locations()) > 1:
-            rows = first_per_key(rows, keys, ["batch_id DESC"])
-        return rows.drop("batch_id")
+        last = max(changes.locations(), default=0)
+        rows = changes.read_all(since=last - last % COMPACT_EVERY, before=last + 1)
+        return (newest(rows) if last % COMPACT_EVERY else rows).drop("batch_id")
 
     return LiveTable(start(totals, folder, upsert, every, "update"), read)
 

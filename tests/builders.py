@@ -83,10 +83,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(
-        [tuple(row.get(column) for column in TABLE_TYPES[name]) for row in rows],
-        ", ".join(f"{column} {kind}" for column, kind in TABLE_TYPES[name].items()),
-    ).coalesce(2)
+    ddl = ", ".join(f"{column} {kind}" for column, kind in TABLE_TYPES[name].items())
+    return spark.createDataFrame(arrow_table(name, rows), ddl).coalesce(2)
 
 
 def file_rows(files: dict[str, bytes]) -> list[dict]:

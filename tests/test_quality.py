@@ -9,7 +9,6 @@ from ordermill.plans import quality
 from ordermill.rules import AuditSettings
 from ordermill.schema import ORDER_COLUMNS, MissingColumnsError
 from ordermill.sources.tables import DataFolder
-from ordermill.storage import RunFolder
 from tests.builders import frame, raw_line
 from tests.support import assert_matches_sql, assert_same_rows, read_csv_folder, read_report
 
@@ -118,12 +117,9 @@ def test_cleaning_skips_rules_whose_columns_are_absent(spark, run, absent, kept)
     assert spark.read.parquet(run.location("dropped")).count() == 4 - len(kept)
 
 
-def test_the_export_is_in_order_within_and_across_files(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_the_export_is_in_order_within_and_across_files(spark, run):
     sales = [None, *(str(n * 37 % 101) for n in range(300))]
-    lines = raw(session, *({"order_id": str(at), "sales": s} for at, s in enumerate(sales)))
-    run = RunFolder(session, str(tmp_path))
+    lines = raw(spark, *({"order_id": str(at), "sales": s} for at, s in enumerate(sales)))
     quality.export_by_sales(cleaning.clean_lines(lines), run)
 
     files = sorted(Path(run.location("cleaned_by_sales")).glob("*.parquet"))

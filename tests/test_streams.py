@@ -17,7 +17,7 @@ from ordermill.session import DEFAULT_SQL_SETTINGS
 from ordermill.sources import landing
 from ordermill.sources.tables import DataFolder
 from ordermill.storage import NumberedFolders
-from ordermill.streaming import loads, marts, quality
+from ordermill.streaming import loads, marts, quality, sinks
 from ordermill.warehouse import Warehouse
 from tests.builders import csv_file, raw_line, write_files, zip_file
 from tests.support import assert_matches_sql, assert_same_rows
@@ -70,11 +70,12 @@ def test_the_final_table_equals_the_batch_result(
             return keep(feed.raw_line_stream(), folder)
         return keep(feed.fact_stream(), DataFolder(session, awkward_folder).read(dimension), folder)
 
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     keep, dimension = STREAMS[name]
     table = "fact_sales_order.parquet" if dimension else "order_lines_raw.parquet"
     rows = pq.read_table(f"{awkward_folder}/{table}")
-    for number in range(3):
-        deliver(rows[number::3], tmp_path / table, number)
+    for number in range(4):
+        deliver(rows[number::4], tmp_path / table, number)
         if number == 1:
             stop_after(monkeypatch, NumberedFolders, "write", start)
         result = start().finish()
@@ -127,5 +128,6 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
             ("late/b.zip!c.csv", "loaded", None, 0, 0),
         ],
     )
-    merged = NumberedFolders(spark, str(tmp_path / "stream" / "merged"), "source_path string")
-    assert merged.read_all().count() == 6
+    merged = loads.ingested_lines(spark, str(tmp_path / "stream"))
+    assert [row.batch_seq for row in merged.orderBy("ingest_ord").collect()] == [0, 0, 0, 1, 1, 1]
+    assert [row.batch_seq for row in clean_lines(merged, "batch_seq").collect()] == [0, 0]

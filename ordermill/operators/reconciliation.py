@@ -68,7 +68,7 @@ def _coverage(facts: DataFrame, **members: DataFrame) -> DataFrame:
 
 def marts_against_fact(star: Star) -> DataFrame:
     """Per mart, the fact's sales split into those it holds, can't match and cuts off by rank."""
-    facts, customers, products, places = star
+    facts, customers, products, places = star.facts, star.customers, star.products, star.places
     by_state_month = marts.with_state_and_month(facts, places).groupBy("state", "order_month")
     by_customer = marts.customer_totals(facts, customers)
     entries = {

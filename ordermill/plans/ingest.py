@@ -16,14 +16,10 @@ PREVIEW_ROWS = 5
 
 def extract_archives(files: DataFrame, kind: str, run: RunFolder) -> DataFrame:
     """Store the members of all archives of one kind, and list the archives that gave none."""
-    unpacked = materialize(landing.unpack_archives(files, kind))
+    unpacked = run.write(f"unpacked_{kind}_archives", landing.unpack_archives(files, kind))
     failed = unpacked.where("problem IS NOT NULL").select("archive_path", "problem")
-    members, _ = in_parallel(
-        run.spark,
-        lambda: run.write(f"{kind}_members", unpacked.where("problem IS NULL").drop("problem")),
-        lambda: run.write(f"unreadable_{kind}_archives", failed),
-    )
-    return members
+    run.write(f"unreadable_{kind}_archives", failed)
+    return unpacked.where("problem IS NULL").drop("problem")
 
 
 def quarantine(blocks: DataFrame, run: RunFolder) -> DataFrame:

@@ -119,10 +119,17 @@ def _append_facts(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> Dat
 
 
 def catch_up(warehouse: Warehouse, run: RunFolder) -> DataFrame:
-    """Bring the dimensions and then the fact level with all of staging. Returns the new facts."""
-    staged = warehouse.read(STAGING)
-    load_dimensions(staged, warehouse, run)
-    return load_facts(staged, warehouse, run)
+    """Bring the dimensions and then the fact level with all of staging. Returns the new facts.
+
+    A new member has no facts yet, so the unloaded lines can be found while the dimensions load.
+    """
+    staged, before = warehouse.read(STAGING), warehouse.star()
+    unloaded, _ = in_parallel(
+        run.spark,
+        lambda: facts.unloaded_lines(staged, before),
+        lambda: load_dimensions(staged, warehouse, run),
+    )
+    return _append_facts(unloaded, warehouse, run)
 
 
 def load_batch(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:

@@ -10,7 +10,7 @@ from ordermill.operators import marts
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.schema import BEST_CUSTOMERS_MART, MARTS, PRODUCTS_MART, STATE_MONTH_MART, Table
 from ordermill.session import in_parallel
-from ordermill.storage import NumberedFolders, RunFolder
+from ordermill.storage import NumberedFolders, RunFolder, checkpoint
 from ordermill.warehouse import Star, Warehouse
 
 _BUILDERS = {
@@ -34,7 +34,7 @@ def publish_marts(star: Star, warehouse: Warehouse, run: RunFolder) -> DataFrame
         return stored
 
     stored = in_parallel(run.spark, *(partial(publish, mart) for mart in MARTS))
-    counts = marts.row_counts(dict(zip(MARTS, stored, strict=True)))
+    counts = checkpoint(marts.row_counts(dict(zip(MARTS, stored, strict=True))))
     run.write_csv("marts/row_counts", counts.hint("rebalance"))
     return counts
 

@@ -104,7 +104,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark)
     warehouse = copy_warehouse(DataFolder(spark, data_dir), run, *BASE_TABLES)
     added = load.catch_up(warehouse, run)
-    return marts.wide_facts(warehouse.star()._replace(facts=added)).select(
+    return marts.wide_facts(warehouse.star().with_facts(added)).select(
         *LINE_KEY,
         "customer_id",
         "state",

@@ -54,7 +54,7 @@ class DataFolder:
         return self.spark.read.schema(table.ddl).parquet(path)
 
     def star(self) -> Star:
-        return Star(*map(self.read, (FACTS, CUSTOMERS, PRODUCTS, PLACES)))
+        return Star(self.read)
 
     def landing_file_stream(self) -> DataFrame:
         return self._stream("landing_files", LANDING_FILES_DDL)

@@ -1,9 +1,8 @@
 """The warehouse: Parquet tables in four layers, registered in the session's catalog."""
 
 import random
-from collections.abc import Mapping
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +21,34 @@ from ordermill.session import in_parallel
 from ordermill.storage import NumberedFolders, qualified
 
 
-class Star(NamedTuple):
-    """The sales fact with its three dimensions."""
+class Star:
+    """The sales fact with its three dimensions. A table is only opened when it is asked for."""
 
-    facts: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    places: DataFrame
+    def __init__(self, read: Callable[[Table], DataFrame]):
+        self._read = cache(read)
+
+    @property
+    def facts(self) -> DataFrame:
+        return self._read(FACTS)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._read(CUSTOMERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self._read(PRODUCTS)
+
+    @property
+    def places(self) -> DataFrame:
+        return self._read(PLACES)
 
     def members(self, dimension: Dimension) -> DataFrame:
-        rows = {CUSTOMERS: self.customers, PRODUCTS: self.products, PLACES: self.places}
-        return rows[dimension.table]
+        return self._read(dimension.table)
+
+    def with_facts(self, facts: DataFrame) -> "Star":
+        """The same dimensions around other facts."""
+        return Star(lambda table: facts if table == FACTS else self._read(table))
 
 
 class Warehouse:
@@ -66,7 +82,9 @@ class Warehouse:
         return self._versions(table).read_latest()
 
     def star(self) -> Star:
-        return Star(*(self.read(table) for table in (FACTS, CUSTOMERS, PRODUCTS, PLACES)))
+        """The fact and the dimensions as they are now."""
+        tables = {table: self.read(table) for table in (FACTS, CUSTOMERS, PRODUCTS, PLACES)}
+        return Star(tables.__getitem__)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         # Hadoop's committer publishes whatever lies under its attempt number. A number of our own

@@ -138,7 +138,7 @@ def test_a_load_stopped_in_the_middle_of_an_append_is_finished_by_the_next(
     )
     added = filled.read(FACTS).exceptAll(data.read(FACTS))
     columns = [column[0] for column in uninterrupted.description]
-    described = wide_facts(filled.star()._replace(facts=added)).select(*columns)
+    described = wide_facts(filled.star().with_facts(added)).select(*columns)
     assert_same_rows(described, uninterrupted.fetchall())
     repeats = ("table_name", "key_columns", "surplus_rows")
     assert_same_rows(*(key_integrity(tables.read).select(*repeats) for tables in (filled, data)))

@@ -76,7 +76,7 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(data, run, next_run):
 
 def test_the_extract_is_replaced_and_split_by_month(spark, data, tmp_path):
     star = data.star()
-    publish.publish_sales_extract(star._replace(facts=star.facts.limit(0)), str(tmp_path))
+    publish.publish_sales_extract(star.with_facts(star.facts.limit(0)), str(tmp_path))
     extract = publish.publish_sales_extract(star, str(tmp_path))
     (february,) = Path(tmp_path).glob("*/month=2023-02")
     assert extract.count() == star.facts.count()

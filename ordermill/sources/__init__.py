@@ -1,6 +1,6 @@
 """From delivered files to raw order lines.
 
-Python only opens what Spark can't: archives (`archives`, `rar`) and workbooks (`workbook`).
-Records, headers, faults and fields are all found by Spark expressions (`delimited`), and `landing`
-ties the two together.
+Python opens what Spark can't: archives (`archives`, `rar`) and workbooks (`workbook`). Each text is
+then cut into blocks of records, which Spark spreads and parses (`delimited`). `landing` ties these
+together, and `tables` reads a folder of Parquet tables.
 """

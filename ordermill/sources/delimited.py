@@ -1,14 +1,19 @@
-"""Parsing pipe-delimited texts with Spark expressions, matching columns by header name.
+"""Parsing pipe-delimited texts, matching columns by header name.
 
 Spark's CSV reader can't do this job: it maps the columns of all files by position, can't look into
-archives, and can't reject a file as a whole. Here each text is cut into blocks of records that
-carry its header. Blocks are small and stand alone, so the records of a large file can be spread
-over the cluster before they are split into fields.
+archives, and can't reject a file as a whole. So the task that opens a file only frames it: it finds
+the header and the ends of the records (`frame_text`). The records travel on in small blocks that
+carry their header, and Spark splits, aligns and cleans their fields wherever the blocks go
+(`explode_records`).
 """
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from ordermill.functions.sql import evaluated_once, first_label, literal, named
+from ordermill.functions.sql import literal, named
 from ordermill.schema import ORDER_COLUMNS
 
 RECORDS_PER_BLOCK = 256
@@ -43,68 +48,54 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^|\r\n]++|\r(?!\n))*+'
 
 # The same rules without a stop at every separator: only a quote that starts a field opens a part.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^|\n])"{_IN_QUOTES}"|(?<=[^|\n])"|\r(?!\n))++(?=\r?\n|\z)'
+_QUOTED_PART = re.compile(rf'"(?<![^|\n]"){_IN_QUOTES}"')
+_RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTED_PART.pattern}|(?<=[^|\n])"|\r(?!\n))++(?=\r?\n|\Z)')
 
 # An unclosed quote makes the whole rest of the text one last, malformed record.
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD}|(?s:.+))"
+_NEXT_RECORD = re.compile(rf"(?:\r?\n)*+({_RECORD.pattern}|.*)", re.DOTALL)
 
 ORDER_COLUMN_ARRAY = f"array({', '.join(map(literal, ORDER_COLUMNS))})"
 
 
-def _fields(record: str) -> str:
-    parts = rf"""r'(?s)^"({_IN_QUOTES})"(.*)'"""
-    inside, after = (f"regexp_extract(cell, {parts}, {group})" for group in (1, 2))
-    unquoted = f"""IF(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
-    cells = rf"regexp_extract_all({record} || '|', r'\G({_FIELD})\|')"
-    return rf"""IF(
-        contains({record}, '"'), transform({cells}, cell -> {unquoted}), split({record}, r'\|'))"""
-
+class FramedText(NamedTuple):
+    """A text's normalised header and unsplit data records, or else the `reason` against it."""
 
-def _column_name(cell: str) -> str:
-    trimmed = rf"regexp_replace({cell}, r'(?U)^\s++|(?<!\s)\s++\z', '')"
-    return f"translate(lower({trimmed}), ' -', '__')"
+    reason: str | None = None
+    header: Sequence[str] = ()
+    records: Sequence[str] = ()
 
 
-def find_records(texts: DataFrame) -> DataFrame:
-    """Replace each source's `text` by its `records` and its normalised `header`, and judge it.
+def frame_text(text: str) -> FramedText:
+    """Find the header and the records of a text, skipping empty lines, and check its shape."""
+    records = [record for record in _NEXT_RECORD.findall(text) if record]
+    if not records:
+        return FramedText("no_header")
+    if not _RECORD.fullmatch(records[-1]):
+        return FramedText("unclosed_quote")
+    header = [_column_name(cell) for cell in re.findall(rf"({_FIELD})\|", records[0] + "|")]
+    width = len(header)
+    if len(set(header)) < width:
+        return FramedText("duplicate_header")
+    suspects = (record for record in records if record.count("|") >= width)
+    if any(_QUOTED_PART.sub("", record).count("|") >= width for record in suspects):
+        return FramedText("long_record")
+    return FramedText(None, header, records[1:])
 
-    A null `reason` is filled if the text has a fault.
-    """
-    kept = [column for column in texts.columns if column not in ("text", "reason")]
-    separators = "octet_length(record) - octet_length(replace(record, '|', ''))"
-    is_long = f"{separators} >= size(header) AND size({_fields('record')}) > size(header)"
-    fault = first_label(
-        [
-            ("size(records) = 0", "no_header"),
-            (f"NOT try_element_at(records, -1) RLIKE r'^{_RECORD}'", "unclosed_quote"),
-            ("size(array_distinct(header)) < size(header)", "duplicate_header"),
-            (f"exists(records, record -> {is_long})", "long_record"),
-        ]
-    )
-    header = f"transform({_fields('get(records, 0)')}, name -> {_column_name('name')})"
-    return (
-        texts.selectExpr(*kept, "reason", f"regexp_extract_all(text, r'{_NEXT_RECORD}') AS records")
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr(*kept, "header", "records", evaluated_once({"reason": f"nvl(reason, {fault})"}))
-    )
 
+def _column_name(cell: str) -> str:
+    if quoted := _QUOTED_PART.match(cell):
+        cell = quoted[0][1:-1].replace('""', '"') + cell[quoted.end() :]
+    return re.sub("[ -]", "_", cell.strip().lower())
 
-def cut_into_blocks(sources: DataFrame) -> DataFrame:
-    """One row per block of data `records`, with its `block_no` and the source's `record_count`.
 
-    Every source has a block 0; a faulty one has no other, and no records. All other columns are
-    copied into each block, so they must be small.
-    """
-    kept = [column for column in sources.columns if column != "records"]
-    blocks = f"""transform(
-        sequence(0, greatest(size(records) - 2, 0), {RECORDS_PER_BLOCK}),
-        skipped -> slice(records, skipped + 2, {RECORDS_PER_BLOCK}))"""
-    counted = sources.selectExpr("*", "IF(reason IS NULL, size(records) - 1L, 0) AS record_count")
-    return counted.selectExpr(
-        *kept,
-        "record_count",
-        f"posexplode_outer(IF(reason IS NULL, {blocks}, array(array()))) AS (block_no, records)",
-    )
+def _fields(record: str) -> str:
+    """SQL for a record's unquoted fields. Most records have no quotes and take a plain split."""
+    parts = rf"""r'(?s)^"({_IN_QUOTES})"(.*)'"""
+    inside, after = (f"regexp_extract(cell, {parts}, {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
+    cells = rf"regexp_extract_all({record} || '|', r'\G({_FIELD})\|')"
+    return rf"""IF(
+        contains({record}, '"'), transform({cells}, cell -> {unquoted}), split({record}, r'\|'))"""
 
 
 def explode_records(blocks: DataFrame, *kept: str) -> DataFrame:

@@ -19,9 +19,10 @@ from ordermill.schema import ORDER_COLUMNS
 from ordermill.sources.archives import UnreadableFileError, zip_members
 from ordermill.sources.delimited import (
     ORDER_COLUMN_ARRAY,
-    cut_into_blocks,
+    RECORDS_PER_BLOCK,
+    FramedText,
     explode_records,
-    find_records,
+    frame_text,
 )
 from ordermill.sources.rar import MissingDecoderError, rar_members
 from ordermill.sources.tables import ANY_FILE_AGE
@@ -46,13 +47,16 @@ _MEMBERS = pa.schema(
         ("problem", pa.string()),
     ]
 )
-_TEXTS = pa.schema(
+_BLOCKS = pa.schema(
     [
         ("source_path", pa.string()),
         ("source_file", pa.string()),
-        ("content", pa.binary()),
-        ("text", pa.string()),
         ("reason", pa.string()),
+        ("content", pa.binary()),
+        ("header", pa.list_(pa.string())),
+        ("record_count", pa.int64()),
+        ("block_no", pa.int64()),
+        ("records", pa.list_(pa.string())),
     ]
 )
 
@@ -133,7 +137,7 @@ def _open_each(
             for path, content in zip(*batch.columns, strict=True):
                 for row in open_file(path.as_py(), content.as_py()):
                     rows.append(row)
-                    size += len(row["content"])
+                    size += len(row.get("content", b"")) + sum(map(len, row.get("records", ())))
                     if size >= _OUTPUT_BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
@@ -166,42 +170,50 @@ def unpack_archives(files: DataFrame, kind: str) -> DataFrame:
     return _open_each(_of_kinds(files, [kind]), _member_rows, _MEMBERS)
 
 
-def _source_row(path: str, name: str, content: bytes) -> dict:
-    return {"source_path": path, "source_file": name.rpartition("/")[2], "content": content}
-
-
-def _text_row(path: str, name: str, content: bytes) -> dict:
-    row = _source_row(path, name, content)
+def _frame_source(name: str, content: bytes) -> FramedText:
     try:
-        row["text"] = workbook_text(content) if _kind(name) == "xlsx" else content.decode("cp1252")
+        text = workbook_text(content) if _kind(name) == "xlsx" else content.decode("cp1252")
     except UnreadableFileError:
-        row["reason"] = "bad_workbook"
+        return FramedText("bad_workbook")
     except UnicodeDecodeError:
-        row["reason"] = "bad_encoding"
-    return row
+        return FramedText("bad_encoding")
+    return frame_text(text)
+
+
+def _blocks(path: str, name: str, content: bytes, framed: FramedText) -> Iterator[dict]:
+    source = {
+        "source_path": path,
+        "source_file": name.rpartition("/")[2],
+        "header": framed.header,
+        "record_count": len(framed.records),
+    }
+    if framed.reason:
+        source |= {"reason": framed.reason, "content": content}
+    for number, start in enumerate(range(0, len(framed.records) or 1, RECORDS_PER_BLOCK)):
+        records = framed.records[start : start + RECORDS_PER_BLOCK]
+        yield {**source, "block_no": number, "records": records}
 
 
-def _text_rows(path: str, content: bytes) -> Iterator[dict]:
+def _block_rows(path: str, content: bytes) -> Iterator[dict]:
     if _kind(path) in ORDER_FILE_KINDS:
-        yield _text_row(path, path, content)
+        yield from _blocks(path, path, content, _frame_source(path, content))
         return
     try:
         for name, data in _unpack(path, content):
             if _kind(name) in ORDER_FILE_KINDS:
-                yield _text_row(f"{path}!{name}", name, data)
+                yield from _blocks(f"{path}!{name}", name, data, _frame_source(name, data))
     except UnreadableFileError:
-        yield {**_source_row(path, path, content), "reason": "bad_archive"}
+        yield from _blocks(path, path, content, FramedText("bad_archive"))
 
 
 def read_blocks(files: DataFrame, kinds: Collection[str] = MERGED_KINDS) -> DataFrame:
     """Open the files of the given kinds and cut each source into blocks of records.
 
     This is the one pass over the files' bytes: `sources`, `quarantined` and `merged_lines` all take
-    its result. An unreadable source has a `reason` and keeps its `content`.
+    its result. Every source has a block 0. An unreadable one has no records, but a `reason` and its
+    `content`.
     """
-    judged = find_records(_open_each(_of_kinds(files, kinds), _text_rows, _TEXTS))
-    bytes_if_faulty = F.expr("IF(reason IS NULL, NULL, content)")
-    return cut_into_blocks(judged.withColumn("content", bytes_if_faulty))
+    return _open_each(_of_kinds(files, kinds), _block_rows, _BLOCKS)
 
 
 def sources(blocks: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53,
 # Quoted, escaped and bracketed parts of a number format, whose letters are not date fields.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 
+_SMALL_PART_BYTES = 1 << 20
+
 
 def workbook_text(content: bytes) -> str:
     """The header and data rows as quoted, pipe-delimited lines, without cells under no header."""
@@ -111,6 +113,8 @@ class _Workbook:
         return date(1899, 12, 31 if 0 < serial < 60 else 30) + timedelta(days=serial // 1)
 
     def _rich_text(self, item: ElementTree.Element) -> str:
+        if (plain := item.findtext(f"{self.namespace}t")) is not None and len(item) == 1:
+            return plain
         runs = (item, *item.findall(f"{self.namespace}r"))
         return "".join(run.findtext(f"{self.namespace}t", "") for run in runs)
 
@@ -146,7 +150,11 @@ class _Workbook:
         return ElementTree.fromstring(self.package.read(part))
 
     def _stream(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        """The elements with one tag. A large part is never held in memory as a whole tree."""
         wanted = self.namespace + tag
+        if self.package.getinfo(part).file_size <= _SMALL_PART_BYTES:
+            yield from self._parse(part).iter(wanted)
+            return
         with self.package.open(part) as source:
             for _, element in ElementTree.iterparse(source):
                 if element.tag == wanted:

@@ -157,3 +157,9 @@ def test_other_ways_of_storing_a_day():
     row = '<row><c s="1"><v>43896</v></c><c t="d"><v>2024-03-07T10:00:00</v></c></row>'
     content = workbook_file(row, formats=(14,), settings='<workbookPr date1904="1"/>')
     assert workbook_text(content) == '"07-03-2024"|"07-03-2024"'
+
+
+def test_a_large_sheet_is_read_whole():
+    texts = [f"line {number}" for number in range(30_000)]
+    content = workbook_file("".join(map(text_row, texts)))
+    assert split_records(workbook_text(content)) == [[text] for text in texts]

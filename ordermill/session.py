@@ -27,6 +27,7 @@ DEFAULT_SQL_SETTINGS = {
 
 # Compressed input in this range is seconds of work, yet Spark reads it in one or two tasks.
 _UNDERSPLIT_BYTES = range(1 << 20, 8 << 20)
+_UNDERSPLIT_TASKS = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,4 +55,4 @@ def spread_if_small(lines: DataFrame) -> DataFrame:
     """Spread a small delivery of raw lines over several tasks. Other input is left as it is."""
     if lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() not in _UNDERSPLIT_BYTES:
         return lines
-    return lines.repartition(8, "ingest_ord")
+    return lines.repartition(_UNDERSPLIT_TASKS, "ingest_ord")

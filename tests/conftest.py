@@ -6,6 +6,11 @@ from ordermill.storage import RunFolder
 from tests.awkward_data import write_awkward_folder
 from tests.builders import write_data_folder
 
+_THROUGHPUT_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -Xms4g -Xmn1g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +18,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _THROUGHPUT_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -22,8 +22,12 @@ def _complete_lines(staged: DataFrame) -> DataFrame:
 
 
 def _chosen_lines(staged: DataFrame, keys: DataFrame) -> DataFrame:
-    """The staged row that becomes the fact for each of the stored line `keys`."""
-    return choose_per_line(_complete_lines(staged).join(keys, "line_key", "left_semi"))
+    """The staged row that becomes the fact for each of the stored line `keys`, with their columns.
+
+    Rows are chosen before the exact join, which thus never sees the copies of a hot key.
+    """
+    candidates = narrowed_to(_complete_lines(staged), keys, ["line_key"])
+    return choose_per_line(candidates).join(keys, "line_key")
 
 
 def _with_business_key(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,8 +80,7 @@ def key_repairs(staged: DataFrame, star: Star) -> DataFrame:
     broken = _with_business_key(star.facts.where(_LACKS_A_KEY), star.products).selectExpr(
         "line_key", "product_sk", "customer_sk AS old_customer", "geography_sk AS old_geography"
     )
-    broken = materialize(broken)
-    lines = _chosen_lines(staged, broken).join(broken, "line_key")
+    lines = _chosen_lines(staged, materialize(broken))
     customer = "old_customer IS NULL AND customer_sk IS NOT NULL"
     geography = "old_geography IS NULL AND geography_sk IS NOT NULL"
     repaired = first_label(

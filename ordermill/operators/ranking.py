@@ -15,8 +15,8 @@ _BANDS_PER_E_FOLD = 64
 # The low bits of `monotonically_increasing_id` that count the rows of a partition.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
-# Ids are compared in blocks of 2^20, those in ranges of 2^42, and those on each side of zero.
-_GAP_LEVEL_BITS = (20, 42, 63)
+# Ids are compared in blocks of 2^17, those in ranges of 2^40, and those on each side of zero.
+_GAP_LEVEL_BITS = (17, 40, 63)
 
 
 def with_dense_ranks(
@@ -92,7 +92,7 @@ def gaps(rows: DataFrame, column: str) -> DataFrame:
 
     Neighbours are compared within blocks of ids; each block then stands in as one span at the next
     level. The work follows the number of ids, not the width of the gaps, and no window can hold
-    more than 2^22 rows. A run too wide to count in a bigint has a null `missing_count`.
+    more than 2^23 rows. A run too wide to count in a bigint has a null `missing_count`.
     """
     ids = rows.select(column).where(f"{column} IS NOT NULL").distinct()
     spans = ids.selectExpr(f"{column} AS low", f"{column} AS high")

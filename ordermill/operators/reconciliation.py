@@ -11,6 +11,7 @@ from ordermill.schema import (
     BEST_CUSTOMERS_MART,
     DIMENSIONS,
     FACT_KEY,
+    LINE_KEY,
     PRODUCT,
     PRODUCTS_MART,
     STATE_MONTH_MART,
@@ -38,7 +39,8 @@ def staging_against_fact(staged: DataFrame, facts: DataFrame, products: DataFram
         otherwise="loaded",
     )
     judged = lines.join(loaded, list(FACT_KEY), "left")
-    unstaged = facts.join(lines.select(*FACT_KEY).distinct(), list(FACT_KEY), "left_anti")
+    staged_keys = with_surrogate_key(staged.select(*LINE_KEY).distinct(), PRODUCT, products)
+    unstaged = facts.join(staged_keys, list(FACT_KEY), "left_anti")
     return (
         union_all(
             [

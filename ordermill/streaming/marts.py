@@ -1,13 +1,28 @@
 """The marts over a stream of facts. The dimensions stand still."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions.sql import named
 from ordermill.operators import marts
 from ordermill.operators.keys import union_all
 from ordermill.streaming.sinks import LiveTable, replace_from
 
-_SALTS = 64
+MAX_BROADCAST_PLACES = 1_000_000
+
+_LANES = 64
+_LANE = f"pmod(hash(order_id, product_sk), {_LANES})"
+
+
+def _located(facts: DataFrame, places: DataFrame) -> DataFrame:
+    """Add state and month. Spark splits no hot key in a stream, so a shuffled join is salted."""
+    if places.count() <= MAX_BROADCAST_PLACES:
+        return marts.with_state_and_month(facts, F.broadcast(places))
+    salted_key = F.struct("geography_sk", "lane")
+    facts = facts.selectExpr("*", f"{_LANE} AS lane")
+    places = places.selectExpr("*", f"explode(sequence(0, {_LANES - 1})) AS lane")
+    sides = (side.withColumn("geography_sk", salted_key).drop("lane") for side in (facts, places))
+    return marts.with_state_and_month(*sides)
 
 
 def state_month_mart(
@@ -19,11 +34,11 @@ def state_month_mart(
     marker row through, and the markers are counted beside the measures. Markers are deduplicated in
     salted lanes first, so that no task receives all facts of a catch-all account.
     """
-    located = marts.with_state_and_month(facts, places)
+    located = _located(facts, places)
     visit = ["state", "order_month", "customer_sk"]
     markers = (
         located.where("customer_sk IS NOT NULL")
-        .selectExpr(*visit, f"pmod(hash(order_id, product_sk), {_SALTS}) AS lane")
+        .selectExpr(*visit, f"{_LANE} AS lane")
         .dropDuplicates()
         .drop("lane")
         .dropDuplicates()

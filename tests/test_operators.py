@@ -39,7 +39,7 @@ def test_numbers_are_consecutive_across_empty_partitions(spark):
 
 
 def test_gaps_within_and_across_blocks(spark):
-    edges = [-(2**62), -(2**44), -(2**20), 0, 2**20, 2**21, 2**44, 2**45, 2**62]
+    edges = [-(2**62), -(2**44), -(2**20), 0, 2**17, 2**20, 2**21, 2**40, 2**44, 2**45, 2**62]
     ids = [edge + step for edge in edges for step in (-3, -1, 0, 1, 1, 5)] + [-(2**63), 2**63 - 1]
     expected = [(a + 1, b - 1, b - a - 1) for a, b in pairwise(sorted(ids)) if b - a > 1]
     table = spark.createDataFrame([(n,) for n in [*ids, None]], "id bigint")

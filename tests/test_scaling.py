@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ordermill.operators import audit, cleaning, keys, marts, staging
+from ordermill.operators import audit, cleaning, facts, keys, marts, staging
 from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.repeats import possible_repeats
 from ordermill.queries.catalog import named_queries
@@ -57,6 +57,14 @@ def test_copies_and_ranks_are_thinned_out_before_the_shuffle(data, plan_of):
         assert re.search("WindowGroupLimit .*Partial", plan_of(rows, "simple"))
 
 
+def test_a_large_fact_load_thins_out_copies_before_it_joins_them(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_HASHES", 0)
+    data = DataFolder(session_with(spark, NO_BROADCASTS), sample_folder("sf0.001"))
+    plan = plan_of(facts.unloaded_lines(data.read(STAGING), data.star()), "simple")
+    down_to_the_scan = re.search("Partial(.*?)FileScan", plan, re.DOTALL)[1]
+    assert "Exchange" not in down_to_the_scan
+
+
 def test_audit_and_cleaning_shuffle_no_lines_while_the_repeats_are_few(data, plan_of):
     for rows in (audit.audit_lines(data.raw_lines()), cleaning.clean_lines(data.raw_lines())):
         assert "hashpartitioning" not in plan_of(rows)

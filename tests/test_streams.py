@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ordermill.operators.cleaning import clean_lines
 from ordermill.operators.marts import wide_facts
 from ordermill.plans import load
+from ordermill.queries.streams import stream_state_month_mart
 from ordermill.queries.workspace import new_warehouse
 from ordermill.schema import CUSTOMERS, PLACES, STAGING
 from ordermill.session import DEFAULT_SQL_SETTINGS
@@ -131,3 +132,9 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
     merged = loads.ingested_lines(spark, str(tmp_path / "stream"))
     assert [row.batch_seq for row in merged.orderBy("ingest_ord").collect()] == [0, 0, 0, 1, 1, 1]
     assert [row.batch_seq for row in clean_lines(merged, "batch_seq").collect()] == [0, 0]
+
+
+def test_too_many_places_to_broadcast_give_the_same_mart(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(marts, "MAX_BROADCAST_PLACES", 0)
+    mart = stream_state_month_mart(spark, awkward_folder)
+    assert_matches_sql(mart, "stream_state_month_mart", awkward_folder)

@@ -11,7 +11,6 @@ from datetime import date
 from decimal import Decimal
 from itertools import chain, count, islice
 from math import isfinite
-from urllib.parse import quote
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ordermill.storage import exists, qualified, write_table
+from ordermill.storage import arrow_uri, exists, write_table
 
 # Excel's own limit, less the header, and a size that keeps a sheet of a wide table within reason.
 ROWS_PER_SHEET = 2**20 - 1
@@ -62,10 +61,11 @@ def write_workbooks(
 
     A task that is run again writes the same files again. The list is kept in `manifest`, and the
     export is complete once that is. Executors reach the folder through PyArrow's file systems.
+    A wide table gets fewer than `rows_per_sheet` rows in a workbook, and so more workbooks.
     """
     if exists(stored.sparkSession, folder):
         raise FileExistsError(f"{folder} exists already")
-    uri = quote(qualified(stored.sparkSession, folder), safe=":/@").replace("s3a://", "s3://")
+    uri = arrow_uri(stored.sparkSession, folder)
     header = stored.columns
     rows_per_sheet = min(rows_per_sheet, _CELLS_PER_SHEET // len(header))
 

@@ -10,10 +10,11 @@ import math
 import tempfile
 import traceback
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -78,6 +79,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`path` as the address under which tasks reach it through PyArrow's file systems."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
 
@@ -98,30 +104,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write `rows` to a new Parquet folder and return them as stored."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared folder.
 
     Unlike a checkpoint, the table is compressed and tells later plans its true size.
     """
     path = f"{shared_folder(rows.sparkSession)}/ordermill/scratch/{uuid.uuid4().hex}"
-    stored = write_table(rows, path)
+    stored = write_table(rows, path, compression)
     _scratch_tables.get([]).append(path)
     return stored
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that `materialize` made inside. Their frames expire too."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the tables that `materialize` made inside. Their frames expire too.
+
+    The value of the `with` statement materializes a result that is to outlive the scope.
+    """
+    outside, made = copy_context(), []
     token = _scratch_tables.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _scratch_tables.reset(token)
         for path in made:

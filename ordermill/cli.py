@@ -13,7 +13,7 @@ from ordermill.rules import VALID_CATEGORIES, AuditSettings
 from ordermill.session import build_session
 from ordermill.sources import landing
 from ordermill.storage import RunFolder, scratch_scope
-from ordermill.streaming.loads import ingest_files
+from ordermill.streaming.loads import ingest_folder
 from ordermill.warehouse import Warehouse
 
 
@@ -39,8 +39,7 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    files = landing.watch_folder(spark, args.landing)
-    ledger = ingest_files(files, args.output, args.every).finish()
+    ledger = ingest_folder(spark, args.landing, args.output, args.every).finish()
     ledger.groupBy("status", "reason").count().show(truncate=False)
 
 

@@ -9,6 +9,7 @@ from ordermill.plans import ingest, load, publish, quality
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
 from ordermill.session import in_parallel
 from ordermill.sources import landing
+from ordermill.sources.folders import list_folder
 from ordermill.storage import RunFolder, scratch_scope
 from ordermill.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def run_etl(
     warehouse = warehouse or Warehouse(spark, f"{output}/warehouse")
     with RunFolder(spark, f"{output}/runs") as run, scratch_scope(spark):
         if isinstance(deliveries, str):
-            deliveries = landing.read_folder(spark, deliveries)
+            deliveries = list_folder(spark, deliveries)
         merged = ingest.merge_files(deliveries, run, kinds)
         if merged.isEmpty():
             return None

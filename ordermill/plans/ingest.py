@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import named
+from ordermill.operators.keys import union_all
 from ordermill.schema import ORDER_COLUMNS
 from ordermill.session import in_parallel
 from ordermill.sources import landing
@@ -38,10 +39,16 @@ def read_order_files(files: DataFrame, kind: str, run: RunFolder) -> DataFrame:
 def merge_files(
     files: DataFrame, run: RunFolder, kinds: Collection[str] = landing.MERGED_KINDS
 ) -> DataFrame:
-    """Merge the readable sources into the table `merged`, quarantine the rest, show a preview."""
+    """Merge the readable sources into the table `merged`, quarantine the rest, show a preview.
+
+    The report also counts the deliveries of each kind that wasn't to be opened.
+    """
     blocks = materialize(landing.read_blocks(files, kinds))
+    seen = union_all([landing.sources(blocks), landing.list_deliveries(files).select("kind")])
+    unopened = [kind for kind in landing.ALL_KINDS if kind not in kinds]
     figures = named(
-        readable_sources="count_if(reason IS NULL)",
+        {f"unopened_{kind}_files": f"count_if(kind = '{kind}')" for kind in unopened},
+        readable_sources="count(source_path) - count(reason)",
         quarantined_sources="count(reason)",
         records="coalesce(sum(record_count), 0)",
     )
@@ -49,7 +56,7 @@ def merge_files(
         run.spark,
         lambda: run.write("merged", landing.merged_lines(blocks)),
         lambda: quarantine(blocks, run),
-        lambda: run.report("merge", landing.sources(blocks).agg(*figures)),
+        lambda: run.report("merge", seen.agg(*figures)),
     )
     openings = merged.where(f"record_no <= {PREVIEW_ROWS}").orderBy("ingest_ord")
     openings.limit(PREVIEW_ROWS).select("source_file", *ORDER_COLUMNS).show()

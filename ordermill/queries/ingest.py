@@ -13,12 +13,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return ingest.extract_archives(_files(spark, data_dir), kind, new_run(spark)).selectExpr(
-        "archive_path",
-        "member_name",
-        "bigint(length(content)) AS size_bytes",
-        "sha2(content, 256) AS sha256",
-    )
+    parts = ingest.extract_archives(_files(spark, data_dir), kind, new_run(spark))
+    return parts.where("part_no = 0").drop("part_no", "content")
 
 
 def discover_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +45,8 @@ def read_xlsx_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the files and zip members that can't be read, each with its reason."""
     blocks = landing.read_blocks(_files(spark, data_dir))
-    return ingest.quarantine(blocks, new_run(spark)).drop("content")
+    parts = ingest.quarantine(blocks, new_run(spark))
+    return parts.where("part_no = 0").drop("part_no", "content")
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

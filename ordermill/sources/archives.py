@@ -1,13 +1,15 @@
-"""Opening zip archives inside a task."""
+"""Reading delivered files and the members of zip archives inside a task, a chunk at a time."""
 
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
-_CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 4 << 20
 
 # What the zip reader raises on damaged, encrypted or unsupported data.
 ZIP_ERRORS = (
@@ -27,20 +29,37 @@ class UnreadableFileError(Exception):
     """A delivered file is damaged, encrypted or not what its name says."""
 
 
-def zip_members(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """The name and bytes of each file in an archive. Of two entries with one name the later wins.
+class Source(NamedTuple):
+    """A file or a member of an archive, which can be opened any number of times."""
 
-    An archive counts whole or not at all, so every member is checked before this returns. Members
-    are then unpacked one at a time, which keeps only one of them in memory.
+    name: str
+    size: int
+    open: Callable[[], BinaryIO]
+
+    def chunks(self) -> Iterator[bytes]:
+        """All its bytes, in at least one chunk."""
+        with self.open() as stream:
+            yield stream.read(CHUNK_BYTES)
+            yield from iter(partial(stream.read, CHUNK_BYTES), b"")
+
+
+def in_memory(name: str, content: bytes) -> Source:
+    return Source(name, len(content), partial(io.BytesIO, content))
+
+
+def zip_members(stream: BinaryIO) -> list[Source]:
+    """The files in an archive. Of two entries with one name the later wins.
+
+    An archive counts whole or not at all, so every member is checked before this returns.
     """
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [entry for entry in archive.infolist() if not entry.orig_filename.endswith("/")]
-        for entry in entries:
-            with archive.open(entry) as member:
-                while member.read(_CHUNK_BYTES):
-                    pass
+        archive = zipfile.ZipFile(stream)
+        members = [
+            Source(entry.orig_filename, entry.file_size, partial(archive.open, entry))
+            for entry in archive.infolist()
+            if not entry.orig_filename.endswith("/")
+        ]
+        checked = [member._replace(size=sum(map(len, member.chunks()))) for member in members]
     except ZIP_ERRORS as error:
         raise UnreadableFileError(f"bad zip archive: {error}") from error
-    latest = {entry.orig_filename: entry for entry in entries}
-    return ((name, archive.read(entry)) for name, entry in latest.items())
+    return list({member.name: member for member in checked}.values())

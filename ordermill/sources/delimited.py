@@ -8,7 +8,7 @@ carry their header, and Spark splits, aligns and cleans their fields wherever th
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,7 +49,9 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^|\r\n]++|\r(?!\n))*+'
 
 # The same rules without a stop at every separator: only a quote that starts a field opens a part.
 _QUOTED_PART = re.compile(rf'"(?<![^|\n]"){_IN_QUOTES}"')
-_RECORD = re.compile(rf'(?:[^"\r\n]++|{_QUOTED_PART.pattern}|(?<=[^|\n])"|\r(?!\n))++(?=\r?\n|\Z)')
+_STRETCH = rf'(?:[^"\r\n]++|{_QUOTED_PART.pattern}|(?<=[^|\n])"|\r(?!\n))'
+_RECORD = re.compile(rf"{_STRETCH}++(?=\r?\n|\Z)")
+_UP_TO_OPEN_QUOTE = re.compile(rf'{_STRETCH}*+"')
 
 # An unclosed quote makes the whole rest of the text one last, malformed record.
 _NEXT_RECORD = re.compile(rf"(?:\r?\n)*+({_RECORD.pattern}|.*)", re.DOTALL)
@@ -62,24 +64,47 @@ class FramedText(NamedTuple):
 
     reason: str | None = None
     header: Sequence[str] = ()
-    records: Sequence[str] = ()
+    record_count: int = 0
+    records: Iterable[str] = ()
 
 
-def frame_text(text: str) -> FramedText:
-    """Find the header and the records of a text, skipping empty lines, and check its shape."""
-    records = [record for record in _NEXT_RECORD.findall(text) if record]
-    if not records:
+def frame_text(read: Callable[[], Iterable[str]]) -> FramedText:
+    """Check the shape of a text, which `read` gives in chunks, and find its header and records.
+
+    A text counts whole or not at all. It is therefore read once to be checked, and again as its
+    records are asked for; only a chunk and one record are ever held.
+    """
+    record, count, width, is_too_long = None, 0, 0, False
+    for count, record in enumerate(_records(read(), outline=True)):
+        if record.count("|") >= width:
+            fields = _QUOTED_PART.sub("", record).count("|") + 1
+            width = width if count else fields
+            is_too_long |= fields > width
+    if record is None:
         return FramedText("no_header")
-    if not _RECORD.fullmatch(records[-1]):
+    if not _RECORD.fullmatch(record):
         return FramedText("unclosed_quote")
-    header = [_column_name(cell) for cell in re.findall(rf"({_FIELD})\|", records[0] + "|")]
-    width = len(header)
-    if len(set(header)) < width:
+    records = _records(read())
+    header = [_column_name(cell) for cell in re.findall(rf"({_FIELD})\|", next(records) + "|")]
+    if len(set(header)) < len(header):
         return FramedText("duplicate_header")
-    suspects = (record for record in records if record.count("|") >= width)
-    if any(_QUOTED_PART.sub("", record).count("|") >= width for record in suspects):
-        return FramedText("long_record")
-    return FramedText(None, header, records[1:])
+    return FramedText("long_record") if is_too_long else FramedText(None, header, count, records)
+
+
+def _records(chunks: Iterable[str], outline: bool = False) -> Iterator[str]:
+    """A text's records, without empty lines. In `outline`, some text inside quotes is left out.
+
+    That keeps an unclosed quote, which swallows the rest of the text, from filling the memory.
+    """
+    unfinished = ""
+    for chunk in chunks:
+        lines, line_break, unfinished = (unfinished + chunk).rpartition("\n")
+        records = list(filter(None, _NEXT_RECORD.findall(lines + line_break)))
+        if records and records[-1].endswith("\n"):
+            begun = records.pop()
+            unfinished = (_UP_TO_OPEN_QUOTE.match(begun)[0] if outline else begun) + unfinished
+        yield from records
+    yield from filter(None, _NEXT_RECORD.findall(unfinished))
 
 
 def _column_name(cell: str) -> str:

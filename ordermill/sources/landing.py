@@ -1,22 +1,23 @@
 """The landing area: finding delivered files, opening them and merging their records.
 
-All steps take the files as a frame of `file_path`, `modified_at` and `content`, which may come from
-a folder (`read_folder`) or from a table. A source is a file, or a member of an archive.
+All steps take the files as a frame, either from `folders.list_folder` or from a table of `file_path`,
+`modified_at` and `content`. A source is a file, or a member of an archive. Bytes that are kept, those
+of members and of unreadable sources, are cut into rows by `part_no`, so no size is too large.
 """
 
-import logging
+import hashlib
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
-from urllib.parse import unquote
+from itertools import islice, starmap
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.functions.sql import named
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.sources.archives import UnreadableFileError, zip_members
+from ordermill.sources.archives import Source, UnreadableFileError, in_memory, zip_members
 from ordermill.sources.delimited import (
     ORDER_COLUMN_ARRAY,
     RECORDS_PER_BLOCK,
@@ -24,25 +25,23 @@ from ordermill.sources.delimited import (
     explode_records,
     frame_text,
 )
+from ordermill.sources.folders import opened, shared_out
 from ordermill.sources.rar import MissingDecoderError, rar_members
-from ordermill.sources.tables import ANY_FILE_AGE
 from ordermill.sources.workbook import workbook_text
-from ordermill.storage import count_files, modified_millis, qualified
-
-log = logging.getLogger(__name__)
 
 ORDER_FILE_KINDS = ("csv", "xlsx")
 MERGED_KINDS = (*ORDER_FILE_KINDS, "zip")
 ALL_KINDS = (*MERGED_KINDS, "rar")
 
-_UNPACKERS = {"zip": zip_members, "rar": rar_members}
-_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 _OUTPUT_BATCH_BYTES = 16 << 20
 
 _MEMBERS = pa.schema(
     [
         ("archive_path", pa.string()),
         ("member_name", pa.string()),
+        ("size_bytes", pa.int64()),
+        ("sha256", pa.string()),
+        ("part_no", pa.int64()),
         ("content", pa.binary()),
         ("problem", pa.string()),
     ]
@@ -51,6 +50,8 @@ _BLOCKS = pa.schema(
     [
         ("source_path", pa.string()),
         ("source_file", pa.string()),
+        ("modified_at", pa.timestamp("us")),
+        ("size_bytes", pa.int64()),
         ("reason", pa.string()),
         ("content", pa.binary()),
         ("header", pa.list_(pa.string())),
@@ -61,49 +62,6 @@ _BLOCKS = pa.schema(
 )
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under `folder` at any depth, with paths relative to it.
-
-    As everywhere in Spark, names that start with '.' or '_' are taken for unfinished uploads.
-    """
-    files = spark.read.load(folder, "binaryFile", _BINARY_FILE_DDL, recursiveFileLookup=True)
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    if (hidden := count_files(spark, folder) - len(paths)) > 0:
-        log.warning("Left out %d files under %s that start with '.' or '_'", hidden, folder)
-    return _as_deliveries(_with_empty_files(files, paths), folder)
-
-
-def _with_empty_files(files: DataFrame, paths: list[str]) -> DataFrame:
-    """Spark lists empty files but gives no rows for them. They are faults that must be reported."""
-    spark = files.sparkSession
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = [row.path for row in listed.join(files, "path", "left_anti").collect()]
-    if not empty:
-        return files
-    times = spark.createDataFrame(
-        [(path, modified_millis(spark, path)) for path in empty], "path string, millis bigint"
-    )
-    return files.union(times.selectExpr("path", "timestamp_millis(millis)", "0L", "X''"))
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the non-empty files that appear under `folder`, however old their timestamps."""
-    options = {"recursiveFileLookup": True, "maxFileAge": ANY_FILE_AGE}
-    return _as_deliveries(
-        spark.readStream.load(folder, "binaryFile", _BINARY_FILE_DDL, **options), folder
-    )
-
-
-def _as_deliveries(binary_files: DataFrame, folder: str) -> DataFrame:
-    prefix = qualified(binary_files.sparkSession, folder).rstrip("/") + "/"
-    return binary_files.selectExpr(
-        f"substring(path, {len(prefix) + 1}) AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "content",
-        "length AS size_bytes",
-    )
-
-
 def _of_kinds(files: DataFrame, kinds: Iterable[str]) -> DataFrame:
     return files.where(rf"file_path RLIKE r'(?i)\.({'|'.join(kinds)})\z'")
 
@@ -127,91 +85,107 @@ def list_deliveries(files: DataFrame) -> DataFrame:
 
 
 def _open_each(
-    files: DataFrame, open_file: Callable[[str, bytes], Iterable[dict]], schema: pa.Schema
+    files: DataFrame, open_file: Callable[[Source], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that `open_file` gives for each file, passed on in batches of bounded size."""
 
     def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for path, content in zip(*batch.columns, strict=True):
-                for row in open_file(path.as_py(), content.as_py()):
-                    rows.append(row)
+            for file, arrival in zip(opened(batch), batch["modified_at"].to_pylist(), strict=True):
+                for row in open_file(file):
+                    rows.append(row | {"modified_at": arrival})
                     size += len(row.get("content", b"")) + sum(map(len, row.get("records", ())))
                     if size >= _OUTPUT_BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("file_path", "content").mapInArrow(open_batches, from_arrow_schema(schema))
+    spark_schema = from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    return shared_out(files).mapInArrow(open_batches, spark_schema)
 
 
-def _unpack(path: str, content: bytes) -> Iterator[tuple[str, bytes]]:
-    try:
-        return _UNPACKERS[_kind(path)](content)
-    except MissingDecoderError as error:
-        raise MissingDecoderError(f"{path} {error}") from error
+def _members(archive: Source) -> Iterator[Source]:
+    """A damaged archive raises UnreadableFileError before it gives its first member."""
+    with archive.open() as stream:
+        if _kind(archive.name) == "zip":
+            yield from zip_members(stream)
+            return
+        try:
+            yield from starmap(in_memory, rar_members(stream.read()))
+        except MissingDecoderError as error:
+            raise MissingDecoderError(f"{archive.name} {error}") from error
 
 
-def _member_rows(path: str, content: bytes) -> Iterator[dict]:
+def _member_rows(archive: Source) -> Iterator[dict]:
     try:
-        for name, data in _unpack(path, content):
-            yield {"archive_path": path, "member_name": name, "content": data}
+        for member in _members(archive):
+            with member.open() as stream:
+                digest = hashlib.file_digest(stream, "sha256").hexdigest()
+            facts = {"member_name": member.name, "size_bytes": member.size, "sha256": digest}
+            for number, part in enumerate(member.chunks()):
+                yield {"archive_path": archive.name, **facts, "part_no": number, "content": part}
     except UnreadableFileError as error:
-        yield {"archive_path": path, "content": content, "problem": str(error)}
+        yield {"archive_path": archive.name, "problem": str(error)}
 
 
 def unpack_archives(files: DataFrame, kind: str) -> DataFrame:
-    """One row per member of the 'zip' or 'rar' archives, one level deep.
+    """The members of the 'zip' or 'rar' archives, one level deep. Every member has a part 0.
 
-    An archive that can't be unpacked gives one row instead, with its own bytes and the `problem`.
-    Members become rows, never files, so no member name can lead outside the output.
+    An archive that can't be unpacked gives one row instead, with the `problem`. Members become
+    rows, never files, so no member name can lead outside the output.
     """
     return _open_each(_of_kinds(files, [kind]), _member_rows, _MEMBERS)
 
 
-def _frame_source(name: str, content: bytes) -> FramedText:
+def _frame_source(source: Source) -> FramedText:
     try:
-        text = workbook_text(content) if _kind(name) == "xlsx" else content.decode("cp1252")
+        if _kind(source.name) == "csv":
+            return frame_text(lambda: (chunk.decode("cp1252") for chunk in source.chunks()))
+        with source.open() as stream:
+            sheet = workbook_text(stream)
+        return frame_text(lambda: [sheet])
     except UnreadableFileError:
         return FramedText("bad_workbook")
     except UnicodeDecodeError:
         return FramedText("bad_encoding")
-    return frame_text(text)
 
 
-def _blocks(path: str, name: str, content: bytes, framed: FramedText) -> Iterator[dict]:
-    source = {
+def _blocks(path: str, source: Source, framed: FramedText) -> Iterator[dict]:
+    facts = {
         "source_path": path,
-        "source_file": name.rpartition("/")[2],
+        "source_file": source.name.rpartition("/")[2],
+        "size_bytes": source.size,
+        "reason": framed.reason,
         "header": framed.header,
-        "record_count": len(framed.records),
+        "record_count": framed.record_count,
     }
     if framed.reason:
-        source |= {"reason": framed.reason, "content": content}
-    for number, start in enumerate(range(0, len(framed.records) or 1, RECORDS_PER_BLOCK)):
-        records = framed.records[start : start + RECORDS_PER_BLOCK]
-        yield {**source, "block_no": number, "records": records}
+        payloads = ({"content": part} for part in source.chunks())
+    else:
+        starts = range(0, framed.record_count or 1, RECORDS_PER_BLOCK)
+        payloads = ({"records": list(islice(framed.records, RECORDS_PER_BLOCK))} for _ in starts)
+    for number, payload in enumerate(payloads):
+        yield {**facts, "block_no": number, **payload}
 
 
-def _block_rows(path: str, content: bytes) -> Iterator[dict]:
-    if _kind(path) in ORDER_FILE_KINDS:
-        yield from _blocks(path, path, content, _frame_source(path, content))
+def _block_rows(file: Source) -> Iterator[dict]:
+    if _kind(file.name) in ORDER_FILE_KINDS:
+        yield from _blocks(file.name, file, _frame_source(file))
         return
     try:
-        for name, data in _unpack(path, content):
-            if _kind(name) in ORDER_FILE_KINDS:
-                yield from _blocks(f"{path}!{name}", name, data, _frame_source(name, data))
+        for member in _members(file):
+            if _kind(member.name) in ORDER_FILE_KINDS:
+                yield from _blocks(f"{file.name}!{member.name}", member, _frame_source(member))
     except UnreadableFileError:
-        yield from _blocks(path, path, content, FramedText("bad_archive"))
+        yield from _blocks(file.name, file, FramedText("bad_archive"))
 
 
 def read_blocks(files: DataFrame, kinds: Collection[str] = MERGED_KINDS) -> DataFrame:
     """Open the files of the given kinds and cut each source into blocks of records.
 
-    This is the one pass over the files' bytes: `sources`, `quarantined` and `merged_lines` all take
-    its result. Every source has a block 0. An unreadable one has no records, but a `reason` and its
-    `content`.
+    Only this step opens files: `sources`, `quarantined` and `merged_lines` all take its result.
+    Every source has a block 0. An unreadable one has no records, but a `reason` and its `content`.
     """
     return _open_each(_of_kinds(files, kinds), _block_rows, _BLOCKS)
 
@@ -222,26 +196,27 @@ def sources(blocks: DataFrame) -> DataFrame:
 
 
 def quarantined(blocks: DataFrame) -> DataFrame:
-    """The unreadable sources with their reasons and bytes."""
+    """The unreadable sources with their reasons and bytes. Each has a part 0."""
     return blocks.where("reason IS NOT NULL").selectExpr(
-        "source_path", "reason", "bigint(length(content)) AS size_bytes", "content"
+        "source_path", "reason", "size_bytes", "block_no AS part_no", "content"
     )
 
 
-def merged_lines(blocks: DataFrame) -> DataFrame:
+def merged_lines(blocks: DataFrame, *extra: str) -> DataFrame:
     """The records of all readable sources, with an `ingest_ord` that rises with path and record.
 
     Sorting the blocks also spreads a large file over many tasks. Their order is total, so a task
     that is run again gives its records the same numbers.
     """
     ordered = blocks.where("record_count > 0").orderBy("source_path", "block_no")
-    return explode_records(ordered, "source_path", "source_file").selectExpr(
+    return explode_records(ordered, "source_path", "source_file", *extra).selectExpr(
         "source_path",
         "record_no",
         "source_file",
         "monotonically_increasing_id() AS ingest_ord",
         *ORDER_COLUMNS,
         "extra_columns",
+        *extra,
     )
 
 

@@ -3,12 +3,12 @@
 Workbooks then share the parser, the header rules and the null tokens of the CSV files.
 """
 
-import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from ordermill.sources.archives import ZIP_ERRORS, UnreadableFileError
@@ -19,13 +19,14 @@ _DATE_FORMAT_IDS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53,
 # Quoted, escaped and bracketed parts of a number format, whose letters are not date fields.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 
-_SMALL_PART_BYTES = 1 << 20
+# How a workbook writes a character that XML can't hold, such as _x000D_ for a carriage return.
+_ESCAPE = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-def workbook_text(content: bytes) -> str:
+def workbook_text(stream: BinaryIO) -> str:
     """The header and data rows as quoted, pipe-delimited lines, without cells under no header."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as package:
+        with zipfile.ZipFile(stream) as package:
             lines, columns = [], None
             for cells in _Workbook(package).rows():
                 columns = columns or sorted(cells)
@@ -48,6 +49,10 @@ def _column_number(cell_name: str) -> int:
     return number
 
 
+def _unescaped(text: str) -> str:
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+
+
 def _day_text(day: date) -> str:
     return f"{day.day:02d}-{day.month:02d}-{day.year:04d}"
 
@@ -79,13 +84,13 @@ class _Workbook:
         self.date_styles = {s for part in self._parts(path, "styles") for s in self._dated(part)}
 
     def rows(self) -> Iterator[dict[int, str]]:
-        """The texts of each row that has any, by column number."""
+        """The texts of each row that has any, by column number. An empty text is no text."""
         for row in self._stream(self.sheet, "row"):
             cells, column = {}, 0
             for cell in row.findall(f"{self.namespace}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if (text := self._cell_text(cell)) is not None:
-                    cells[column] = text
+                if text := self._cell_text(cell):
+                    cells[column] = _unescaped(text) if "_x" in text else text
             if cells:
                 yield cells
 
@@ -94,7 +99,7 @@ class _Workbook:
         if kind == "inlineStr" and (inline := cell.find(f"{self.namespace}is")) is not None:
             return self._rich_text(inline)
         if not stored:
-            return stored if kind == "str" else None
+            return None
         if kind == "s":
             return self.shared_texts[int(stored)]
         try:
@@ -150,11 +155,8 @@ class _Workbook:
         return ElementTree.fromstring(self.package.read(part))
 
     def _stream(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
-        """The elements with one tag. A large part is never held in memory as a whole tree."""
+        """The elements with one tag. A part is never held in memory as a whole tree."""
         wanted = self.namespace + tag
-        if self.package.getinfo(part).file_size <= _SMALL_PART_BYTES:
-            yield from self._parse(part).iter(wanted)
-            return
         with self.package.open(part) as source:
             for _, element in ElementTree.iterparse(source):
                 if element.tag == wanted:

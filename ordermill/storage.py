@@ -63,16 +63,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    files, location = _file_system(spark, folder)
-    return files.getContentSummary(location).getFileCount()
-
-
-def modified_millis(spark: SparkSession, path: str) -> int:
-    files, location = _file_system(spark, path)
-    return files.getFileStatus(location).getModificationTime()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute location with its file system's scheme."""
     files, location = _file_system(spark, path)
@@ -184,7 +174,8 @@ class NumberedFolders:
     """A series of Parquet folders, such as the versions of a table or the batches of a stream.
 
     A folder counts only once its marker exists, and the marker is written last. A write that stops
-    halfway is therefore never seen, also on stores that can't rename a folder atomically.
+    halfway is therefore never seen, also on stores that can't rename a folder atomically. The markers
+    are listed once; after that, an instance knows only of its own writes.
     """
 
     def __init__(
@@ -198,11 +189,15 @@ class NumberedFolders:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
+        names = sorted(_list_names(spark, f"{path}/_complete"))
+        self._locations = {int(name.partition("-")[0]): f"{path}/{name}" for name in names}
 
     def locations(self) -> dict[int, str]:
-        """The complete folders by number, in ascending order."""
-        names = sorted(_list_names(self.spark, f"{self.path}/_complete"))
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
+        """The complete folders by number, in the order in which they were written."""
+        return self._locations
+
+    def last_number(self, default: int = 0) -> int:
+        return next(reversed(self._locations), default)
 
     def write(self, number: int, rows: DataFrame | None) -> DataFrame:
         """Write folder `number` unless it is complete already, and return its rows as stored.
@@ -218,11 +213,12 @@ class NumberedFolders:
             else:
                 rows.write.partitionBy(self.partition_by).parquet(location)
             _write_text(self.spark, f"{self.path}/_complete/{name}", "")
+            self._locations[number] = location
         return self._scan([location])
 
     def write_next(self, rows: DataFrame) -> DataFrame:
         """Write the folder after the last, which replaces it for `read_latest`."""
-        return self.write(max(self.locations(), default=0) + 1, rows)
+        return self.write(self.last_number() + 1, rows)
 
     def read_all(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows of all folders, or of those numbered from `since` and below `before`."""

@@ -8,6 +8,7 @@ from ordermill.plans import load
 from ordermill.schema import RAW_LINES_DDL, STAGING
 from ordermill.session import in_parallel
 from ordermill.sources import landing
+from ordermill.sources.folders import list_folder
 from ordermill.storage import NumberedFolders, RunFolder, materialize
 from ordermill.streaming.sinks import LiveTable, start
 from ordermill.warehouse import Warehouse
@@ -15,47 +16,45 @@ from ordermill.warehouse import Warehouse
 _LEDGER_DDL = (
     "source_path string, status string, reason string, record_count bigint, order_count bigint"
 )
+_MERGED_DDL = (
+    f"{RAW_LINES_DDL}, source_path string, record_no bigint, extra_columns map<string,string>"
+)
+_ARRIVALS_DDL = "file_path string, modified_at timestamp_ntz, size_bytes bigint, folder_uri string"
 
 
-def ingested_lines(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-    """The records that `ingest_files` has merged, as raw lines with one batch per micro-batch."""
-    ddl = f"{RAW_LINES_DDL}, source_path string, record_no bigint, extra_columns map<string,string>"
-    return NumberedFolders(spark, f"{folder}/merged", ddl).read_all(before)
-
-
-def _as_next_batch(blocks: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    """A micro-batch's records, positioned after all those that were merged before it."""
-    earlier = ingested_lines(blocks.sparkSession, folder, before=batch_id)
-    offset = earlier.selectExpr("coalesce(max(ingest_ord) + 1, 0)").scalar()
-    lines = landing.merged_lines(blocks).withColumn("ingest_ord", F.col("ingest_ord") + offset)
-    return lines.select("*", *named(batch_seq=f"{batch_id}L", received_at="localtimestamp()"))
-
+class Inbox:
+    """The ingested files under `folder`, with one numbered folder per batch in each of its tables.
 
-def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Ingest each arriving file once, and keep a ledger of the sources loaded and quarantined.
-
-    Each micro-batch adds a numbered folder under `merged`, `quarantine` and, last, `ledger`.
-    `ingested_lines` reads the merged records.
+    The ledger is written last, so a batch that has its ledger is complete.
     """
-    spark = files.sparkSession
-    ledger = NumberedFolders(spark, f"{folder}/ledger", _LEDGER_DDL)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            return NumberedFolders(spark, f"{folder}/{name}", rows.schema).write(batch_id, rows)
 
-        blocks = materialize(landing.read_blocks(batch))
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.merged = NumberedFolders(spark, f"{folder}/merged", _MERGED_DDL)
+        self.quarantine = NumberedFolders(spark, f"{folder}/quarantine", "source_path string")
+        self.positions = NumberedFolders(spark, f"{folder}/positions", "next_ord bigint")
+        self.ledger = NumberedFolders(spark, f"{folder}/ledger", _LEDGER_DDL)
+
+    def ingest(self, files: DataFrame, number: int) -> None:
+        """Take in `files` as batch `number`, or finish that batch if an attempt has stopped."""
+        blocks = materialize(landing.read_blocks(files))
+        first_ord = sum(row.next_ord for row in self.positions.read_latest(number).collect())
+        lines = landing.merged_lines(blocks, "modified_at").withColumns(
+            {"ingest_ord": F.col("ingest_ord") + first_ord, "batch_seq": F.expr(f"{number}L")}
+        )
         merged, _ = in_parallel(
-            spark,
-            lambda: store("merged", _as_next_batch(blocks, batch_id, folder)),
-            lambda: store("quarantine", landing.quarantined(blocks)),
+            self.spark,
+            lambda: self.merged.write(number, lines.withColumnRenamed("modified_at", "received_at")),
+            lambda: self.quarantine.write(number, landing.quarantined(blocks)),
         )
+        next_ord = f"coalesce(max(ingest_ord) + 1, {first_ord}) AS next_ord"
+        self.positions.write(number, merged.selectExpr(next_ord))
         loaded = merged.groupBy("source_path").agg(
             *named(records="count(*)", orders="count(DISTINCT order_id)")
         )
         entries = landing.sources(blocks).join(loaded, "source_path", "left")
-        ledger.write(
-            batch_id,
+        self.ledger.write(
+            number,
             entries.selectExpr(
                 "source_path",
                 "IF(reason IS NULL, 'loaded', 'quarantined') AS status",
@@ -65,7 +64,42 @@ def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> Liv
             ),
         )
 
-    return LiveTable(start(files, folder, ingest, every), ledger.read_all)
+
+def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The records ingested under `folder`, as raw lines with one batch per micro-batch."""
+    return Inbox(spark, folder).merged.read_all()
+
+
+def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+    """Ingest each file of a stream once. The live table is the ledger of the sources."""
+    inbox = Inbox(files.sparkSession, folder)
+    return LiveTable(start(files, folder, inbox.ingest, every), inbox.ledger.read_all)
+
+
+def ingest_folder(
+    spark: SparkSession, landing_folder: str, folder: str, every: str | None = None
+) -> LiveTable:
+    """The same for the files that appear under `landing_folder`, whatever their name, size or age.
+
+    Spark's file stream would pass over some, so here the stream only keeps time. Each tick lists the
+    folder and stores which files are new before it opens them.
+    """
+    inbox = Inbox(spark, folder)
+    arrivals = NumberedFolders(spark, f"{folder}/arrivals", _ARRIVALS_DDL)
+
+    def finish_last() -> None:
+        if inbox.ledger.last_number(-1) < arrivals.last_number(-1):
+            inbox.ingest(arrivals.read_latest(), arrivals.last_number())
+
+    def look(_tick: DataFrame, _batch_id: int) -> None:
+        finish_last()
+        new = list_folder(spark, landing_folder).join(arrivals.read_all(), "file_path", "left_anti")
+        if not (new := materialize(new)).isEmpty():
+            arrivals.write(arrivals.last_number(-1) + 1, new)
+            finish_last()
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return LiveTable(start(ticks, folder, look, every), inbox.ledger.read_all)
 
 
 def load_batches(

@@ -1,6 +1,7 @@
 """Comparing results with each other and with the SQL that states them."""
 
 import csv
+import io
 import json
 import os
 from collections.abc import Iterable
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ordermill.queries.catalog import expected_sql
+from ordermill.sources.workbook import workbook_text
 
 
 def sample_folder(name: str) -> str:
@@ -61,3 +63,7 @@ def read_csv_folder(folder: str | Path) -> list[dict[str, str]]:
 
 def read_report(run, name: str) -> dict:
     return json.loads(Path(run.location(f"{name}.json")).read_text())
+
+
+def sheet_text(workbook: bytes) -> str:
+    return workbook_text(io.BytesIO(workbook))

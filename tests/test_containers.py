@@ -1,5 +1,6 @@
 """Zip archives, RAR archives and workbooks. The damaged ones are made up for the tests."""
 
+import io
 import sys
 import zipfile
 from types import SimpleNamespace
@@ -10,7 +11,6 @@ from hypothesis import strategies as st
 
 from ordermill.sources.archives import UnreadableFileError, zip_members
 from ordermill.sources.rar import MissingDecoderError, rar_members
-from ordermill.sources.workbook import workbook_text
 from tests.builders import (
     rar4_file,
     rar4_member,
@@ -21,32 +21,38 @@ from tests.builders import (
     zip_file,
 )
 from tests.plain_readers import split_records
+from tests.support import sheet_text
+
+
+def unzip(content):
+    return [(m.name, b"".join(m.chunks())) for m in zip_members(io.BytesIO(content))]
+
 
 SOUND_FILES = [
-    (zip_members, zip_file(("a.csv", "x|y\n" * 9), ("b/", ""))),
+    (unzip, zip_file(("a.csv", "x|y\n" * 9), ("b/", ""))),
     (rar_members, rar4_file(rar4_member(b"a.csv", b"payload"))),
     (rar_members, rar5_file(rar5_member("a.csv", b"payload"))),
-    (workbook_text, workbook_file(text_row("a", "b"))),
+    (sheet_text, workbook_file(text_row("a", "b"))),
 ]
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_zip_keeps_empty_members_and_the_later_of_two_names():
     content = zip_file(("a", "old"), ("folder/", ""), ("../up", ""), ("a", "new"))
-    assert dict(zip_members(content)) == {"a": b"new", "../up": b""}
+    assert dict(unzip(content)) == {"a": b"new", "../up": b""}
 
 
 def test_zip_with_one_damaged_member_gives_none():
     content = zip_file(("a", "sound"), ("b", "payload"), method=zipfile.ZIP_STORED)
     with pytest.raises(UnreadableFileError):
-        zip_members(content.replace(b"payload", b"paylord"))
+        unzip(content.replace(b"payload", b"paylord"))
 
 
 def test_encrypted_zip_gives_no_members():
     content = bytearray(zip_file(("a", "x")))
     content[content.index(b"PK\x01\x02") + 8] |= 1
     with pytest.raises(UnreadableFileError):
-        zip_members(bytes(content))
+        unzip(bytes(content))
 
 
 def test_rar4_members():
@@ -124,7 +130,7 @@ def test_workbook_cells_keep_their_text_and_place():
         <row r="5"><c r="B5" t="str"><f>A1</f><v>a|"b"</v></c><c r="C5" t="e"><v>#N/A</v></c></row>
         <row r="6"/>{text_row("under no header")}"""
     shared = "<si><t> a </t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></si>"
-    assert split_records(workbook_text(workbook_file(rows, shared))) == [
+    assert split_records(sheet_text(workbook_file(rows, shared))) == [
         [" a ", "rich", "7"],
         ["", "", "2.50"],
         ['a|"b"', "#N/A", ""],
@@ -150,16 +156,26 @@ def test_workbook_cells_keep_their_text_and_place():
 )
 def test_only_date_formats_turn_numbers_into_days(number_format, stored, expected):
     content = workbook_file(f'<row><c s="1"><v>{stored}</v></c></row>', formats=(number_format,))
-    assert workbook_text(content) == f'"{expected}"'
+    assert sheet_text(content) == f'"{expected}"'
 
 
 def test_other_ways_of_storing_a_day():
     row = '<row><c s="1"><v>43896</v></c><c t="d"><v>2024-03-07T10:00:00</v></c></row>'
     content = workbook_file(row, formats=(14,), settings='<workbookPr date1904="1"/>')
-    assert workbook_text(content) == '"07-03-2024"|"07-03-2024"'
+    assert sheet_text(content) == '"07-03-2024"|"07-03-2024"'
 
 
 def test_a_large_sheet_is_read_whole():
     texts = [f"line {number}" for number in range(30_000)]
     content = workbook_file("".join(map(text_row, texts)))
-    assert split_records(workbook_text(content)) == [[text] for text in texts]
+    assert split_records(sheet_text(content)) == [[text] for text in texts]
+
+
+def test_cells_of_empty_text_count_as_blank():
+    rows = text_row("", "") + text_row("a", "", "", "b") + text_row("1", "x", "y", "2")
+    assert split_records(sheet_text(workbook_file(rows))) == [["a", "b"], ["1", "2"]]
+
+
+def test_escaped_characters_are_decoded_once():
+    content = workbook_file(text_row("a_x000D_b", "_x005F_x0041_", "_xD800_"))
+    assert split_records(sheet_text(content)) == [["a\rb", "_x0041_", "_xD800_"]]

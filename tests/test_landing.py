@@ -1,19 +1,25 @@
 """Reading and merging delivered files. The faulty files here are made up for the tests."""
 
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from importlib.util import find_spec
+from itertools import chain, repeat
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from ordermill.plans import ingest
 from ordermill.queries import ingest as queries
 from ordermill.queries.streams import stream_landing_ingest
 from ordermill.schema import ORDER_COLUMNS
-from ordermill.sources import landing
-from ordermill.sources.delimited import RECORDS_PER_BLOCK
+from ordermill.sources import archives, landing
+from ordermill.sources.delimited import RECORDS_PER_BLOCK, frame_text
+from ordermill.sources.folders import list_folder
+from ordermill.streaming.loads import Inbox, ingest_folder
 from tests.builders import (
     landing_frame,
     rar4_file,
@@ -155,10 +161,11 @@ def test_faulty_files_are_kept_with_their_first_reason_while_others_go_on(spark,
         merged.select("source_path", "source_file", "order_id"),
         [("mixed.zip!in/good.csv", "good.csv", "O1")],
     )
-    expected = [(path, reason, len(data), data) for path, (data, reason) in FAULTY_FILES.items()]
-    expected.append(("mixed.zip!in/bad.csv", "bad_encoding", 1, b"\x9d"))
+    expected = [(path, why, len(data), 0, data) for path, (data, why) in FAULTY_FILES.items()]
+    expected.append(("mixed.zip!in/bad.csv", "bad_encoding", 1, 0, b"\x9d"))
     assert_same_rows(spark.read.parquet(run.location("quarantine")), expected)
     report = read_report(run, "merge")
+    assert report.pop("unopened_rar_files") == 0
     assert report == {"readable_sources": 1, "quarantined_sources": 11, "records": 1}
     assert "good.csv" in capsys.readouterr().out
 
@@ -190,22 +197,84 @@ def test_inner_archives_and_other_endings_are_not_merged(spark, run):
         "a_csv": b"sales\n1",
     }
     assert ingest.merge_files(landing_frame(spark, files), run).isEmpty()
+    assert read_report(run, "merge")["unopened_rar_files"] == 1
+
+
+# Made up for the tests, the unreadable files included.
+ODDLY_NAMED_FILES = {
+    "a b/c+d/100%.CSV": b"sales\n1",
+    "_b.csv": b"sales\n2",
+    "_late/c.csv": b"sales\n3",
+    ".d.csv": b"sales\n4",
+    ".cache/deep/er/e.zip": zip_file(("_f.csv", "sales\n5")),
+    "g.xlsx": workbook_file(text_row("sales") + text_row("6")),
+    "day=1/empty one.csv": b"",
+    "x.zip": b"x",
+    "y.txt": b"y",
+}
 
 
-def test_a_folder_reads_like_the_table(spark, tmp_path):
-    files = {"a b/c+d/100%.CSV": b"sales\n1", "day=1/empty one.csv": b""}
-    files |= {"x.zip": b"x", "y.txt": b"y"}
-    from_folder = landing.read_folder(spark, write_files(tmp_path / "in box", files))
-    assert dict(from_folder.select("file_path", "content").collect()) == files
+def test_a_folder_a_watched_folder_and_the_table_agree(spark, tmp_path, next_run):
+    folder = write_files(tmp_path / "in box", ODDLY_NAMED_FILES)
+    with open(f"{folder}/backup.tar", "wb") as sparse:
+        sparse.truncate(2 << 30)
+    table, listed = landing_frame(spark, ODDLY_NAMED_FILES), list_folder(spark, folder)
     assert_same_rows(
-        landing.list_deliveries(from_folder).where("modified_at IS NOT NULL").drop("modified_at"),
-        landing.list_deliveries(landing_frame(spark, files)).drop("modified_at"),
+        landing.list_deliveries(listed).where("modified_at IS NOT NULL").drop("modified_at"),
+        landing.list_deliveries(table).drop("modified_at"),
     )
 
+    inboxes = [Inbox(spark, str(tmp_path / "from table"))]
+    inboxes[0].ingest(table, 0)
+    ledger = ingest_folder(spark, folder, str(tmp_path / "watched")).finish()
+    inboxes.append(Inbox(spark, str(tmp_path / "watched")))
+    assert_same_rows(ledger, inboxes[0].ledger.read_all())
+
+    merged = ingest.merge_files(listed, run := next_run())
+    for lines in (merged, *(inbox.merged.read_all() for inbox in inboxes)):
+        assert sorted(row.sales for row in lines.collect()) == list("123456")
+    for place in (run.location("quarantine"), *(i.quarantine.locations()[0] for i in inboxes)):
+        assert_same_rows(
+            spark.read.parquet(place).select("source_path", "reason", "content"),
+            [("day=1/empty one.csv", "no_header", b""), ("x.zip", "bad_archive", b"x")],
+        )
+
+
+@given(st.text('ab|"\r\n', max_size=40), st.integers(1, 7))
+def test_a_text_is_framed_alike_in_chunks_of_any_size(text, size):
+    def framed(chunks):
+        found = frame_text(lambda: chunks)
+        return found._replace(records=list(found.records))
+
+    assert framed([text[at : at + size] for at in range(0, len(text), size)]) == framed([text])
+
+
+def test_an_unclosed_quote_is_found_without_holding_the_text():
+    tracemalloc.start()
+    found = frame_text(lambda: chain(['city\n"'], repeat("no end\n" * 1000, 2000)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.reason == "unclosed_quote" and peak < 200_000
+
+
+def test_tiny_chunks_give_the_same_rows_reasons_and_bytes(spark, run, monkeypatch):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 3)
+    quoted = b'"Ci\r\nty"|city\r\n1|"a\n""|\r\nb"\n\n2|c'
+    files = {path: content for path, (content, _) in FAULTY_FILES.items()}
+    sound = {"quoted.csv": quoted, "quoted.zip": zip_file(("quoted.csv", quoted))}
+    merged = ingest.merge_files(landing_frame(spark, files | sound), run)
+    assert_merged_as_plainly_read(merged, list(read_sources(sound)))
+    kept = {}
+    for part in spark.read.parquet(run.location("quarantine")).orderBy("part_no").collect():
+        assert len(part.content) <= 3
+        kept[part.source_path] = (kept.get(part.source_path, [b""])[0] + part.content, part.reason)
+    assert kept == FAULTY_FILES
+
 
 def test_archives_are_stored_apart_and_unreadable_ones_reported(spark, run):
     files = {"a.zip": zip_file(("../x", "1")), "b.ZIP": zip_file(("../x", "2")), "c.zip": b"junk"}
     members = ingest.extract_archives(landing_frame(spark, files), "zip", run)
+    members = members.select("archive_path", "member_name", "content")
     assert_same_rows(members, [("a.zip", "../x", b"1"), ("b.ZIP", "../x", b"2")])
     unreadable = spark.read.parquet(run.location("unreadable_zip_archives"))
     assert [row.archive_path for row in unreadable.collect()] == ["c.zip"]

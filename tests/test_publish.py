@@ -12,9 +12,8 @@ from ordermill.queries.marts import export_data_marts, export_mart_workbooks
 from ordermill.queries.workspace import copy_warehouse
 from ordermill.schema import BASE_TABLES, MARTS, STAGING, STATE_MONTH_MART
 from ordermill.sources.tables import DataFolder
-from ordermill.sources.workbook import workbook_text
 from tests.plain_readers import split_records
-from tests.support import assert_same_rows, read_csv_folder, run_sql
+from tests.support import assert_same_rows, read_csv_folder, run_sql, sheet_text
 
 
 @pytest.fixture
@@ -42,16 +41,16 @@ def test_workbooks_read_back_as_written_and_split_at_the_row_limit(spark, tmp_pa
     rows = [
         (' <a & "b">|\r\né😀 ', Decimal("-1.50"), date(2024, 3, 7), True),
         (None, None, date(1500, 1, 1), False),
-        ("bell\a", Decimal(0), None, None),
+        ("bell\a_x0041_", Decimal(0), None, None),
     ]
     table = spark.createDataFrame(rows, "name string, sales decimal(9,2), day date, ok boolean")
     folder = tmp_path / "new books"
     written = write_workbooks(table.coalesce(1), str(folder), "R&D", rows_per_sheet=2).collect()
-    sheets = [split_records(workbook_text((folder / name).read_bytes())) for name, _ in written]
+    sheets = [split_records(sheet_text((folder / name).read_bytes())) for name, _ in written]
     assert [size for _, size in written] == [2, 1]
     assert sheets == [
         [table.columns, [rows[0][0], "-1.50", "07-03-2024", "1"], ["", "", "1500-01-01", "0"]],
-        [table.columns, ["bell_x0007_", "0.00", "", ""]],
+        [table.columns, [rows[2][0], "0.00", "", ""]],
     ]
     with pytest.raises(FileExistsError):
         write_workbooks(table, str(folder), "again")
@@ -63,6 +62,21 @@ def test_mart_workbooks_hold_all_rows(spark, awkward_folder):
     assert_same_rows(written, counts.select("mart_name", "row_count"))
 
 
+def test_the_cells_of_the_mart_workbooks_equal_the_marts(data, warehouse, run):
+    written = publish.export_workbooks(data.star(), warehouse, run).collect()
+    readers = {"string": str, "double": float, "bigint": int}
+    for mart in MARTS:
+        found, kinds = [], mart.types.values()
+        for book in (book for book in written if book.mart_name == mart.name):
+            content = Path(run.location(f"workbooks/{mart.name}"), book.file_name).read_bytes()
+            header, *rows = split_records(sheet_text(content))
+            assert header == mart.columns
+            for cells in (zip(row, kinds, strict=True) for row in rows):
+                found.append(tuple(readers[kind](cell) if cell else None for cell, kind in cells))
+        stored = map(tuple, warehouse.read(mart).replace("", None).collect())
+        assert found and sorted(found, key=repr) == sorted(stored, key=repr)
+
+
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(data, run, next_run):
     warehouse = copy_warehouse(data, run, *BASE_TABLES)
     publish.rebuild_mart(STATE_MONTH_MART, warehouse.star(), warehouse)

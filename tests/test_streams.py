@@ -15,7 +15,6 @@ from ordermill.queries.streams import stream_state_month_mart
 from ordermill.queries.workspace import new_warehouse
 from ordermill.schema import CUSTOMERS, PLACES, STAGING
 from ordermill.session import DEFAULT_SQL_SETTINGS
-from ordermill.sources import landing
 from ordermill.sources.tables import DataFolder
 from ordermill.storage import NumberedFolders
 from ordermill.streaming import loads, marts, quality, sinks
@@ -56,6 +55,10 @@ def stop_after(monkeypatch, owner, method, start, when=lambda *_: True):
         start().finish()
 
 
+def is_write_to(table: str):
+    return lambda folders, *_: folders.path.endswith(table)
+
+
 def deliver(rows, folder: Path, number: int):
     folder.mkdir(exist_ok=True)
     pq.write_table(rows, folder / f"delivery-{number}.parquet")
@@ -110,12 +113,13 @@ def test_arriving_batches_load_like_separate_runs(
 
 def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
     def start():
-        return loads.ingest_files(landing.watch_folder(spark, folder), str(tmp_path / "stream"))
+        return loads.ingest_folder(spark, folder, str(tmp_path / "stream"))
 
     # Made up for the test, the unreadable file included.
     orders = csv_file(raw_line(0), raw_line(0), raw_line(0, order_id=None))
     folder = write_files(tmp_path / "in box", {"a.csv": orders, "bad.zip": b"junk", "a.txt": b"x"})
-    stop_after(monkeypatch, NumberedFolders, "write", start)
+    for table in ("arrivals", "merged"):
+        stop_after(monkeypatch, NumberedFolders, "write", start, is_write_to(table))
     start().finish()
     write_files(Path(folder), {"late/b.zip": zip_file(("a.csv", orders), ("c.csv", csv_file()))})
     os.utime(f"{folder}/late/b.zip", (1, 1))
@@ -132,6 +136,7 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, monkeypatch):
     merged = loads.ingested_lines(spark, str(tmp_path / "stream"))
     assert [row.batch_seq for row in merged.orderBy("ingest_ord").collect()] == [0, 0, 0, 1, 1, 1]
     assert [row.batch_seq for row in clean_lines(merged, "batch_seq").collect()] == [0, 0]
+    assert [row.batch_seq for row in merged.where("year(received_at) <= 1970").collect()] == [1] * 3
 
 
 def test_too_many_places_to_broadcast_give_the_same_mart(spark, awkward_folder, monkeypatch):

@@ -111,6 +111,7 @@ def flag_row_defects(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTING
         ],
         otherwise=VALID,
     )
+    lines = lines.drop(*flags, *solutions, "verdict")
     read = _with_readings(lines, (), (*DATE_COLUMNS, *settings.date_columns))
     flagged = read.select("*", *named(flags | solutions)).drop(*read.columns[len(lines.columns) :])
     return flagged.select("*", *named(verdict=verdict))
@@ -120,7 +121,7 @@ def audit_lines(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) ->
     """The full analysis: each line with all ten flags, its verdict and its proposed corrections.
 
     `defect_types` and `defect_columns` list the line's defects and where they lie, joined with ';'.
-    Each invalid date is an entry of its own.
+    Each invalid date is an entry of its own. The findings of an earlier audit are replaced.
     """
     _row_checks(lines, settings)
     verdict = f"IF(duplicate_check, {literal(INVALID_REMOVE)}, verdict)"
@@ -140,18 +141,15 @@ def audit_lines(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) ->
         f"{column}_solution": parsing.padded_postal_code(f"`{column}`")
         for column in settings.postal_code_columns
     }
-    return audited.select(
-        "*",
-        *named(
-            padded,
-            duplicate_solution="IF(duplicate_check, 'Remove_Duplicate_Rows', '')",
-            special_duplicate_solution=(
-                "IF(special_duplicate_check, 'Remove_Special_Duplicate_Rows', '')"
-            ),
-            defect_types=all_labels((applies, label) for applies, label, _ in entries),
-            defect_columns=all_labels((applies, columns) for applies, _, columns in entries),
+    added = padded | {
+        "duplicate_solution": "IF(duplicate_check, 'Remove_Duplicate_Rows', '')",
+        "special_duplicate_solution": (
+            "IF(special_duplicate_check, 'Remove_Special_Duplicate_Rows', '')"
         ),
-    )
+        "defect_types": all_labels((applies, label) for applies, label, _ in entries),
+        "defect_columns": all_labels((applies, columns) for applies, _, columns in entries),
+    }
+    return audited.drop(*added).select("*", *named(added))
 
 
 def failures_by_column(lines: DataFrame, settings: AuditSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ordermill.functions.sql import any_of, first_label, named
 from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason, with_types
 from ordermill.schema import LINE_KEY, require_columns
-from ordermill.session import spread_if_small
 from ordermill.storage import materialize
 
 REPEAT_FLAGS = ("duplicate_check", "special_duplicate_check", "has_better_copy")
@@ -65,7 +64,7 @@ def find_repeats(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def flag_repeats(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the `REPEAT_FLAGS`, unless the lines have them already.
+    """Add the `REPEAT_FLAGS`, unless the lines have them and no `within` asks for others.
 
     - `duplicate_check`: an earlier line has the same key.
     - `special_duplicate_check`: an earlier line has the same key and sales.
@@ -76,10 +75,11 @@ def flag_repeats(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     columns none are. The findings are stored, so that Spark knows their true size: while they can
     be broadcast, the lines themselves need no shuffle.
     """
-    if set(REPEAT_FLAGS).issubset(lines.columns):
+    if set(REPEAT_FLAGS).issubset(lines.columns) and not within:
         return lines
+    lines = lines.drop(*REPEAT_FLAGS)
     require_columns(lines, ["ingest_ord", *within], "Finding repeats")
     if not {*LINE_KEY, "sales"}.issubset(lines.columns):
         return lines.select("*", *named(dict.fromkeys(REPEAT_FLAGS, "false")))
     findings = materialize(find_repeats(lines, within))
-    return spread_if_small(lines).join(findings, "ingest_ord", "left").fillna(False, REPEAT_FLAGS)
+    return lines.join(findings, "ingest_ord", "left").fillna(False, REPEAT_FLAGS)

@@ -1,12 +1,13 @@
 """A Spark session with the settings that suit these jobs, and keeping its cores busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,10 +26,6 @@ DEFAULT_SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Compressed input in this range is seconds of work, yet Spark reads it in one or two tasks.
-_UNDERSPLIT_BYTES = range(1 << 20, 8 << 20)
-_UNDERSPLIT_TASKS = 8
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results in any other session too."""
@@ -40,6 +37,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession) -> Iterator[None]:
+    """Let the `DEFAULT_SQL_SETTINGS` hold for a while in a session that doesn't have its own."""
+    unset = [key for key in DEFAULT_SQL_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, DEFAULT_SQL_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
@@ -49,10 +59,3 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         inherited = (inheritable_thread_target(spark)(action) for action in actions)
         running = [pool.submit(copy_context().run, action) for action in inherited]
     return [future.result() for future in running]
-
-
-def spread_if_small(lines: DataFrame) -> DataFrame:
-    """Spread a small delivery of raw lines over several tasks. Other input is left as it is."""
-    if lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() not in _UNDERSPLIT_BYTES:
-        return lines
-    return lines.repartition(_UNDERSPLIT_TASKS, "ingest_ord")

@@ -14,11 +14,11 @@ from ordermill.session import build_session
 from ordermill.sources import landing
 from ordermill.storage import RunFolder, scratch_scope
 from ordermill.streaming.loads import ingest_folder
-from ordermill.warehouse import Warehouse
+from ordermill.warehouse import DEFAULT_BUCKETS, Warehouse
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, f"{args.output}/warehouse", args.prefix)
+    return Warehouse(spark, f"{args.output}/warehouse", args.prefix, args.buckets)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, resume):
         command.add_argument("output", help="the folder for the warehouse and the runs' reports")
         command.add_argument("--prefix", default="", help="a prefix for the catalog's databases")
+        command.add_argument(
+            "--buckets",
+            type=int,
+            default=DEFAULT_BUCKETS,
+            help="for a new warehouse: about one for each 8 GB that staging will reach",
+        )
 
     watch = commands.add_parser("watch", help="ingest each new file of a landing folder once")
     watch.add_argument("landing", help="the folder of delivered files")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import first_label, is_one_of, literal, named
 from ordermill.models import HOLDOUT_FROM
+from ordermill.operators.skew import lookup
 from ordermill.rules import VALID_CATEGORIES
 
 # How many products' worth of the overall category shares a word starts out with.
@@ -14,8 +15,7 @@ _SMOOTHING = 0.3
 # Changing case both ways makes 'ß' and 'SS' alike.
 _FOLDED_NAME = "upper(coalesce(lower(product_name), ''))"
 
-# Every name also holds the empty word, whose row in the model carries the overall shares.
-_WORDS = rf"explode(array_union(regexp_extract_all({_FOLDED_NAME}, r'(\pL+)'), array(''))) AS word"
+_WORDS = rf"array_distinct(regexp_extract_all({_FOLDED_NAME}, r'(\pL+)'))"
 
 _CATEGORIES = dict(enumerate(VALID_CATEGORIES))
 
@@ -35,10 +35,12 @@ def with_roles(products: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFr
 def learn(products: DataFrame) -> DataFrame:
     """Per word of the 'train' products, the log weight that it gives each category.
 
+    The row of the empty word carries the overall shares.
     Weights are decimals, so that their sums are exact and equal names always score alike.
     """
     tallies = {f"in_{at}": f"count_if(category = {literal(c)})" for at, c in _CATEGORIES.items()}
-    words = products.where("role = 'train'").selectExpr("category", _WORDS)
+    with_empty = f"explode(array_append({_WORDS}, '')) AS word"
+    words = products.where("role = 'train'").selectExpr("category", with_empty)
     counts = words.groupBy("word").agg(*named(tallies, products="count(*)"))
     shares = ", ".join(f"(in_{at} + 1) / (products + {len(_CATEGORIES)})" for at in _CATEGORIES)
     overall = counts.where("word = ''").selectExpr(f"array({shares})").scalar()
@@ -54,11 +56,15 @@ def suggest(products: DataFrame, model: DataFrame) -> DataFrame:
     scores = [f"score_{at}" for at in _CATEGORIES]
     likeliest = first_label((f"score_{at} = best", c) for at, c in _CATEGORIES.items())
     kept = [column for column in products.columns if column != "product_name"]
+    weights = f"array({', '.join(f'weight_{at}' for at in _CATEGORIES)})"
+    overall = model.where("word = ''").selectExpr(weights).scalar()
+    words = products.selectExpr(*kept, f"explode_outer({_WORDS}) AS word")
     return (
-        products.selectExpr(*kept, _WORDS)
-        .join(model, "word", "left")
+        lookup(words, model, ["word"], ["product_id"])
         .groupBy(*kept)
-        .agg(*named({f"score_{at}": f"sum(weight_{at})" for at in _CATEGORIES}))
+        .agg(*named({f"lift_{at}": f"coalesce(sum(weight_{at}), 0)" for at in _CATEGORIES}))
+        .withColumn("overall", overall)
+        .select(*kept, *named({f"score_{at}": f"overall[{at}] + lift_{at}" for at in _CATEGORIES}))
         .selectExpr("*", f"greatest({', '.join(scores)}) AS best")
         .select(
             *kept,

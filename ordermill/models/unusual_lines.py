@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.measures import DELIVERY_DAYS
 from ordermill.functions.sql import literal, named
-from ordermill.operators.keys import first_per_key, join_null_safe
+from ordermill.operators.keys import first_per_key
+from ordermill.operators.skew import lookup
 from ordermill.schema import LINE_KEY
 from ordermill.storage import materialize
 
@@ -38,11 +39,9 @@ _TRAITS = {
 
 def _traits(lines: DataFrame, usual_prices: DataFrame, *kept: str) -> DataFrame:
     cells = ", ".join(f"{literal(t)}, {c}, string({value})" for t, (c, value) in _TRAITS.items())
-    return (
-        lines.select("*", *named(_LOG_PRICES))
-        .join(usual_prices, "product_id", "left")
-        .selectExpr(*kept, f"stack({len(_TRAITS)}, {cells}) AS (trait, context, value)")
-    )
+    with_logs = lines.select("*", *named(_LOG_PRICES))
+    priced = lookup(with_logs, usual_prices, ["product_id"], ["row_id"])
+    return priced.selectExpr(*kept, f"stack({len(_TRAITS)}, {cells}) AS (trait, context, value)")
 
 
 def learn_prices(history: DataFrame) -> DataFrame:
@@ -68,18 +67,17 @@ def score(lines: DataFrame, usual_prices: DataFrame, trait_counts: DataFrame) ->
     """One row per line with its `score`, its rarest trait and that trait's value.
 
     A missing value, or a product or code without history, is no surprise. The lines are given ids
-    and stored first, so that a lost executor can't hand out the ids anew.
+    and stored first, so that a lost executor can't hand out the ids anew. Most lines share a few
+    values, and some contexts are the same for all, so the lookups are salted by line.
     """
     line = ("line_no", "row_id", *LINE_KEY)
     numbered = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS line_no"))
     contexts = trait_counts.groupBy("trait", "context").agg(*named(context_lines="sum(lines)"))
-    counted = _traits(numbered, usual_prices, *line).join(
-        trait_counts, ["trait", "context", "value"], "left"
-    )
+    traits = _traits(numbered, usual_prices, *line)
+    counted = lookup(traits, trait_counts, ["trait", "context", "value"], ["line_no"])
+    counted = lookup(counted, contexts, ["trait", "context"], ["line_no"], keys_from=traits)
     odds = f"(nvl(context_lines, 0) + {_UNSEEN_LINES}D) / (nvl(lines, 0) + {_UNSEEN_LINES}D)"
-    surprises = join_null_safe(counted, contexts, ["trait", "context"], "left").select(
-        "*", *named(score=f"IF(value IS NULL, 0, log2({odds}))")
-    )
+    surprises = counted.select("*", *named(score=f"IF(value IS NULL, 0, log2({odds}))"))
     return first_per_key(surprises, ["line_no"], ["score DESC", "trait"]).selectExpr(
         *line[1:],
         "score",

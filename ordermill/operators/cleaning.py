@@ -4,7 +4,9 @@ Lines that already carry the flags of `flag_repeats`, such as the audit's analys
 plain scan. A rule whose columns the input lacks is skipped.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 
 from ordermill.functions import parsing
 from ordermill.functions.sql import evaluated_once, literal, named
@@ -24,12 +26,21 @@ def _with_drop_reason(lines: DataFrame) -> DataFrame:
     return read.selectExpr("*", evaluated_once({"drop_reason": reason}))
 
 
-def judge_lines(lines: DataFrame, *extra: str) -> DataFrame:
-    """Every line typed and with a short postal code padded, with its `drop_reason` or null."""
-    values = {column: parsing.typed(column) for column in parsing.READERS} | _NUMBERS
+def _typed_columns(lines: DataFrame, already_read: Mapping[str, str]) -> list[Column]:
+    values = {column: parsing.typed(column) for column in parsing.READERS} | dict(already_read)
     values["postal_code"] = parsing.padded_postal_code("postal_code")
-    columns = {c: values.get(c, c) for c in ORDER_COLUMNS if c in lines.columns}
-    return _with_drop_reason(lines).select("ingest_ord", *extra, *named(columns), "drop_reason")
+    return named({c: values.get(c, c) for c in ORDER_COLUMNS if c in lines.columns})
+
+
+def as_cleaned(lines: DataFrame, *extra: str) -> DataFrame:
+    """Every line as cleaning would leave it if it were kept: typed, and its postal code padded."""
+    return lines.select("ingest_ord", *extra, *_typed_columns(lines, {}))
+
+
+def judge_lines(lines: DataFrame, *extra: str | Column) -> DataFrame:
+    """Every line `as_cleaned`, with its `drop_reason` or null."""
+    typed = _typed_columns(lines, _NUMBERS)
+    return _with_drop_reason(lines).select("ingest_ord", *extra, *typed, "drop_reason")
 
 
 def clean_lines(lines: DataFrame, *extra: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import all_labels, first_label, named
-from ordermill.operators.keys import narrowed_to, table_sized, with_line_key
+from ordermill.operators.keys import narrowed_to, table_sized, union_all, with_line_key
 from ordermill.operators.staging import (
     as_staged_rows,
     choose_per_line,
@@ -34,11 +34,12 @@ def ignored_corrections(batch: DataFrame, staged: DataFrame) -> DataFrame:
 def classify_corrections(batch: DataFrame, staged: DataFrame) -> DataFrame:
     """The batch's chosen row per key, when higher sales may replace what is staged.
 
-    The outcome is 'rejected', 'inserted', 'updated' or 'unchanged'.
+    The outcome is 'rejected', 'inserted', 'updated' or 'unchanged'. `staged` needs to hold only the
+    batch's orders.
     """
     incoming = chosen_from_batch(batch)
     held = (
-        with_line_key(narrowed_to(staged, batch, LINE_KEY))
+        with_line_key(staged)
         .groupBy("line_key")
         .agg(*named(best="max(sales)", is_held="true"))
     )
@@ -56,8 +57,20 @@ def classify_corrections(batch: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_corrections(staged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Staging with one row per key, where the rows of `changes` replace or join the staged ones."""
-    replaced = table_sized(with_line_key(changes).select("line_key"))
-    untouched = choose_per_line(staged).join(replaced, "line_key", "left_anti")
-    return untouched.select(*STAGING.columns).unionByName(as_staged_rows(changes))
+def repeated_keys(staged: DataFrame) -> DataFrame:
+    return staged.groupBy(*LINE_KEY).count().where("count > 1").drop("count")
+
+
+def merge_corrections(staged: DataFrame, changes: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Staging with one row per key, where the rows of `changes` replace or join the staged ones.
+
+    `repeated` holds the staged rows whose key occurs more than once. Only those are sorted.
+    """
+    changed = with_line_key(changes).select("line_key")
+    chosen = choose_per_line(repeated)
+    affected = changed.union(with_line_key(repeated).select("line_key").distinct())
+    kept = [
+        with_line_key(staged).join(affected, "line_key", "left_anti"),
+        chosen.join(changed, "line_key", "left_anti"),
+    ]
+    return union_all([*kept, as_staged_rows(changes)]).select(*STAGING.columns)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import first_label, named
-from ordermill.operators.keys import first_per_key, join_null_safe, nulls_last, union_all
+from ordermill.operators.keys import first_per_key, nulls_last, union_all
 from ordermill.operators.outcomes import Constraint, first_broken, not_null
+from ordermill.operators.skew import lookup
 from ordermill.schema import GEOGRAPHY, PLACE_COLUMNS, PLACE_KEY, Dimension
 
 
@@ -63,11 +64,14 @@ def _place_candidates(staged: DataFrame, places: DataFrame, arrival: Sequence[st
     )
 
 
-def with_surrogate_key(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+def with_surrogate_key(
+    rows: DataFrame, dimension: Dimension, members: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the dimension's surrogate key for each row's member, or null if there is none.
 
-    Should a member be in the dimension twice, its oldest key is used, so no row is multiplied.
+    Should a member be in the dimension twice, its oldest key is used, so no row is multiplied. The
+    lines of a busy member are spread by their order.
     """
     key = dimension.surrogate_key
     keys = members.groupBy(*dimension.identity).agg(*named({key: f"min({key})"}))
-    return join_null_safe(rows, keys, dimension.identity, "left")
+    return lookup(rows, keys, dimension.identity, ["order_id"], keys_from=keys_from)

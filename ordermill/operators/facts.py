@@ -8,8 +8,9 @@ from ordermill.functions.sql import first_label, named
 from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.keys import narrowed_to, table_sized, with_line_key
 from ordermill.operators.outcomes import first_broken, not_null
+from ordermill.operators.skew import lookup
 from ordermill.operators.staging import choose_per_line
-from ordermill.schema import CUSTOMER, FACT_KEY, FACTS, GEOGRAPHY, PRODUCT
+from ordermill.schema import CUSTOMER, FACT_KEY, FACTS, GEOGRAPHY, PRODUCT, Dimension
 from ordermill.storage import materialize
 from ordermill.warehouse import Star
 
@@ -31,12 +32,15 @@ def _chosen_lines(staged: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _with_business_key(facts: DataFrame, products: DataFrame) -> DataFrame:
-    return with_line_key(facts.join(products.select("product_sk", "product_id"), "product_sk"))
+    ids = products.select("product_sk", "product_id")
+    return with_line_key(lookup(facts, ids, ["product_sk"], ["order_id"], "inner"))
 
 
-def _with_customer_and_place(lines: DataFrame, star: Star) -> DataFrame:
-    with_customer = with_surrogate_key(lines, CUSTOMER, star.customers)
-    return with_surrogate_key(with_customer, GEOGRAPHY, star.places)
+def _with_keys(lines: DataFrame, star: Star, *dimensions: Dimension) -> DataFrame:
+    keyed = lines
+    for dimension in dimensions:
+        keyed = with_surrogate_key(keyed, dimension, star.members(dimension), keys_from=lines)
+    return keyed
 
 
 def unloaded_lines(staged: DataFrame, star: Star) -> DataFrame:
@@ -51,23 +55,20 @@ def unloaded_lines(staged: DataFrame, star: Star) -> DataFrame:
     return _chosen_lines(staged, unloaded)
 
 
-def unloaded_new_lines(new_lines: DataFrame, star: Star) -> DataFrame:
-    """The same for lines that are new to staging, and so have one row per key.
+def unloaded_new_lines(new_lines: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The same for lines that are new to staging, given at least the `facts` of their orders.
 
     Here it is the loaded keys that are few: there are none, unless an earlier attempt stopped.
     """
     lines = _complete_lines(new_lines)
-    if star.facts.isEmpty():
-        return lines
-    same_orders = narrowed_to(star.facts, new_lines, ["order_id"])
-    loaded = _with_business_key(same_orders, star.products).select("line_key")
+    loaded = _with_business_key(facts, products).select("line_key")
     again = lines.select("line_key").join(table_sized(loaded), "line_key", "left_semi")
     return lines.join(materialize(again), "line_key", "left_anti")
 
 
 def classify_facts(lines: DataFrame, star: Star) -> DataFrame:
     """Unloaded lines with their surrogate keys and delivery days, as 'inserted' or 'rejected'."""
-    keyed = _with_customer_and_place(with_surrogate_key(lines, PRODUCT, star.products), star)
+    keyed = _with_keys(lines, star, PRODUCT, CUSTOMER, GEOGRAPHY)
     broken = first_broken(map(not_null, FACT_KEY))
     outcome = "IF(reject_reason IS NULL, 'inserted', 'rejected')"
     return keyed.select("*", *named(delivery_days=DELIVERY_DAYS, reject_reason=broken)).select(
@@ -87,7 +88,7 @@ def key_repairs(staged: DataFrame, star: Star) -> DataFrame:
         [(f"{customer} AND {geography}", "both"), (customer, "customer"), (geography, "geography")]
     )
     return (
-        _with_customer_and_place(lines, star)
+        _with_keys(lines, star, CUSTOMER, GEOGRAPHY)
         .select(
             *FACT_KEY,
             *named(
@@ -100,6 +101,10 @@ def key_repairs(staged: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def facts_to_repair(facts: DataFrame, repairs: DataFrame) -> DataFrame:
+    return facts.where(_LACKS_A_KEY).join(repairs, list(FACT_KEY), "left_semi")
+
+
 def apply_key_repairs(facts: DataFrame, repairs: DataFrame) -> DataFrame:
     """All facts, with the `key_repairs` made. Facts that have both keys pass without a shuffle."""
     keys = ("customer_sk", "geography_sk")

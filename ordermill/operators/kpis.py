@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import (
+    ADDITIVE_COLUMNS,
     FACT_TALLIES,
     ORDER_MONTH,
     measures,
@@ -20,7 +21,7 @@ from ordermill.operators.marts import per_product_and_state, subtotals, with_sta
 from ordermill.operators.ranking import with_dense_ranks
 from ordermill.schema import CUSTOMER, DIMENSIONS, FACTS
 from ordermill.storage import checkpoint
-from ordermill.warehouse import Star
+from ordermill.warehouse import MONTH_KEY, Star
 
 # Each grain at which the KPIs are reported, and the column that holds its values.
 GRAINS = {
@@ -93,26 +94,29 @@ def kpis_for_slice(
     """The KPIs of the facts in a period and slice, per value of the columns in `grain`.
 
     `grain` and `where` may name the `GRAINS` or any column of the fact and its dimensions. A fact
-    must have a row in each dimension that they draw on. The period is pushed down to the scan.
+    must have a row in each dimension that they draw on. Only the period's months are read, and
+    facts are summed per key before they meet a dimension, so a catch-all account is no hot key.
     """
     columns = [GRAINS.get(name, name) for name in grain]
     wanted = {GRAINS.get(name, name): value for name, value in (where or {}).items()}
-    unplaced = {*columns, *wanted} - {"month", *FACTS.columns}
-
-    facts = star.facts.select("*", *named(FACT_TALLIES, month=month_label("order_date")))
-    if first_day:
-        facts = facts.where(f"order_date >= DATE'{first_day}'")
-    if last_day:
-        facts = facts.where(f"order_date <= DATE'{last_day}'")
-    for dimension in DIMENSIONS:
-        key, own = dimension.surrogate_key, (*dimension.identity, *dimension.attributes)
-        is_named = not unplaced.isdisjoint(own)
-        if is_named or dimension == CUSTOMER:
-            members = star.members(dimension).select(key, *own)
-            facts = facts.join(members, key, "inner" if is_named else "left")
-        unplaced -= set(own)
-    if unplaced:
-        raise ValueError(f"Unknown grain or slice columns: {', '.join(sorted(unplaced))}")
+    asked = {*columns, *wanted}
+    own = {d: {*d.identity, *d.attributes} for d in DIMENSIONS}
+    of_fact = asked & {"month", *FACTS.columns}
+    if unknown := asked.difference(of_fact, *own.values()):
+        raise ValueError(f"Unknown grain or slice columns: {', '.join(sorted(unknown))}")
+
+    bounds = {side: day for side, day in ((">=", first_day), ("<=", last_day)) if day}
+    months = (f"{MONTH_KEY} {side} {day.year * 100 + day.month}" for side, day in bounds.items())
+    facts = star.facts_in(" AND ".join(months) or "true")
+    for side, day in bounds.items():
+        facts = facts.where(f"order_date {side} DATE'{day}'")
+    joined = [d for d in DIMENSIONS if asked & own[d] or d == CUSTOMER]
+    facts = facts.select("*", *named(FACT_TALLIES, month=month_label("order_date")))
+    if of_fact.isdisjoint(ADDITIVE_COLUMNS):
+        facts = subtotals(facts, *sorted(of_fact | {d.surrogate_key for d in joined}))
+    for dimension in joined:
+        key, how = dimension.surrogate_key, "inner" if asked & own[dimension] else "left"
+        facts = facts.join(star.members(dimension).select(key, *own[dimension]), key, how)
     for column, value in wanted.items():
         facts = facts.where(F.col(column).eqNullSafe(value))
     return facts.groupBy(*columns).agg(*measures(["line_count"]), *_kpi_columns())

@@ -1,8 +1,8 @@
 """The three data marts and the wide extract for reporting tools.
 
-No dimension is forced to be broadcast. Spark broadcasts one while it is under the session's size
-threshold; beyond that it shuffles and splits the partitions of hot keys. Where the result allows,
-facts are summed per key first, which leaves nothing hot to join.
+A dimension is broadcast while it is under the session's size threshold. Beyond that, facts are
+summed per key first where the result allows, which leaves nothing hot to join, and salted where it
+doesn't.
 """
 
 from collections.abc import Mapping
@@ -19,15 +19,17 @@ from ordermill.functions.measures import (
 from ordermill.functions.sql import literal, named
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.operators.ranking import with_dense_ranks
+from ordermill.operators.skew import lookup
 from ordermill.schema import (
     BEST_CUSTOMERS_MART,
     DATE_COLUMNS,
+    DIMENSIONS,
     FACT_KEY,
     MEASURE_COLUMNS,
     PRODUCTS_MART,
     Table,
 )
-from ordermill.warehouse import Star
+from ordermill.warehouse import Star, among, months_of
 
 BEST_CUSTOMER_RANKS = 10
 STATE_MONTH_MEASURES = (
@@ -79,15 +81,13 @@ def touched_state_months(new_facts: DataFrame, places: DataFrame) -> DataFrame:
     return cells.agg(*named(month=month_label("order_month"), new_facts="count(*)"))
 
 
-def refreshed_state_months(
-    mart: DataFrame, touched: DataFrame, facts: DataFrame, places: DataFrame
-) -> DataFrame:
+def refreshed_state_months(mart: DataFrame, touched: DataFrame, star: Star) -> DataFrame:
     """`mart` with its `touched` rows computed anew from all of their facts, and the others kept.
 
     Distinct customers and ratios can't be added up, which is why touched rows aren't incremented.
     """
-    earliest = touched.selectExpr("min(order_month)").scalar()
-    located = with_state_and_month(facts.where(facts["order_date"] >= earliest), places)
+    months = months_of(touched.selectExpr("order_month AS order_date"))
+    located = with_state_and_month(star.facts_in(among(months)), star.places)
     affected = join_null_safe(located, touched, ["state", "order_month"], "left_semi")
     kept = join_null_safe(mart, touched, ["state", "month"], "left_anti")
     return kept.unionByName(summarise_state_months(affected, "count(DISTINCT customer_sk)"))
@@ -179,20 +179,19 @@ def wide_facts(star: Star) -> DataFrame:
     product = ("product_id", "product_name", "category", "sub_category")
     place = ("country", "region", "state", "city", "postal_code")
     matched = "customer_id IS NOT NULL AND product_id IS NOT NULL AND city IS NOT NULL"
-    return (
-        star.facts.join(star.customers.select("customer_sk", *customer), "customer_sk", "left")
-        .join(star.products.select("product_sk", *product), "product_sk", "left")
-        .join(star.places.select("geography_sk", *place), "geography_sk", "left")
-        .selectExpr(
-            *FACT_KEY,
-            f"{month_label('order_date')} AS month",
-            *DATE_COLUMNS,
-            "delivery_days",
-            "ship_mode",
-            *customer,
-            *product,
-            *place,
-            *MEASURE_COLUMNS,
-            f"{matched} AS fully_matched",
-        )
+    wide = facts = star.facts
+    for dimension, columns in zip(DIMENSIONS, (customer, product, place), strict=True):
+        members = star.members(dimension).select(dimension.surrogate_key, *columns)
+        wide = lookup(wide, members, [dimension.surrogate_key], FACT_KEY, keys_from=facts)
+    return wide.selectExpr(
+        *FACT_KEY,
+        f"{month_label('order_date')} AS month",
+        *DATE_COLUMNS,
+        "delivery_days",
+        "ship_mode",
+        *customer,
+        *product,
+        *place,
+        *MEASURE_COLUMNS,
+        f"{matched} AS fully_matched",
     )

@@ -9,13 +9,17 @@ from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.keys import union_all
 from ordermill.schema import (
     BEST_CUSTOMERS_MART,
+    CUSTOMER,
     DIMENSIONS,
     FACT_KEY,
+    GEOGRAPHY,
     LINE_KEY,
     PRODUCT,
     PRODUCTS_MART,
     STATE_MONTH_MART,
+    Dimension,
 )
+from ordermill.storage import materialize
 from ordermill.warehouse import Star
 
 _COMPARED = ("sales", "quantity", "profit")
@@ -54,41 +58,38 @@ def staging_against_fact(staged: DataFrame, facts: DataFrame, products: DataFram
     )
 
 
-def _coverage(facts: DataFrame, **members: DataFrame) -> DataFrame:
-    """Fact rows and sales per combination of keys, again as `unmatched_*` if one is unknown."""
-    totals = facts.groupBy(*members).agg(*named(fact_rows="count(*)", fact_sales="sum(sales)"))
-    for key, rows in members.items():
-        totals = totals.join(rows.selectExpr(key, f"true AS has_{key}"), key, "left")
-    unmatched = any_of(f"has_{key} IS NULL" for key in members)
-    return totals.selectExpr(
+def _coverage(sums: DataFrame, is_matched: str) -> DataFrame:
+    """Fact rows and sales, and again as `unmatched_*` where a dimension lacks their key."""
+    return sums.selectExpr(
         "fact_rows",
-        "fact_sales",
-        f"IF({unmatched}, fact_rows, NULL) AS unmatched_rows",
-        f"IF({unmatched}, fact_sales, NULL) AS unmatched_sales",
+        "sales AS fact_sales",
+        f"IF({is_matched}, NULL, fact_rows) AS unmatched_rows",
+        f"IF({is_matched}, NULL, sales) AS unmatched_sales",
+        f"IF({is_matched}, sales, NULL) AS mart_sales",
     )
 
 
+def _sums_by(star: Star, *dimensions: Dimension) -> DataFrame:
+    """One scan of the fact: rows and sales per key, with `has_<dimension>` where it is known."""
+    keys = [dimension.surrogate_key for dimension in dimensions]
+    sums = star.facts.groupBy(*keys).agg(*named(fact_rows="count(*)", sales="sum(sales)"))
+    for key, dimension in zip(keys, dimensions, strict=True):
+        known = star.members(dimension).selectExpr(key, f"true AS has_{dimension.name}")
+        sums = sums.join(known, key, "left")
+    return materialize(sums)
+
+
 def marts_against_fact(star: Star) -> DataFrame:
     """Per mart, the fact's sales split into those it holds, can't match and cuts off by rank."""
-    facts, customers, products, places = star.facts, star.customers, star.products, star.places
-    by_state_month = marts.with_state_and_month(facts, places).groupBy("state", "order_month")
-    by_customer = marts.customer_totals(facts, customers)
+    by_place_and_product, by_customer = _sums_by(star, GEOGRAPHY, PRODUCT), _sums_by(star, CUSTOMER)
+    best = marts.top_ranked_customers(marts.customer_totals(by_customer, star.customers))
     entries = {
-        STATE_MONTH_MART: [
-            _coverage(facts, geography_sk=places),
-            by_state_month.agg(*named(mart_sales="sum(sales)")).select("mart_sales"),
-        ],
+        STATE_MONTH_MART: [_coverage(by_place_and_product, "has_geography")],
         BEST_CUSTOMERS_MART: [
-            _coverage(facts, customer_sk=customers),
-            by_customer.selectExpr("total_sales AS cut_sales"),
-            marts.top_ranked_customers(by_customer).selectExpr(
-                "total_sales AS mart_sales", "-total_sales AS cut_sales"
-            ),
-        ],
-        PRODUCTS_MART: [
-            _coverage(facts, geography_sk=places, product_sk=products),
-            marts.per_product_and_state(facts, products, places).selectExpr("sales AS mart_sales"),
+            _coverage(by_customer, "has_customer").withColumnRenamed("mart_sales", "cut_sales"),
+            best.selectExpr("total_sales AS mart_sales", "-total_sales AS cut_sales"),
         ],
+        PRODUCTS_MART: [_coverage(by_place_and_product, "has_geography AND has_product")],
     }
     totals = named(
         fact_rows="coalesce(sum(fact_rows), 0)",

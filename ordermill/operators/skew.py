@@ -34,15 +34,18 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of `table` to the rows with the same `keys`.
 
-    A table of a checked size is broadcast. For a larger one, the keys of `rows` are read once more.
+    A table of a checked size is broadcast. For a larger one, the keys are read once more: from
+    `rows`, or from `keys_from` if that has the same keys at less cost, as before earlier lookups.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
     salted = with_salt(rows, spread_by)
-    served = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    asking = salted if keys_from is None else with_salt(keys_from, spread_by)
+    served = join_null_safe(asking.select(*keys, "_salt").distinct(), table, keys, "inner")
     return join_null_safe(salted, served, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -8,7 +8,6 @@ from ordermill.functions.sql import any_of, first_label, literal, named
 from ordermill.operators.cleaning import judge_lines
 from ordermill.operators.keys import (
     first_per_key,
-    narrowed_to,
     nulls_last,
     table_sized,
     union_all,
@@ -35,6 +34,7 @@ from ordermill.storage import materialize
 
 SOURCE_NAME = "clean_dataset"
 
+
 def staged_value(column: str) -> str:
     """The value in its staging type: rounded with halves away from zero, null if too large."""
     return f"try_cast({column} AS {ORDER_TYPES[column]})"
@@ -68,6 +68,7 @@ def chosen_from_batch(batch: DataFrame) -> DataFrame:
 
 def with_reject_reason(rows: DataFrame) -> DataFrame:
     """Add `reject_reason`: the staging limits that a typed row breaks, or null."""
+    require_columns(rows, ORDER_COLUMNS, "A staging load")
     labelled = rows.select("*", *named(reject_reason=all_broken(STAGING_LIMITS)))
     return labelled.withColumn("reject_reason", F.expr("nullif(reject_reason, '')"))
 
@@ -85,22 +86,23 @@ def _with_outcome(rows: DataFrame) -> DataFrame:
 
 
 def classify_batch(batch: DataFrame, staged: DataFrame) -> DataFrame:
-    """The batch's chosen row per key, as 'skipped' (already staged), 'rejected' or 'inserted'."""
-    flagged = _flag_staged(chosen_from_batch(batch), narrowed_to(staged, batch, LINE_KEY))
-    return _with_outcome(with_reject_reason(flagged))
+    """The batch's chosen row per key, as 'skipped' (already staged), 'rejected' or 'inserted'.
+
+    The keys of `staged` are shuffled, so it is best narrowed to the batch's orders first.
+    """
+    return _with_outcome(with_reject_reason(_flag_staged(chosen_from_batch(batch), staged)))
 
 
-def held_back_lines(cleaned: DataFrame, staged: DataFrame) -> DataFrame:
-    """The `ingest_ord` and outcome of each cleaned line that is 'skipped' or 'rejected', stored.
+def held_back_lines(screened: DataFrame, staged: DataFrame) -> DataFrame:
+    """Of cleaned lines `with_reject_reason`, those that are 'skipped' or 'rejected', stored.
 
     Cleaning leaves one row per key, so only keys are shuffled here. With a `batch_seq` it leaves
     one per batch and key, and the outcomes are those of loading the batches in ascending order: the
     first with an acceptable row stages the key, and later ones skip it. A key's window is thus no
     larger than the number of batches.
     """
-    require_columns(cleaned, ["ingest_ord", *ORDER_COLUMNS], "A staging load")
-    flagged = _flag_staged(with_reject_reason(cleaned), staged)
-    if "batch_seq" in cleaned.columns:
+    flagged = _flag_staged(screened, staged)
+    if "batch_seq" in screened.columns:
         accepted = "min(IF(reject_reason IS NULL, batch_seq, NULL)) OVER (PARTITION BY line_key)"
         flagged = flagged.withColumn("is_staged", F.expr(f"is_staged OR batch_seq > {accepted}"))
     outcomes = _with_outcome(flagged).select("ingest_ord", "reject_reason", "outcome")

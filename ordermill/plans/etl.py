@@ -4,7 +4,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.repeats import flag_repeats
 from ordermill.plans import ingest, load, publish, quality
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
 from ordermill.session import in_parallel
@@ -52,14 +51,13 @@ def load_raw_lines(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> Da
     On an empty warehouse this is a first load, or a rebuild after a loss. Returns the marts' row
     counts.
     """
-    flagged = flag_repeats(lines)
-    cleaned = quality.write_cleaned(flagged, run)
+    judged = quality.write_judged(lines, run)
 
     def load_and_publish() -> DataFrame:
-        load.load_cleaned(cleaned, warehouse.create(), run)
+        load.load_cleaned(judged.cleaned, warehouse.create(), run)
         return publish.publish_marts(warehouse.star(), warehouse, run)
 
     counts, _ = in_parallel(
-        run.spark, load_and_publish, lambda: quality.write_cleaning_reports(flagged, cleaned, run)
+        run.spark, load_and_publish, lambda: quality.write_cleaning_reports(judged, run)
     )
     return counts

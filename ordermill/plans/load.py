@@ -1,7 +1,8 @@
 """Loading the warehouse: staging, then the dimensions, then the fact.
 
 Each step appends only what its table lacks, and finds that out from the tables themselves. Whatever
-a stopped run left undone, the next run therefore completes, and nothing is loaded twice.
+a stopped run left undone, the next run therefore completes, and nothing is loaded twice. Comparing
+all of staging with the fact is needed only then: from a level warehouse, just the new lines go on.
 """
 
 from collections.abc import Sequence
@@ -13,16 +14,26 @@ from pyspark.sql import DataFrame
 from ordermill.functions.measures import money_sum
 from ordermill.functions.sql import literal, named
 from ordermill.operators import facts, staging
-from ordermill.operators.cleaning import clean_lines, dropped_lines
+from ordermill.operators.cleaning import as_cleaned, clean_lines
 from ordermill.operators.dimensions import classify_candidates
-from ordermill.operators.keys import narrowed_to, union_all
+from ordermill.operators.keys import union_all
 from ordermill.operators.outcomes import IS_INSERTED, IS_REJECTED, count_outcomes
 from ordermill.operators.ranking import number_checkpointed
 from ordermill.operators.repeats import flag_repeats
-from ordermill.schema import DIMENSIONS, FACTS, LINE_KEY, STAGING, Dimension, Table
+from ordermill.plans.quality import write_judged
+from ordermill.schema import (
+    DIMENSIONS,
+    FACTS,
+    ORDER_COLUMNS,
+    PRODUCTS,
+    STAGING,
+    Dimension,
+    Table,
+    require_columns,
+)
 from ordermill.session import in_parallel
 from ordermill.storage import RunFolder, checkpoint, materialize
-from ordermill.warehouse import Warehouse
+from ordermill.warehouse import Star, Warehouse
 
 
 class DimensionLoad(NamedTuple):
@@ -39,8 +50,9 @@ def write_rejects(classified: DataFrame, table: Table, run: RunFolder) -> None:
 
 def load_staging(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Append the lines of a typed batch whose keys staging lacks, and return them."""
-    before = warehouse.read(STAGING)
-    return _stage(batch, materialize(staging.classify_batch(batch, before)), warehouse, run)
+    require_columns(batch, ORDER_COLUMNS, "A staging load")
+    held = warehouse.of_same_orders(STAGING, batch)
+    return _stage(batch, materialize(staging.classify_batch(batch, held)), warehouse, run)
 
 
 def _stage(
@@ -66,16 +78,16 @@ def load_dimension(
 ) -> DimensionLoad:
     """Append the members of `staged` that a dimension lacks, under the next surrogate keys.
 
-    Facts may still hold the key of a deleted member. Numbering starts above those too, so that old
-    facts never come to point at a stranger.
+    Facts may still hold the key of a deleted member. Numbering starts above the highest key on
+    record, so that old facts never come to point at a stranger.
     """
     table, key = dimension.table, dimension.surrogate_key
     before = warehouse.read(table)
-    used_keys = before.select(key).union(warehouse.read(FACTS).select(key))
+    highest = f"greatest(max({key}), {warehouse.highest_key(dimension)})"
     classified, (last_key,) = in_parallel(
         run.spark,
         lambda: checkpoint(classify_candidates(staged, dimension, before, arrival)),
-        lambda: used_keys.selectExpr(f"greatest(max({key}), 0)").first(),
+        lambda: before.selectExpr(highest).first(),
     )
 
     def append_members() -> None:
@@ -83,7 +95,13 @@ def load_dimension(
         validity = named(is_current="true", effective_from="localtimestamp()", effective_to="NULL")
         warehouse.append(table, numbered.select("*", *validity))
 
-    in_parallel(run.spark, append_members, lambda: write_rejects(classified, table, run))
+    n_new, *_ = in_parallel(
+        run.spark,
+        classified.where(IS_INSERTED).count,
+        append_members,
+        lambda: write_rejects(classified, table, run),
+    )
+    warehouse.record_key(dimension, last_key + n_new)
 
     after = warehouse.read(table)
     counts = classified.agg(
@@ -107,7 +125,7 @@ def load_facts(staged: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataF
 
 
 def _append_facts(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
-    classified = materialize(facts.classify_facts(lines, warehouse.star()))
+    classified = materialize(facts.classify_facts(lines, Star(warehouse.read)))
     new_facts = classified.where(IS_INSERTED).select(*FACTS.columns)
     in_parallel(
         run.spark,
@@ -129,22 +147,29 @@ def catch_up(warehouse: Warehouse, run: RunFolder) -> DataFrame:
         lambda: facts.unloaded_lines(staged, before),
         lambda: load_dimensions(staged, warehouse, run),
     )
-    return _append_facts(unloaded, warehouse, run)
+    new_facts = _append_facts(unloaded, warehouse, run)
+    warehouse.mark_level()
+    return new_facts
 
 
 def load_batch(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
     """Load a typed batch all the way through to the fact."""
-    load_staging(batch, warehouse, run)
-    catch_up(warehouse, run)
+    was_level = warehouse.is_level()
+    _carry_on(load_staging(batch, warehouse, run), was_level, warehouse, run)
 
 
 def load_cleaned(cleaned: DataFrame, warehouse: Warehouse, run: RunFolder) -> None:
     """Load the output of cleaning like `load_batch`, without deduplicating it a second time."""
-    before = warehouse.read(STAGING)
-    held_back = staging.held_back_lines(cleaned, narrowed_to(before, cleaned, LINE_KEY))
-    _stage(cleaned, staging.classify_cleaned(cleaned, held_back), warehouse, run)
-    if before.isEmpty():
-        _load_new_lines(warehouse.read(STAGING), warehouse, run)
+    was_level, screened = warehouse.is_level(), staging.with_reject_reason(cleaned)
+    held_back = staging.held_back_lines(screened, warehouse.of_same_orders(STAGING, cleaned))
+    new_lines = _stage(cleaned, staging.classify_cleaned(cleaned, held_back), warehouse, run)
+    _carry_on(new_lines, was_level, warehouse, run)
+
+
+def _carry_on(new_lines: DataFrame, was_level: bool, warehouse: Warehouse, run: RunFolder) -> None:
+    if was_level:
+        _load_new_lines(materialize(new_lines), warehouse, run)
+        warehouse.mark_level()
     else:
         catch_up(warehouse, run)
 
@@ -152,8 +177,13 @@ def load_cleaned(cleaned: DataFrame, warehouse: Warehouse, run: RunFolder) -> No
 def _load_new_lines(
     new_lines: DataFrame, warehouse: Warehouse, run: RunFolder, arrival: Sequence[str] = ()
 ) -> None:
-    load_dimensions(new_lines, warehouse, run, arrival)
-    _append_facts(facts.unloaded_new_lines(new_lines, warehouse.star()), warehouse, run)
+    held, products = warehouse.of_same_orders(FACTS, new_lines), warehouse.read(PRODUCTS)
+    unloaded, _ = in_parallel(
+        run.spark,
+        lambda: facts.unloaded_new_lines(new_lines, held, products),
+        lambda: load_dimensions(new_lines, warehouse, run, arrival),
+    )
+    _append_facts(unloaded, warehouse, run)
 
 
 def growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -171,21 +201,23 @@ def growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _prepare_backlog(lines: DataFrame, staged: DataFrame, run: RunFolder) -> DataFrame:
-    """Clean each raw batch alone, classify its lines, and set dropped and rejected ones aside."""
-    flagged = flag_repeats(lines, within=["batch_seq"])
-    cleaned = clean_lines(flagged, "batch_seq")
-
-    def hold_back() -> DataFrame:
-        held_back = staging.held_back_lines(cleaned, narrowed_to(staged, lines, LINE_KEY))
-        write_rejects(lines.join(held_back, "ingest_ord"), STAGING, run)
-        return held_back
-
-    def write_dropped() -> None:
-        run.write("dropped", dropped_lines(flagged))
+def _prepare_backlog(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
+    """Clean each raw batch alone, classify its lines, and set dropped and rejected ones aside.
 
-    held_back, _ = in_parallel(run.spark, hold_back, write_dropped)
-    return staging.classify_cleaned(cleaned, held_back)
+    All is decided on a few columns first, so that whole lines are joined, and stored, only once.
+    """
+    flagged = flag_repeats(lines, within=["batch_seq"])
+    screened = staging.with_reject_reason(as_cleaned(lines, "batch_seq"))
+    kept = screened.join(clean_lines(flagged).select("ingest_ord"), "ingest_ord")
+    held_back = staging.held_back_lines(kept, warehouse.of_same_orders(STAGING, lines))
+    decided = staging.classify_cleaned(flagged, held_back)
+    classified, dropped = write_judged(decided, run, "batch_seq", "reject_reason", "outcome")
+    in_parallel(
+        run.spark,
+        lambda: write_rejects(classified, STAGING, run),
+        lambda: run.write("dropped", dropped.drop("reject_reason", "outcome")),
+    )
+    return classified
 
 
 def backfill_staging(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
@@ -194,7 +226,7 @@ def backfill_staging(lines: DataFrame, warehouse: Warehouse, run: RunFolder) ->
     Returns the counts per batch.
     """
     before = warehouse.read(STAGING)
-    classified = _prepare_backlog(lines, before, run)
+    classified = _prepare_backlog(lines, warehouse, run)
     warehouse.append(STAGING, staging.as_staged_rows(classified.where(IS_INSERTED)))
     return staging.backlog_metrics(lines, before, classified)
 
@@ -205,8 +237,10 @@ def load_backlog(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> None
     Only the new lines go on to the dimensions and the fact, not all of staging. Staging is written
     last: until it holds a line, a repeated attempt still finds that line new and finishes it.
     """
-    classified = _prepare_backlog(lines, warehouse.read(STAGING), run)
-    accepted = classified.where(IS_INSERTED)
-    new_lines = materialize(staging.as_staged_rows(accepted, "batch_seq AS arrival"))
+    was_level = warehouse.is_level()
+    accepted = _prepare_backlog(lines, warehouse, run).where(IS_INSERTED)
+    new_lines = staging.as_staged_rows(accepted, "batch_seq AS arrival")
     _load_new_lines(new_lines, warehouse, run, arrival=["arrival"])
     warehouse.append(STAGING, new_lines)
+    if was_level:
+        warehouse.mark_level()

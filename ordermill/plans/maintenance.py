@@ -1,19 +1,18 @@
 """Jobs that change rows already in the warehouse, and take stock of it.
 
-A changed table is written as a new version and swapped in whole, so a stop loses nothing.
+Only the months that change are written anew. They are swapped in together, so a stop loses nothing.
 """
 
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import literal, named
-from ordermill.operators.corrections import classify_corrections, merge_corrections
-from ordermill.operators.facts import apply_key_repairs, key_repairs
+from ordermill.operators.corrections import classify_corrections, merge_corrections, repeated_keys
+from ordermill.operators.facts import apply_key_repairs, facts_to_repair, key_repairs
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.plans.load import write_rejects
 from ordermill.schema import BASE_TABLES, FACTS, LINE_KEY, STAGING, Table
-from ordermill.session import in_parallel
 from ordermill.storage import RunFolder, materialize
-from ordermill.warehouse import Warehouse
+from ordermill.warehouse import Warehouse, among, months_of
 
 
 def upsert_corrections(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
@@ -21,14 +20,19 @@ def upsert_corrections(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -
 
     Returns the merged table with the `action` taken on each key.
     """
-    staged = warehouse.read(STAGING)
-    classified = materialize(classify_corrections(batch, staged))
+    repeats = materialize(repeated_keys(warehouse.by_order(STAGING)))
+    involved = batch.select("order_id").union(repeats.select("order_id"))
+    held = materialize(warehouse.of_same_orders(STAGING, involved))
+    classified = materialize(classify_corrections(batch, held))
+    write_rejects(classified, STAGING, run)
+
     changes = classified.where("outcome IN ('inserted', 'updated')")
-    merged, _ = in_parallel(
-        run.spark,
-        lambda: warehouse.replace(STAGING, merge_corrections(staged, changes)),
-        lambda: write_rejects(classified, STAGING, run),
-    )
+    repeated = join_null_safe(held, repeats, LINE_KEY, "left_semi")
+    outdated = join_null_safe(held, changes, LINE_KEY, "left_semi")
+    if months := months_of(union_all([changes, repeated, outdated])):
+        rows = merge_corrections(warehouse.read(STAGING, months), changes, repeated)
+        warehouse.replace(STAGING, rows, months)
+    merged = warehouse.read(STAGING)
     labelled = join_null_safe(merged, changes.select(*LINE_KEY, "outcome"), LINE_KEY, "left")
     return labelled.selectExpr(*STAGING.columns, "coalesce(outcome, 'unchanged') AS action")
 
@@ -37,8 +41,8 @@ def repair_fact_keys(staged: DataFrame, warehouse: Warehouse, run: RunFolder) ->
     """Fill the null keys of facts whose members have arrived since. Returns the repairs."""
     star = warehouse.star()
     repairs = run.write("key_repairs", key_repairs(staged, star))
-    if not repairs.isEmpty():
-        warehouse.replace(FACTS, apply_key_repairs(star.facts, repairs))
+    if months := months_of(facts_to_repair(star.facts, repairs)):
+        warehouse.replace(FACTS, apply_key_repairs(star.facts_in(among(months)), repairs), months)
     return repairs
 
 

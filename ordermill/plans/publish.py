@@ -58,7 +58,7 @@ def refresh_state_months(new_facts: DataFrame, warehouse: Warehouse, run: RunFol
     star, key = warehouse.star(), ["state", "month"]
     before = warehouse.read(STATE_MONTH_MART)
     touched = run.write("touched_state_months", marts.touched_state_months(new_facts, star.places))
-    refreshed = marts.refreshed_state_months(before, touched, star.facts, star.places)
+    refreshed = marts.refreshed_state_months(before, touched, star)
     after = warehouse.replace(STATE_MONTH_MART, refreshed)
 
     counted = join_null_safe(after, touched.select(*key, "new_facts"), key, "left")

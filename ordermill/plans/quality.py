@@ -1,6 +1,7 @@
 """The audit and cleaning jobs, and the extracts that go with them."""
 
 from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.sql import named
 from ordermill.operators import audit_reports as reports
 from ordermill.operators.audit import audit_lines
-from ordermill.operators.cleaning import clean_lines, dropped_lines
+from ordermill.operators.cleaning import clean_lines, judge_lines
 from ordermill.operators.ranking import gaps, number_checkpointed
-from ordermill.operators.repeats import flag_repeats
+from ordermill.operators.repeats import REPEAT_FLAGS, flag_repeats
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
 from ordermill.schema import ORDER_COLUMNS, MissingColumnsError
 from ordermill.session import in_parallel
@@ -55,13 +56,12 @@ def write_audit_reports(analysis: DataFrame, run: RunFolder) -> None:
     in_parallel(run.spark, by_verdict, by_defect, examples)
 
 
-def write_dropped(lines: DataFrame, run: RunFolder) -> DataFrame:
-    """Write the lines that cleaning drops, with their reasons and the audit's findings.
+def write_dropped(dropped: DataFrame, run: RunFolder) -> DataFrame:
+    """Write lines that cleaning has dropped, with their reasons and the audit's findings.
 
     Lines that aren't audited yet are audited here, unless they lack columns for it.
     """
-    dropped = dropped_lines(lines)
-    if "defect_types" not in lines.columns:
+    if "defect_types" not in dropped.columns:
         with suppress(MissingColumnsError):
             dropped = audit_lines(dropped)
     wanted = ("ingest_ord", "drop_reason", "defect_types", "source_file", *ORDER_COLUMNS)
@@ -84,20 +84,43 @@ def write_cleaned(lines: DataFrame, run: RunFolder) -> DataFrame:
     return run.write("cleaned", clean_lines(lines))
 
 
-def write_cleaning_reports(lines: DataFrame, cleaned: DataFrame, run: RunFolder) -> None:
+class Judged(NamedTuple):
+    """The lines that cleaning keeps, typed, and those that it drops, as text with their reason."""
+
+    cleaned: DataFrame
+    dropped: DataFrame
+
+
+def write_judged(lines: DataFrame, run: RunFolder, *extra: str) -> Judged:
+    """Write all lines once, as the table `judged`, in one partition if kept and another if not.
+
+    Whatever follows reads that table, so the lines meet the findings on repeats in a single join.
+    """
+    flagged = flag_repeats(lines)
+    as_delivered = ("source_file", "received_at", "defect_types", *REPEAT_FLAGS, *ORDER_COLUMNS)
+    raw = f"struct({', '.join(c for c in as_delivered if c in flagged.columns)})"
+    judged = judge_lines(flagged, *extra, *named(raw=f"IF(drop_reason IS NULL, NULL, {raw})"))
+    fate = "IF(drop_reason IS NULL, 'kept', 'dropped') AS fate"
+    stored = run.write("judged", judged.selectExpr("*", fate), partition_by=["fate"])
+    return Judged(
+        stored.where("fate = 'kept'").drop("raw", "drop_reason", "fate"),
+        stored.where("fate = 'dropped'").select("ingest_ord", *extra, "raw.*", "drop_reason"),
+    )
+
+
+def write_cleaning_reports(judged: Judged, run: RunFolder) -> None:
     """Write the dropped lines and, if there are row ids, report the missing ones."""
-    steps = [lambda: write_dropped(lines, run)]
-    if "row_id" in cleaned.columns:
-        steps.append(lambda: report_row_ids(cleaned, run))
+    steps = [lambda: write_dropped(judged.dropped, run)]
+    if "row_id" in judged.cleaned.columns:
+        steps.append(lambda: report_row_ids(judged.cleaned, run))
     in_parallel(run.spark, *steps)
 
 
 def clean(lines: DataFrame, run: RunFolder) -> DataFrame:
     """Clean raw lines, write the kept and the dropped ones, and return the kept."""
-    flagged = flag_repeats(lines)
-    cleaned = write_cleaned(flagged, run)
-    write_cleaning_reports(flagged, cleaned, run)
-    return cleaned
+    judged = write_judged(lines, run)
+    write_cleaning_reports(judged, run)
+    return judged.cleaned
 
 
 def _shuffle_partitions(run: RunFolder) -> int:

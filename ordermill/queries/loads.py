@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import constraints, corrections, marts, staging
-from ordermill.operators.keys import union_all
+from ordermill.operators.keys import narrowed_to, union_all
 from ordermill.plans import etl, load, maintenance
 from ordermill.queries.workspace import copy_warehouse, new_run, new_warehouse
 from ordermill.schema import (
@@ -34,9 +34,9 @@ def run_full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse and its marts from the raw lines; return the products mart."""
-    run = new_run(spark)
-    warehouse = new_warehouse(run)
-    etl.load_raw_lines(DataFolder(spark, data_dir).raw_lines(), warehouse, run)
+    data, run = DataFolder(spark, data_dir), new_run(spark)
+    warehouse = new_warehouse(run, data)
+    etl.load_raw_lines(data.raw_lines(), warehouse, run)
     return warehouse.read(PRODUCTS_MART)
 
 
@@ -151,7 +151,8 @@ def staging_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row that loading the incoming batch would skip, reject or insert."""
     data = DataFolder(spark, data_dir)
     batch, staged = data.incoming_batch(), data.read(STAGING)
-    return staging.load_metrics(batch, staged, staging.classify_batch(batch, staged))
+    classified = staging.classify_batch(batch, narrowed_to(staged, batch, LINE_KEY))
+    return staging.load_metrics(batch, staged, classified)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def clean_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every row that cleaning drops, with the one reason why."""
-    return quality.write_dropped(_lines(spark, data_dir), new_run(spark))
+    return quality.write_dropped(cleaning.dropped_lines(_lines(spark, data_dir)), new_run(spark))
 
 
 def missing_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

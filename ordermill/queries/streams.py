@@ -17,9 +17,9 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let arriving batches fill an empty warehouse; return its facts by business key."""
-    run = new_run(spark)
-    warehouse = new_warehouse(run)
-    loads.load_batches(DataFolder(spark, data_dir).raw_batch_stream(), warehouse, run.path).finish()
+    data, run = DataFolder(spark, data_dir), new_run(spark)
+    warehouse = new_warehouse(run, data)
+    loads.load_batches(data.raw_batch_stream(), warehouse, run.path).finish()
     return wide_facts(warehouse.star()).select(
         *LINE_KEY,
         "customer_id",

@@ -5,18 +5,22 @@ from pyspark.sql import SparkSession
 from ordermill.schema import Table
 from ordermill.sources.tables import DataFolder
 from ordermill.storage import RunFolder, shared_folder
-from ordermill.warehouse import Warehouse
+from ordermill.warehouse import Warehouse, buckets_for
 
 
 def new_run(spark: SparkSession) -> RunFolder:
     return RunFolder(spark, f"{shared_folder(spark)}/ordermill")
 
 
-def new_warehouse(run: RunFolder) -> Warehouse:
-    """A warehouse inside `run`, not yet created, whose catalog names clash with no other."""
-    return Warehouse(run.spark, run.location("warehouse"), prefix=f"{run.run_id}_")
+def new_warehouse(run: RunFolder, data: DataFolder | None = None) -> Warehouse:
+    """A warehouse inside `run`, not yet created, whose catalog names clash with no other.
+
+    It has buckets for all the order lines of `data`. One that is to hold only marts needs none.
+    """
+    buckets = buckets_for(data.order_bytes() if data else 0)
+    return Warehouse(run.spark, run.location("warehouse"), f"{run.run_id}_", buckets)
 
 
 def copy_warehouse(data: DataFolder, run: RunFolder, *tables: Table) -> Warehouse:
     """A warehouse inside `run` that holds copies of the data folder's `tables`."""
-    return new_warehouse(run).create({table: data.read(table) for table in tables})
+    return new_warehouse(run, data).create({table: data.read(table) for table in tables})

@@ -1,7 +1,8 @@
 """Listing a landing folder in tasks, and opening its files there.
 
-Spark's own file sources can't do this job: they pass over empty files and over names that start with
-'.' or '_', keep every path in the application's memory, and read each file whole before any filter.
+Spark's own file sources can't do this job: they pass over empty files and over names that start
+with '.' or '_', keep every path in the application's memory, and read each file whole before any
+filter.
 """
 
 import math
@@ -33,7 +34,7 @@ _ENTRIES = pa.schema(
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`: its relative `file_path`, `modified_at`, `size_bytes`, `folder_uri`.
+    """Every file's `file_path` under `folder`, `modified_at`, `size_bytes` and `folder_uri`.
 
     Each level of subfolders is listed side by side, and no file is opened. Executors reach the
     folder through PyArrow's file systems.

@@ -1,8 +1,9 @@
 """The landing area: finding delivered files, opening them and merging their records.
 
-All steps take the files as a frame, either from `folders.list_folder` or from a table of `file_path`,
-`modified_at` and `content`. A source is a file, or a member of an archive. Bytes that are kept, those
-of members and of unreadable sources, are cut into rows by `part_no`, so no size is too large.
+All steps take the files as a frame, either from `folders.list_folder` or from a table of
+`file_path`, `modified_at` and `content`. A source is a file, or a member of an archive. Bytes that
+are kept, those of members and of unreadable sources, are cut into rows by `part_no`, so no size is
+too large.
 """
 
 import hashlib

@@ -12,6 +12,7 @@ from ordermill.schema import (
     STAGING,
     Table,
 )
+from ordermill.storage import stored_size
 from ordermill.warehouse import Star
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -56,6 +57,11 @@ class DataFolder:
     def star(self) -> Star:
         return Star(self.read)
 
+    def order_bytes(self) -> int:
+        """The stored size of all order lines, delivered or staged."""
+        names = ("landing_files", "order_lines_raw", "incoming_orders", SNAPSHOT_NAMES[STAGING])
+        return sum(stored_size(self.spark, f"{self.path}/{name}.parquet") for name in names)
+
     def landing_file_stream(self) -> DataFrame:
         return self._stream("landing_files", LANDING_FILES_DDL)
 

@@ -42,7 +42,7 @@ def _file_system(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
     files, location = _file_system(spark, path)
     if not files.exists(location):
         return []
@@ -63,6 +63,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    if not exists(spark, path):
+        _write_text(spark, path, "")
+
+
+def stored_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder; 0 if there is neither."""
+    files, location = _file_system(spark, path)
+    return files.getContentSummary(location).getLength() if files.exists(location) else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute location with its file system's scheme."""
     files, location = _file_system(spark, path)
@@ -94,9 +106,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, compression: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write `rows` to a new Parquet folder and return them as stored."""
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -151,9 +165,9 @@ class RunFolder:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return its rows as stored."""
-        return write_table(rows, self.location(name))
+        return write_table(rows, self.location(name), partition_by=partition_by)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         rows.write.options(**CSV_OPTIONS).csv(self.location(name))
@@ -174,8 +188,8 @@ class NumberedFolders:
     """A series of Parquet folders, such as the versions of a table or the batches of a stream.
 
     A folder counts only once its marker exists, and the marker is written last. A write that stops
-    halfway is therefore never seen, also on stores that can't rename a folder atomically. The markers
-    are listed once; after that, an instance knows only of its own writes.
+    halfway is therefore never seen, also on stores that can't rename a folder atomically. The
+    markers are listed once; after that, an instance knows only of its own writes.
     """
 
     def __init__(
@@ -189,7 +203,7 @@ class NumberedFolders:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
-        names = sorted(_list_names(spark, f"{path}/_complete"))
+        names = sorted(list_names(spark, f"{path}/_complete"))
         self._locations = {int(name.partition("-")[0]): f"{path}/{name}" for name in names}
 
     def locations(self) -> dict[int, str]:
@@ -204,17 +218,23 @@ class NumberedFolders:
 
         None makes an empty folder.
         """
-        location = self.locations().get(number)
-        if location is None:
-            name = f"{number:010d}-{_unique_suffix()}"
-            location = f"{self.path}/{name}"
+
+        def store(location: str) -> None:
             if rows is None:
-                _write_text(self.spark, f"{location}/_SUCCESS", "")
+                touch(self.spark, f"{location}/_SUCCESS")
             else:
                 rows.write.partitionBy(self.partition_by).parquet(location)
-            _write_text(self.spark, f"{self.path}/_complete/{name}", "")
-            self._locations[number] = location
-        return self._scan([location])
+
+        return self._scan([self.fill(number, store)])
+
+    def fill(self, number: int, store: Callable[[str], None]) -> str:
+        """Let `store` fill folder `number` unless it is complete already, and return its path."""
+        if number not in self._locations:
+            name = f"{number:010d}-{_unique_suffix()}"
+            store(f"{self.path}/{name}")
+            touch(self.spark, f"{self.path}/_complete/{name}")
+            self._locations[number] = f"{self.path}/{name}"
+        return self._locations[number]
 
     def write_next(self, rows: DataFrame) -> DataFrame:
         """Write the folder after the last, which replaces it for `read_latest`."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.sql import named
 from ordermill.plans import load
-from ordermill.schema import RAW_LINES_DDL, STAGING
+from ordermill.schema import RAW_LINES_DDL
 from ordermill.session import in_parallel
 from ordermill.sources import landing
 from ordermill.sources.folders import list_folder
@@ -42,9 +42,10 @@ class Inbox:
         lines = landing.merged_lines(blocks, "modified_at").withColumns(
             {"ingest_ord": F.col("ingest_ord") + first_ord, "batch_seq": F.expr(f"{number}L")}
         )
+        lines = lines.withColumnRenamed("modified_at", "received_at")
         merged, _ = in_parallel(
             self.spark,
-            lambda: self.merged.write(number, lines.withColumnRenamed("modified_at", "received_at")),
+            lambda: self.merged.write(number, lines),
             lambda: self.quarantine.write(number, landing.quarantined(blocks)),
         )
         next_ord = f"coalesce(max(ingest_ord) + 1, {first_ord}) AS next_ord"
@@ -81,8 +82,8 @@ def ingest_folder(
 ) -> LiveTable:
     """The same for the files that appear under `landing_folder`, whatever their name, size or age.
 
-    Spark's file stream would pass over some, so here the stream only keeps time. Each tick lists the
-    folder and stores which files are new before it opens them.
+    Spark's file stream would pass over some, so here the stream only keeps time. Each tick lists
+    the folder and stores which files are new before it opens them.
     """
     inbox = Inbox(spark, folder)
     arrivals = NumberedFolders(spark, f"{folder}/arrivals", _ARRIVALS_DDL)
@@ -111,7 +112,7 @@ def load_batches(
     warehouse is its only state. Dropped and rejected rows go to a run folder per micro-batch.
     """
     spark = lines.sparkSession
-    if not warehouse.create().read(STAGING).isEmpty():
+    if not warehouse.create().is_level():
         with RunFolder(spark, f"{folder}/catch_up") as run:
             load.catch_up(warehouse, run)
 

@@ -1,24 +1,59 @@
-"""The warehouse: Parquet tables in four layers, registered in the session's catalog."""
+"""The warehouse: Parquet tables in four layers, registered in the session's catalog.
 
+Staging and the fact grow without end, so they have a layout. They are partitioned by order month,
+which lets a report or a correction touch only its months, and bucketed by `order_id`, which lets a
+load look for its keys in all months without shuffling any of them.
+"""
+
+import hashlib
+import math
 import random
-from collections.abc import Callable, Mapping
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.functions.sql import literal
+from ordermill.functions.sql import literal, named
+from ordermill.operators.keys import union_all
 from ordermill.schema import (
     BASE_TABLES,
     CUSTOMERS,
+    DIMENSIONS,
     FACTS,
     LAYERS,
     PLACES,
     PRODUCTS,
+    STAGING,
     Dimension,
     Table,
 )
 from ordermill.session import in_parallel
-from ordermill.storage import NumberedFolders, qualified
+from ordermill.storage import NumberedFolders, exists, list_names, qualified, stored_size, touch
+
+MONTHLY_TABLES = (STAGING, FACTS)
+DEFAULT_BUCKETS = 16
+
+# The partition column of the monthly tables: 202403 for March 2024, and 0 without an order date.
+MONTH_KEY = "month_key"
+MONTH_OF_ORDER = f"coalesce(year(order_date) * 100 + month(order_date), 0) AS {MONTH_KEY}"
+
+_BUCKET_BYTES = 8 << 30
+
+
+def buckets_for(expected_bytes: int) -> int:
+    """A number of buckets for a staging table that will reach the given size."""
+    return max(math.ceil(expected_bytes / _BUCKET_BYTES), 1)
+
+
+def months_of(rows: DataFrame) -> list[int]:
+    """The months into which the rows' order dates fall. The calendar bounds their number."""
+    return sorted(month for (month,) in rows.selectExpr(MONTH_OF_ORDER).distinct().collect())
+
+
+def among(months: Collection[int]) -> str:
+    return f"{MONTH_KEY} IN ({', '.join(map(str, months))})" if months else "false"
 
 
 class Star:
@@ -29,7 +64,7 @@ class Star:
 
     @property
     def facts(self) -> DataFrame:
-        return self._read(FACTS)
+        return self._read(FACTS).drop(MONTH_KEY)
 
     @property
     def customers(self) -> DataFrame:
@@ -46,6 +81,13 @@ class Star:
     def members(self, dimension: Dimension) -> DataFrame:
         return self._read(dimension.table)
 
+    def facts_in(self, months: str) -> DataFrame:
+        """The facts that meet a condition on `MONTH_KEY`. A warehouse reads no other month."""
+        facts = self._read(FACTS)
+        if MONTH_KEY not in facts.columns:
+            facts = facts.selectExpr("*", MONTH_OF_ORDER)
+        return facts.where(months).drop(MONTH_KEY)
+
     def with_facts(self, facts: DataFrame) -> "Star":
         """The same dimensions around other facts."""
         return Star(lambda table: facts if table == FACTS else self._read(table))
@@ -54,14 +96,21 @@ class Star:
 class Warehouse:
     """The tables under `root`, known to SQL as `<prefix><layer>.<table>`.
 
+    For staging and the fact that name has just their own columns, and `<table>_by_month` also has
+    the partition column. `buckets` counts only when the warehouse is first created.
+
     The folders are the only state, so a session with an empty catalog finds everything again.
-    Replacing a table writes its next version beside the current one. One job at a time may write.
+    Replacing a table, or some of its months, writes a new version beside the current one. One job
+    at a time may write.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", buckets: int = DEFAULT_BUCKETS
+    ):
         self.spark = spark
         self.root = qualified(spark, root)
         self.prefix = prefix
+        self.buckets = self._recorded("buckets") or buckets
 
     def create(self, tables: Mapping[Table, DataFrame | None] | None = None) -> "Warehouse":
         """Create the layers and tables that are absent, and leave the others untouched.
@@ -71,49 +120,158 @@ class Warehouse:
         tables = dict.fromkeys(BASE_TABLES) if tables is None else tables
         for layer in LAYERS:
             self._create_layer(layer)
+        self._record("buckets", self.buckets)
         in_parallel(self.spark, *(partial(self._create_table, *entry) for entry in tables.items()))
         return self
 
-    def sql_name(self, table: Table) -> str:
-        return f"`{self.prefix}{table.layer}`.`{table.name}`"
+    def sql_name(self, table: Table, suffix: str = "") -> str:
+        return f"`{self.prefix}{table.layer}`.`{table.name}{suffix}`"
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows that the table holds now. Later writes don't change the returned frame."""
-        return self._versions(table).read_latest()
+    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """The rows that the table, or some of its months, holds now. Later writes don't show."""
+        rows = self._scan(table)
+        return (rows if months is None else rows.where(among(months))).drop(MONTH_KEY)
 
     def star(self) -> Star:
         """The fact and the dimensions as they are now."""
-        tables = {table: self.read(table) for table in (FACTS, CUSTOMERS, PRODUCTS, PLACES)}
+        tables = {table: self._scan(table) for table in (FACTS, CUSTOMERS, PRODUCTS, PLACES)}
         return Star(tables.__getitem__)
 
+    def by_order(self, table: Table) -> DataFrame:
+        """A monthly table in its buckets, so a join or grouping on `order_id` needs no shuffle.
+
+        Unlike `read`, this shows whatever the table holds when the frame is used.
+        """
+        self.spark.catalog.refreshTable(self._stored_name(table))
+        return self.spark.table(self._stored_name(table)).drop(MONTH_KEY)
+
+    def of_same_orders(self, table: Table, batch: DataFrame) -> DataFrame:
+        """At least those rows of `by_order`, from all months, whose order occurs in `batch`."""
+        stored = self.by_order(table)
+        orders = batch.select("order_id").distinct().repartition(self.buckets, "order_id")
+        matched = stored.join(orders, "order_id", "left_semi")
+        return stored.where("order_id IS NULL").unionByName(matched)
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        # Hadoop's committer publishes whatever lies under its attempt number. A number of our own
-        # keeps it from picking up the task files of an append that was killed.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        (
-            table.conform(rows)
-            .write.mode("append")
-            .option("mapreduce.job.application.attempt.id", attempt)
-            .parquet(self.location(table))
-        )
-        self.spark.catalog.refreshTable(self.sql_name(table))
+        self._insert(self._stored_name(table), table, rows)
+        self.spark.catalog.refreshTable(self._stored_name(table))
+
+    def replace(
+        self, table: Table, rows: DataFrame, months: Collection[int] | None = None
+    ) -> DataFrame:
+        """Swap in `rows`, which may derive from the table itself, and return the table as stored.
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Swap in `rows`, which may derive from the table itself, and return them as stored."""
-        stored = self._versions(table).write_next(table.conform(rows))
+        With `months`, which must include those of all the rows, other months stay as they are.
+        """
         self._create_layer(table.layer)
+        self._write_version(table, rows, self._months(table) if months is None else months)
         self._register(table)
-        return stored
+        return self.read(table)
+
+    def locations(self, table: Table) -> list[str]:
+        """The folders that hold the table now."""
+        if table in MONTHLY_TABLES:
+            return [_month_folder(version, month) for month, version in self._months(table).items()]
+        return list(self._versions(table).locations().values())[-1:]
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that later versions replaced. They may expire once no job reads them."""
+        folders = self._versions(table).locations().values()
+        if table in MONTHLY_TABLES:
+            folders = [_month_folder(version, month) for month, version in self._all_months(table)]
+        return sorted(set(folders) - set(self.locations(table)))
 
-    def location(self, table: Table) -> str:
-        """The folder of the table's current version."""
-        versions = self._versions(table).locations()
-        if not versions:
-            raise FileNotFoundError(f"{table.name} has not been created under {self.root}")
-        return versions[max(versions)]
+    def highest_key(self, dimension: Dimension) -> int:
+        """The highest surrogate key on record, be it of a member that was deleted since."""
+        return self._recorded(dimension.surrogate_key)
+
+    def record_key(self, dimension: Dimension, key: int) -> None:
+        self._record(dimension.surrogate_key, key)
+
+    def is_level(self) -> bool:
+        """Whether the dimensions and the fact are known to hold all that staging can give them."""
+        return not self._months(STAGING) or exists(self.spark, self._level_mark())
+
+    def mark_level(self) -> None:
+        """Say so for the base tables as they are. Any change to their files voids the mark."""
+        touch(self.spark, self._level_mark())
+
+    def _level_mark(self) -> str:
+        sizes = [stored_size(self.spark, self._folder(table)) for table in BASE_TABLES]
+        return f"{self.root}/_records/level/{hashlib.sha256(repr(sizes).encode()).hexdigest()}"
+
+    def _record(self, name: str, number: int) -> None:
+        touch(self.spark, f"{self.root}/_records/{name}/{number}")
+
+    def _recorded(self, name: str) -> int:
+        return max([0, *map(int, list_names(self.spark, f"{self.root}/_records/{name}"))])
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
 
     def _versions(self, table: Table) -> NumberedFolders:
-        return NumberedFolders(self.spark, f"{self.root}/{table.layer}/{table.name}", table.ddl)
+        return NumberedFolders(self.spark, self._folder(table), table.ddl)
+
+    def _stored_name(self, table: Table) -> str:
+        return self.sql_name(table, "_by_month" if table in MONTHLY_TABLES else "")
+
+    def _all_months(self, table: Table) -> list[tuple[int, str]]:
+        versions = self._versions(table).locations() if table in MONTHLY_TABLES else {}
+        return [
+            (int(name.partition("=")[2]), version)
+            for version in versions.values()
+            for name in list_names(self.spark, version)
+            if name.startswith(MONTH_KEY)
+        ]
+
+    def _months(self, table: Table) -> dict[int, str]:
+        """Each month with the last version that has a folder for it."""
+        return dict(self._all_months(table))
+
+    def _scan(self, table: Table) -> DataFrame:
+        if table not in MONTHLY_TABLES:
+            return self._versions(table).read_latest()
+        folders, ddl = defaultdict(list), f"{table.ddl}, {MONTH_KEY} int"
+        for month, version in self._months(table).items():
+            folders[version].append(_month_folder(version, month))
+        if not folders:
+            return self.spark.read.schema(ddl).parquet()
+        return union_all(
+            self.spark.read.schema(ddl).option("basePath", version).parquet(*months)
+            for version, months in folders.items()
+        )
+
+    def _insert(self, name: str, table: Table, rows: DataFrame) -> None:
+        rows = table.conform(rows)
+        if table in MONTHLY_TABLES:
+            # One file per month and bucket, or several where adaptive execution finds it large.
+            bucket = f"pmod(hash(order_id), {self.buckets}) AS bucket"
+            placed = rows.selectExpr("*", MONTH_OF_ORDER, bucket)
+            rows = placed.hint("rebalance", MONTH_KEY, "bucket").drop("bucket")
+        # Hadoop's committer publishes whatever lies under its attempt number. A number of our own
+        # keeps it from picking up the task files of an append that was killed.
+        attempt = random.SystemRandom().randrange(1, 2**31)
+        options = f"'mapreduce.job.application.attempt.id' = '{attempt}'"
+        rows.sparkSession.catalog.refreshTable(name)
+        rows.sparkSession.sql(f"INSERT INTO {name} WITH ({options}) TABLE {{rows}}", rows=rows)
+
+    def _write_version(self, table: Table, rows: DataFrame, months: Collection[int]) -> None:
+        def fill(location: str) -> None:
+            # Spark writes buckets only through the catalog. Dropping this entry leaves its files.
+            name = self.sql_name(table, f"_{uuid.uuid4().hex}")
+            self._declare(name, table, location)
+            try:
+                self._insert(name, table, rows)
+            finally:
+                self.spark.sql(f"DROP TABLE {name}")
+            for month in months:
+                touch(self.spark, f"{_month_folder(location, month)}/_REPLACED")
+
+        versions = self._versions(table)
+        if table in MONTHLY_TABLES:
+            versions.fill(versions.last_number() + 1, fill)
+        else:
+            versions.write_next(table.conform(rows))
 
     def _create_layer(self, layer: str) -> None:
         location = literal(f"{self.root}/{layer}")
@@ -121,19 +279,51 @@ class Warehouse:
 
     def _create_table(self, table: Table, rows: DataFrame | None) -> None:
         versions = self._versions(table)
-        if not versions.locations():
-            versions.write(1, None if rows is None else table.conform(rows))
+        if rows is None:
+            versions.write(1, None)
+        elif not versions.locations():
+            if table == FACTS:
+                highest = rows.agg(*named({d.name: f"max({d.surrogate_key})" for d in DIMENSIONS}))
+                for dimension, key in zip(DIMENSIONS, highest.first(), strict=True):
+                    self.record_key(dimension, key or 0)
+            self._write_version(table, rows, months=())
         self._register(table)
 
+    def _declare(self, name: str, table: Table, location: str) -> None:
+        layout = f"""PARTITIONED BY ({MONTH_KEY} int)
+            CLUSTERED BY (order_id) INTO {self.buckets} BUCKETS"""
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
+            {layout if table in MONTHLY_TABLES else ""} LOCATION {literal(location)}
+            TBLPROPERTIES ('ordermill.root' = {literal(self.root)})"""
+        )
+
     def _register(self, table: Table) -> None:
-        name, location = self.sql_name(table), literal(self.location(table))
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet "
-                f"LOCATION {location} TBLPROPERTIES ('ordermill.root' = {literal(self.root)})"
-            )
-            return
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if properties.get("ordermill.root") != self.root:
-            raise ValueError(f"{name} is not part of the warehouse at {self.root}; set a prefix")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        """Point the catalog at the current folders. New months go to the first version."""
+        name, versions = self._stored_name(table), list(self._versions(table).locations().values())
+        home = versions[0] if table in MONTHLY_TABLES else versions[-1]
+        if is_new := not self.spark.catalog.tableExists(name):
+            self._declare(name, table, home)
+        else:
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if properties.get("ordermill.root") != self.root:
+                raise ValueError(f"{name} isn't part of the warehouse at {self.root}; set a prefix")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(home)}")
+        if table in MONTHLY_TABLES:
+            own_columns = f"SELECT {', '.join(table.columns)} FROM {name}"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(table)} AS {own_columns}")
+        partitions = []
+        for month, version in self._months(table).items():
+            partition = f"PARTITION ({MONTH_KEY} = {month})"
+            location = f"LOCATION {literal(_month_folder(version, month))}"
+            partitions.append((partition, location, version != home and not is_new))
+        if partitions:
+            listed = " ".join(f"{partition} {location}" for partition, location, _ in partitions)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+        for partition, location, may_have_moved in partitions:
+            if may_have_moved:
+                self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+
+
+def _month_folder(version: str, month: int) -> str:
+    return f"{version}/{MONTH_KEY}={month}"

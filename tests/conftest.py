@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from ordermill.queries.workspace import new_warehouse
 from ordermill.storage import RunFolder
+from ordermill.warehouse import Warehouse
 from tests.awkward_data import write_awkward_folder
 from tests.builders import write_data_folder
 
@@ -43,7 +43,7 @@ def next_run(spark, tmp_path):
 
 @pytest.fixture
 def warehouse(run):
-    return new_warehouse(run)
+    return Warehouse(run.spark, run.location("warehouse"), f"{run.run_id}_", buckets=3)
 
 
 @pytest.fixture(scope="session")

@@ -70,7 +70,7 @@ def test_a_folder_is_loaded_once_however_often_it_is_run(spark, tmp_path, wareho
     mart = spark.table(warehouse.sql_name(STATE_MONTH_MART)).collect()
     assert mart == [("North", "2024-03", 40.0, 4, 10.0, 2.0, 3.0, 0.075, 1)]
     (run,) = (output / "runs").iterdir()
-    written = {"merged", "quarantine", "analysis", "quality_report", "cleaned", "dropped", "marts"}
+    written = {"merged", "quarantine", "analysis", "quality_report", "judged", "dropped", "marts"}
     assert written < {path.name for path in run.iterdir()}
 
     cli.main([*command, "--open-rar"])

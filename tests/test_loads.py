@@ -1,10 +1,12 @@
 """What the loads store, and that they can be repeated and resumed."""
 
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from ordermill.operators.audit import audit_lines
 from ordermill.operators.constraints import key_integrity
 from ordermill.operators.marts import wide_facts
 from ordermill.plans import load, maintenance
@@ -15,7 +17,7 @@ from ordermill.queries.workspace import copy_warehouse
 from ordermill.schema import BASE_TABLES, CUSTOMERS, FACTS, PLACES, PRODUCTS, STAGING, UNIQUE_KEYS
 from ordermill.sources.tables import DataFolder
 from ordermill.warehouse import Warehouse
-from tests.builders import frame, typed_line
+from tests.builders import frame, raw_line, typed_line
 from tests.support import assert_same_rows, read_report, run_sql
 
 
@@ -188,3 +190,53 @@ def test_key_repairs_are_stored_and_touch_nothing_else(data, filled, next_run):
     assert repairs
     assert_same_rows(filled.read(FACTS), expected)
     assert maintenance.repair_fact_keys(data.read(STAGING), filled, next_run()).isEmpty()
+
+
+def test_the_first_batch_wins_also_if_the_backlog_was_audited_first(spark, warehouse, run):
+    lines = [raw_line(0, batch_seq=1, sales="10"), raw_line(1, batch_seq=2, sales="99")]
+    audited = audit_lines(frame(spark, "order_lines_raw", lines))
+    load.backfill_staging(audited, warehouse.create(), run)
+    assert [row.sales for row in warehouse.read(STAGING).collect()] == [10]
+
+
+def test_only_a_warehouse_that_is_not_level_is_caught_up(spark, warehouse, next_run, monkeypatch):
+    def batch(order_id):
+        line = typed_line(order_id=order_id, customer_id=order_id)
+        return frame(spark, "incoming_orders", [line])
+
+    with monkeypatch.context() as patch:
+        patch.delattr(load, "catch_up")
+        for order_id in "ab":
+            load.load_batch(batch(order_id), warehouse.create(), next_run())
+    warehouse.replace(CUSTOMERS, warehouse.read(CUSTOMERS).where("customer_id = 'a'"))
+    assert not warehouse.is_level()
+    load.load_staging(batch("c"), warehouse, next_run())
+    load.load_batch(batch("a"), warehouse, next_run())
+    assert warehouse.is_level()
+    keys = warehouse.read(FACTS).select("order_id", "customer_sk").collect()
+    assert sorted(keys)[:2] == [("a", 1), ("b", 2)] and max(keys).customer_sk > 2
+
+
+def test_corrections_and_repairs_rewrite_only_their_months(spark, warehouse, next_run):
+    def line(month, **changes):
+        return typed_line(order_id=f"O{month}", order_date=date(2024, month, 1)) | changes
+
+    def rewritten(table):
+        return [folder[-2:] for folder in warehouse.superseded(table)]
+
+    staged = frame(spark, "staged_orders", [*map(line, (1, 2, 3, 4)), line(5, order_id="O4")])
+    keys = {"product_sk": 1, "geography_sk": 1}
+    tables = {
+        STAGING: staged,
+        FACTS: frame(spark, "fact_sales_order", [line(1, customer_sk=1, **keys), line(2, **keys)]),
+        CUSTOMERS: frame(spark, "dim_customer", [{"customer_sk": 1, "customer_id": "C1"}]),
+        PRODUCTS: frame(spark, "dim_product", [{"product_sk": 1, "product_id": "P1"}]),
+    }
+    warehouse.create(tables).create()
+    moved = frame(spark, "incoming_orders", [line(6, order_id="O2", sales=Decimal(11))])
+    merged = maintenance.upsert_corrections(moved, warehouse, next_run())
+    months = merged.selectExpr("order_id", "month(order_date)")
+    assert_same_rows(months, [("O1", 1), ("O2", 6), ("O3", 3), ("O4", 4)])
+    assert rewritten(STAGING) == ["02", "04", "05"]
+    assert maintenance.repair_fact_keys(staged, warehouse, next_run()).count() == 1
+    assert rewritten(FACTS) == ["02"]

@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ordermill.operators import audit, cleaning
+from ordermill.operators import audit, audit_reports, cleaning
 from ordermill.plans import quality
 from ordermill.rules import AuditSettings
 from ordermill.schema import ORDER_COLUMNS, MissingColumnsError
@@ -88,7 +88,9 @@ def test_the_jobs_write_every_report(spark, run, awkward_folder):
     assert set(lines.columns) < set(analysis.columns)
     reports = ("quality_report", "quality_totals", "defect_summary", "defect_totals")
     written = {name: f"audit_{name}" for name in (*reports, "defect_examples")}
-    written |= {"cleaned": "clean_orders", "dropped": "dropped_rows"}
+    written |= {"dropped": "dropped_rows"}
+    kept = spark.read.parquet(run.location("judged/fate=kept")).drop("raw", "drop_reason")
+    assert_matches_sql(kept, "clean_orders", awkward_folder)
     for name, query in {**written, "missing_row_ids": "missing_row_ids"}.items():
         assert_matches_sql(spark.read.parquet(run.location(name)), query, awkward_folder)
     ids = [row_id for row_id in column(cleaned, "row_id") if row_id is not None]
@@ -136,3 +138,9 @@ def test_each_sender_gets_a_folder_of_its_own(spark, run, awkward_folder):
     shares = map(read_csv_folder, Path(run.location("sender_feedback_by_file")).glob("source=*"))
     found = [(*{row["source_file"] for row in rows}, len(rows)) for rows in shares]
     assert_same_rows(found, expected.items())
+
+
+def test_lines_audited_as_a_whole_are_judged_anew_per_batch(spark, awkward_folder):
+    audited = audit.audit_lines(DataFolder(spark, awkward_folder).raw_lines())
+    trend = audit_reports.defect_trend(audited)
+    assert_matches_sql(trend, "quality_trend_by_batch", awkward_folder)

@@ -1,20 +1,40 @@
 """What the plans must look like to hold up on large, skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 
-from ordermill.operators import audit, cleaning, facts, keys, marts, staging
+from ordermill.models import category, unusual_lines
+from ordermill.operators import audit, cleaning, facts, keys, kpis, marts, staging
 from ordermill.operators.dimensions import with_surrogate_key
 from ordermill.operators.repeats import possible_repeats
+from ordermill.plans import load, publish, quality
 from ordermill.queries.catalog import named_queries
-from ordermill.schema import CUSTOMER, CUSTOMERS, FACTS, STAGING
+from ordermill.schema import (
+    BASE_TABLES,
+    CUSTOMER,
+    CUSTOMERS,
+    FACTS,
+    PRODUCTS,
+    STAGING,
+    STATE_MONTH_MART,
+)
 from ordermill.sources import landing
 from ordermill.sources.tables import DataFolder
+from ordermill.storage import RunFolder
+from ordermill.warehouse import Warehouse
 from tests.builders import landing_frame
+from tests.plans import (
+    NO_BROADCASTS,
+    NOTHING_ADAPTIVE,
+    largest_share,
+    plans_run,
+    session_with,
+    shuffled_columns,
+)
 from tests.support import assert_matches_sql, sample_folder
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -23,19 +43,6 @@ SMALL_PARTITIONS = {
 }
 
 
-def session_with(spark, settings):
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
-def largest_share(rows):
-    sizes = rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"].value_counts()
-    counts = sizes.field("counts").to_pylist()
-    return max(counts) / sum(counts)
-
-
 @pytest.fixture
 def data(spark):
     return DataFolder(spark, sample_folder("sf0.001"))
@@ -65,7 +72,9 @@ def test_a_large_fact_load_thins_out_copies_before_it_joins_them(spark, plan_of,
     assert "Exchange" not in down_to_the_scan
 
 
-def test_audit_and_cleaning_shuffle_no_lines_while_the_repeats_are_few(data, plan_of):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_audit_and_cleaning_shuffle_no_lines_while_the_repeats_are_few(spark, plan_of, scale):
+    data = DataFolder(spark, sample_folder(scale))
     for rows in (audit.audit_lines(data.raw_lines()), cleaning.clean_lines(data.raw_lines())):
         assert "hashpartitioning" not in plan_of(rows)
 
@@ -102,9 +111,9 @@ def test_the_copies_of_a_hot_key_are_spread_without_adaptive_help(spark):
 
 
 def test_a_hot_customer_is_split_in_a_shuffled_lookup(spark):
-    session = session_with(spark, NO_BROADCASTS | SMALL_PARTITIONS)
+    session = session_with(spark, NOTHING_ADAPTIVE | SMALL_PARTITIONS)
     ids = session.range(0, 200_000, numPartitions=16)
-    lines = ids.selectExpr("id", "string(IF(id % 3 = 0, 0, id)) AS customer_id")
+    lines = ids.selectExpr("id AS order_id", "string(IF(id % 3 = 0, 0, id)) AS customer_id")
     customers = ids.selectExpr("id AS customer_sk", "string(nullif(id, -1)) AS customer_id")
     assert largest_share(with_surrogate_key(lines, CUSTOMER, customers)) < 0.1
 
@@ -122,3 +131,81 @@ def test_results_need_no_broadcast_and_no_cross_join(spark, awkward_folder, plan
     result = named_queries()[name](session_with(spark, NO_BROADCASTS), awkward_folder)
     assert not re.search("Broadcast|CartesianProduct", plan_of(result))
     assert_matches_sql(result, name, awkward_folder)
+
+
+def test_hot_and_null_keys_of_the_wide_extract_are_spread_without_adaptive_help(spark):
+    session = session_with(spark, NOTHING_ADAPTIVE | SMALL_PARTITIONS)
+    star = DataFolder(session, sample_folder("sf0.01")).star()
+    hot = "CASE pmod(hash(order_id), 3) WHEN 0 THEN 1 WHEN 1 THEN geography_sk END AS geography_sk"
+    skewed = star.facts.selectExpr("* EXCEPT (geography_sk)", hot)
+    assert largest_share(marts.wide_facts(star.with_facts(skewed))) < 0.15
+
+
+def test_the_models_join_their_common_values_with_a_salt(spark, plan_of):
+    data = DataFolder(session_with(spark, NOTHING_ADAPTIVE), sample_folder("sf0.001"))
+    products, history = category.with_roles(data.read(PRODUCTS)), data.read(STAGING)
+    suggestions = category.suggest(products, category.learn(products))
+    assert re.search(r"SortMergeJoin \[.*word.*_salt.*LeftOuter", plan_of(suggestions, "simple"))
+    prices = unusual_lines.learn_prices(history)
+    counts = unusual_lines.learn_traits(history, prices)
+    plan = plan_of(unusual_lines.score(data.incoming_batch(), prices, counts), "simple")
+    of_whole_rows = re.findall("SortMergeJoin .*LeftOuter", plan)
+    assert of_whole_rows and all("_salt" in join for join in of_whole_rows)
+
+
+@pytest.fixture(scope="module")
+def stored(spark, awkward_folder, tmp_path_factory):
+    """The data folder, and a level warehouse of it, in a session that shuffles every join."""
+    data = DataFolder(session_with(spark, NOTHING_ADAPTIVE), awkward_folder)
+    run = RunFolder(data.spark, str(tmp_path_factory.mktemp("stored")))
+    warehouse = Warehouse(data.spark, run.location("warehouse"), f"{run.run_id}_", buckets=2)
+    load.catch_up(warehouse.create({table: data.read(table) for table in BASE_TABLES}), run)
+    return data, warehouse
+
+
+def test_a_stored_slice_and_a_refresh_read_only_their_months(stored, tmp_path, plan_of):
+    data, warehouse = stored
+    star = warehouse.star()
+    plan = plan_of(kpis.kpis_for_slice(star, ["segment"], first_day=date(2023, 2, 10)), "simple")
+    assert re.search(r"PartitionFilters: .*month_key#\d+ >= 202302", plan)
+    assert re.search(r"Join.*HashAggregate\(keys=\[customer_sk.*FileScan", plan, re.DOTALL)
+
+    publish.rebuild_mart(STATE_MONTH_MART, star, warehouse)
+    new_facts = data.read(FACTS).where("order_date BETWEEN '2023-02-01' AND '2023-02-28'")
+    with plans_run(data.spark) as plans:
+        publish.refresh_state_months(new_facts, warehouse, RunFolder(data.spark, str(tmp_path)))
+    (plan,) = (plan for plan in plans if FACTS.name in plan)
+    assert re.search(r"PartitionFilters: .*month_key#\d+ = 202302", plan)
+
+
+def test_a_load_finds_its_keys_in_the_buckets_and_reads_the_fact_once(stored, tmp_path, plan_of):
+    data, warehouse = stored
+    plan = plan_of(warehouse.of_same_orders(STAGING, data.incoming_batch()), "simple")
+    down_to_the_scan = re.search("LeftSemi(.*?)FileScan(.*?)\n", plan, re.DOTALL)
+    assert "Exchange" not in down_to_the_scan[1] and "Bucketed: true" in down_to_the_scan[2]
+
+    with plans_run(data.spark) as plans:
+        load.load_batch(data.incoming_batch(), warehouse, RunFolder(data.spark, str(tmp_path)))
+    (plan,) = (plan for plan in plans if re.search(f"Location: .*{FACTS.name}", plan))
+    assert "Bucketed: false" not in plan and "max(" not in plan
+
+
+@pytest.mark.parametrize("job", ["clean", "backfill"])
+def test_whole_raw_lines_are_shuffled_once(stored, tmp_path, job):
+    data, warehouse = stored
+    run = RunFolder(data.spark, str(tmp_path))
+    with plans_run(data.spark) as plans:
+        if job == "clean":
+            quality.clean(data.raw_lines(), run)
+        else:
+            load.backfill_staging(data.raw_lines(), warehouse, run).collect()
+    wide = [columns for columns in shuffled_columns(plans) if "product_name" in columns]
+    into_the_layout = [columns for columns in wide if "month_key" in columns]
+    assert len(wide) - len(into_the_layout) == 1
+
+
+def test_reconciling_the_marts_scans_the_fact_twice(spark, awkward_folder):
+    session = session_with(spark, NOTHING_ADAPTIVE)
+    with plans_run(session) as plans:
+        named_queries()["reconcile_marts_to_fact"](session, awkward_folder).collect()
+    assert len(re.findall("Location: .*fact_sales_order", "".join(plans))) == 2

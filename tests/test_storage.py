@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -90,11 +91,33 @@ def test_a_failed_replacement_loses_nothing(spark, warehouse):
 
 
 def test_task_files_of_a_killed_append_are_never_published(spark, warehouse):
-    folder = local(warehouse.create({STAGING: lines(spark, "a")}).location(STAGING))
+    (month,) = map(local, warehouse.create({STAGING: lines(spark, "a")}).locations(STAGING))
     # Made up for the test: what a finished task leaves behind when its job is killed.
-    leftover = folder / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    leftover = month.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000" / month.name
     leftover.mkdir(parents=True)
-    for path in folder.glob("*.parquet"):
+    for path in month.glob("*.parquet"):
         shutil.copy(path, leftover / f"stale-{path.name}")
     warehouse.append(STAGING, lines(spark, "b"))
     assert order_ids(warehouse.read(STAGING)) == ["a", "b"]
+
+
+def test_replacing_months_leaves_the_others_and_frees_the_old_folders(spark, warehouse):
+    def dated(**months):
+        days = {order: month and date(2024, month, 1) for order, month in months.items()}
+        rows = [typed_line(order_id=order, order_date=day) for order, day in days.items()]
+        return frame(spark, "staged_orders", rows)
+
+    before = set(warehouse.create({STAGING: dated(a=1, b=2, c=3, d=None)}).locations(STAGING))
+    warehouse.replace(STAGING, dated(e=3), months=[202402, 202403])
+    warehouse.append(STAGING, dated(f=3, g=4))
+
+    expired = warehouse.superseded(STAGING)
+    assert [local(folder).name for folder in expired] == ["month_key=202402", "month_key=202403"]
+    assert before - set(expired) < set(warehouse.locations(STAGING))
+    for folder in expired:
+        shutil.rmtree(local(folder))
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_", buckets=99).create()
+    assert reopened.buckets == warehouse.buckets
+    for tables in (warehouse, reopened):
+        for rows in (tables.read(STAGING), spark.table(tables.sql_name(STAGING))):
+            assert order_ids(rows) == list("adefg")

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.sql import named
 from ordermill.operators import marts
-from ordermill.operators.keys import union_all
-from ordermill.streaming.sinks import LiveTable, replace_from
+from ordermill.operators.keys import join_null_safe, union_all
+from ordermill.schema import BEST_CUSTOMERS_MART
+from ordermill.storage import NumberedFolders, materialize
+from ordermill.streaming.sinks import LiveTable, Upserts, replace_from, start
 
 MAX_BROADCAST_PLACES = 1_000_000
 
+# How many ranks of each segment are followed, so that the best can fall without a new search.
+SHORTLIST_RANKS = 200
+
+_CUSTOMER = ["customer_id", "customer_name", "segment"]
 _LANES = 64
 _LANE = f"pmod(hash(order_id, product_sk), {_LANES})"
 
@@ -53,7 +59,49 @@ def best_customers_mart(
 ) -> LiveTable:
     """Keep each segment's best customers.
 
-    The state holds every customer's total, since anyone can enter the ranking, or return to it.
+    The state holds every customer's total, since anyone can enter the ranking, or return to it. A
+    micro-batch ranks only the totals that it changed, against a shortlist of all that reach their
+    segment's `floor`. All totals are read again only if so many fall that a list runs short.
     """
-    totals = facts.groupBy("customer_sk").agg(*named(sales="sum(sales)"))
-    return replace_from(totals, folder, every, lambda rows: marts.best_customers(rows, customers))
+    spark = facts.sparkSession
+    totals = _under_one_key(facts, customers).groupBy("customer_sk").agg(*named(sales="sum(sales)"))
+    all_totals = Upserts(totals, ["customer_sk"], f"{folder}/totals")
+
+    def from_scratch() -> DataFrame:
+        everyone = marts.customer_totals(all_totals.read(), customers)
+        return _shortlist(everyone.selectExpr("*", "nullif(total_sales, total_sales) AS floor"))
+
+    shortlists = NumberedFolders(spark, f"{folder}/shortlist", from_scratch().schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        all_totals.write(batch := materialize(batch), batch_id)
+        before, changed = shortlists.read_latest(batch_id), marts.customer_totals(batch, customers)
+        floors = before.select("segment", "floor").distinct()
+        rivals = join_null_safe(changed, floors, ["segment"], "left")
+        standing = join_null_safe(before, changed, _CUSTOMER, "left_anti").select(rivals.columns)
+        listed = standing.union(rivals).where("(total_sales < floor) IS NOT TRUE")
+        after = materialize(_shortlist(listed))
+        enough = after.where(f"rank_in_segment = {marts.BEST_CUSTOMER_RANKS}")
+        short = join_null_safe(floors.where("floor IS NOT NULL"), enough, ["segment"], "left_anti")
+        shortlists.write(batch_id, after if short.isEmpty() else from_scratch())
+
+    def read() -> DataFrame:
+        best = shortlists.read_latest().where(f"rank_in_segment <= {marts.BEST_CUSTOMER_RANKS}")
+        return BEST_CUSTOMERS_MART.conform(best)
+
+    return LiveTable(start(totals, folder, update, every, "update"), read)
+
+
+def _under_one_key(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """A customer whom the dimension holds twice, which is rare, is counted under the older key."""
+    oldest = f"min(customer_sk) OVER (PARTITION BY {', '.join(_CUSTOMER)}) AS oldest"
+    twins = materialize(customers.selectExpr("customer_sk", oldest).where("customer_sk > oldest"))
+    joined = facts.join(twins, "customer_sk", "left")
+    return joined.selectExpr("coalesce(oldest, customer_sk) AS customer_sk", "sales")
+
+
+def _shortlist(listed: DataFrame) -> DataFrame:
+    """The best ranks of each segment. If there are that many, the last one's total is the floor."""
+    last = f"IF(rank_in_segment = {SHORTLIST_RANKS}, total_sales, NULL)"
+    floor = F.expr(f"coalesce(max({last}) OVER (PARTITION BY segment), floor)")
+    return marts.top_ranked_customers(listed, SHORTLIST_RANKS).withColumn("floor", floor)

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import literal, named
 from ordermill.operators.audit import flag_row_defects
-from ordermill.operators.keys import first_per_key, union_all, with_line_key
+from ordermill.operators.keys import union_all, with_line_key
 from ordermill.operators.readings import sign_reason, with_types
 from ordermill.rules import DEFAULT_SETTINGS, INVALID_FIX, ROW_DEFECTS, VALID, AuditSettings
 from ordermill.schema import LINE_KEY
-from ordermill.storage import NumberedFolders
-from ordermill.streaming.sinks import LiveTable, replace_from, start, upsert_from
+from ordermill.storage import NumberedFolders, materialize
+from ordermill.streaming.sinks import ChangeLog, LiveTable, replace_from, start, upsert_from
 
-_REPORT_COUNTS = ("total_rows", "valid_rows", "invalid_removed_rows", "invalid_fixed_rows")
-_REPORT_DDL = ", ".join(["source_file string", *(f"{name} bigint" for name in _REPORT_COUNTS)])
+_COUNTS_DDL = "source_file string, total_rows bigint, valid_rows bigint, invalid_fixed_rows bigint"
 
 
 def defects_by_day(
@@ -47,17 +46,6 @@ def highest_sales(lines: DataFrame, folder: str, every: str | None = None) -> Li
     return upsert_from(winners, LINE_KEY, folder, every)
 
 
-def _firsts(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["line_key"], ["ingest_ord"])
-
-
-def _overtaken(logged: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per key in both, the later of its first row so far and its first row that just arrived."""
-    pairs = _firsts(logged.join(arrived.selectExpr("line_key", "struct(*) AS rival"), "line_key"))
-    later = "IF(rival.ingest_ord > ingest_ord, rival.{0}, {0}) AS {0}"
-    return pairs.selectExpr(later.format("source_file"), later.format("verdict"))
-
-
 def quality_by_file(
     lines: DataFrame,
     folder: str,
@@ -67,36 +55,64 @@ def quality_by_file(
     """Keep the quality report per source file, with duplicates judged across all deliveries.
 
     Every row counts as to be removed, except that a key's first row counts by its own verdict. A
-    late row can take that place from a row of another file. A streaming aggregate wouldn't tell
-    which row it displaced, so each micro-batch logs its first row per key and looks up the earlier
-    ones of those keys; the report then moves by the difference.
+    late row can overtake that one, which then loses its credit. The state knows which row opened a
+    key and which is first now. Only a key that may be overtaken a second time needs more: the log
+    of earlier overtakings, which is read for no other reason.
     """
+    spark, state = lines.sparkSession, _file_and_key_state(lines, settings)
+    log_schema = state.select("line_key", "first").schema
+    overtakings = NumberedFolders(spark, f"{folder}/overtakings", log_schema)
+    report = ChangeLog(NumberedFolders(spark, f"{folder}/table", _COUNTS_DDL), _counts_per_file)
 
-    def candidates(raw: DataFrame) -> DataFrame:
-        flagged = with_line_key(flag_row_defects(raw, settings))
-        return flagged.select("line_key", "ingest_ord", "source_file", "verdict")
-
-    def credit(rows: DataFrame, sign: int) -> DataFrame:
-        valid, fixed = (f"IF(verdict = {literal(v)}, {sign}, 0)" for v in (VALID, INVALID_FIX))
-        moves = named(
-            valid_rows=valid, invalid_fixed_rows=fixed, invalid_removed_rows=f"-{valid} - {fixed}"
+    def update(batch: DataFrame, batch_id: int) -> None:
+        touched = materialize(batch)
+        new_firsts = touched.where("line_key IS NOT NULL AND first.arrival = last_arrival")
+        overtaken = new_firsts.where("opener.arrival < last_arrival")
+        losers = overtaken.selectExpr("line_key", "opener AS first")
+        if not overtaken.where("n_rows > 2").isEmpty():
+            earlier = overtakings.read_all(before=batch_id).join(overtaken, "line_key", "left_semi")
+            losers = losers.union(earlier).groupBy("line_key").agg(*named(first="min(first)"))
+        overtakings.write(batch_id, overtaken.select("line_key", "first"))
+        sizes = touched.where("line_key IS NULL").selectExpr("source_file", "n_rows AS total_rows")
+        moves = union_all([sizes, _credit(new_firsts, 1), _credit(losers, -1)])
+        report.write(_counts_per_file(moves), batch_id)
+
+    def read() -> DataFrame:
+        return report.read().selectExpr(
+            "source_file",
+            "total_rows",
+            "valid_rows",
+            "total_rows - valid_rows - invalid_fixed_rows AS invalid_removed_rows",
+            "invalid_fixed_rows",
         )
-        return rows.select("source_file", *moves)
 
-    spark = lines.sparkSession
-    first_rows = NumberedFolders(spark, f"{folder}/first_rows", candidates(lines).schema)
-    reports = NumberedFolders(spark, f"{folder}/table", _REPORT_DDL)
+    return LiveTable(start(state, folder, update, every, "update"), read)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = first_rows.write(batch_id, _firsts(candidates(batch)))
-        entries = [
-            reports.read_latest(before=batch_id),
-            batch.selectExpr("source_file", "1 AS total_rows", "1 AS invalid_removed_rows"),
-            credit(arrived, 1),
-        ]
-        if batch_id > 0:
-            entries.append(credit(_overtaken(first_rows.read_all(before=batch_id), arrived), -1))
-        sums = named({name: f"coalesce(sum({name}), 0)" for name in _REPORT_COUNTS})
-        reports.write(batch_id, union_all(entries).groupBy("source_file").agg(*sums))
-
-    return LiveTable(start(lines, folder, update, every), reports.read_latest)
+
+def _file_and_key_state(lines: DataFrame, settings: AuditSettings) -> DataFrame:
+    """One row of state per file and one per line key. `arrival` is the time of a micro-batch."""
+    line = "struct(ingest_ord, source_file, verdict, current_timestamp() AS arrival) AS line"
+    both = "stack(2, source_file, NULL, NULL, line_key) AS (source_file, line_key)"
+    state = named(
+        n_rows="count(*)",
+        last_arrival="max(line.arrival)",
+        first="min(line)",
+        opener="min(struct(line.arrival, line)).line",
+    )
+    entries = with_line_key(flag_row_defects(lines, settings)).selectExpr(line, both)
+    return entries.groupBy("source_file", "line_key").agg(*state)
+
+
+def _credit(keys: DataFrame, sign: int) -> DataFrame:
+    valid, fixed = (f"IF(first.verdict = {literal(v)}, {sign}, 0)" for v in (VALID, INVALID_FIX))
+    return keys.select("first.source_file", *named(valid_rows=valid, invalid_fixed_rows=fixed))
+
+
+def _counts_per_file(changes: DataFrame) -> DataFrame:
+    """A file's size comes as its total so far, and the other counts as differences."""
+    counts = named(
+        total_rows="max(total_rows)",
+        valid_rows="coalesce(sum(valid_rows), 0)",
+        invalid_fixed_rows="coalesce(sum(invalid_fixed_rows), 0)",
+    )
+    return changes.groupBy("source_file").agg(*counts)

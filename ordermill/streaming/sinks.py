@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.keys import first_per_key
+from ordermill.session import default_settings
 from ordermill.storage import NumberedFolders, scratch_scope
 
 # Every this many micro-batches, a table of upserts is folded into one folder again.
@@ -40,60 +41,65 @@ def start(
             on_batch(batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(run_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
+    # A stream keeps a copy of the settings that it starts with.
+    with default_settings(rows.sparkSession):
+        return writer.foreachBatch(run_batch).trigger(**trigger).start()
 
 
-def replace_from(
-    totals: DataFrame,
-    folder: str,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> LiveTable:
-    """Keep the table that `finish` makes of a streaming aggregate, replacing it every time."""
-    spark = totals.sparkSession
-    schema = finish(spark.createDataFrame([], totals.schema)).schema
-    versions = NumberedFolders(spark, f"{folder}/table", schema)
+def replace_from(totals: DataFrame, folder: str, every: str | None) -> LiveTable:
+    """Keep a small streaming aggregate as a table, replacing it every time."""
+    versions = NumberedFolders(totals.sparkSession, f"{folder}/table", totals.schema)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        _store_state_rows(versions, batch_id, finish(batch))
+        _store_state_rows(versions, batch_id, batch)
 
     return LiveTable(start(totals, folder, replace, every, "complete"), versions.read_latest)
 
 
-def upsert_from(
-    totals: DataFrame, keys: Sequence[str], folder: str, every: str | None
-) -> LiveTable:
-    """Keep a large streaming aggregate as a table with one row per key.
+class ChangeLog:
+    """A table kept as the changes of each micro-batch, which `fold` turns into its current rows.
 
-    A micro-batch writes only the keys that it changed, and reading takes each key's newest row. The
-    cost of an update thus follows the size of the update, not that of the table. Now and then the
-    whole table is written instead, so that reading never has to go far back.
+    The cost of an update thus follows the size of the update, not that of the table. Now and then
+    the folded table is written instead, so that reading never has to go far back.
     """
-    schema = totals.selectExpr("*", "0L AS batch_id").schema
-    changes = NumberedFolders(totals.sparkSession, f"{folder}/table", schema)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, keys, ["batch_id DESC"])
+    def __init__(self, folders: NumberedFolders, fold: Callable[[DataFrame], DataFrame]):
+        self.folders, self.fold = folders, fold
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.selectExpr("*", f"{batch_id}L AS batch_id")
+    def write(self, changes: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % COMPACT_EVERY == 0:
-            stored = changes.read_all(since=batch_id - COMPACT_EVERY, before=batch_id)
-            rows = newest(stored.unionByName(rows))
-        _store_state_rows(changes, batch_id, rows)
+            stored = self.folders.read_all(since=batch_id - COMPACT_EVERY, before=batch_id)
+            changes = self.fold(stored.unionByName(changes))
+        _store_state_rows(self.folders, batch_id, changes)
+
+    def read(self) -> DataFrame:
+        last = self.folders.last_number()
+        rows = self.folders.read_all(since=last - last % COMPACT_EVERY, before=last + 1)
+        return self.fold(rows) if last % COMPACT_EVERY else rows
+
 
-    def read() -> DataFrame:
-        last = max(changes.locations(), default=0)
-        rows = changes.read_all(since=last - last % COMPACT_EVERY, before=last + 1)
-        return (newest(rows) if last % COMPACT_EVERY else rows).drop("batch_id")
+class Upserts(ChangeLog):
+    """A change log of rows like those of `totals`, in which the newest row of each key counts."""
 
-    return LiveTable(start(totals, folder, upsert, every, "update"), read)
+    def __init__(self, totals: DataFrame, keys: Sequence[str], path: str):
+        schema = totals.selectExpr("*", "0L AS batch_id").schema
+        folders = NumberedFolders(totals.sparkSession, path, schema)
+        super().__init__(folders, lambda rows: first_per_key(rows, keys, ["batch_id DESC"]))
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        super().write(changes.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("batch_id")
+
+
+def upsert_from(
+    totals: DataFrame, keys: Sequence[str], folder: str, every: str | None
+) -> LiveTable:
+    """Keep a large streaming aggregate as a table with one row per key."""
+    table = Upserts(totals, keys, f"{folder}/table")
+    return LiveTable(start(totals, folder, table.write, every, "update"), table.read)
 
 
 def _store_state_rows(folders: NumberedFolders, batch_id: int, rows: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Each stream gets its input in several deliveries, with restarts and a replayed micro-batch."""
 
 import os
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -13,13 +15,13 @@ from ordermill.operators.marts import wide_facts
 from ordermill.plans import load
 from ordermill.queries.streams import stream_state_month_mart
 from ordermill.queries.workspace import new_warehouse
-from ordermill.schema import CUSTOMERS, PLACES, STAGING
-from ordermill.session import DEFAULT_SQL_SETTINGS
+from ordermill.schema import CUSTOMERS, FACTS, LANDING_FILES_DDL, PLACES, RAW_LINES_DDL, STAGING
 from ordermill.sources.tables import DataFolder
 from ordermill.storage import NumberedFolders
 from ordermill.streaming import loads, marts, quality, sinks
 from ordermill.warehouse import Warehouse
-from tests.builders import csv_file, raw_line, write_files, zip_file
+from tests.builders import arrow_table, csv_file, file_rows, frame, raw_line, write_files, zip_file
+from tests.plans import plans_run, session_with
 from tests.support import assert_matches_sql, assert_same_rows
 
 # Each stream, and for a stream of facts the dimension that it needs.
@@ -32,14 +34,6 @@ STREAMS = {
 }
 
 
-@pytest.fixture
-def session(spark):
-    tuned = spark.newSession()
-    for key, value in DEFAULT_SQL_SETTINGS.items():
-        tuned.conf.set(key, value)
-    return tuned
-
-
 def stop_after(monkeypatch, owner, method, start, when=lambda *_: True):
     """Run a stream that fails once `method` has done its write, before the batch is committed."""
     original = getattr(owner, method)
@@ -66,13 +60,13 @@ def deliver(rows, folder: Path, number: int):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_final_table_equals_the_batch_result(
-    session, awkward_folder, tmp_path, monkeypatch, name
+    spark, awkward_folder, tmp_path, monkeypatch, name
 ):
     def start():
-        feed, folder = DataFolder(session, str(tmp_path)), str(tmp_path / "stream")
+        feed, folder = DataFolder(spark, str(tmp_path)), str(tmp_path / "stream")
         if dimension is None:
             return keep(feed.raw_line_stream(), folder)
-        return keep(feed.fact_stream(), DataFolder(session, awkward_folder).read(dimension), folder)
+        return keep(feed.fact_stream(), DataFolder(spark, awkward_folder).read(dimension), folder)
 
     monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     keep, dimension = STREAMS[name]
@@ -86,6 +80,7 @@ def test_the_final_table_equals_the_batch_result(
         assert not result.isEmpty()
     assert_matches_sql(result, name, awkward_folder)
     assert_matches_sql(start().finish(), name, awkward_folder)
+    assert "RocksDB" in (tmp_path / "stream" / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_arriving_batches_load_like_separate_runs(
@@ -143,3 +138,60 @@ def test_too_many_places_to_broadcast_give_the_same_mart(spark, awkward_folder,
     monkeypatch.setattr(marts, "MAX_BROADCAST_PLACES", 0)
     mart = stream_state_month_mart(spark, awkward_folder)
     assert_matches_sql(mart, "stream_state_month_mart", awkward_folder)
+
+
+def one_by_one(spark, tmp_path, table, ddl, deliveries):
+    """A stream with one micro-batch for each of the deliveries."""
+    for number, rows in enumerate(deliveries):
+        deliver(arrow_table(table, rows), tmp_path / "feed", number)
+        os.utime(tmp_path / "feed" / f"delivery-{number}.parquet", (number, number))
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    reader = session.readStream.schema(ddl).option("maxFilesPerTrigger", 1)
+    return reader.parquet(str(tmp_path / "feed"))
+
+
+def scans_of_history(plans):
+    """How many of the plans read more than one of a stream's numbered folders at once."""
+    return sum(bool(re.search(r"Location: .*/stream/.* entries\]", plan)) for plan in plans)
+
+
+def test_ingesting_a_file_reads_no_earlier_ones(spark, tmp_path):
+    deliveries = [file_rows({f"{n}.csv": csv_file(raw_line(0))}) for n in range(10)]
+    files = one_by_one(spark, tmp_path, "landing_files", LANDING_FILES_DDL, deliveries)
+    with plans_run(spark) as plans:
+        loads.ingest_files(files, str(tmp_path / "stream")).finish()
+    assert scans_of_history(plans) == 0
+    merged = loads.ingested_lines(spark, str(tmp_path / "stream")).orderBy("ingest_ord").collect()
+    assert [(row.ingest_ord, row.batch_seq) for row in merged] == [(n, n) for n in range(10)]
+
+
+def test_the_report_looks_back_only_when_a_key_is_overtaken_again(spark, tmp_path):
+    deliveries = [[raw_line(100 + n, order_id=f"O{n}", source_file=f"{n}")] for n in range(10)]
+    deliveries[4].append(raw_line(50, order_id="O0", source_file="4"))
+    deliveries[8].append(raw_line(10, order_id="O0", source_file="8"))
+    deliveries[9].append(raw_line(20, order_id="O0", source_file="9"))
+    lines = one_by_one(spark, tmp_path, "order_lines_raw", RAW_LINES_DDL, deliveries)
+    with plans_run(spark) as plans:
+        report = quality.quality_by_file(lines, str(tmp_path / "stream")).finish()
+    assert scans_of_history(plans) == 1
+    expected = {f"{n}": (1, 1, 0, 0) for n in range(10)}
+    expected |= {"0": (1, 0, 1, 0), "4": (2, 1, 1, 0), "8": (2, 2, 0, 0), "9": (2, 1, 1, 0)}
+    assert {row[0]: row[1:] for row in report.collect()} == expected
+
+
+def test_all_totals_are_read_again_only_when_the_shortlist_runs_out(spark, tmp_path, monkeypatch):
+    def sales(amounts):
+        return [{"customer_sk": key, "sales": Decimal(amount)} for key, amount in amounts.items()]
+
+    monkeypatch.setattr(marts, "SHORTLIST_RANKS", 12)
+    members = [{"customer_sk": key, "customer_id": f"C{key % 30}"} for key in range(31)]
+    deliveries = [sales({key: 100 + key for key in range(30)}), sales({30: 900})]
+    deliveries += [sales({key: 1}) for key in range(1, 7)]
+    deliveries += [sales({29: -50, 28: -50}), sales({27: -50})]
+    facts = one_by_one(spark, tmp_path, "fact_sales_order", FACTS.ddl, deliveries)
+    customers = frame(facts.sparkSession, "dim_customer", members)
+    with plans_run(spark) as plans:
+        best = marts.best_customers_mart(facts, customers, str(tmp_path / "stream")).finish()
+    assert scans_of_history(plans) == 1
+    ranking = [(row.customer_id, row.total_sales) for row in best.sort("rank_in_segment").collect()]
+    assert ranking == [("C0", 1000), *((f"C{key}", 100 + key) for key in range(26, 17, -1))]

@@ -1,8 +1,8 @@
 """From raw chat transcripts to turns with roles, and from turns to one canonical format.
 
-A marker alone doesn't settle a line: "Note:" is no speaker, "Alice:" is no role, and some turns have
-no marker at all. So a hidden Markov model weighs each line's features against the order in which
-turns tend to come, and Viterbi's algorithm finds the likeliest state of all lines together.
+A marker alone doesn't settle a line: "Note:" is no speaker, "Alice:" is no role, and some turns
+have no marker at all. So a hidden Markov model weighs each line's features against the order in
+which turns tend to come, and Viterbi's algorithm finds the likeliest state of all lines together.
 """
 
 from collections import Counter, defaultdict
@@ -20,31 +20,44 @@ from ordermill.llm.frames import boxed, unboxed
 from ordermill.llm.transcript_lines import ROLE_NAMES, Line, read_lines
 
 # A line is before the first turn, opens a turn with a marker or without one, or continues a turn.
-STATES = [("preamble", None)] + [(k, role) for role in ROLE_NAMES for k in ("marked", "bare", "body")]
+STATES = [
+    ("preamble", None),
+    *((kind, role) for role in ROLE_NAMES for kind in ("marked", "bare", "body")),
+]
 
 _TRANSITION = -1
-_SMOOTHING = 0.1
+
+# How many lines' worth of the overall shares each state starts out with.
+_SMOOTHING = 2
+
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 _PARSED = pa.struct({"preamble": pa.string(), "turns": pa.list_(_TURN)})
 
 
 class TranscriptModel:
-    """Log probabilities from rows of feature, value, state and count. Features are independent."""
+    """Log probabilities from rows of feature, value, state and count. Features are independent.
+
+    A state that no example had is never chosen, so without examples every line is preamble.
+    """
 
     def __init__(self, counts: Iterable[tuple[int, str, int, int]]):
         seen = defaultdict(lambda: defaultdict(lambda: np.zeros(len(STATES))))
         for feature, value, state, count in counts:
             seen[feature][value][state] += count
+        followers = seen.pop(_TRANSITION, None) or seen.default_factory()
+        steps = np.array([followers[str(state)] for state in range(len(STATES))])
         # A transcript starts as if a line of preamble had come before.
-        followers = seen[_TRANSITION]
-        steps = np.array([followers[str(state)] for state in range(len(STATES))]) + _SMOOTHING
-        possible = [[k in ("marked", "bare") or r == role for k, r in STATES] for _, role in STATES]
-        self.transitions = np.where(possible, np.log(steps / steps.sum(axis=1)[:, None]), -np.inf)
+        steps[0, 0] += 1
+        steps += _SMOOTHING * steps.sum(axis=0) / steps.sum()
+        steps *= [[k in ("marked", "bare") or r == role for k, r in STATES] for _, role in STATES]
+        with np.errstate(divide="ignore"):
+            self.transitions = np.log(steps / np.maximum(steps.sum(axis=1, keepdims=True), 1))
         self.emissions = {}
-        for feature in seen.keys() - {_TRANSITION}:
-            total = sum(seen[feature].values()) + _SMOOTHING * len(seen[feature])
-            for value, count in seen[feature].items():
-                self.emissions[feature, value] = np.log((count + _SMOOTHING) / total)
+        for feature, values in seen.items():
+            total = sum(values.values())
+            for value, count in values.items():
+                overall = _SMOOTHING * count.sum() / total.sum()
+                self.emissions[feature, value] = np.log((count + overall) / (total + _SMOOTHING))
 
     def scores(self, lines: list[Line]) -> np.ndarray:
         """Per line and state, the log probability of its features. An unseen value says nothing."""
@@ -80,10 +93,10 @@ class TranscriptModel:
 
 
 def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
-    """Count over all rows of a `transcript` and its `openings`, structs of `line`, `role`, `marked`.
+    """Count over all rows of a `transcript` and its `openings`: each a `line`, `role`, `marked`.
 
-    Lines count from 0. A row with null openings or an unknown role teaches nothing. Each task sends,
-    and the model holds, one count per state and feature value.
+    Lines count from 0. A row with null openings or an unknown role teaches nothing. Each task
+    sends, and the model holds, one count per state and feature value.
     """
 
     def count(batches: Batches) -> Batches:
@@ -98,8 +111,8 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
             columns = [*map(list, zip(*counts, strict=True)), list(counts.values())]
             yield pa.record_batch(columns, ["feature", "value", "state", "n"])
 
-    known = is_one_of("opening.role", ROLE_NAMES)
-    usable = labelled.select("transcript", "openings").where(f"forall(openings, opening -> {known})")
+    known = is_one_of("one.role", ROLE_NAMES)
+    usable = labelled.select("transcript", "openings").where(f"forall(openings, one -> {known})")
     counts = usable.mapInArrow(count, "feature bigint, value string, state bigint, n bigint")
     return TranscriptModel(counts.groupBy("feature", "value", "state").sum("n").collect())
 
@@ -139,6 +152,7 @@ def render_turns(
     content = "coalesce(turn.text, '')"
     for mark in (opening, closing):
         content = f"replace({content}, {literal(mark)}, {literal(f'{mark[0]} {mark[1:]}')})"
-    parts = literal(opening), "nvl(turn.role, 'unknown')", r"'\n'", content, literal(closing), r"'\n'"
+    role, line_break = "coalesce(turn.role, 'unknown')", literal("\n")
+    parts = literal(opening), role, line_break, content, literal(closing), line_break
     rendered = f"array_join(transform(row.turns, turn -> concat({', '.join(parts)})), '')"
     return unboxed(boxed(conversations), text=f"coalesce({rendered}, '')")

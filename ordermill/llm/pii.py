@@ -1,11 +1,12 @@
 """Replacing personal data by pseudonyms of the same format, with built-in functions only.
 
 A value is first validated, by its check digits, its ranges or the calendar, and then permuted among
-the valid values of its kind. Equal values so get equal pseudonyms in every document, without a shuffle
-or a table of values, and only the holder of the secret can undo it. A permutation may map a value to
-itself, with a chance of one in the number of values of that format.
+the valid values of its kind. Equal values so get equal pseudonyms in every document, without a
+shuffle or a table of values, and only the holder of the secret can undo it. A permutation may map a
+value to itself, with a chance of one in the number of values of that format.
 
-Keys derived from the secret are part of the query plan, so guard plans and event logs like the secret.
+Keys derived from the secret are part of the query plan, so guard plans and event logs like the
+secret.
 """
 
 from collections.abc import Callable, Collection
@@ -21,6 +22,8 @@ from ordermill.llm.frames import boxed, let, with_text
 # The days from 1900-01-01 to 2100-01-01 are 150 times 487.
 _FIRST_DAY, _DAY_RADICES = "DATE '1900-01-01'", (150, 487)
 
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+
 # A date is read in the first of these formats that fits.
 _DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
@@ -102,7 +105,7 @@ def _date(cipher: Feistel) -> str:
 
 def _email(cipher: Feistel) -> str:
     """Only the top-level domain stays. Case is kept and plays no part."""
-    alphabets = (digits, ascii_lowercase, ascii_uppercase)
+    alphabets = (digits, ascii_lowercase, ascii_uppercase, _ACCENTED, _ACCENTED.upper())
     rest = cipher.permute_characters("left(value, length(value) - length(top))", alphabets, "email")
     return let("top", "substring_index(value, '.', -1)", f"{rest} || top")
 
@@ -120,7 +123,9 @@ class Kind(NamedTuple):
 
 
 KINDS = {
-    "email": Kind(r"\w[\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": Kind(
+        r"[\w\p{L}][\w\p{L}.%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email
+    ),
     "access_token": Kind(r"[0-9a-fA-F]{32,128}+", _access_token),
     "iban": Kind(
         r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}| [0-9A-Z]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban
@@ -142,7 +147,8 @@ def pseudonymize(
 ) -> DataFrame:
     """The documents with pseudonyms in `text`; with `counts`, also their number as `n_replaced`.
 
-    Whatever fails validation stays, as does all other text. A null text stays null, with 0 replaced.
+    Whatever fails validation stays, as does all other text. A null text stays null, with 0
+    replaced.
     """
     return _rewrite(docs, Feistel(secret), kinds, counts)
 

@@ -2,12 +2,14 @@
 
 Each unit vector x is rounded to `scale * code` with a known error e = ‖x - scale * code‖. By the
 Cauchy-Schwarz inequality, the rounded product of x and y is within e_x + e_y + e_x * e_y of their
-cosine, so a pair whose product falls short of the threshold by more than that is ruled out for sure.
+cosine, so a pair whose product falls short of the threshold by more than that is ruled out for
+sure.
 
 Distinct vectors are dealt into blocks, and each two blocks form a tile. Only codes travel to the
-tiles, which name the vectors that may have a partner there. Only those then travel in full precision.
-A tile returns link counts and a spanning forest, never its pairs. The products grow with the square
-of the number of distinct vectors, as for any exact search, but no task's share of them does.
+tiles, which name the vectors that may have a partner there. Only those then travel in full
+precision. A tile returns link counts and a spanning forest, never its pairs. The products grow with
+the square of the number of distinct vectors, as for any exact search, but no task's share of them
+does.
 """
 
 import math
@@ -41,7 +43,8 @@ def near_duplicate_vectors(
 
     Vectors of the same length link if their cosine, in double precision, reaches `threshold`. One
     that is null, empty or zero, holds a null or non-finite number, or has no id, links with nothing
-    and is kept. Repeated rows link with each other, and rows that share an id share their component.
+    and is kept. Repeated rows link with each other, and rows that share an id share their
+    component.
     """
     usable = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
@@ -94,7 +97,7 @@ def _quantized(distinct: DataFrame) -> DataFrame:
 
 
 def _links(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Per tile and linked vector: how many rows it `reached` there, and its `parent` in the forest."""
+    """Per tile and linked vector: how many rows it `reached` there, and its `parent` there."""
     n_vectors, n_values = distinct.selectExpr("count(*)", "nvl(sum(dims), 0)").first()
     n_blocks = math.ceil(max(n_vectors / block_size, n_values / _MAX_BLOCK_VALUES, 1))
     dealt = distinct.selectExpr("*", f"int(pmod(xxhash64(digest), {n_blocks})) AS block")

@@ -1,8 +1,9 @@
 """A keyed permutation of numbers of any format, as a SQL expression.
 
 A value is an array of digits, each with its own radix. It passes through an alternating Feistel
-network: each pass adds to every other digit a keyed hash of the digits in between, modulo its radix.
-Those stay as they are during the pass, so subtracting undoes it, and the whole is a permutation.
+network: each pass adds to every other digit a keyed hash of the digits in between, modulo its
+radix. Those stay as they are during the pass, so subtracting undoes it, and the whole is a
+permutation.
 """
 
 import hashlib

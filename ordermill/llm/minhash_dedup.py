@@ -4,7 +4,7 @@
 2. SuperMinHash signatures are cut into bands. Documents that agree on a band share a bucket, and
    the buckets that have the same first document make up its *pool*.
 3. Each pool is verified on the full sets, in blocks of bounded size that also hold that document.
-   A block gives a spanning forest of its links, never the pairs. This settles all pools of one block.
+   A block gives a spanning forest of its links, never the pairs. That settles a small pool.
 4. In a larger pool, members of different components are still to be compared. Only those that share
    enough shingles with other components can have such a link; they are compared block by block.
 5. Union-find joins the links into components.
@@ -37,7 +37,7 @@ _COLUMNS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """`miss_chance` is that of a pair right at the threshold; more similar pairs are safer still."""
+    """`miss_chance` is that of a pair right at the threshold; closer pairs are safer still."""
 
     shingle_words: int = 5
     min_percent: int = 80
@@ -157,9 +157,10 @@ def _unsettled(
 ) -> DataFrame:
     """The members, with their `component`, of whose shingles enough occur in other components."""
     labelled = members.join(linked.toDF("doc_id", "parent"), "doc_id", "left")
-    labelled = materialize(labelled.selectExpr(*members.columns, "nvl(parent, doc_id) AS component"))
+    component = "coalesce(parent, doc_id) AS component"
+    labelled = materialize(labelled.selectExpr(*members.columns, component))
     documents = sets.join(labelled.select("doc_id", "component").distinct(), "doc_id")
-    shingles = documents.selectExpr("doc_id", "component", "n_shingles", "explode(shingles) AS item")
+    shingles = documents.selectExpr("* EXCEPT (shingles)", "explode(shingles) AS item")
     crossing = "min(component) < max(component)"
     shared = with_group_values(shingles, ["item"], {}, ["doc_id"], crossing)
     counted = shared.groupBy("doc_id", "n_shingles").count()

@@ -21,8 +21,8 @@ _SLOT_COLUMNS = ["length", "first_rank", "times", "first_sequence", "offset"]
 def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     """From `doc_id` and packed `ids`: per piece `doc_id`, `piece`, `start`, `length` and `ids`.
 
-    A document that fits is one piece. A longer one gives full pieces after a first, possibly shorter
-    one. A document with null or no ids gives none.
+    A document that fits is one piece. A longer one gives full pieces after a first, possibly
+    shorter one. A document with null or no ids gives none.
     """
     first_length = f"(n_ids - 1) % {capacity} + 1"
     start = f"IF(piece = 0, 0, {first_length} + (piece - 1) * {capacity})"
@@ -37,7 +37,7 @@ def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` (from 0) and `offset` (gapless from 0) to rows of `doc_id`, `piece`, `length`.
+    """Add `sequence_id` and `offset`, both gapless from 0, to rows of `doc_id`, `piece`, `length`.
 
     Repeated rows and rows without an id each get their own place, and ties go by id and piece. A
     row whose length is null or not positive gets nulls; one beyond `capacity` raises ValueError.
@@ -58,7 +58,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From packed pieces with their `ids`: `sequence_id`, its `ids`, and `doc_ids` with `offsets`."""
+    """From placed pieces with `ids`: each `sequence_id`, its `ids`, `doc_ids` and `offsets`."""
     pieces = named(pieces="sort_array(collect_list(struct(offset, doc_id, ids)))")
     sequences = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(*pieces)
     return sequences.selectExpr(
@@ -83,7 +83,7 @@ def _slots(plan: Plan) -> pd.DataFrame:
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is numbered in parts, by many tasks."""
+    """Number the pieces of each length from 0. Many tasks share a common length."""
     parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256)
     salted = rows.selectExpr("*", f"pmod(xxhash64(row.doc_id, row.piece), {parts}) AS part")
     earlier = "sum(count) OVER (PARTITION BY length ORDER BY part) - count AS earlier"

@@ -131,4 +131,4 @@ def best_fit(histogram: np.ndarray) -> Plan:
             put(room, pattern, times - filled)
             put(room - each * length, pattern + (length,) * each, filled)
             waiting -= each * filled
-    return Plan({pattern: times for group in groups.values() for pattern, times in group if pattern})
+    return Plan(dict(entry for group in groups.values() for entry in group if entry[0]))

@@ -71,7 +71,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTINGS)
 
 
 def drop_low_quality(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. Each is judged by its own text."""
+    """The rows that `judge_quality` keeps, with all their columns. Ids needn't be unique."""
     identity = _identity(settings)
     rejected = judge_quality(docs, settings).where("NOT kept").select(*identity).distinct()
     rows = boxed(docs, **identity)
@@ -79,7 +79,7 @@ def drop_low_quality(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTIN
 
 
 def text_statistics(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per row `doc_id`, `version` (a hash of the text), `peers` and the counts below; no shuffle."""
+    """Per row `doc_id`, `version` (a hash of the text), `peers` and the counts below."""
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
@@ -108,14 +108,16 @@ def _words_in_repeated_windows(word_hashes: str) -> str:
     windows, span = word_hashes, 1
     while span < _WINDOW_WORDS:
         doubled = "(later, at) -> xxhash64(grams[at], later)"
-        windows = let("grams", windows, f"transform(slice(grams, {span + 1}, size(grams)), {doubled})")
+        second_halves = f"slice(grams, {span + 1}, size(grams))"
+        windows = let("grams", windows, f"transform({second_halves}, {doubled})")
         span *= 2
     in_order = "sort_array(transform(windows, (hash, at) -> struct(hash AS hash, at AS at)))"
     has_twin = "(one, at) -> one.hash IN (get(sorted, at - 1).hash, get(sorted, at + 1).hash)"
     starts = let("sorted", in_order, f"sort_array(filter(sorted, {has_twin}).at)")
     new_words = f"(start, at) -> least({_WINDOW_WORDS}, get(starts, at + 1) - start)"
-    covered = let("starts", starts, f"aggregate(transform(starts, {new_words}), 0, (a, b) -> a + b)")
-    return let("windows", windows, f"IF(size(array_distinct(windows)) < size(windows), {covered}, 0)")
+    covered = f"aggregate(transform(starts, {new_words}), 0, (total, more) -> total + more)"
+    any_twins = "size(array_distinct(windows)) < size(windows)"
+    return let("windows", windows, f"IF({any_twins}, {let('starts', starts, covered)}, 0)")
 
 
 def _peer_models(

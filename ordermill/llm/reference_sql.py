@@ -2,7 +2,7 @@
 
 _WORDS = r"'[^\x20\x09-\x0D]+'"
 
-# From `nodes(id)` and `links(id, other)` in both directions: `reach(id, other)`, all that is linked.
+# From `nodes(id)` and `links(id, other)` in both directions: all that each id reaches.
 _REACH = """
 reach(id, other) AS (
     SELECT id, id FROM nodes
@@ -39,7 +39,8 @@ WITH RECURSIVE nodes AS (
     SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings
 ), usable AS MATERIALIZED (
     FROM nodes
-    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector) AND len([x FOR x IN vector IF x != 0])
+    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector)
+      AND len([x FOR x IN vector IF x != 0])
 ), links AS MATERIALIZED (
     SELECT a.id, b.id AS other
     FROM usable a JOIN usable b ON a.id != b.id

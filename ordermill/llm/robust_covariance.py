@@ -54,7 +54,7 @@ class RobustCovariance:
         self.widening = support / chi_square_share(edge, self.size + 2)
 
     def fit(self, points: DataFrame, key: str) -> DataFrame:
-        """Per `key` the `centre`, the `precision` matrix row by row, and its inverse's `log_det`."""
+        """Per `key` the `centre`, the `precision` matrix by rows, and the `log_det` reached."""
         models = materialize(self._starts(points, key))
         for _ in range(_MAX_STEPS):
             models = materialize(self._concentrate(points, models, key))
@@ -112,7 +112,7 @@ class RobustCovariance:
         )
 
     def _inverted(self, estimates: DataFrame, key: str, **more: str) -> DataFrame:
-        """Sweeping all pivots of a matrix leaves its negated inverse; they multiply to its determinant."""
+        """Sweeping all pivots leaves the negated inverse, and they multiply to the determinant."""
         p = self.size
         row, column, pivot = f"int(at DIV {p})", f"at % {p}", f"m.cells[k * {p + 1}]"
         cell = f"""CASE WHEN at = k * {p + 1} THEN -1 / cell

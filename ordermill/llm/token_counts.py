@@ -1,11 +1,12 @@
 """The exact token count of every prefix of a text, by dynamic programming over prefixes.
 
-A token sequence is the BPE encoding of its bytes exactly if each two neighbours, encoded alone, stay
-apart. So the last token of a prefix is the one token ending there that stays apart from the last
-token of what precedes it, and the prefix has one token more than that shorter prefix.
+A token sequence is the BPE encoding of its bytes exactly if each two neighbours, encoded alone,
+stay apart. So the last token of a prefix is the one token ending there that stays apart from the
+last token of what precedes it, and the prefix has one token more than that shorter prefix.
 
 Token offsets can't give these counts: a text cut inside a word encodes differently, and may even
-have more tokens than a longer one. With the counts stored, truncation and budgets are array lookups.
+have more tokens than a longer one. With the counts stored, truncation and budgets are array
+lookups.
 """
 
 import json
@@ -86,7 +87,7 @@ class MergeTable:
         self.origins = dict.fromkeys(byte_characters(), (-1, "", ""))
         for rank, merge in enumerate(merges):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if left in self.origins and right in self.origins and self.stay_apart(left, right, rank):
+            if {left, right} <= self.origins.keys() and self.stay_apart(left, right, rank):
                 self.ranks[left, right] = rank
                 self.origins[left + right] = (rank, left, right)
 

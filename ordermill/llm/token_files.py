@@ -118,7 +118,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
 
 def id_counts(tokens: DataFrame) -> np.ndarray:
-    """How often each id occurs. Each task sends, and the result holds, one count per distinct id."""
+    """How often each id occurs. Each task sends only one count per distinct id."""
 
     def count(batches: Batches) -> Batches:
         total = np.zeros(0, np.int64)

@@ -63,7 +63,8 @@ def is_plain_byte_level(definition: dict) -> bool:
     added = definition["added_tokens"]
     contents = Ragged.from_bytes(pa.array([token["content"] for token in added], pa.string()))
     return (
-        (definition["normalizer"], splitter.get("type"), model["type"]) == (None, "ByteLevel", "BPE")
+        (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and not definition["normalizer"]
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
@@ -194,7 +195,7 @@ class Encoder:
 
 
 def packed_ids(docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = None) -> DataFrame:
-    """`doc_id` and `ids`: the packed ids of the whole text, followed by `end_id` if one is given."""
+    """`doc_id` and `ids`: the packed ids of the whole text, followed by any `end_id`."""
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: Encoder(tokenizer_json))
 

@@ -35,10 +35,10 @@ class Line(NamedTuple):
 
 
 def read_lines(transcript: str) -> list[Line]:
-    """Each feature has a small, fixed set of values, so a model's size doesn't depend on the data."""
+    """Each feature has a small, fixed set of values, which bounds the size of a model."""
     texts = re.split(r"\r?\n", transcript) if transcript else []
     fenced = _in_code_blocks(texts)
-    markers = [None if hidden else _MARKER.match(t) for t, hidden in zip(texts, fenced, strict=True)]
+    markers = [None if code else _MARKER.match(t) for t, code in zip(texts, fenced, strict=True)]
     speakers = _speakers(markers)
     after_blank = [not text.strip() for text in ["", *texts]]
     habit = _habit([after_blank[at] for at, s in enumerate(speakers) if at and "usual" in s])

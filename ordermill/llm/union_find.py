@@ -13,7 +13,7 @@ _EDGES_AT_ONCE = 1_000_000
 
 
 class DisjointSets:
-    """Union-find over 0, 1, 2, ... for arrays of links. `roots` holds each set's smallest member."""
+    """Union-find over 0, 1, 2, ... for arrays of links. A set's root is its smallest member."""
 
     def __init__(self, size: int):
         self.roots = np.arange(size)
@@ -36,7 +36,7 @@ def smallest_linked(ids: np.ndarray, sets: DisjointSets) -> np.ndarray:
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """From edges between `node` and `parent`: each `node` with its component's smallest as `parent`.
+    """From edges of `node` and `parent`: each `node` with its component's smallest as `parent`.
 
     That smallest member gets no row. Each pass lets nodes skip to their grandparents, which halves
     every chain, and then unites what meets in a task. The number of edges never grows.

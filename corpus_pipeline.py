@@ -27,8 +27,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occurred earlier. No row goes, even if it is emptied."""
-    return remove_repeats(docs, counts=False)
+    """Cut passages of 50 words or more that occurred earlier. Shorter quotations stay."""
+    return remove_repeats(docs, min_words=50, anchor_words=20, counts=False)
 
 
 def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its ids, its sequence of 2,048 tokens and its offset there."""
+    """Each piece of each document with its ids, and its place in sequences of 2,048 tokens."""
     return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 

@@ -33,11 +33,11 @@ _EXACT_IN_FLOAT32 = 2**24 // 127**2
 _SLACK = 1e-5
 
 _PANEL = 1024
-_MAX_BLOCK_VALUES = 2 << 20
+_MAX_BLOCK_VALUES = 4 << 20
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, block_size: int = 8192
+    vectors: DataFrame, threshold: float = 0.95, block_size: int = 65_536
 ) -> DataFrame:
     """Per row of `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -96,10 +96,17 @@ def _quantized(distinct: DataFrame) -> DataFrame:
     return distinct.mapInArrow(add_codes, schema)
 
 
+def _block_count(distinct: DataFrame, block_size: int, partitions: int) -> int:
+    """Enough blocks to bound their size and give each partition a tile. More would cost copies."""
+    n_vectors, n_values = distinct.selectExpr("count(*)", "nvl(sum(dims), 0)").first()
+    for_spread = min(math.sqrt(2 * partitions), n_vectors / _PANEL)
+    return math.ceil(max(n_vectors / block_size, n_values / _MAX_BLOCK_VALUES, for_spread, 1))
+
+
 def _links(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """Per tile and linked vector: how many rows it `reached` there, and its `parent` there."""
-    n_vectors, n_values = distinct.selectExpr("count(*)", "nvl(sum(dims), 0)").first()
-    n_blocks = math.ceil(max(n_vectors / block_size, n_values / _MAX_BLOCK_VALUES, 1))
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = _block_count(distinct, block_size, partitions)
     dealt = distinct.selectExpr("*", f"int(pmod(xxhash64(digest), {n_blocks})) AS block")
     pair = "other -> struct(least(block, other) AS low, greatest(block, other) AS high)"
     tiles = f"inline(transform(sequence(0, {n_blocks - 1}), {pair}))"
@@ -115,8 +122,7 @@ def _links(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
         return pa.table(columns, ["digest", "first", "reached", "parent"]).filter(reached > 0)
 
     # A tile is little data but much work, so the partitions aren't left to adaptive coalescing.
-    least = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_tile = coded.repartition(max(least, n_blocks), "dims", "low", "high")
+    by_tile = coded.repartition(max(partitions, n_blocks), "dims", "low", "high")
     candidates = by_tile.groupBy("dims", "low", "high").applyInArrow(
         screen, "low int, high int, digest binary"
     )

@@ -23,7 +23,7 @@ from tests.builders import (
     zip_file,
 )
 from tests.plain_readers import read_sources, stored_files
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, sample_folder
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, sample_folder, sheet_text
 
 # Made up for the tests, the unreadable file included.
 DELIVERIES = {
@@ -73,7 +73,9 @@ def test_a_folder_is_loaded_once_however_often_it_is_run(spark, tmp_path, wareho
     written = {"merged", "quarantine", "analysis", "quality_report", "judged", "dropped", "marts"}
     assert written < {path.name for path in run.iterdir()}
 
-    cli.main([*command, "--open-rar"])
+    cli.main([*command, "--open-rar", "--excel"])
+    sheets = [sheet_text(path.read_bytes()) for path in output.glob("runs/*/workbooks/*/*.xlsx")]
+    assert all(text in "".join(sheets) for text in ("Negative sales", "valid_rows", "c.csv"))
     staged = spark.table(warehouse.sql_name(STAGING)).collect()
     assert sorted(row.order_id for row in staged) == ["O1", "O2", "O3"]
 

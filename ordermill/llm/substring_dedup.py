@@ -5,18 +5,19 @@ earlier: in a document with a smaller id, or earlier in the same one.
 
 1. Winnowing (Schleimer et al., SIGMOD 2003) picks in each window the short word sequence with the
    lowest hash as its *anchor*. Equal windows pick the same, and neighbouring windows mostly do.
-2. Joining documents on anchors pairs each occurrence with only the earliest one: a *seed*. Seeds that
-   follow each other in both documents form a chain, so that a long copy is fetched in few pieces.
-3. Each seed is extended in both directions over the words themselves, not their hashes.
-4. The earliest place of an anchor may have other words around it than two later places share. The
-   windows that extension left unmatched therefore seed once more, each as a whole. So none is missed.
-5. Overlapping matches are merged into maximal repeats.
+2. An anchor that recurs within its document is extended right there. If that explains all of its
+   windows, it goes no further, so text that only repeats itself adds nothing to the shuffle.
+3. Joining documents on anchors pairs each occurrence with only the earliest one: a *seed*. Seeds
+   that follow each other in both documents form a chain, so a long copy is fetched in few pieces.
+4. Each seed is extended in both directions over the words of the two documents.
+5. The earliest place of an anchor may have other words around it than two later places share. The
+   windows that extension left unmatched therefore seed once more, each as a whole. None is missed.
+6. Overlapping matches are merged into maximal repeats.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import named
@@ -31,7 +32,7 @@ from ordermill.llm.batches import (
 )
 from ordermill.llm.frames import boxed, let, with_text, working_tables
 from ordermill.llm.words import gram_hashes, split_words, word_hashes, words_sql
-from ordermill.operators.keys import join_null_safe, table_sized
+from ordermill.operators.keys import join_null_safe, table_sized, union_all
 from ordermill.operators.skew import with_group_values, with_salt
 from ordermill.storage import materialize
 
@@ -46,7 +47,7 @@ _IN_DOCUMENT = "PARTITION BY doc_id, version ORDER BY start"
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 20, anchor_words: int = 10, counts: bool = True
+    docs: DataFrame, min_words: int = 20, anchor_words: int = 8, counts: bool = True
 ) -> DataFrame:
     """The documents with repeats cut from `text`; with `counts`, also `n_words` and `n_removed`.
 
@@ -68,8 +69,8 @@ def remove_repeats(
     return with_text(rows, f"IF(repeats IS NULL, row.text, {rest})", **(sizes if counts else {}))
 
 
-def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 10) -> DataFrame:
-    """Per repeated stretch `doc_id`, `version` (a hash of the text), and `start` and `length` in words.
+def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8) -> DataFrame:
+    """Per repeat its `doc_id`, `version` (a hash of the text), and `start` and `length` in words.
 
     The result doesn't depend on `anchor_words`. Shorter anchors are fewer, but more often shared by
     chance.
@@ -79,16 +80,22 @@ def maximal_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 10
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*named(_DOCUMENT), "text")
     with working_tables(docs.sparkSession) as keep:
         anchors = materialize(_anchors(texts, min_words, anchor_words), "zstd")
-        chains = materialize(_chains(_seeds(anchors), min_words))
+        chains = materialize(_chains(_seeds(anchors.where("anchor IS NOT NULL")), min_words))
         segments = _segments(texts, overlap=2 * min_words - anchor_words)
         extended = materialize(_extend(_with_both_sides(chains, segments), min_words), "zstd")
-        matches = extended.where("window IS NULL").drop("window")
-        late_matches = _later_occurrences(extended.where("window IS NOT NULL"), "window", "start")
-        return keep(_merged(matches.union(late_matches.select(matches.columns))))
+        matches = [
+            anchors.where("anchor IS NULL"),
+            extended.where("window IS NULL"),
+            _later_occurrences(extended.where("window IS NOT NULL"), "window", "start"),
+        ]
+        return keep(_merged(union_all(m.select(*_DOCUMENT, "start", "length") for m in matches)))
 
 
 def _anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Each anchor's place `at`, and the words from `start` that its windows cover."""
+    """Each `anchor`, its place `at`, and the `length` words from `start` that its windows cover.
+
+    A row without an anchor is a stretch that repeats earlier words of its own document.
+    """
     choices = min_words - anchor_words + 1
 
     def winnow(batches: Batches) -> Batches:
@@ -98,16 +105,24 @@ def _anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
             windows = ranges(grams.offsets[:-1], np.maximum(words.lengths - min_words + 1, 0))
             if not len(windows):
                 continue
-            picked = windows + sliding_window_view(grams.values, choices).argmin(axis=1)[windows]
+            picked = _lowest_of_next(grams.values, choices)[windows]
             runs = run_starts(picked)
             rows = np.searchsorted(grams.offsets, picked[runs], "right") - 1
+            anchors, places = grams.values[picked[runs]], picked[runs] - grams.offsets[rows]
+            starts = windows[runs] - grams.offsets[rows]
+            stops = starts + np.diff(runs, append=len(windows)) + min_words - 1
+
+            shifts = _distances_to_previous(anchors, rows, places)
+            settled = _repeat_at(shifts, words, rows, starts, stops)
+            goes_on = settled & np.roll(settled, 1) & (starts > 0)
+            first, last = ~goes_on, ~np.roll(goes_on, -1)
             yield pa.record_batch(
                 {
-                    **{key: batch[key].take(rows) for key in _DOCUMENT},
-                    "anchor": grams.values[picked[runs]].view(np.int64),
-                    "at": (picked[runs] - grams.offsets[rows]).astype(np.int32),
-                    "start": (windows[runs] - grams.offsets[rows]).astype(np.int32),
-                    "length": (np.diff(runs, append=len(windows)) + min_words - 1).astype(np.int32),
+                    **{key: batch[key].take(rows[first]) for key in _DOCUMENT},
+                    "anchor": pa.array(anchors[first].view(np.int64), mask=settled[first]),
+                    "at": places[first].astype(np.int32),
+                    "start": starts[first].astype(np.int32),
+                    "length": (stops[last] - starts[first]).astype(np.int32),
                 }
             )
 
@@ -115,6 +130,36 @@ def _anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     return texts.mapInArrow(winnow, schema)
 
 
+def _lowest_of_next(values: np.ndarray, width: int) -> np.ndarray:
+    """From each place, where the lowest of `width` values lies; the first if they tie."""
+    places, span = np.arange(len(values)), 1
+    while step := min(span, width - span):
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values, span = np.minimum(values[step:], values[:-step]), span + step
+    return places
+
+
+def _distances_to_previous(anchors: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many words back each anchor last occurred in its row, or 0 if it didn't."""
+    order = np.argsort(anchors, kind="stable")
+    recurs = (np.diff(anchors[order]) == 0) & (np.diff(rows[order]) == 0)
+    distances = np.zeros_like(places)
+    distances[order[1:]] = np.diff(places[order]) * recurs
+    return distances
+
+
+def _repeat_at(
+    shifts: np.ndarray, words: Ragged, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """Whether each span of a row equals the one that lies `shifts` words before it."""
+    repeats = (shifts > 0) & (shifts <= starts)
+    lengths = (stops - starts)[repeats]
+    own = ranges((words.offsets[rows] + starts)[repeats], lengths)
+    equal = words.values[own] == words.values[own - np.repeat(shifts[repeats], lengths)]
+    repeats[np.flatnonzero(repeats)] = np.logical_and.reduceat(equal, offsets_of(lengths)[:-1])
+    return repeats
+
+
 def _later_occurrences(rows: DataFrame, key: str, position: str) -> DataFrame:
     """All occurrences of each `key` but the first, with the place of that one as `earliest`."""
     place = f"struct(doc_id, version, {position})"
@@ -124,7 +169,9 @@ def _later_occurrences(rows: DataFrame, key: str, position: str) -> DataFrame:
 
 
 def _seeds(anchors: DataFrame) -> DataFrame:
-    return _later_occurrences(anchors, "anchor", "at").selectExpr(
+    """Most anchors occur once. Plain counts weed those out before places are compared."""
+    shared = with_group_values(anchors, ["anchor"], {}, ["doc_id", "at"], "count(*) > 1")
+    return _later_occurrences(materialize(shared), "anchor", "at").selectExpr(
         *_DOCUMENT,
         "at",
         "start",
@@ -185,8 +232,8 @@ def _segments(texts: DataFrame, overlap: int) -> DataFrame:
 
 
 def _passages(words: pa.StringArray, starts: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
-    offsets = pa.array(offsets_of(lengths), pa.int32())
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(ranges(starts, lengths))), " ")
+    offsets, taken = pa.array(offsets_of(lengths), pa.int32()), words.take(ranges(starts, lengths))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, taken), " ")
 
 
 def _with_words(rows: DataFrame, segments: DataFrame, place: list[str], name: str) -> DataFrame:
@@ -255,7 +302,7 @@ def _equal_words(own: pa.ListArray, source: pa.ListArray, lacking: np.ndarray) -
 
 
 def _grow(seeds: np.ndarray, equal: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct spans that the seeds reach, left and right, up to a mismatch or a chain's end."""
+    """The distinct spans that the seeds reach, both ways, up to a mismatch or a chain's end."""
     seeds = seeds[equal[seeds]]
     mismatches = np.concatenate([[-1], np.flatnonzero(~equal), [len(equal)]])
     after, chains = np.searchsorted(mismatches, seeds), np.searchsorted(ends, seeds, "right")

@@ -189,7 +189,7 @@ def _chains(seeds: DataFrame, min_words: int) -> DataFrame:
     goes_on = f"""{track} = lag({track}) OVER ({_IN_DOCUMENT})
         AND start = lag(start + length - {min_words - 1}) OVER ({_IN_DOCUMENT})"""
     firsts = {column: f"min({column})" for column in _SOURCE}
-    return _joined_runs(seeds, goes_on, seeds="sort_array(collect_list(at))", **firsts)
+    return _joined_runs(seeds, goes_on, seeds="sort_array(collect_set(at))", **firsts)
 
 
 def _merged(matches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Each edge leads from a `node` to a smaller `parent`. A component's smallest member gets no row.
     """
     edges = materialize(edges.distinct())
-    while not _are_stars(edges):
+    while not are_stars(edges):
         edges = materialize(_merge_parents(_skip_to_grandparents(edges)))
     return edges
 
@@ -39,7 +39,7 @@ def _merge_parents(edges: DataFrame) -> DataFrame:
     return moved.distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def are_stars(edges: DataFrame) -> bool:
     """Whether every node has one parent and no children."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (member, has_parent)")
     members = ends.groupBy("member").agg(*named(unsettled="bool_or(has_parent) AND count(*) > 1"))

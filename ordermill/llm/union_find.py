@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import named
 from ordermill.llm.batches import Batches
+from ordermill.operators.components import are_stars
 from ordermill.operators.skew import lookup
 from ordermill.storage import materialize
 
@@ -44,7 +45,7 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         gathered = edges.repartition("node").sortWithinPartitions("node")
         edges = materialize(gathered.mapInArrow(_unite, "node bigint, parent bigint"))
-        if _are_stars(edges):
+        if are_stars(edges):
             return edges
         above = edges.groupBy("node").agg(*named(above="min(parent)")).toDF("parent", "above")
         skipped = lookup(edges, above, ["parent"], spread_by=["node"])
@@ -69,10 +70,3 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     sets.union(*numbers.reshape(2, -1))
     parents = ids[sets.roots]
     return pa.record_batch({"node": ids, "parent": parents}).filter(ids != parents)
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has one parent and no children."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (member, has_parent)")
-    members = ends.groupBy("member").agg(*named(unsettled="bool_or(has_parent) AND count(*) > 1"))
-    return members.where("unsettled").count() == 0

@@ -153,7 +153,11 @@ class Warehouse:
         return stored.where("order_id IS NULL").unionByName(matched)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._insert(self._stored_name(table), table, rows)
+        if table in MONTHLY_TABLES:
+            self._insert(self._stored_name(table), table, rows)
+        else:
+            writer = table.conform(rows).write.mode("append").option(*_own_attempt())
+            writer.parquet(*self.locations(table))
         self.spark.catalog.refreshTable(self._stored_name(table))
 
     def replace(
@@ -170,9 +174,11 @@ class Warehouse:
 
     def locations(self, table: Table) -> list[str]:
         """The folders that hold the table now."""
+        if not (versions := self._versions(table).locations()):
+            raise FileNotFoundError(f"{table.name} has not been created under {self.root}")
         if table in MONTHLY_TABLES:
             return [_month_folder(version, month) for month, version in self._months(table).items()]
-        return list(self._versions(table).locations().values())[-1:]
+        return [versions[max(versions)]]
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that later versions replaced. They may expire once no job reads them."""
@@ -242,18 +248,13 @@ class Warehouse:
         )
 
     def _insert(self, name: str, table: Table, rows: DataFrame) -> None:
-        rows = table.conform(rows)
-        if table in MONTHLY_TABLES:
-            # One file per month and bucket, or several where adaptive execution finds it large.
-            bucket = f"pmod(hash(order_id), {self.buckets}) AS bucket"
-            placed = rows.selectExpr("*", MONTH_OF_ORDER, bucket)
-            rows = placed.hint("rebalance", MONTH_KEY, "bucket").drop("bucket")
-        # Hadoop's committer publishes whatever lies under its attempt number. A number of our own
-        # keeps it from picking up the task files of an append that was killed.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        options = f"'mapreduce.job.application.attempt.id' = '{attempt}'"
+        """Write one file per month and bucket, or several where adaptive execution splits it."""
+        bucket = f"pmod(hash(order_id), {self.buckets}) AS bucket"
+        placed = table.conform(rows).selectExpr("*", MONTH_OF_ORDER, bucket)
+        placed = placed.hint("rebalance", MONTH_KEY, "bucket").drop("bucket")
+        option = " = ".join(map(literal, _own_attempt()))
         rows.sparkSession.catalog.refreshTable(name)
-        rows.sparkSession.sql(f"INSERT INTO {name} WITH ({options}) TABLE {{rows}}", rows=rows)
+        rows.sparkSession.sql(f"INSERT INTO {name} WITH ({option}) TABLE {{rows}}", rows=placed)
 
     def _write_version(self, table: Table, rows: DataFrame, months: Collection[int]) -> None:
         def fill(location: str) -> None:
@@ -302,6 +303,8 @@ class Warehouse:
         """Point the catalog at the current folders. New months go to the first version."""
         name, versions = self._stored_name(table), list(self._versions(table).locations().values())
         home = versions[0] if table in MONTHLY_TABLES else versions[-1]
+        if table in MONTHLY_TABLES and any(".parquet" in n for n in list_names(self.spark, home)):
+            raise ValueError(f"{home} has files outside any month; create a new warehouse from it")
         if is_new := not self.spark.catalog.tableExists(name):
             self._declare(name, table, home)
         else:
@@ -327,3 +330,8 @@ class Warehouse:
 
 def _month_folder(version: str, month: int) -> str:
     return f"{version}/{MONTH_KEY}={month}"
+
+
+def _own_attempt() -> tuple[str, str]:
+    """A write option without which Hadoop would also publish the task files of a killed append."""
+    return "mapreduce.job.application.attempt.id", str(random.SystemRandom().randrange(1, 2**31))

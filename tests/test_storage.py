@@ -121,3 +121,10 @@ def test_replacing_months_leaves_the_others_and_frees_the_old_folders(spark, war
     for tables in (warehouse, reopened):
         for rows in (tables.read(STAGING), spark.table(tables.sql_name(STAGING))):
             assert order_ids(rows) == list("adefg")
+
+
+def test_a_table_stored_without_months_is_refused_rather_than_read_as_empty(spark, warehouse):
+    folder = f"{warehouse.root}/{STAGING.layer}/{STAGING.name}"
+    NumberedFolders(spark, folder, STAGING.ddl).write_next(lines(spark, "a"))
+    with pytest.raises(ValueError, match="outside any month"):
+        warehouse.create()

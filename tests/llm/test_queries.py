@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from ordermill.llm import queries, reference_sql
+from ordermill.llm import brute_force_sql, queries
 from tests.llm.corpus import documents, library_ids, odd_rows, prose, unpacked
 from tests.plans import plans_run
 from tests.support import assert_same_rows, run_sql, sample_folder
@@ -27,9 +27,9 @@ QUERIES = [
 ]
 NATIVE_QUERIES = [queries.quality_verdicts, queries.pseudonymized_documents]
 STATED_IN_SQL = {
-    queries.repeated_passages: reference_sql.REPEATED_PASSAGES_SQL,
-    queries.similar_vector_groups: reference_sql.SIMILAR_VECTOR_GROUPS_SQL,
-    queries.similar_document_groups: reference_sql.SIMILAR_DOCUMENT_GROUPS_SQL,
+    queries.repeated_passages: brute_force_sql.REPEATED_PASSAGES_SQL,
+    queries.similar_vector_groups: brute_force_sql.SIMILAR_VECTOR_GROUPS_SQL,
+    queries.similar_document_groups: brute_force_sql.SIMILAR_DOCUMENT_GROUPS_SQL,
 }
 
 

@@ -160,17 +160,18 @@ class PrefixCounter:
 
     def _ordinary_counts(self, text: str) -> list[int]:
         """A prefix splits like the whole text, except at the two kinds of place corrected here."""
-        counts, previous, before_previous = [0], "", 0
+        counts, previous, totals = [0], "", [0]
         for _, (start, stop) in self.splitter.pre_tokenize_str(text):
-            match, before = text[start:stop], counts.pop()
+            match, before = text[start:stop], totals[-1]
             own = [before + n for n in self._match_counts(match)]
+            totals.append(own[-1])
             # White space at the very end stays in one run.
             if previous.isspace() and len(self.splitter.pre_tokenize_str(previous + match[0])) == 1:
                 run = self._match_counts(previous + match[0])
-                own[len(match[0].encode())] = before_previous + run[-1]
+                own[len(match[0].encode())] = totals[-3] + run[-1]
             # Half of a contraction is an apostrophe and a letter.
             if match in ("'re", "'ve", "'ll"):
                 own[2] = before + 2
-            counts += own
-            previous, before_previous = match, before
+            counts += own[1:]
+            previous = match
         return counts

@@ -1,4 +1,5 @@
 import json
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,13 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, texts):
     assert counts == [by_encoding_each_prefix(text) for text in texts]
 
 
+def test_so_does_every_short_mix_of_tricky_pieces(counter):
+    few = ("a", " ", "\n", "\xa0", "'", "l", ".", "<|endoftext|>")
+    texts = list(map("".join, [*product(TRICKY_PIECES, repeat=2), *product(few, repeat=4)]))
+    counts = counter.count(pa.array(texts)).to_lists().to_pylist()
+    assert counts == [by_encoding_each_prefix(text) for text in texts]
+
+
 def test_odd_rows_are_counted_whole(spark):
     counted = prefix_token_counts(documents(spark, odd_rows()), TOKENIZER_FILE)
     assert_same_rows(

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.sql import named
-from ordermill.storage import scratch_scope
+from ordermill.storage import materialize, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_FILE = 100_000
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -42,6 +43,11 @@ def with_text(rows: DataFrame, text: str, **results: str) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def compacted(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Store about `n_rows` rows in few files. In many, a small table looks too big to broadcast."""
+    return materialize(rows.repartition(n_rows // _ROWS_PER_FILE + 1))
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope` for a job whose steps each read the tables that earlier steps wrote.

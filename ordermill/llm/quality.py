@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import named
-from ordermill.llm.frames import boxed, let, unboxed, working_tables
+from ordermill.llm.frames import boxed, compacted, let, unboxed, working_tables
 from ordermill.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from ordermill.llm.words import words_sql
 from ordermill.operators.keys import join_null_safe
@@ -63,7 +63,7 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTINGS)
     with working_tables(docs.sparkSession) as keep:
         measured = materialize(text_statistics(docs, settings).selectExpr("*", failed))
         described = measured.select("*", *features)
-        models = materialize(_peer_models(described.where("NOT base_failed"), estimator, settings))
+        models = _peer_models(described.where("NOT base_failed"), estimator, settings)
         scored = lookup(described, models, ["peers"], ["doc_id", "version"])
         scored = scored.selectExpr(*measured.columns, f"{estimator.squared_distance()} AS distance")
         kept = f"NOT base_failed AND coalesce(distance <= {limit}D, true) AS kept"
@@ -131,6 +131,7 @@ def _peer_models(
     narrowest = named(cohort="slice(peers, 1, max(size(cohort)))")
     chosen = materialize(large.groupBy("peers").agg(*narrowest))
     points = described.selectExpr(*FEATURES, cohorts)
-    needed = materialize(chosen.select("cohort").distinct())
+    needed = compacted(chosen.select("cohort").distinct(), n_groups := chosen.count())
     points = materialize(lookup(points, needed, ["cohort"], list(FEATURES), "left_semi"))
-    return lookup(chosen, estimator.fit(points, "cohort"), ["cohort"], ["peers"])
+    models = lookup(chosen, estimator.fit(points, "cohort"), ["cohort"], ["peers"])
+    return compacted(models, n_groups)

@@ -17,8 +17,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import named
+from ordermill.llm.frames import compacted
 from ordermill.operators.skew import lookup
-from ordermill.storage import materialize
 
 _RINGS_PER_E_FOLD = 16
 _MAX_STEPS = 25
@@ -55,9 +55,10 @@ class RobustCovariance:
 
     def fit(self, points: DataFrame, key: str) -> DataFrame:
         """Per `key` the `centre`, the `precision` matrix by rows, and the `log_det` reached."""
-        models = materialize(self._starts(points, key))
+        n_groups = points.select(key).distinct().count()
+        models = compacted(self._starts(points, key), n_groups)
         for _ in range(_MAX_STEPS):
-            models = materialize(self._concentrate(points, models, key))
+            models = compacted(self._concentrate(points, models, key), n_groups)
             if models.where(f"coalesce(gain > {_SETTLED}, true)").isEmpty():
                 break
         best = named(best="min(struct(log_det, start, centre, precision))")

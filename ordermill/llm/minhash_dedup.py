@@ -88,7 +88,7 @@ def drop_near_duplicates(
     verdicts = groups.groupBy("doc_id").agg(*named(kept="bool_and(kept)", n_rows="count(*)"))
     affected = materialize(verdicts.where("NOT kept OR n_rows > 1"))
     rows = boxed(docs, doc_id="bigint(doc_id)")
-    staying = rows.join(affected, "doc_id", "left_anti")
+    staying = rows.join(table_sized(affected), "doc_id", "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
         firsts = first_per_key(narrowed_to(rows, repeated, ["doc_id"]), ["doc_id"], ["row.text"])
         staying = staying.unionByName(firsts.join(repeated, "doc_id", "left_semi"))

@@ -14,7 +14,7 @@ from ordermill.functions.sql import named
 from ordermill.llm.frames import boxed, compacted, let, unboxed, working_tables
 from ordermill.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from ordermill.llm.words import words_sql
-from ordermill.operators.keys import join_null_safe
+from ordermill.operators.keys import join_null_safe, table_sized
 from ordermill.operators.skew import lookup, with_group_values
 from ordermill.storage import materialize
 
@@ -74,8 +74,8 @@ def drop_low_quality(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTIN
     """The rows that `judge_quality` keeps, with all their columns. Ids needn't be unique."""
     identity = _identity(settings)
     rejected = judge_quality(docs, settings).where("NOT kept").select(*identity).distinct()
-    rows = boxed(docs, **identity)
-    return unboxed(join_null_safe(rows, materialize(rejected), list(identity), "left_anti"))
+    rows, rejected = boxed(docs, **identity), table_sized(materialize(rejected))
+    return unboxed(join_null_safe(rows, rejected, list(identity), "left_anti"))
 
 
 def text_statistics(docs: DataFrame, settings: QualitySettings = DEFAULT_SETTINGS) -> DataFrame:

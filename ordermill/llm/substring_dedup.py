@@ -60,7 +60,7 @@ def remove_repeats(
         n_removed="sum(length)",
     )
     per_document = maximal_repeats(docs, min_words, anchor_words).groupBy(*_DOCUMENT).agg(*spans)
-    rows = boxed(docs, **_DOCUMENT).join(per_document, list(_DOCUMENT), "left")
+    rows = boxed(docs, **_DOCUMENT).join(table_sized(per_document), list(_DOCUMENT), "left")
     between = """zip_with(concat(array(0), repeats.stop), concat(repeats.start, array(size(words))),
         (start, stop) -> slice(words, start + 1, stop - start))"""
     spaced_words = r"regexp_extract_all(row.text, r'\S+\s*', 0)"

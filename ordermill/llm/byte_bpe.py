@@ -60,30 +60,31 @@ def tokenizer_from_ranks(ranks_file: str | Path, pattern: str | None = None) ->
     return tokenizer.to_str()
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, round_trip: bool = False) -> DataFrame:
     """Per row `doc_id`, `ids`, and the character span of each token in `starts` and `ends`.
 
-    Tokens that share a character each cover all of it. A null or empty text has empty arrays. There
-    is no shuffle.
+    Tokens that share a character each cover all of it. A null or empty text has empty arrays. With
+    `round_trip`, the same task decodes the ids again, into `bytes`. There is no shuffle.
     """
     encoder = per_worker(docs.sparkSession, lambda: Encoder(tokenizer_json))
-    token_sizes = _byte_table(tokenizer_json).lengths.astype(np.int32)
+    table = _byte_table(tokenizer_json)
 
     def encode(batches: Batches) -> Batches:
         for batch in chunks(batches, "text"):
             ids = encoder().encode(batch["text"])
-            spans = _character_spans(Ragged.from_bytes(batch["text"]), ids, token_sizes)
+            spans = _character_spans(Ragged.from_bytes(batch["text"]), ids, table.lengths)
             columns = [batch["doc_id"], *(numbers.to_lists() for numbers in (ids, *spans))]
-            yield pa.record_batch(columns, ["doc_id", "ids", "starts", "ends"])
+            rows = pa.record_batch(columns, ["doc_id", "ids", "starts", "ends"])
+            yield rows.append_column("bytes", _decode(rows["ids"], table)) if round_trip else rows
 
-    return texts_of(docs).mapInArrow(encode, _ENCODED)
+    return texts_of(docs).mapInArrow(encode, _ENCODED + (", bytes binary" if round_trip else ""))
 
 
 def decode_ids(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add to rows with any run of `ids` the columns `bytes`, `text` and `pending`.
 
-    If the ids end inside a character, its first bytes are held back from `text` as `pending`, to
-    be put before the next run's bytes. Any other broken character becomes U+FFFD. All three are null
+    If the ids end inside a character, its first bytes are held back from `text` as `pending`, to be
+    put before the next run's bytes. Any other broken character becomes U+FFFD. All three are null
     where `ids` is null or holds a null or an unknown id.
     """
     table = _byte_table(tokenizer_json)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.sql import named
-from ordermill.llm.byte_bpe import decode_ids, encode_texts, tokenizer_from_ranks
+from ordermill.llm.byte_bpe import encode_texts, tokenizer_from_ranks
 from ordermill.llm.embedding_dedup import near_duplicate_vectors
 from ordermill.llm.minhash_dedup import MinHashSettings, near_duplicate_groups
 from ordermill.llm.packing import cut_pieces, pack_pieces
@@ -66,14 +66,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level ids, and of the bytes that they decode to."""
     tokenizer_json = tokenizer_from_ranks(vocabulary_path(RANKS_FILE))
-    encoded = encode_texts(documents(spark, data_dir), tokenizer_json)
-    covered = encoded.selectExpr("doc_id", "ids", "nvl(try_element_at(ends, -1), 0) AS last_offset")
-    return decode_ids(covered, tokenizer_json).selectExpr(
+    return encode_texts(documents(spark, data_dir), tokenizer_json, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
         "sha2(bytes, 256) AS decoded_sha256",
-        "last_offset",
+        "coalesce(try_element_at(ends, -1), 0) AS last_offset",
     )
 
 

@@ -23,7 +23,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = AuditSettings(valid_categories=tuple(args.category or VALID_CATEGORIES))
-    kinds = landing.ALL_KINDS if args.open_rar else landing.MERGED_KINDS
+    kinds = landing.MERGED_KINDS if args.skip_rar else landing.ALL_KINDS
     warehouse = _warehouse(spark, args)
     counts = etl.run_etl(spark, args.landing, args.output, warehouse, settings, kinds, args.excel)
     if counts is None:
@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="load a landing folder and publish the marts")
     run.add_argument("landing", help="the folder of delivered files")
-    run.add_argument("--open-rar", action="store_true", help="also merge members of RAR archives")
+    run.add_argument("--skip-rar", action="store_true", help="leave RAR archives unopened")
     run.add_argument("--excel", action="store_true", help="also export the reports as workbooks")
     run.add_argument("--category", action="append", help="a valid category; may be repeated")
     run.set_defaults(job=_run)

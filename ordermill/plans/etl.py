@@ -23,7 +23,7 @@ def run_etl(
     output: str,
     warehouse: Warehouse | None = None,
     settings: AuditSettings = DEFAULT_SETTINGS,
-    kinds: Collection[str] = landing.MERGED_KINDS,
+    kinds: Collection[str] = landing.ALL_KINDS,
     workbooks: bool = False,
 ) -> DataFrame | None:
     """Merge, audit and clean the delivered files, load them and publish the marts.

@@ -41,7 +41,8 @@ def merge_files(
 ) -> DataFrame:
     """Merge the readable sources into the table `merged`, quarantine the rest, show a preview.
 
-    The report also counts the deliveries of each kind that wasn't to be opened.
+    The report also counts the deliveries of each kind that wasn't to be opened, and the table
+    `unopened_files` all files that were passed over, by ending.
     """
     blocks = materialize(landing.read_blocks(files, kinds))
     seen = union_all([landing.sources(blocks), landing.list_deliveries(files).select("kind")])
@@ -57,6 +58,7 @@ def merge_files(
         lambda: run.write("merged", landing.merged_lines(blocks)),
         lambda: quarantine(blocks, run),
         lambda: run.report("merge", seen.agg(*figures)),
+        lambda: run.write("unopened_files", landing.unopened_by_ending(files, kinds)),
     )
     openings = merged.where(f"record_no <= {PREVIEW_ROWS}").orderBy("ingest_ord")
     openings.limit(PREVIEW_ROWS).select("source_file", *ORDER_COLUMNS).show()

@@ -63,8 +63,12 @@ _BLOCKS = pa.schema(
 )
 
 
+def _has_ending(kinds: Iterable[str]) -> str:
+    return rf"file_path RLIKE r'(?i)\.({'|'.join(kinds)})\z'"
+
+
 def _of_kinds(files: DataFrame, kinds: Iterable[str]) -> DataFrame:
-    return files.where(rf"file_path RLIKE r'(?i)\.({'|'.join(kinds)})\z'")
+    return files.where(_has_ending(kinds))
 
 
 def _kind(name: str) -> str:
@@ -85,6 +89,13 @@ def list_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def unopened_by_ending(files: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """How many files are of none of the `kinds`, per lower-case `ending`; '' if they have none."""
+    ending = r"lower(regexp_extract(file_path, r'\.([^./]*)\z', 1)) AS ending"
+    others = files.where(f"NOT {_has_ending(kinds)}").selectExpr(ending)
+    return others.groupBy("ending").count().withColumnRenamed("count", "file_count")
+
+
 def _open_each(
     files: DataFrame, open_file: Callable[[Source], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:

@@ -3,10 +3,12 @@
 import html
 import io
 import re
+import struct
 import zipfile
 from collections.abc import Iterator
 from datetime import date, timedelta
 from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow.parquet as pq
 
@@ -107,13 +109,34 @@ def unzip(content: bytes) -> dict[str, bytes] | None:
         return None
 
 
-def read_sources(files: dict[str, bytes]) -> Iterator[Source]:
+def unrar(content: bytes) -> dict[str, bytes] | None:
+    """Reads the sample archives only: version 4, with members that aren't compressed."""
+    members, at = {}, 7
+    try:
+        while at < len(content):
+            kind, flags, header_size = struct.unpack_from("<2xBHH", content, at)
+            size = 0
+            if kind == 0x74:
+                size, checksum, name_size = struct.unpack_from("<7xI5xI6xH", content, at)
+                data = content[at + header_size :][:size]
+                if crc32(data) != checksum:
+                    return None
+                if flags & 0xE0 != 0xE0:
+                    members[content[at + 32 :][:name_size].decode().replace("\\", "/")] = data
+            at += max(header_size, 7) + size
+    except struct.error:
+        return None
+    return members
+
+
+def read_sources(files: dict[str, bytes], open_rar: bool = False) -> Iterator[Source]:
     endings = (".csv", ".xlsx")
+    unpackers = {".zip": unzip, ".rar": unrar if open_rar else None}
     for path, content in files.items():
         if path.lower().endswith(endings):
             yield read_source(path, path, content)
-        elif path.lower().endswith(".zip"):
-            members = unzip(content)
+        elif unpack := unpackers.get(path[-4:].lower()):
+            members = unpack(content)
             if members is None:
                 yield Source(path, "", len(content), "bad_archive", [], [])
             for name, data in (members or {}).items():

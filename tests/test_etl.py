@@ -31,6 +31,7 @@ DELIVERIES = {
     "monday/broken.csv": b'Order ID\n"O9',
     "tuesday/b.zip": zip_file(("b.csv", csv_file(raw_line(0, order_id="O2", postal_code="1234")))),
     "tuesday/c.rar": rar4_file(rar4_member(b"c.csv", csv_file(raw_line(0, order_id="O3")))),
+    **dict.fromkeys(("notes.txt", "old.csv.TXT", "v1.2/README"), b"no orders"),
 }
 
 
@@ -45,7 +46,8 @@ def on_all_lines(statement):
 
 def test_the_sample_run_equals_its_steps_in_plain_sql(spark, tmp_path):
     data_dir = sample_folder("sf0.01")
-    records = [r for source in sorted(read_sources(stored_files(data_dir))) for r in source.records]
+    sources = sorted(read_sources(stored_files(data_dir), open_rar=True))
+    records = [record for source in sources for record in source.records]
     merged = [raw_line(at, **{c: r.get(c) for c in ORDER_COLUMNS}) for at, r in enumerate(records)]
     pq.write_table(arrow_table("order_lines_raw", merged), tmp_path / "order_lines_raw.parquet")
     for name in SNAPSHOT_NAMES.values():
@@ -66,14 +68,16 @@ def test_the_sample_run_equals_its_steps_in_plain_sql(spark, tmp_path):
 def test_a_folder_is_loaded_once_however_often_it_is_run(spark, tmp_path, warehouse):
     landing, output = write_files(tmp_path / "landing", DELIVERIES), tmp_path / "output"
     command = ["run", landing, str(output), "--prefix", warehouse.prefix]
-    cli.main(command)
+    cli.main([*command, "--skip-rar"])
     mart = spark.table(warehouse.sql_name(STATE_MONTH_MART)).collect()
     assert mart == [("North", "2024-03", 40.0, 4, 10.0, 2.0, 3.0, 0.075, 1)]
     (run,) = (output / "runs").iterdir()
     written = {"merged", "quarantine", "analysis", "quality_report", "judged", "dropped", "marts"}
     assert written < {path.name for path in run.iterdir()}
+    unopened = spark.read.parquet(str(run / "unopened_files")).collect()
+    assert dict(unopened) == {"rar": 1, "txt": 2, "": 1}
 
-    cli.main([*command, "--open-rar", "--excel"])
+    cli.main([*command, "--excel"])
     sheets = [sheet_text(path.read_bytes()) for path in output.glob("runs/*/workbooks/*/*.xlsx")]
     assert all(text in "".join(sheets) for text in ("Negative sales", "valid_rows", "c.csv"))
     staged = spark.table(warehouse.sql_name(STAGING)).collect()
@@ -99,7 +103,7 @@ def test_a_failed_run_records_its_error_and_can_be_resumed(spark, tmp_path, ware
     assert "OSError: disk full" in error.read_text()
 
     cli.main(["resume", output, "--prefix", warehouse.prefix])
-    assert [row.total_sales for row in target.read(STATE_MONTH_MART).collect()] == [40.0]
+    assert [row.total_sales for row in target.read(STATE_MONTH_MART).collect()] == [50.0]
 
 
 def test_named_queries_can_be_listed_and_saved(spark, tmp_path, awkward_folder, capsys):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ordermill.excel import write_workbooks
-from ordermill.plans import etl, load, publish
+from ordermill.plans import etl, load, maintenance, publish
 from ordermill.queries.catalog import named_queries
 from ordermill.rules import VALID_CATEGORIES, AuditSettings
 from ordermill.session import build_session
@@ -39,6 +39,12 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
         publish.publish_marts(warehouse.star(), warehouse, run).show(truncate=False)
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args).create()
+    with RunFolder(spark, f"{args.output}/runs") as run:
+        maintenance.restate_facts(spark.read.parquet(args.batch), warehouse, run).show()
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ledger = ingest_folder(spark, args.landing, args.output, args.every).finish()
     ledger.groupBy("status", "reason").count().show(truncate=False)
@@ -69,7 +75,12 @@ def _parser() -> argparse.ArgumentParser:
 
     resume = commands.add_parser("resume", help="finish a stopped load and publish the marts")
     resume.set_defaults(job=_resume)
-    for command in (run, resume):
+
+    restate = commands.add_parser("restate", help="carry corrected lines into the fact and marts")
+    restate.add_argument("batch", help="a Parquet folder of cleaned order lines")
+    restate.set_defaults(job=_restate)
+
+    for command in (run, resume, restate):
         command.add_argument("output", help="the folder for the warehouse and the runs' reports")
         command.add_argument("--prefix", default="", help="a prefix for the catalog's databases")
         command.add_argument(

@@ -1,4 +1,4 @@
-"""Turning staged lines into sales facts, and filling in keys that were unknown at the time."""
+"""Turning staged lines into sales facts, and carrying later keys and corrections into them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,21 @@ from ordermill.operators.keys import narrowed_to, table_sized, with_line_key
 from ordermill.operators.outcomes import first_broken, not_null
 from ordermill.operators.skew import lookup
 from ordermill.operators.staging import choose_per_line
-from ordermill.schema import CUSTOMER, FACT_KEY, FACTS, GEOGRAPHY, PRODUCT, Dimension
+from ordermill.schema import (
+    CUSTOMER,
+    DATE_COLUMNS,
+    FACT_KEY,
+    FACTS,
+    GEOGRAPHY,
+    MEASURE_COLUMNS,
+    PRODUCT,
+    Dimension,
+)
 from ordermill.storage import materialize
 from ordermill.warehouse import Star
 
 _LACKS_A_KEY = "customer_sk IS NULL OR geography_sk IS NULL"
+_CORRECTABLE = (*DATE_COLUMNS, *MEASURE_COLUMNS)
 
 
 def _complete_lines(staged: DataFrame) -> DataFrame:
@@ -115,3 +125,32 @@ def apply_key_repairs(facts: DataFrame, repairs: DataFrame) -> DataFrame:
         .withColumns({key: F.coalesce(key, f"new_{key}") for key in keys})
     )
     return facts.where(f"NOT ({_LACKS_A_KEY})").unionByName(mended.select(*facts.columns))
+
+
+def restatements(staged: DataFrame, star: Star) -> DataFrame:
+    """The facts whose complete staged line has other dates or amounts, with that line's values.
+
+    `staged` must hold one row per key, so no key is hot. Only keys and these values are shuffled.
+    """
+    values = f"struct({', '.join(_CORRECTABLE)})"
+    lines = _complete_lines(staged).selectExpr("line_key", f"{values} AS corrected")
+    loaded = _with_business_key(star.facts, star.products)
+    paired = loaded.selectExpr("line_key", *FACT_KEY, f"{values} AS previous").join(
+        table_sized(lines), "line_key"
+    )
+    changed = paired.where("corrected != previous").select(*FACT_KEY, "corrected.*", "previous")
+    return changed.select(
+        *FACT_KEY,
+        *DATE_COLUMNS,
+        *named(delivery_days=DELIVERY_DAYS),
+        *MEASURE_COLUMNS,
+        *named(previous_order_date="previous.order_date", previous_sales="previous.sales"),
+    )
+
+
+def apply_restatements(facts: DataFrame, restated: DataFrame) -> DataFrame:
+    """All facts, with the values of the `restatements`, be they null, in place of their own."""
+    columns = (*_CORRECTABLE, "delivery_days")
+    corrected = restated.selectExpr(*FACT_KEY, f"struct({', '.join(columns)}) AS corrected")
+    chosen = {c: F.expr(f"IF(corrected IS NULL, {c}, corrected.{c})") for c in columns}
+    return facts.join(corrected, list(FACT_KEY), "left").withColumns(chosen).select(*facts.columns)

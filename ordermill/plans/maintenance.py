@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.sql import literal, named
 from ordermill.operators.corrections import classify_corrections, merge_corrections, repeated_keys
-from ordermill.operators.facts import apply_key_repairs, facts_to_repair, key_repairs
+from ordermill.operators.facts import (
+    apply_key_repairs,
+    apply_restatements,
+    facts_to_repair,
+    key_repairs,
+    restatements,
+)
 from ordermill.operators.keys import join_null_safe, union_all
 from ordermill.plans.load import write_rejects
+from ordermill.plans.publish import rebuild_marts
 from ordermill.schema import BASE_TABLES, FACTS, LINE_KEY, STAGING, Table
 from ordermill.storage import RunFolder, materialize
 from ordermill.warehouse import Warehouse, among, months_of
@@ -37,6 +44,22 @@ def upsert_corrections(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -
     return labelled.selectExpr(*STAGING.columns, "coalesce(outcome, 'unchanged') AS action")
 
 
+def restate_facts(batch: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
+    """Merge a batch into staging and carry all corrections on into the fact and the marts.
+
+    No step trusts that an earlier run finished: every fact is compared with its line, and the marts
+    are rebuilt even if none differs. After a stop, just run again. Returns the restated facts.
+    """
+    upsert_corrections(batch, warehouse, run)
+    star = warehouse.star()
+    restated = run.write("restated_facts", restatements(warehouse.read(STAGING), star))
+    days = restated.selectExpr("explode(array(previous_order_date, order_date)) AS order_date")
+    if months := months_of(days):
+        warehouse.replace(FACTS, apply_restatements(star.facts_in(among(months)), restated), months)
+    rebuild_marts(warehouse)
+    return restated
+
+
 def repair_fact_keys(staged: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Fill the null keys of facts whose members have arrived since. Returns the repairs."""
     star = warehouse.star()

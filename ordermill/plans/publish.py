@@ -25,6 +25,12 @@ def rebuild_mart(mart: Table, star: Star, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(mart, _BUILDERS[mart](star))
 
 
+def rebuild_marts(warehouse: Warehouse) -> None:
+    """Bring all marts up to date with the warehouse's own fact and dimensions."""
+    star = warehouse.star()
+    in_parallel(warehouse.spark, *(partial(rebuild_mart, mart, star, warehouse) for mart in MARTS))
+
+
 def publish_marts(star: Star, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Replace all marts, export each as CSV beside a summary, and return that summary."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import constraints, corrections, marts, staging
 from ordermill.operators.keys import narrowed_to, union_all
-from ordermill.plans import etl, load, maintenance
+from ordermill.plans import etl, load, maintenance, publish
 from ordermill.queries.workspace import copy_warehouse, new_run, new_warehouse
 from ordermill.schema import (
     BASE_TABLES,
@@ -140,6 +140,14 @@ def upsert_staged_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry corrected lines through staging into the fact and the marts; list the facts changed."""
+    data, run = DataFolder(spark, data_dir), new_run(spark)
+    warehouse = copy_warehouse(data, run, *BASE_TABLES)
+    publish.rebuild_marts(warehouse)
+    return maintenance.restate_facts(data.incoming_batch(), warehouse, run)
+
+
 def repair_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the null customer and geography keys of facts whose members have arrived since."""
     data, run = DataFolder(spark, data_dir), new_run(spark)

@@ -6,23 +6,42 @@ Every task writes its own rows, in as many workbooks as Excel's row limit calls
 import io
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import date
 from decimal import Decimal
 from itertools import chain, count, islice
 from math import isfinite
+from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from ordermill.functions.sql import named
+from ordermill.sources.workbook import sheet_values
 from ordermill.storage import arrow_uri, exists, write_table
 
 # Excel's own limit, less the header, and a size that keeps a sheet of a wide table within reason.
 ROWS_PER_SHEET = 2**20 - 1
 _CELLS_PER_SHEET = 10_000_000
+# The UTF-16 units that a cell can hold.
+_CELL_UNITS = 2**15 - 1
+
+_PLACES = 6
+_COLUMN_FIGURES = pa.schema(
+    {
+        "column_name": pa.string(),
+        "position": pa.int32(),
+        "row_count": pa.int64(),
+        "filled_count": pa.int64(),
+        "text_length": pa.int64(),
+        "number_total": pa.decimal128(38, _PLACES),
+    }
+)
 
 _OFFICE = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_OFFICE}/spreadsheetml/2006/main"'
@@ -63,6 +82,7 @@ def write_workbooks(
     A task that is run again writes the same files again. The list is kept in `manifest`, and the
     export is complete once that is. Executors reach the folder through PyArrow's file systems.
     A wide table gets fewer than `rows_per_sheet` rows in a workbook, and so more workbooks.
+    Text is never a formula, and is cut to what a cell can hold. Null and '' give empty cells.
     """
     if exists(stored.sparkSession, folder):
         raise FileExistsError(f"{folder} exists already")
@@ -89,6 +109,47 @@ def write_workbooks(
     return write_table(written, f"{folder}/manifest")
 
 
+def describe_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an export back, one workbook in each task, and account for each column's data cells.
+
+    `text_length` counts code points. `number_total` is summed exactly, from cells taken to six
+    decimal places, so it doesn't depend on how the rows were split into workbooks.
+    """
+    uri = arrow_uri(spark, folder)
+
+    def describe_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with files.open_input_file(f"{root}/{name}") as workbook:
+                yield _column_figures(workbook)
+
+    names = spark.read.schema("file_name string").parquet(f"{folder}/manifest")
+    spread = names.repartition(max(names.count(), 1))
+    parts = spread.mapInArrow(describe_each, from_arrow_schema(_COLUMN_FIGURES))
+    counts = {name: f"sum({name})" for name in ("row_count", "filled_count", "text_length")}
+    totals = named(counts, number_total="double(sum(number_total))")
+    return parts.groupBy("column_name", "position").agg(*totals)
+
+
+def _column_figures(workbook: BinaryIO) -> pa.RecordBatch:
+    rows = sheet_values(workbook)
+    header, n_rows = next(rows), 0
+    filled, lengths, totals = Counter(), Counter(), Counter()
+    for cells in rows:
+        n_rows += 1
+        filled.update(cells.keys())
+        for at, value in cells.items():
+            if isinstance(value, str):
+                lengths[at] += len(value)
+            else:
+                totals[at] += round(value.scaleb(_PLACES))
+    figures = [
+        (name, at, n_rows, filled[at], lengths[at], Decimal(f"{totals[at]}E-{_PLACES}"))
+        for at, name in header.items()
+    ]
+    return pa.record_batch(list(zip(*figures, strict=True)), schema=_COLUMN_FIGURES)
+
+
 def _workbook(sheet_name: str, header: list[str], rows: Iterable[Iterable]) -> tuple[bytes, int]:
     """A workbook's bytes and its number of data rows."""
     sheet = f'<sheet name={quoteattr(sheet_name)} sheetId="1" r:id="worksheet"/>'
@@ -107,7 +168,7 @@ def _workbook(sheet_name: str, header: list[str], rows: Iterable[Iterable]) -> t
 
 
 def _cell(value: object) -> str:
-    if value is None:
+    if value is None or value == "":
         return "<c/>"
     if isinstance(value, bool):
         return f'<c t="b"><v>{value:d}</v></c>'
@@ -115,5 +176,13 @@ def _cell(value: object) -> str:
         return f"<c><v>{value}</v></c>"
     if type(value) is date and value >= _FIRST_DAY:
         return f'<c s="1"><v>{(value - _DAY_ZERO).days}</v></c>'
-    text = _NOT_IN_XML.sub(lambda odd: f"_x{ord(odd[0]):04X}_", escape(str(value), {"\r": "&#13;"}))
+    text = escape(_fitted(str(value)), {"\r": "&#13;"})
+    text = _NOT_IN_XML.sub(lambda odd: f"_x{ord(odd[0]):04X}_", text)
     return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+
+
+def _fitted(text: str) -> str:
+    """The leading characters that fit a cell, without half of one that takes two units."""
+    if 2 * len(text) <= _CELL_UNITS:
+        return text
+    return text.encode("utf-16-le")[: 2 * _CELL_UNITS].decode("utf-16-le", "ignore")

@@ -1,11 +1,9 @@
 """The whole run, from delivered files to published marts."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.excel import write_workbooks
 from ordermill.plans import ingest, load, publish, quality
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
 from ordermill.session import in_parallel
@@ -14,8 +12,6 @@ from ordermill.sources.folders import list_folder
 from ordermill.storage import RunFolder, scratch_scope
 from ordermill.warehouse import Warehouse
 
-SPREADSHEET_REPORTS = ("quality_report", "defect_summary", "defect_examples", "dropped")
-
 
 def run_etl(
     spark: SparkSession,
@@ -30,8 +26,8 @@ def run_etl(
 
     `deliveries` is a landing folder or a frame of files. Reports, exports and the error of a failed
     run go to a new folder under `output`/runs; the warehouse defaults to `output`/warehouse. After
-    a stop at any step, just run again. With `workbooks`, the `SPREADSHEET_REPORTS` are also
-    exported for Excel.
+    a stop at any step, just run again. With `workbooks`, the audit's reports and the dropped rows
+    are also exported for Excel.
 
     Returns the marts' row counts, or None if the files held no record and nothing was changed.
     """
@@ -49,15 +45,10 @@ def run_etl(
             lambda: quality.write_audit_reports(analysis, run),
         )
         if workbooks:
-            in_parallel(spark, *(partial(_export, name, run) for name in SPREADSHEET_REPORTS))
+            quality.export_report_workbooks(run)
         return counts
 
 
-def _export(report: str, run: RunFolder) -> None:
-    stored = run.spark.read.parquet(run.location(report))
-    write_workbooks(stored, run.location(f"workbooks/{report}"), report)
-
-
 def load_raw_lines(lines: DataFrame, warehouse: Warehouse, run: RunFolder) -> DataFrame:
     """Clean merged raw lines as one batch, load them and publish the marts.
 

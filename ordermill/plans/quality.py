@@ -1,15 +1,18 @@
 """The audit and cleaning jobs, and the extracts that go with them."""
 
 from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sql import named
+from ordermill.excel import describe_workbooks, write_workbooks
+from ordermill.functions.sql import literal, named
 from ordermill.operators import audit_reports as reports
 from ordermill.operators.audit import audit_lines
 from ordermill.operators.cleaning import clean_lines, judge_lines
+from ordermill.operators.keys import union_all
 from ordermill.operators.ranking import gaps, number_checkpointed
 from ordermill.operators.repeats import REPEAT_FLAGS, flag_repeats
 from ordermill.rules import DEFAULT_SETTINGS, AuditSettings
@@ -17,6 +20,14 @@ from ordermill.schema import ORDER_COLUMNS, MissingColumnsError
 from ordermill.session import in_parallel
 from ordermill.storage import CSV_OPTIONS, RunFolder, checkpoint
 
+# The reports that business readers get as workbooks, and the names of their sheets.
+REPORT_SHEETS = {
+    "defect_summary": "Inconsistencies_Summary",
+    "defect_examples": "Inconsistencies_Examples",
+    "quality_report": "Quality_Report",
+    "dropped": "Dropped_Rows",
+}
+
 _LINES_PER_WRITER = 1_000_000
 
 # Spark numbers its files with five digits. Beyond that their names no longer sort in order.
@@ -123,6 +134,21 @@ def clean(lines: DataFrame, run: RunFolder) -> DataFrame:
     return judged.cleaned
 
 
+def export_report_workbooks(run: RunFolder) -> DataFrame:
+    """Export the audit reports and dropped rows that `run` has stored, each as its own workbooks.
+
+    They are read back for the table `workbook_columns`, which says what each column holds.
+    """
+
+    def export(report: str, sheet: str) -> DataFrame:
+        folder = run.location(f"workbooks/{report}")
+        write_workbooks(run.spark.read.parquet(run.location(report)), folder, sheet)
+        return describe_workbooks(run.spark, folder).select(*named(sheet_name=literal(sheet)), "*")
+
+    exports = (partial(export, *names) for names in REPORT_SHEETS.items())
+    return run.write("workbook_columns", union_all(in_parallel(run.spark, *exports)))
+
+
 def _shuffle_partitions(run: RunFolder) -> int:
     return int(run.spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -83,6 +83,14 @@ def sender_feedback_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_sender_feedback(analysis, new_run(spark))
 
 
+def export_audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the audit's reports and the dropped rows for Excel, accounting for every column."""
+    run = new_run(spark)
+    analysis = quality.audit(_lines(spark, data_dir), run)
+    quality.write_dropped(cleaning.dropped_lines(analysis), run)
+    return quality.export_report_workbooks(run)
+
+
 def quality_trend_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each defect's rate from batch to batch."""
     return reports.defect_trend(_lines(spark, data_dir))

@@ -6,8 +6,9 @@ Workbooks then share the parser, the header rules and the null tokens of the CSV
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from decimal import Decimal
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -37,6 +38,12 @@ def workbook_text(stream: BinaryIO) -> str:
     return "\n".join(lines)
 
 
+def sheet_values(stream: BinaryIO) -> Iterator[dict[int, str | Decimal]]:
+    """For every row, even an empty one, its numbers and texts by column. A day is its number."""
+    with zipfile.ZipFile(stream) as package:
+        yield from _Workbook(package).values()
+
+
 def _shows_a_day(format_code: str) -> bool:
     fields = set(_FORMAT_LITERALS.sub("", format_code.lower()))
     return bool(fields & {"d", "y"}) or ("m" in fields and not fields & {"h", "s"})
@@ -85,14 +92,27 @@ class _Workbook:
 
     def rows(self) -> Iterator[dict[int, str]]:
         """The texts of each row that has any, by column number. An empty text is no text."""
+        return filter(None, self._filled_cells(self._text))
+
+    def values(self) -> Iterator[dict[int, str | Decimal]]:
+        return self._filled_cells(self._number_or_text)
+
+    def _filled_cells(self, read: Callable[[ElementTree.Element], object]) -> Iterator[dict]:
         for row in self._stream(self.sheet, "row"):
             cells, column = {}, 0
             for cell in row.findall(f"{self.namespace}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
-                if text := self._cell_text(cell):
-                    cells[column] = _unescaped(text) if "_x" in text else text
-            if cells:
-                yield cells
+                if (value := read(cell)) != "":
+                    cells[column] = value
+            yield cells
+
+    def _number_or_text(self, cell: ElementTree.Element) -> str | Decimal:
+        stored = cell.get("t", "n") == "n" and cell.findtext(f"{self.namespace}v")
+        return Decimal(stored) if stored else self._text(cell)
+
+    def _text(self, cell: ElementTree.Element) -> str:
+        text = self._cell_text(cell) or ""
+        return _unescaped(text) if "_x" in text else text
 
     def _cell_text(self, cell: ElementTree.Element) -> str | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{self.namespace}v")

@@ -15,6 +15,7 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 ROWS_WHEN_EMPTY = {
     "approx_defect_counts": 10,
     "create_warehouse": 60,
+    "export_audit_workbooks": 62,
     "export_mart_workbooks": 3,
     "warehouse_key_integrity": 8,
 }

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.excel import write_workbooks
+from ordermill.excel import describe_workbooks, write_workbooks
 from ordermill.operators.kpis import kpis_for_slice
 from ordermill.operators.marts import sales_by_state_month
 from ordermill.plans import load, publish
+from ordermill.queries.catalog import expected_sql
 from ordermill.queries.marts import export_data_marts, export_mart_workbooks
+from ordermill.queries.quality import export_audit_workbooks
 from ordermill.queries.workspace import copy_warehouse
 from ordermill.schema import BASE_TABLES, MARTS, STAGING, STATE_MONTH_MART
 from ordermill.sources.tables import DataFolder
@@ -56,6 +58,36 @@ def test_workbooks_read_back_as_written_and_split_at_the_row_limit(spark, tmp_pa
         write_workbooks(table, str(folder), "again")
 
 
+@pytest.mark.parametrize("rows_per_sheet", [2, 100])
+def test_stored_cells_are_counted_alike_however_they_are_split(spark, tmp_path, rows_per_sheet):
+    texts = ["=1+1", " 007\r\n", "", None, "😀" * 20_000, "x" * 40_000]
+    numbers = [Decimal("0.10"), Decimal("0.20"), Decimal(0), None, None, None]
+    table = spark.createDataFrame(zip(texts, numbers, strict=True), "note string, pct decimal(5,2)")
+    write_workbooks(table.coalesce(1), str(tmp_path / "books"), "Notes", rows_per_sheet)
+    assert sorted(describe_workbooks(spark, str(tmp_path / "books")).collect()) == [
+        ("note", 1, 6, 4, 4 + 6 + 16_383 + 32_767, 0.0),
+        ("pct", 2, 6, 3, 0, 0.3),
+    ]
+
+
+def test_audit_workbooks_hold_the_reports(spark, awkward_folder):
+    expected = []
+    for sheet, query in {
+        "Inconsistencies_Summary": "audit_defect_summary",
+        "Inconsistencies_Examples": "audit_defect_examples",
+        "Quality_Report": "audit_quality_report",
+        "Dropped_Rows": "dropped_rows",
+    }.items():
+        report = run_sql(expected_sql(query), awkward_folder)
+        rows = report.fetchall()
+        for at, (name, *_) in enumerate(report.description):
+            filled = [row[at] for row in rows if row[at] not in (None, "")]
+            length = sum(len(value) for value in filled if isinstance(value, str))
+            total = sum(value for value in filled if not isinstance(value, str))
+            expected.append((sheet, name, at + 1, len(rows), len(filled), length, float(total)))
+    assert_same_rows(export_audit_workbooks(spark, awkward_folder), expected)
+
+
 def test_mart_workbooks_hold_all_rows(spark, awkward_folder):
     written = export_mart_workbooks(spark, awkward_folder).groupBy("mart_name").sum("row_count")
     counts = export_data_marts(spark, awkward_folder)

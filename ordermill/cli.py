@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ordermill.excel import write_workbooks
-from ordermill.plans import etl, load, maintenance, publish
+from ordermill.plans import compaction, etl, load, maintenance, publish
 from ordermill.queries.catalog import named_queries
 from ordermill.rules import VALID_CATEGORIES, AuditSettings
 from ordermill.session import build_session
@@ -45,6 +45,11 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
         maintenance.restate_facts(spark.read.parquet(args.batch), warehouse, run).show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    with RunFolder(spark, f"{args.output}/runs") as run:
+        compaction.compact(_warehouse(spark, args).create(), run).show(truncate=False)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ledger = ingest_folder(spark, args.landing, args.output, args.every).finish()
     ledger.groupBy("status", "reason").count().show(truncate=False)
@@ -80,7 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     restate.add_argument("batch", help="a Parquet folder of cleaned order lines")
     restate.set_defaults(job=_restate)
 
-    for command in (run, resume, restate):
+    compact = commands.add_parser("compact", help="consolidate the files of staging and the fact")
+    compact.set_defaults(job=_compact)
+
+    for command in (run, resume, restate, compact):
         command.add_argument("output", help="the folder for the warehouse and the runs' reports")
         command.add_argument("--prefix", default="", help="a prefix for the catalog's databases")
         command.add_argument(

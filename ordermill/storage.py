@@ -1,7 +1,7 @@
 """Where jobs put their output: the cluster's shared folder, run folders and numbered folders.
 
 Every write goes to a new folder, so a job that stops halfway can't damage what earlier runs left
-behind. Nothing is overwritten, and the only thing ever removed is a job's own scratch tables.
+behind. Nothing is overwritten, and a job removes only folders that it made itself.
 """
 
 import json
@@ -58,6 +58,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    files, location = _file_system(spark, path)
+    files.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = _file_system(spark, path)
     return files.exists(location)
@@ -138,8 +143,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     finally:
         _scratch_tables.reset(token)
         for path in made:
-            files, location = _file_system(spark, path)
-            files.delete(location, True)
+            _remove(spark, path)
+
+
+class OwnFolders:
+    """The new folders that a running job has made, which are the only ones that it may clear."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def add(self, path: str) -> None:
+        self._made.append(f"{path}/")
+
+    def release(self, path: str) -> bool:
+        """Remove `path` if it is one of these folders or lies in one, and say whether it did."""
+        if is_own := f"{path}/".startswith(tuple(self._made)):
+            _remove(self.spark, path)
+        return is_own
 
 
 class RunFolder:

@@ -30,7 +30,15 @@ from ordermill.schema import (
     Table,
 )
 from ordermill.session import in_parallel
-from ordermill.storage import NumberedFolders, exists, list_names, qualified, stored_size, touch
+from ordermill.storage import (
+    NumberedFolders,
+    OwnFolders,
+    exists,
+    list_names,
+    qualified,
+    stored_size,
+    touch,
+)
 
 MONTHLY_TABLES = (STAGING, FACTS)
 DEFAULT_BUCKETS = 16
@@ -41,6 +49,9 @@ MONTH_OF_ORDER = f"coalesce(year(order_date) * 100 + month(order_date), 0) AS {M
 
 _BUCKET_BYTES = 8 << 30
 
+# How Spark names a bucketed file: after the month come the task, the write's id and the bucket.
+_DATA_FILE = rf"/{MONTH_KEY}=(-?\d+)/part-\d+-([^/]+)_(\d+)\.[^/]*$"
+
 
 def buckets_for(expected_bytes: int) -> int:
     """A number of buckets for a staging table that will reach the given size."""
@@ -111,6 +122,7 @@ class Warehouse:
         self.root = qualified(spark, root)
         self.prefix = prefix
         self.buckets = self._recorded("buckets") or buckets
+        self._own_versions = OwnFolders(spark)
 
     def create(self, tables: Mapping[Table, DataFrame | None] | None = None) -> "Warehouse":
         """Create the layers and tables that are absent, and leave the others untouched.
@@ -187,6 +199,20 @@ class Warehouse:
             folders = [_month_folder(version, month) for month, version in self._all_months(table)]
         return sorted(set(folders) - set(self.locations(table)))
 
+    def release_superseded(self, table: Table) -> list[str]:
+        """Remove a monthly table's `superseded` folders in versions that this object created.
+
+        Frames that were read from them expire. Returns those of earlier jobs, which are left alone.
+        """
+        return [path for path in self.superseded(table) if not self._own_versions.release(path)]
+
+    def data_files(self, table: Table) -> DataFrame:
+        """The month, `write_id`, `bucket` and `bytes` of a monthly table's files, left unopened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        month, write, bucket = (f"regexp_extract(path, r'{_DATA_FILE}', {n})" for n in (1, 2, 3))
+        columns = named({MONTH_KEY: f"int({month})"}, write_id=write, bucket=bucket, bytes="length")
+        return reader.load(self.locations(table)).select(*columns)
+
     def highest_key(self, dimension: Dimension) -> int:
         """The highest surrogate key on record, be it of a member that was deleted since."""
         return self._recorded(dimension.surrogate_key)
@@ -258,6 +284,7 @@ class Warehouse:
 
     def _write_version(self, table: Table, rows: DataFrame, months: Collection[int]) -> None:
         def fill(location: str) -> None:
+            self._own_versions.add(location)
             # Spark writes buckets only through the catalog. Dropping this entry leaves its files.
             name = self.sql_name(table, f"_{uuid.uuid4().hex}")
             self._declare(name, table, location)
@@ -280,8 +307,9 @@ class Warehouse:
 
     def _create_table(self, table: Table, rows: DataFrame | None) -> None:
         versions = self._versions(table)
-        if rows is None:
+        if rows is None and not versions.locations():
             versions.write(1, None)
+            self._own_versions.add(versions.locations()[1])
         elif not versions.locations():
             if table == FACTS:
                 highest = rows.agg(*named({d.name: f"max({d.surrogate_key})" for d in DIMENSIONS}))

@@ -2,18 +2,24 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from ordermill.plans import maintenance
+from ordermill import storage
+from ordermill.plans import load, maintenance
+from ordermill.plans.compaction import compact
 from ordermill.schema import (
     BEST_CUSTOMERS_MART,
     FACTS,
     PRODUCTS_MART,
+    STAGING,
     STATE_MONTH_MART,
 )
 from ordermill.sources.tables import SNAPSHOT_NAMES
+from ordermill.warehouse import Warehouse
 from tests.builders import frame, typed_line
+from tests.support import assert_same_rows
 
 
 def line(month, **changes):
@@ -59,3 +65,48 @@ def test_a_restated_fact_changes_month_however_often_the_job_stops(spark, loaded
     assert by_month == {"2024-02": 10, "2024-03": 10, "2024-04": 25}
     for mart in (BEST_CUSTOMERS_MART, PRODUCTS_MART):
         assert [row.total_sales for row in loaded.read(mart).collect()] == [45]
+
+
+@pytest.fixture
+def fragmented(spark, loaded):
+    """January and the rows without a date are spread over several files, with repeats."""
+    for _ in range(2):
+        rows = [line(1), line(1, order_id=None, order_date=None)]
+        loaded.append(STAGING, frame(spark, "staged_orders", rows))
+    return loaded
+
+
+def compacted(warehouse, run):
+    figures = compact(warehouse, run).collect()
+    return {f.table_name: (f.rewritten_months, f.files_before, f.files_after) for f in figures}
+
+
+def test_only_fragmented_months_are_rewritten_and_no_row_changes(spark, fragmented, next_run):
+    before = fragmented.read(STAGING).collect()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(storage, "touch", stop)
+        compact(fragmented, next_run())
+    assert_same_rows(fragmented.read(STAGING), before)
+
+    fragmented.mark_level()
+    assert compacted(fragmented, next_run()) == {STAGING.name: (2, 7, 4), FACTS.name: (0, 3, 3)}
+    assert compacted(fragmented, next_run()) == {STAGING.name: (0, 4, 4), FACTS.name: (0, 3, 3)}
+    assert fragmented.is_level() and not fragmented.superseded(STAGING)
+    assert_same_rows(spark.table(fragmented.sql_name(STAGING)), before)
+    batch = frame(spark, "incoming_orders", [line(1), line(1, order_id="new")])
+    (inserted,) = load.load_staging(batch, fragmented, next_run()).collect()
+    assert inserted.order_id == "new"
+    assert fragmented.read(STAGING, [202401]).count() == 4
+
+
+def test_folders_of_earlier_jobs_are_listed_but_not_removed(spark, fragmented, run):
+    earlier = fragmented.read(STAGING)
+    reopened = Warehouse(spark, fragmented.root, fragmented.prefix)
+    assert compacted(reopened, run)[STAGING.name] == (2, 7, 4)
+    listed = Path(run.location(f"expirable/{STAGING.name}.txt")).read_text().splitlines()
+    assert len(listed) == 2 and listed == reopened.superseded(STAGING)
+    assert_same_rows(reopened.read(STAGING), earlier)
+
+
+def test_an_empty_warehouse_has_nothing_to_consolidate(warehouse, run):
+    assert set(compacted(warehouse.create(), run).values()) == {(0, 0, 0)}

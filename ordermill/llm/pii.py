@@ -9,6 +9,7 @@ Keys derived from the secret are part of the query plan, so guard plans and even
 secret.
 """
 
+import re
 from collections.abc import Callable, Collection
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -25,7 +26,25 @@ _FIRST_DAY, _DAY_RADICES = "DATE '1900-01-01'", (150, 487)
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 
 # A date is read in the first of these formats that fits.
-_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
+_DATE_FORMATS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy"),
+    *("d.M.yyyy", "d-M-yyyy", "d/M/yyyy", "M/d/yyyy"),
+    *("d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy"),
+)
+
+_MONTHS = "January February March April May June July August September October November December"
+
+# How each field of a date format is written.
+_DATE_FIELDS = {
+    "yyyy": r"\d{4}",
+    "MMMM": f"(?:{'|'.join(_MONTHS.split())})",
+    "MMM": f"(?:{'|'.join(name[:3] for name in _MONTHS.split())})",
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+    ".": r"\.",
+}
 
 
 def _digits_of(text: str) -> str:
@@ -88,10 +107,17 @@ def _ipv4(cipher: Feistel) -> str:
     return let("octets", _numbers_in("value"), f"IF(array_max(octets) < 256, {pseudonym}, NULL)")
 
 
+def _date_pattern(*formats: str) -> str:
+    return re.sub(r"y+|M+|d+|\.", lambda field: _DATE_FIELDS[field[0]], "|".join(formats))
+
+
 def _date(cipher: Feistel) -> str:
     """The day is permuted, not its digits, so it gets one pseudonym however it is written."""
     high, low = _DAY_RADICES
-    readings = {form: f"try_to_date(value, '{form}')" for form in _DATE_FORMATS}
+    readings = {
+        form: f"try_to_date(regexp_substr(value, r'^{_date_pattern(form)}$'), '{form}')"
+        for form in _DATE_FORMATS
+    }
     day = f"datediff(coalesce({', '.join(readings.values())}), {_FIRST_DAY})"
     image = cipher.permute(f"array(day DIV {low}, day % {low})", f"array({high}, {low})", "date")
     moved = let("image", image, f"date_add({_FIRST_DAY}, image[0] * {low} + image[1])")
@@ -132,7 +158,7 @@ KINDS = {
     ),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _ssn),
-    "date": Kind(r"\d{4}[/-]\d\d[/-]\d\d|\d\d[./-]\d\d[./-]\d{4}", _date),
+    "date": Kind(rf"(?=[0-9A-Z])(?<!\d\.)(?:{_date_pattern(*_DATE_FORMATS)})", _date),
     "ipv4": Kind(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
     "phone": Kind(
         r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
@@ -154,7 +180,11 @@ def pseudonymize(
 
 
 def restore(docs: DataFrame, secret: str, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
-    """Undo `pseudonymize`, but for month-first dates whose pseudonym also reads day-first."""
+    """Undo `pseudonymize`, but for month-first dates whose pseudonym also reads day-first.
+
+    Where a pseudonym fits two spellings, as 12.11.2001 and 7 May 2001 do, the right day comes back
+    with leading zeros or with its month in full.
+    """
     return _rewrite(docs, Feistel(secret, inverse=True), kinds, counts=False)
 
 

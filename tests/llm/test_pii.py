@@ -21,7 +21,7 @@ SSN, ADDRESS, TOKEN = "078-05-1120", "203.0.113.7", "0123456789abcdef" * 2 + "00
 VALID = [*CARDS, *IBANS, *PHONES, *DATES, *EMAILS, SSN, ADDRESS, TOKEN]
 INVALID = [
     *("4111111111111112", "x4111111111111111", "GB83WEST12345698765432"),
-    *("1983-02-29", "1066-10-14"),
+    *("1983-02-29", "1066-10-14", "31 April 1984", "Feb 30, 1984", "May 1984", "build 1.2.3.2020"),
     *("666-05-1120", "078-00-1120", "203.0.113.256", "1.2.3.4.5", "version 2.0", "a@b", "f" * 40),
 ]
 
@@ -81,6 +81,20 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonym):
     assert date(1900, 1, 1) <= day <= date(2100, 1, 1)
 
 
+def test_a_day_gets_one_pseudonym_in_each_of_its_spellings(spark):
+    def spellings(day):
+        d, m, y = day.day, day.month, day.year
+        numeric = f"{day}; {d}.{m}.{y}; {d}-{m}-{y}; {d}/{m}/{y}"
+        named = (f"{d} {month} {y}; {month} {d}, {y}" for month in (f"{day:%B}", f"{day:%b}"))
+        return "; ".join([numeric, *named])
+
+    days = {month: date(1950 + month, month, 7) for month in (1, 2, 3, 4, 6, 7, 8, 9, 10, 11, 12)}
+    docs = documents(spark, [(month, spellings(day)) for month, day in days.items()])
+    for row in pseudonymize(docs, SECRET).collect():
+        moved = date.fromisoformat(row.text[:10])
+        assert moved != days[row.doc_id] and row.text == spellings(moved) and row.n_replaced == 8
+
+
 def test_odd_rows_and_invalid_values_stay_as_they_are(spark):
     rows = [*odd_rows(), *enumerate(INVALID), (1, "1" * 100_000), (2, "a." * 50_000 + "@")]
     found = pseudonymize(documents(spark, rows), SECRET).collect()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import parsing
 from ordermill.functions.sql import first_label, is_one_of, literal, named
-from ordermill.operators.keys import first_per_key, join_null_safe
 from ordermill.operators.readings import SIGNED_COLUMNS, sign_reason, with_types
 from ordermill.operators.repeats import possible_repeats
+from ordermill.operators.skew import with_group_values
 from ordermill.rules import POSTAL_CODE_LENGTH, VALID_CATEGORIES
 from ordermill.schema import DATE_COLUMNS, LINE_KEY
 from ordermill.storage import materialize
@@ -39,11 +39,13 @@ def duplicate_overlap(lines: DataFrame) -> DataFrame:
     """Per pair of files, the lines that the second repeats and the first delivered first."""
     copies = with_types(possible_repeats(lines), ["sales"])
     copies = materialize(copies.select(*LINE_KEY, "ingest_ord", "source_file", "sales"))
-    firsts = first_per_key(copies, LINE_KEY, ["ingest_ord"]).selectExpr(
-        *LINE_KEY, "ingest_ord AS first_ord", "source_file AS first_file", "sales AS first_sales"
-    )
+    first_copy = {
+        "first_ord": "min(ingest_ord)",
+        "first_file": "min_by(source_file, ingest_ord)",
+        "first_sales": "min_by(sales, ingest_ord)",
+    }
     return (
-        join_null_safe(copies, firsts, LINE_KEY, "inner")
+        with_group_values(copies, LINE_KEY, first_copy, spread_by=["ingest_ord"])
         .where("ingest_ord > first_ord")
         .groupBy("first_file", *named(repeat_file="source_file"))
         .agg(

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.functions.sql import named
 from ordermill.operators.keys import first_per_key, union_all
+from ordermill.operators.skew import lookup
 from ordermill.schema import FACT_KEY
 from ordermill.storage import materialize
 
@@ -55,7 +56,7 @@ def price_outliers(facts: DataFrame, tail_prices: int = 500) -> DataFrame:
     # Each range lies within the one before, so those that hold a price are the rounds it survived.
     survived = "size(filter(ranges, kept -> cents BETWEEN kept.low AND kept.high))"
     return (
-        priced.join(union_all(passes), "product_sk")
+        lookup(priced, union_all(passes), ["product_sk"], ["order_id"], "inner")
         .where("cents NOT BETWEEN element_at(ranges, -1).low AND element_at(ranges, -1).high")
         .selectExpr(*FACT_KEY, "unit_price", f"{survived} + 1 AS round_no")
     )

@@ -33,7 +33,7 @@ from tests.plans import (
     session_with,
     shuffled_columns,
 )
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import assert_matches_sql, assert_same_rows, sample_folder
 
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -141,6 +141,14 @@ def test_hot_and_null_keys_of_the_wide_extract_are_spread_without_adaptive_help(
     assert largest_share(marts.wide_facts(star.with_facts(skewed))) < 0.15
 
 
+@pytest.mark.parametrize("name", ["duplicate_overlap_by_file", "unit_price_outliers"])
+def test_a_much_repeated_line_and_a_best_seller_are_joined_with_a_salt(spark, data, plan_of, name):
+    query = named_queries()[name]
+    shuffled = query(session_with(spark, NOTHING_ADAPTIVE), data.path)
+    assert re.search(r"SortMergeJoin \[.*_salt", plan_of(shuffled, "simple"))
+    assert_same_rows(shuffled, query(spark, data.path))
+
+
 def test_the_models_join_their_common_values_with_a_salt(spark, plan_of):
     data = DataFolder(session_with(spark, NOTHING_ADAPTIVE), sample_folder("sf0.001"))
     products, history = category.with_roles(data.read(PRODUCTS)), data.read(STAGING)

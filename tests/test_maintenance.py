@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ordermill import storage
+from ordermill import cli, storage
 from ordermill.plans import load, maintenance
 from ordermill.plans.compaction import compact
 from ordermill.schema import (
@@ -110,3 +110,13 @@ def test_folders_of_earlier_jobs_are_listed_but_not_removed(spark, fragmented, r
 
 def test_an_empty_warehouse_has_nothing_to_consolidate(warehouse, run):
     assert set(compacted(warehouse.create(), run).values()) == {(0, 0, 0)}
+
+
+def test_both_jobs_run_from_the_command_line(spark, fragmented, run, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    run.write("fixes", frame(spark, "incoming_orders", [line(2, sales=Decimal(12))]))
+    target = [run.path, "--prefix", fragmented.prefix]
+    cli.main(["compact", *target])
+    assert fragmented.data_files(STAGING).count() == 4
+    cli.main(["restate", run.location("fixes"), *target])
+    assert sorted(fact.sales for fact in fragmented.read(FACTS).collect()) == [10, 10, 12]

@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
             "--buckets",
             type=int,
             default=DEFAULT_BUCKETS,
-            help="for a new warehouse: about one for each 8 GB that staging will reach",
+            help="for a new warehouse: about one for each 128 MB that staging will reach",
         )
 
     watch = commands.add_parser("watch", help="ingest each new file of a landing folder once")

@@ -1,11 +1,57 @@
 """No task's share of the work may grow with the tables. All rows are made up for the tests."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
-from ordermill.warehouse import buckets_for
+from ordermill.plans import maintenance
+from ordermill.schema import STAGING
+from ordermill.warehouse import Warehouse, buckets_for
+from tests.builders import frame, typed_line
+from tests.plans import largest_share, plans_run
+from tests.support import assert_same_rows
+
+ORDERS = [None, "O2", "O3", "O4", "O5", "O6"]
+
+
+def line(order, month=1, sales=10):
+    days = {"order_date": date(2024, month, 1), "ship_date": date(2024, month, 3)}
+    return typed_line(order_id=order, sales=Decimal(sales), **days)
+
+
+def reads_whole_buckets(plans):
+    return "Bucketed: true" in "".join(plans)
+
+
+@pytest.fixture
+def one_bucket(spark, run):
+    """A warehouse with one order in each of six months, the last of them staged twice."""
+    lines = [line(order, month) for month, order in enumerate(ORDERS, start=1)]
+    staged = frame(spark, "staged_orders", [*lines, line("O6", sales=5)])
+    warehouse = Warehouse(spark, run.location("warehouse"), f"{run.run_id}_", buckets=1)
+    return warehouse.create({STAGING: staged}).create()
+
+
+@pytest.fixture
+def outgrown(one_bucket, monkeypatch):
+    monkeypatch.setattr("ordermill.warehouse.BUCKET_BYTES", 1000)
+    return one_bucket
 
 
 @pytest.mark.parametrize("gigabytes", [1, 6, 100])
 def test_a_new_warehouse_gets_buckets_that_one_task_can_sort(gigabytes):
     size = gigabytes << 30
     assert size / buckets_for(size) <= 128 << 20
+
+
+def test_corrections_read_an_outgrown_bucket_in_many_tasks(spark, outgrown, run):
+    assert largest_share(outgrown.by_order(STAGING)) < 1
+    lines = [line(None, 7, sales=20), line("O2", 7, sales=30), line("O3", sales=1), line("new")]
+    batch = frame(spark, "incoming_orders", lines)
+    with plans_run(spark) as plans:
+        merged = maintenance.upsert_corrections(batch, outgrown, run)
+    assert not reads_whole_buckets(plans)
+    changed = [(None, 20, "updated"), ("O2", 30, "updated"), ("new", 10, "inserted")]
+    unchanged = [(order, 10, "unchanged") for order in ORDERS[2:]]
+    assert_same_rows(merged.select("order_id", "sales", "action"), changed + unchanged)

@@ -5,10 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from ordermill.plans import maintenance
+from ordermill.plans import ingest, maintenance
 from ordermill.schema import STAGING
+from ordermill.sources import landing
+from ordermill.sources.folders import opened
 from ordermill.warehouse import Warehouse, buckets_for
-from tests.builders import frame, typed_line
+from tests.builders import frame, landing_frame, typed_line
 from tests.plans import largest_share, plans_run
 from tests.support import assert_same_rows
 
@@ -55,3 +57,16 @@ def test_corrections_read_an_outgrown_bucket_in_many_tasks(spark, outgrown, run)
     changed = [(None, 20, "updated"), ("O2", 30, "updated"), ("new", 10, "inserted")]
     unchanged = [(order, 10, "unchanged") for order in ORDERS[2:]]
     assert_same_rows(merged.select("order_id", "sales", "action"), changed + unchanged)
+
+
+def test_a_merge_hands_a_worker_only_a_few_files_at_once(spark, run, monkeypatch):
+    def opened_if_few(batch):
+        if batch.nbytes > 4 << 20:
+            raise MemoryError(f"{batch.num_rows} files at once")
+        return opened(batch)
+
+    monkeypatch.setattr(landing, "opened", opened_if_few)
+    content = b"product_name\n" + b"x" * 100_000
+    files = landing_frame(spark, {f"{n}.csv": content for n in range(120)}).coalesce(1)
+    assert ingest.merge_files(files, run).where("length(product_name) = 100000").count() == 120
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None

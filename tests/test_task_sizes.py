@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ordermill.plans import ingest, maintenance
+from ordermill.plans import ingest, load, maintenance
 from ordermill.schema import STAGING
 from ordermill.sources import landing
 from ordermill.sources.folders import opened
@@ -70,3 +70,21 @@ def test_a_merge_hands_a_worker_only_a_few_files_at_once(spark, run, monkeypatch
     files = landing_frame(spark, {f"{n}.csv": content for n in range(120)}).coalesce(1)
     assert ingest.merge_files(files, run).where("length(product_name) = 100000").count() == 120
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+@pytest.mark.parametrize(
+    "exceeded",
+    [
+        ["warehouse.BUCKET_BYTES"],
+        ["warehouse.BUCKET_LINES", "operators.keys.MAX_BROADCAST_HASHES"],
+    ],
+)
+def test_a_load_is_not_squeezed_into_too_few_buckets(spark, one_bucket, run, monkeypatch, exceeded):
+    for limit in exceeded:
+        monkeypatch.setattr(f"ordermill.{limit}", 2)
+    batch = frame(spark, "incoming_orders", [line(None), line("O2", sales=99), line("new")])
+    with plans_run(spark) as plans:
+        inserted = load.load_staging(batch, one_bucket, run)
+    assert not reads_whole_buckets(plans)
+    assert_same_rows(inserted.select("order_id"), [("new",)])
+    assert one_bucket.read(STAGING).count() == 8

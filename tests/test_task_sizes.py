@@ -1,5 +1,6 @@
 """No task's share of the work may grow with the tables. All rows are made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -88,3 +89,18 @@ def test_a_load_is_not_squeezed_into_too_few_buckets(spark, one_bucket, run, mon
     assert not reads_whole_buckets(plans)
     assert_same_rows(inserted.select("order_id"), [("new",)])
     assert one_bucket.read(STAGING).count() == 8
+
+
+def test_a_backfill_sorts_neither_an_outgrown_bucket_nor_whole_raw_lines(spark, outgrown, run):
+    sent = [(1, "O2"), (1, "new"), (2, "new"), (2, "later")]
+    values = {"row_id": "1", "product_id": typed_line()["product_id"], "sales": "10"}
+    rows = [
+        values | {"ingest_ord": position, "batch_seq": batch, "order_id": order}
+        for position, (batch, order) in enumerate(sent)
+    ]
+    with plans_run(spark) as plans:
+        counts = load.backfill_staging(frame(spark, "order_lines_raw", rows), outgrown, run)
+    assert not reads_whole_buckets(plans)
+    assert not re.search(r"fate#\d+ ASC", "".join(plans))
+    columns = ("batch_seq", "skipped_rows", "inserted_rows", "staged_after")
+    assert_same_rows(counts.select(*columns), [(1, 1, 1, 8), (2, 1, 1, 9)])

@@ -104,3 +104,12 @@ def test_a_backfill_sorts_neither_an_outgrown_bucket_nor_whole_raw_lines(spark,
     assert not re.search(r"fate#\d+ ASC", "".join(plans))
     columns = ("batch_seq", "skipped_rows", "inserted_rows", "staged_after")
     assert_same_rows(counts.select(*columns), [(1, 1, 1, 8), (2, 1, 1, 9)])
+
+
+def test_the_inventory_counts_a_single_bucket_in_many_tasks(spark, one_bucket):
+    with plans_run(spark) as plans:
+        columns = maintenance.inventory(one_bucket).collect()
+    assert not reads_whole_buckets(plans)
+    fills = {(c.table_name, c.column_name): (c.row_count, c.filled_count) for c in columns}
+    assert fills[STAGING.name, "order_id"] == (7, 6)
+    assert {fill for (table, _), fill in fills.items() if table != STAGING.name} == {(0, 0)}

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill.plans import ingest, load, maintenance
+from ordermill.plans.compaction import compact
 from ordermill.schema import STAGING
 from ordermill.sources import landing
 from ordermill.sources.folders import opened
@@ -113,3 +114,36 @@ def test_the_inventory_counts_a_single_bucket_in_many_tasks(spark, one_bucket):
     fills = {(c.table_name, c.column_name): (c.row_count, c.filled_count) for c in columns}
     assert fills[STAGING.name, "order_id"] == (7, 6)
     assert {fill for (table, _), fill in fills.items() if table != STAGING.name} == {(0, 0)}
+
+
+@pytest.fixture
+def small_writes(monkeypatch):
+    monkeypatch.setattr("ordermill.warehouse.WRITE_LINES", 100)
+
+
+def most_lines_of_a_task(warehouse):
+    task = r"regexp_extract(input_file_name(), r'/(part-[^/]+)_\d+\.[^/]*$') AS task"
+    written = warehouse.read(STAGING).selectExpr(task).groupBy("task").count()
+    return max(count for _, count in written.collect())
+
+
+def test_no_task_of_a_load_or_compaction_sorts_too_many_lines(spark, warehouse, run, small_writes):
+    lines = frame(spark, "staged_orders", [line(f"O{n}", n % 12 + 1) for n in range(900)])
+    warehouse.create()
+    for _ in range(2):
+        warehouse.append(STAGING, lines)
+    loaded = most_lines_of_a_task(warehouse)
+    compact(warehouse, run)
+    assert most_lines_of_a_task(warehouse) <= 100 and loaded <= 100
+    assert warehouse.data_files(STAGING).count() == 12 * warehouse.buckets
+    assert_same_rows(warehouse.read(STAGING), lines.union(lines))
+
+
+def test_one_huge_order_is_consolidated_by_many_tasks(spark, warehouse, next_run, small_writes):
+    huge = [line(None, sales=n) | {"order_date": None} for n in range(300)]
+    lines = frame(spark, "staged_orders", [*huge, line("O2")])
+    warehouse.create({STAGING: lines}).create().append(STAGING, lines)
+    compact(warehouse, next_run())
+    assert most_lines_of_a_task(warehouse) <= 150
+    assert_same_rows(warehouse.read(STAGING), lines.union(lines))
+    assert compact(warehouse, next_run()).where("rewritten_months > 0").isEmpty()
